@@ -22,7 +22,7 @@ BITS_PER_CARD = 8
 def listed_cards(directory: Directory, passports: DataFrame) -> DataFrame:
     """The distinct cards with a current owner whose ``passport`` is among ``passports``."""
     listed = passports.select("passport").distinct()
-    owners = skew_join(directory.owners.rows, listed, ["passport"], "left_semi")
+    owners = skew_join(directory.current_owners, listed, ["passport"], "left_semi")
     return owners.select("card").distinct()
 
 
@@ -34,8 +34,8 @@ def exposure(activity: Activity, directory: Directory) -> DataFrame:
         .agg(F.expr("min(entry_date) AS listed_on"))
         .join(held, "passport")
     )
-    cards = skew_join(directory.owners.rows, listed, ["passport"])
-    cards = directory.owners.narrowed(cards.select("card", "passport", "listed_on").distinct())
+    cards = skew_join(directory.current_owners, listed, ["passport"])
+    cards = Lookup.of(cards.select("card", "passport", "listed_on").distinct(), "card")
     used = cards.attach(activity.timeline.where("succeeded"), activity.hot_cards)
     sides = {"before": "event_date < listed_on", "after": "event_date >= listed_on"}
     totals = [
@@ -101,7 +101,7 @@ def prescreen(activity: Activity, cards: DataFrame) -> DataFrame:
     bits = " | ".join(f"shiftleft(1L, hash({n}, card) & 63)" for n in range(BITS_PER_CARD))
     summary = cards.groupBy(F.expr(word)).agg(F.expr(f"bit_or({bits}) AS set_bits"))
     probes = activity.rows.where("card IS NOT NULL").selectExpr("trans_id", "card", word)
-    held = Lookup(summary, "word").attach(
+    held = Lookup.of(summary, "word").attach(
         probes, HotKeys(probes, ["word"]), "left_semi", f"({bits}) & ~set_bits = 0"
     )
     return held.drop("word")

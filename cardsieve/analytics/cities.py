@@ -23,8 +23,7 @@ def two_city_evidence(
     activity: Activity, directory: Directory, limit: timedelta = Thresholds.city_limit
 ) -> DataFrame:
     """For each visit with counterparts in another city: how many, the nearest and how far off."""
-    seen = visits(activity, directory).select("trans_id", "passport", "city", "micros")
-    return nearest_partners(seen, limit).selectExpr(
+    return nearest_partners(visits(activity, directory), limit).selectExpr(
         "trans_id",
         "passport",
         "city",
@@ -46,7 +45,7 @@ def limit_sweep(
     """
     limits = {minutes: timedelta(minutes=minutes) for minutes in limit_minutes}
     smallest = (
-        near_other_city(visits(activity, directory), ["passport"], *limits.values())
+        near_other_city(visits(activity, directory), *limits.values())
         .selectExpr("gap", "stack(2, false, trans_id, true, passport) AS (is_passport, subject)")
         .groupBy("is_passport", "subject")
         .agg(F.expr("min(gap) AS gap"))
@@ -66,11 +65,10 @@ def turnover_rollup(activity: Activity, directory: Directory) -> DataFrame:
     A terminal with several current cities counts in the least. The subtotals are taken from the
     finest groups, not from the transactions again.
     """
-    cities = directory.cities
-    one_city = cities.narrowed(cities.rows.groupBy("terminal").agg(F.expr("min(city) AS city")))
+    timed = activity.rows.where("trans_date IS NOT NULL")
     levels = ["event_date", "city", "oper_type"]
     finest = (
-        one_city.attach(activity.rows.where("trans_date IS NOT NULL"), activity.hot_terminals, "left")
+        directory.least_cities.attach(timed, activity.hot_terminals, "left")
         .groupBy(*levels)
         .agg(
             *exprs("count(*) AS transactions", "count_if(rejected) AS rejects"),

@@ -16,7 +16,7 @@ from cardsieve.tables import VERSION_COLUMNS
 
 
 def card_pairs(cards: DataFrame, directory: Directory) -> DataFrame:
-    """Each current client's card numbers, verbatim, including cards that have left their accounts."""
+    """Each current client's card numbers, verbatim, with those that have left their accounts."""
     clients = current(directory.clients).select("client_id").distinct()
     accounts = current(directory.accounts).select("account_num", "client_id").distinct()
     held = skew_join(accounts, clients, ["client_id"], "left_semi")
@@ -30,7 +30,8 @@ def card_pairs(cards: DataFrame, directory: Directory) -> DataFrame:
 def ownership_timeline(directory: Directory) -> DataFrame:
     """The longest unbroken periods in which a card belonged to a client with a given passport."""
     periods = merge_periods(directory.owners_over_time, ["card", "client_id", "passport"])
-    return periods.withColumnsRenamed({"effective_from": "period_from", "effective_to": "period_to"})
+    names = {"effective_from": "period_from", "effective_to": "period_to"}
+    return periods.withColumnsRenamed(names)
 
 
 def change_log(history: DataFrame, key: str) -> DataFrame:
@@ -84,7 +85,7 @@ def expiring_cards(
 ) -> DataFrame:
     """Cards whose contract or passport runs out within ``notice``, with their use so far."""
     expiring = (
-        directory.owners.rows.selectExpr(
+        directory.current_owners.selectExpr(
             "card",
             "client_id",
             "stack(2, 'contract', valid_to, 'passport', passport_valid_to) AS (reason, expiry)",

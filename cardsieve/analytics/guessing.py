@@ -11,22 +11,18 @@ from pyspark.sql import functions as F
 
 from cardsieve.functions.amounts import money_total
 from cardsieve.functions.sql import exprs
+from cardsieve.functions.times import micros
 from cardsieve.operators.activity import Activity
-from cardsieve.operators.chains import (
-    ChainRule,
-    chain_members,
-    falling_runs,
-    mark_chains,
-    run_partition,
-    within_span,
-)
+from cardsieve.operators.chains import ChainRule, chain_members, falling_runs, mark_chains
 from cardsieve.rules.directory import Directory
 
 
 def decreasing_chains(activity: Activity, span: timedelta = ChainRule.span) -> DataFrame:
     """From every transaction, the longest chain of two or more falling amounts within ``span``."""
     rule = ChainRule(span, min_length=2, min_rejects=0)
-    last = f"max(struct(place, rejects_so_far, trans_id, oper_result)) OVER ({within_span(rule)})"
+    last = f"""max(struct(place, rejects_so_far, trans_id, oper_result)) OVER (
+        PARTITION BY card, pool, run_start ORDER BY micros
+        RANGE BETWEEN UNBOUNDED PRECEDING AND {micros(span)} FOLLOWING)"""
     return (
         falling_runs(activity, rule)
         .selectExpr("*", f"{last} AS last_member")
@@ -44,11 +40,11 @@ def decreasing_chains(activity: Activity, span: timedelta = ChainRule.span) -> D
 
 def episodes(activity: Activity, rule: ChainRule = ChainRule()) -> DataFrame:
     """Chains that share a transaction, combined, with the attempts made and the money taken."""
-    so_far = f"{run_partition()} ORDER BY place ROWS UNBOUNDED PRECEDING"
+    so_far = "PARTITION BY card, pool ORDER BY micros, trans_id ROWS UNBOUNDED PRECEDING"
     return (
         chain_members(activity, rule)
         .selectExpr("*", f"count_if(opens_episode) OVER ({so_far}) AS episode")
-        .groupBy("card", "pool", "run", "episode")
+        .groupBy("card", "pool", "episode")
         .agg(
             *exprs(
                 "min_by(trans_id, place) AS first_id",
@@ -61,7 +57,7 @@ def episodes(activity: Activity, rule: ChainRule = ChainRule()) -> DataFrame:
             ),
             money_total("amt", "succeeded").alias("taken_amt"),
         )
-        .selectExpr("first_id", "* EXCEPT (first_id, pool, run, episode)")
+        .selectExpr("first_id", "* EXCEPT (first_id, pool, episode)")
     )
 
 
@@ -87,7 +83,8 @@ def threshold_sweep(
     )
     outcomes = ", ".join(
         f"""struct({minutes} AS span_minutes, {rejects} AS min_rejects,
-                   coalesce(sum(by_{n}), 0) AS transaction_count, count_if(by_{n} > 0) card_count)"""
+                   coalesce(sum(by_{n}), 0) AS transaction_count,
+                   count_if(by_{n} > 0) AS card_count)"""
         for n, (minutes, rejects) in enumerate(grid)
     )
     return per_card.agg(F.expr(f"array({outcomes}) AS outcomes")).selectExpr("inline(outcomes)")

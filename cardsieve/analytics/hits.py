@@ -130,6 +130,19 @@ def stratified_sample(hits: DataFrame, per_stratum: int = 20, seed: int = 0) ->
     )
 
 
+def missed_hits(complete: DataFrame, reported: DataFrame) -> DataFrame:
+    """The distinct events of the ``complete`` hits that the ``reported`` ones lack."""
+    event = ["event_dt", "passport", "event_type"]
+    return (
+        complete.selectExpr(*event, "false AS is_reported")
+        .unionByName(reported.selectExpr(*event, "true AS is_reported"))
+        .groupBy(*event)
+        .agg(F.expr("any(is_reported) AS is_reported"))
+        .where("NOT is_reported")
+        .drop("is_reported")
+    )
+
+
 def _events(hits: DataFrame) -> DataFrame:
     """One row per passport and time, with a bit in ``rules`` for each rule that fired."""
     bits = " ".join(f"WHEN '{rule}' THEN {bit}" for rule, bit in _RULE_BITS.items())

@@ -47,7 +47,7 @@ def identity_clusters(directory: Directory) -> DataFrame:
 
 
 def distance_to_blacklist(directory: Directory, passports: DataFrame) -> DataFrame:
-    """How many shared passports or phones lie between a client and one who ever held a listed one."""
+    """How many shared passports or phones separate a client from one who held a listed one."""
     listed = passports.select("passport").distinct()
     sources = skew_join(directory.clients, listed, ["passport"], "left_semi")
     reached = graphs.nearest_sources(
@@ -72,8 +72,8 @@ def terminal_risk(activity: Activity, risky_cards: DataFrame, passes: int = 10)
         return rows.groupBy("terminal").agg(*totals)
 
     # Both risk tables keep their size from pass to pass, so each is measured only once.
-    cards = Lookup(edges.select("card", "seed").distinct(), "card")
-    terminals = Lookup(per_terminal(edges, "seed"), "terminal")
+    cards = Lookup.of(edges.select("card", "seed").distinct(), "card")
+    terminals = Lookup.of(per_terminal(edges, "seed"), "terminal")
     risks = terminals.rows
     for done in range(1, passes):
         card_risks = (
@@ -98,4 +98,4 @@ def reject_core(activity: Activity, min_degree: int = 3) -> DataFrame:
 
 
 def _edges(transactions: DataFrame) -> DataFrame:
-    return transactions.where("card IS NOT NULL AND terminal IS NOT NULL").select("card", "terminal")
+    return transactions.select("card", "terminal").dropna()

@@ -3,13 +3,11 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from cardsieve.functions.sql import exprs
 from cardsieve.operators.activity import Activity
 from cardsieve.operators.skew import Lookup
 from cardsieve.rules.directory import Directory
-from cardsieve.session import materialize
 
 # The habits of a card. Each takes few values, which bounds the size of a card's profile.
 HABITS = {
@@ -25,17 +23,15 @@ def score_anomalies(activity: Activity, directory: Directory) -> DataFrame:
     """Score every transaction by its surprise, in nats, given the card's other transactions.
 
     The score adds up ``amount_surprise``, under a log-normal model of the card's amounts, and the
-    rarity of the city, the time of day and the type for this card. ``main_factor`` names the largest
-    part. A transaction is left out of its own profile, so an outlier cannot hide itself. One without
-    a card, or alone on its card, scores 0.
+    rarity of the city, the time of day and the type for this card. ``main_factor`` names the
+    largest part. A transaction is left out of its own profile, so an outlier cannot hide itself.
+    One without a card, or alone on its card, scores 0.
     """
-    cities = directory.cities
-    one_city = cities.narrowed(cities.rows.groupBy("terminal").agg(F.expr("min(city) AS city")))
-    rows = one_city.attach(activity.rows, activity.hot_terminals, "left").selectExpr(
+    rows = directory.least_cities.attach(activity.rows, activity.hot_terminals, "left").selectExpr(
         "*", "ln(1 + abs(amt)) AS size", *(f"{sql} AS {name}" for name, sql in HABITS.items())
     )
     moments = {"uses": "count(*)", "n": "count(size)", "s1": "sum(size)", "s2": "sum(size * size)"}
-    profiles = materialize(
+    profiles = (
         rows.where("card IS NOT NULL")
         .groupBy("card", *HABITS)
         .agg(*exprs(*(f"{sql} AS {name}" for name, sql in moments.items())))
@@ -54,11 +50,12 @@ def score_anomalies(activity: Activity, directory: Directory) -> DataFrame:
         **{name: f"ln(card_uses / same_{name})" for name in HABITS},
     }
     parts = [f"{name}_surprise" for name in surprises]
+    named_parts = [f"coalesce({sql}, 0) AS {name}_surprise" for name, sql in surprises.items()]
     largest = ", ".join(f"struct({name}_surprise AS part, '{name}' AS name)" for name in surprises)
     return (
-        Lookup(profiles, "card", *HABITS)
+        Lookup.of(profiles, "card", *HABITS)
         .attach(rows, activity.hot_cards, "left")
-        .selectExpr("*", *(f"coalesce({sql}, 0) {name}_surprise" for name, sql in surprises.items()))
+        .selectExpr("*", *named_parts)
         .selectExpr(
             "trans_id",
             "card",

@@ -42,18 +42,12 @@ def score_declines(activity: Activity, cutoff: date) -> DataFrame:
     logit = fit_logit(materialize(examples), list(FEATURES))
 
     expected = f"sum(CAST({probability(logit)} AS DECIMAL(7, 6)))"
-    shifts = materialize(
-        past.selectExpr("*", "stack(2, 'card', card, 'terminal', terminal) AS (kind, id)")
-        .groupBy("kind", "id")
-        .agg(
-            F.expr(
-                f"ln((count_if(rejected) + {PRIOR_REJECTS}) / double({expected} + {PRIOR_REJECTS}))"
-            ).alias("shift")
-        )
-    )
+    shift = f"ln((count_if(rejected) + {PRIOR_REJECTS}) / double({expected} + {PRIOR_REJECTS}))"
+    subjects = past.selectExpr("*", "stack(2, 'card', card, 'terminal', terminal) AS (kind, id)")
+    shifts = Lookup.of(subjects.groupBy("kind", "id").agg(F.expr(f"{shift} AS shift")), "id")
     scored = decided.where(f"trans_date >= DATE '{cutoff}'")
     for kind, hot in (("card", activity.hot_cards), ("terminal", activity.hot_terminals)):
-        own = shifts.where(f"kind = '{kind}'").selectExpr(f"id AS {kind}", f"shift {kind}_shift")
-        scored = Lookup(own, kind).attach(scored, hot, "left")
+        own = shifts.rows.where(f"kind = '{kind}'").selectExpr(f"id {kind}", f"shift {kind}_shift")
+        scored = shifts.narrowed(own, kind).attach(scored, hot, "left")
     shifted = f"{logit} + coalesce(card_shift, 0) + coalesce(terminal_shift, 0)"
     return scored.selectExpr("trans_id", "rejected AS is_reject", f"{probability(shifted)} score")

@@ -26,7 +26,7 @@ def forecast_cities(
     """
     learned = [start - timedelta(days=n + 1) for n in range(learn_days)]
     ahead = [start + timedelta(days=n) for n in range(days)]
-    in_range = activity.rows.where(f"event_date BETWEEN DATE '{learned[-1]}' AND DATE '{ahead[-1]}'")
+    in_range = activity.rows.where(F.col("event_date").between(learned[-1], ahead[-1]))
     located = directory.cities.attach(in_range, activity.hot_terminals)
     past = f"event_date < DATE '{start}'"
     by_weekday = ", ".join(f"count_if({past} AND weekday(event_date) = {n})" for n in range(7))
@@ -52,7 +52,8 @@ def forecast_cities(
         return f"total * {share} / {times_seen[weekday]}"
 
     outlook = ", ".join(
-        f"struct(DATE '{day}' forecast_date, actuals[{n}] actual, {forecast(day.weekday())} forecast)"
+        f"""struct(DATE '{day}' AS forecast_date, actuals[{n}] AS actual,
+                   {forecast(day.weekday())} AS forecast)"""
         for n, day in enumerate(ahead)
     )
     return cities.selectExpr("city AS terminal_city", f"inline(array({outlook}))")

@@ -2,8 +2,8 @@
 
 A *run* is a longest series of consecutive transactions of a card in which each amount is strictly
 below the one before and follows it within the span. Every chain lies inside one run, so the work is
-to find the runs, drop the many that are too short, and look at the rest. All steps are linear in
-the length of a run.
+to find the runs, drop the many transactions outside them, and look at the rest. All steps share one
+order and are linear in the length of a run.
 """
 
 from __future__ import annotations
@@ -13,6 +13,7 @@ from dataclasses import dataclass
 from datetime import timedelta
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from cardsieve.functions.times import micros
 from cardsieve.operators.activity import Activity
@@ -30,65 +31,39 @@ class ChainRule:
     min_rejects: int = 3
 
 
-def run_partition(by: Sequence[str] = BY_CARD) -> str:
-    """The window partition that holds one run of :func:`falling_runs`; it needs no new shuffle."""
-    return f"PARTITION BY {', '.join(by)}, pool, run"
-
-
-def within_span(rule: ChainRule, by: Sequence[str] = BY_CARD, direction: str = "ASC") -> str:
-    """The window from one end of a run to the span beyond the current row."""
-    frame = f"RANGE BETWEEN UNBOUNDED PRECEDING AND {micros(rule.span)} FOLLOWING"
-    return f"{run_partition(by)} ORDER BY micros {direction} {frame}"
-
-
 def falling_runs(activity: Activity, rule: ChainRule, by: Sequence[str] = BY_CARD) -> DataFrame:
-    """The transactions of all runs that are long enough, with enough rejects, to hold a chain.
-
-    A run is identified by ``by``, ``pool`` and ``run``. Along it ``place`` goes up in steps of one
-    and ``rejects_so_far`` by one at each reject.
+    """Whole runs, among them all that can hold a chain of ``rule``.
 
-    A hot card is scanned slice by slice. Only the first and last run of a slice can continue in
-    another, so just these few rows meet in one pool, where they are joined up; they are kept
-    whatever their length.
+    A run lies in one ``pool`` of its card. Within a pool ``place`` numbers the rows and
+    ``rejects_so_far`` counts the rejects. ``run_start`` is the place of the run's first row, and
+    ``rejects_before_run`` the count just before it.
     """
-    owner = ", ".join(by)
-
-    def falls(neighbour: str, comparison: str, window: str) -> str:
-        amount, time = (f"{neighbour}({name}) OVER ({window})" for name in ("amt", "micros"))
-        soon = f"abs(micros - {time}) <= {micros(rule.span)}"
-        return f"coalesce(amt {comparison} {amount} AND {soon}, false)"
-
-    in_slice = f"PARTITION BY {owner}, slice ORDER BY micros, trans_id"
-    in_piece = f"PARTITION BY {owner}, slice, piece"
-    candidates = (
-        activity.timeline.withColumn("slice", activity.hot_cards.slice())
+    in_slice = _in_order(by, "slice")
+    rows = (
+        activity.hot_cards.sliced(activity.timeline)
         .selectExpr(
             "*",
-            f"{falls('lag', '<', in_slice)} AS follows",
-            f"{falls('lead', '>', in_slice)} AS followed",
+            f"{_falls('lag', '<', in_slice, rule)} AS follows",
+            f"{_falls('lead', '>', in_slice, rule)} AS followed",
             f"slice <> {UNCUT} AND lag(micros) OVER ({in_slice}) IS NULL AS opens_slice",
             f"slice <> {UNCUT} AND lead(micros) OVER ({in_slice}) IS NULL AS closes_slice",
         )
-        .where("follows OR followed OR opens_slice OR closes_slice")
-        .selectExpr("*", f"count_if(NOT follows) OVER ({in_slice} ROWS UNBOUNDED PRECEDING) piece")
-        .selectExpr(
-            "*",
-            f"bool_or(opens_slice OR closes_slice) OVER ({in_piece}) AS at_edge",
-            f"""count(*) OVER ({in_piece}) >= {rule.min_length}
-                AND count_if(rejected) OVER ({in_piece}) >= {rule.min_rejects} AS promising""",
-        )
-        .where("at_edge OR promising")
-        .selectExpr("*", f"IF(at_edge, {UNCUT}, slice) AS pool")
+        .where(f"follows OR followed OR opens_slice OR closes_slice OR {rule.min_length} < 2")
     )
-    in_pool = f"PARTITION BY {owner}, pool ORDER BY micros, trans_id"
-    return candidates.selectExpr(
-        "*", f"follows OR opens_slice AND {falls('lag', '<', in_pool)} AS continues"
+    if activity.hot_cards.exist():
+        rows = _join_across_slices(rows, rule, by)
+    else:
+        rows = rows.withColumnRenamed("slice", "pool")
+    so_far = f"OVER ({_in_order(by, 'pool')} ROWS UNBOUNDED PRECEDING)"
+    return rows.selectExpr(
+        "*", f"count(*) {so_far} AS place", f"count_if(rejected) {so_far} AS rejects_so_far"
     ).selectExpr(
         *activity.timeline.columns,
         "pool",
-        f"count_if(NOT continues) OVER ({in_pool} ROWS UNBOUNDED PRECEDING) AS run",
-        f"count(*) OVER ({in_pool} ROWS UNBOUNDED PRECEDING) AS place",
-        f"count_if(rejected) OVER ({in_pool} ROWS UNBOUNDED PRECEDING) AS rejects_so_far",
+        "place",
+        "rejects_so_far",
+        f"max(IF(follows, NULL, place)) {so_far} AS run_start",
+        f"max(IF(follows, NULL, rejects_so_far - int(rejected))) {so_far} AS rejects_before_run",
     )
 
 
@@ -102,36 +77,31 @@ def mark_chains(runs: DataFrame, rule: ChainRule, by: Sequence[str] = BY_CARD) -
     ``flagged``
         it is a reject in a chain, or ends the longest chain of some first transaction
 
-    Length and rejects only grow with a chain, so it is enough to test, for each first transaction,
-    the chain to the last success within the span.
+    Length and rejects only grow with a chain, so it is enough to test, for each success, the chain
+    that reaches back furthest. These starts never fall along the order, so a row needs to look only
+    at the next chain that ends.
     """
-    ahead, behind = within_span(rule, by), within_span(rule, by, "DESC")
-    earlier = (
-        f"{run_partition(by)} ORDER BY micros, trans_id "
-        "ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING"
+    beyond_span = (
+        f"OVER (PARTITION BY {', '.join(by)}, pool ORDER BY micros "
+        f"RANGE BETWEEN UNBOUNDED PRECEDING AND {micros(rule.span) + 1} PRECEDING)"
     )
+    first = f"greatest(run_start, max(place) {beyond_span} + 1)"
+    rejects_before = f"greatest(rejects_before_run, max(rejects_so_far) {beyond_span})"
+    ends_chain = (
+        f"succeeded AND place - first_place + 1 >= {rule.min_length} "
+        f"AND rejects_so_far - rejects_before >= {rule.min_rejects}"
+    )
+    next_start = f"lead(own_start) IGNORE NULLS OVER ({_in_order(by, 'pool')})"
+    in_chain = "coalesce(coalesce(own_start, next_start) <= place, false)"
     return (
-        runs.selectExpr(
-            "*",
-            f"max(IF(succeeded, place, NULL)) OVER ({ahead}) AS last_success",
-            f"max(IF(succeeded, rejects_so_far, NULL)) OVER ({ahead}) AS rejects_by_then",
-        )
-        .selectExpr(
-            "*",
-            f"""IF(last_success - place + 1 >= {max(rule.min_length, 1)}
-                   AND rejects_by_then - rejects_so_far + int(rejected) >= {rule.min_rejects},
-                   last_success, NULL) AS chain_end""",
-        )
-        .selectExpr(
-            "*",
-            f"coalesce(max(chain_end) OVER ({earlier}) >= place, false) AS reached",
-            f"min(chain_end) OVER ({behind}) <=> place AS ends_chain",
-        )
+        runs.selectExpr("*", f"{first} AS first_place", f"{rejects_before} AS rejects_before")
+        .selectExpr("*", f"IF({ends_chain}, first_place, NULL) AS own_start")
+        .selectExpr("*", f"{next_start} AS next_start")
         .selectExpr(
             *runs.columns,
-            "reached OR chain_end IS NOT NULL AS in_chain",
-            "NOT reached AND chain_end IS NOT NULL AS opens_episode",
-            "ends_chain OR rejected AND (reached OR chain_end IS NOT NULL) AS flagged",
+            f"{in_chain} AS in_chain",
+            "coalesce(own_start, next_start) <=> place AS opens_episode",
+            f"IF(own_start IS NULL, rejected AND {in_chain}, NOT own_start <=> next_start) flagged",
         )
     )
 
@@ -141,3 +111,36 @@ def chain_members(
 ) -> DataFrame:
     """The transactions that belong to any chain of ``rule``, each once, with their marks."""
     return mark_chains(falling_runs(activity, rule, by), rule, by).where("in_chain")
+
+
+def _in_order(by: Sequence[str], part: str) -> str:
+    return f"PARTITION BY {', '.join(by)}, {part} ORDER BY micros, trans_id"
+
+
+def _falls(neighbour: str, comparison: str, window: str, rule: ChainRule) -> str:
+    amount, time = (f"{neighbour}({name}) OVER ({window})" for name in ("amt", "micros"))
+    soon = f"abs(micros - {time}) <= {micros(rule.span)}"
+    return f"coalesce(amt {comparison} {amount} AND {soon}, false)"
+
+
+def _join_across_slices(rows: DataFrame, rule: ChainRule, by: Sequence[str]) -> DataFrame:
+    """Give the runs of a hot card their ``pool``, and drop those too short to hold a chain.
+
+    Only the first and last run of a slice can continue in another. Just these meet in one pool,
+    where they are joined up, and they are kept whatever their length; the rest stay in their slice.
+    """
+    so_far = f"OVER ({_in_order(by, 'slice')} ROWS UNBOUNDED PRECEDING)"
+    in_piece = f"OVER (PARTITION BY {', '.join(by)}, slice, piece)"
+    continues = _falls("lag", "<", _in_order(by, "pool"), rule)
+    return (
+        rows.selectExpr("*", f"count_if(NOT follows) {so_far} AS piece")
+        .selectExpr(
+            "*",
+            f"bool_or(opens_slice OR closes_slice) {in_piece} AS at_edge",
+            f"""count(*) {in_piece} >= {rule.min_length}
+                AND count_if(rejected) {in_piece} >= {rule.min_rejects} AS promising""",
+        )
+        .where("at_edge OR promising")
+        .selectExpr("*", f"IF(at_edge, {UNCUT}, slice) AS pool")
+        .withColumn("follows", F.expr(f"follows OR opens_slice AND {continues}"))
+    )

@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 
 from cardsieve.functions.sql import exprs
 from cardsieve.operators.skew import skew_join
+from cardsieve.session import materialize, union_all
 from cardsieve.tables import OPEN_END, UNKNOWN_START, VERSION_COLUMNS
 
 
@@ -24,55 +25,79 @@ def valid_on(history: DataFrame, day: date) -> DataFrame:
 
 
 def merge_versions(
-    history: DataFrame, offered: DataFrame, key: Sequence[str], null_safe: bool = False
+    history: DataFrame, offered: DataFrame, key: str, null_safe: bool = False
 ) -> DataFrame:
-    """Merge ``offered`` states, each with its date ``changed_on``, into ``history``.
+    """Merge ``offered`` states, one per key, each with its date ``changed_on``, into ``history``.
 
-    A current version is closed if some offered row of its key differs from it. Then every offered
-    row whose key has no current version left opens one. Keys that are not offered stay open. A
-    change only to or from null is no difference unless ``null_safe`` is set.
+    A current version is closed if its key's offered state differs from it. Then every offered state
+    whose key has no current version left opens one. Keys that are not offered stay open. A change
+    only to or from null is no difference unless ``null_safe`` is set.
 
-    The result holds all versions and the column ``change``: ``closed``, ``opened``, null for an
-    untouched version, or ``undated`` for one that differs but stays open for want of a date.
+    The result holds all versions and the column ``change``: ``closed``, ``opened``, ``none``, or
+    ``undated`` for a version that differs but stays open for want of a date.
     """
-    tracked = [name for name in history.columns if name not in (*key, *VERSION_COLUMNS)]
-    compared = {name: f"struct({name})" if null_safe else name for name in tracked}
-    # Some offered value differs exactly if the least or the greatest does, so a key that is offered
-    # many times shrinks to one row before the join.
-    extremes = offered.groupBy(*key).agg(
-        F.expr("max(changed_on) AS changed_on"),
-        *exprs(*(f"min({value}) AS least_{name}" for name, value in compared.items())),
-        *exprs(*(f"max({value}) AS greatest_{name}" for name, value in compared.items())),
-    )
+    tracked = _tracked(history, key)
     differs = " OR ".join(
-        f"{value} <> least_{name} OR {value} <> greatest_{name}" for name, value in compared.items()
+        f"NOT {name} {'<=>' if null_safe else '='} offer.{name}" for name in tracked
     )
-    old = (
-        skew_join(history, extremes, key, "left")
+    offers = offered.selectExpr(key, "changed_on", f"struct({', '.join(tracked)}) AS offer")
+    judged = (
+        skew_join(current(history), offers, [key], "left")
         .selectExpr(
             "*",
-            f"""IF(NOT deleted_flg AND ({differs}),
-                   IF(changed_on IS NULL, 'undated', 'closed'), NULL) AS change""",
+            f"""IF(offer IS NOT NULL AND ({differs}),
+                   IF(changed_on IS NULL, 'undated', 'closed'), 'none') AS change""",
         )
         .selectExpr(
-            *key,
+            key,
             *tracked,
             "effective_from",
             "IF(change = 'closed', changed_on, effective_to) AS effective_to",
-            "deleted_flg OR change <=> 'closed' AS deleted_flg",
+            "change = 'closed' AS deleted_flg",
             "change",
         )
     )
-    still_open = current(old).select(*key).distinct()
-    new = skew_join(offered, still_open, key, "left_anti").selectExpr(
-        *key,
-        *tracked,
-        f"coalesce(changed_on, {UNKNOWN_START}) AS effective_from",
-        f"{OPEN_END} AS effective_to",
-        "false AS deleted_flg",
-        "'opened' AS change",
+    opened = offered.join(current(judged).select(key).distinct(), key, "left_anti").selectExpr(
+        key, *tracked, *_open_from(f"coalesce(changed_on, {UNKNOWN_START})"), "'opened' AS change"
+    )
+    superseded = history.where("deleted_flg").selectExpr("*", "'none' AS change")
+    return union_all([superseded, judged, opened])
+
+
+def apply_daily_lists(
+    history: DataFrame, lists: DataFrame, dates: Sequence[date], key: str, null_safe: bool = False
+) -> DataFrame:
+    """The whole history after each of a few ``dates``, marked with that ``business_date``.
+
+    The ``lists`` of these dates apply in order, as :func:`merge_versions` would apply them, except
+    that a list may repeat a key: any of its rows can close a version, and all of them open. A null
+    key always opens.
+
+    All dates take one pass. A version ends on the first later date that contradicts it, whatever
+    happens to other versions, so that date is found for every listed row as if it had opened. The
+    rows that really open are those of the dates on which a key loses its last current version.
+    """
+    tracked = _tracked(history, key)
+    candidates = history.selectExpr("*", "date(NULL) AS listed_on").unionByName(
+        lists.selectExpr(key, *tracked, *_open_from("business_date"), "business_date AS listed_on")
+    )
+    judged = materialize(_with_closing_dates(candidates, lists, key, tracked, null_safe))
+    each_date = ", ".join(f"DATE '{day}'" for day in dates)
+    closed = "coalesce(closed_on <= business_date, false)"
+    return (
+        skew_join(judged, _opening_dates(judged, key), [key], "left")
+        .where(f"listed_on IS NULL OR {key} IS NULL OR array_contains(opening_dates, listed_on)")
+        .selectExpr("*", f"explode(array({each_date})) AS business_date")
+        .where("listed_on IS NULL OR listed_on <= business_date")
+        .selectExpr(
+            key,
+            *tracked,
+            "effective_from",
+            f"IF({closed}, closed_on, effective_to) AS effective_to",
+            f"deleted_flg OR {closed} AS deleted_flg",
+            "business_date",
+        )
     )
-    return old.unionByName(new)
 
 
 def versions_from_snapshots(snapshots: DataFrame, key: str, state: Sequence[str]) -> DataFrame:
@@ -149,3 +174,59 @@ def merge_periods(periods: DataFrame, key: Sequence[str]) -> DataFrame:
         .agg(*exprs("min(effective_from) AS effective_from", "max(effective_to) AS effective_to"))
         .drop("stretch")
     )
+
+
+def _tracked(history: DataFrame, key: str) -> list[str]:
+    return [name for name in history.columns if name not in (key, *VERSION_COLUMNS)]
+
+
+def _open_from(start: str) -> list[str]:
+    return [f"{start} AS effective_from", f"{OPEN_END} AS effective_to", "false AS deleted_flg"]
+
+
+def _with_closing_dates(
+    versions: DataFrame, lists: DataFrame, key: str, tracked: Sequence[str], null_safe: bool
+) -> DataFrame:
+    """Add ``closed_on``: the first date after ``listed_on`` with a row that differs.
+
+    Some listed value differs exactly if the least or the greatest does, so however often a key is
+    listed it shrinks to one entry per date.
+    """
+    values = {name: f"struct({name})" if null_safe else name for name in tracked}
+    extremes = ", ".join(
+        f"min({value}) AS least_{name}, max({value}) AS greatest_{name}"
+        for name, value in values.items()
+    )
+    differs = " OR ".join(
+        f"{value} <> it.least_{name} OR {value} <> it.greatest_{name}"
+        for name, value in values.items()
+    )
+    listings = (
+        lists.groupBy(key, "business_date")
+        .agg(F.expr(f"struct(business_date, {extremes}) AS listing"))
+        .groupBy(key)
+        .agg(F.expr("collect_list(listing) AS listings"))
+    )
+    contradicts = f"coalesce(it.business_date > listed_on, NOT deleted_flg) AND ({differs})"
+    return skew_join(versions, listings, [key], "left").selectExpr(
+        *versions.columns,
+        f"array_min(filter(listings, it -> {contradicts}).business_date) AS closed_on",
+    )
+
+
+def _opening_dates(judged: DataFrame, key: str) -> DataFrame:
+    """Per key, follow its current versions, or else its first list, from successor to successor."""
+    outlived_on = "IF(count(closed_on) = count(*), max(closed_on), NULL)"
+    return (
+        current(judged)
+        .groupBy(key, "listed_on")
+        .agg(F.expr(f"struct(listed_on, {outlived_on} AS outlived_on) AS generation"))
+        .groupBy(key)
+        .agg(F.expr("sort_array(collect_list(generation)) AS generations"))
+        .selectExpr(
+            key,
+            """aggregate(generations, slice(generations, 1, 1), (opened, it) ->
+                   IF(it.listed_on = element_at(opened, -1).outlived_on,
+                      concat(opened, array(it)), opened)).listed_on AS opening_dates""",
+        )
+    )

@@ -42,7 +42,7 @@ def with_running(
     key, order = ", ".join(hot.key), ", ".join(hot.order)
     last_row = f"struct({', '.join(previous or hot.order)})"
     in_slice = f"PARTITION BY {key}, slice ORDER BY {order}"
-    sliced = rows.withColumn("slice", hot.slice())
+    sliced = hot.sliced(rows)
     scanned = sliced.selectExpr(
         "*",
         f"lag({last_row}) OVER ({in_slice}) AS previous",
@@ -51,7 +51,7 @@ def with_running(
             for name, value in totals.items()
         ),
     )
-    if hot:
+    if hot.exist():
         across = f"PARTITION BY {key} ORDER BY slice"
         carried = (
             sliced.where(hot.is_hot())
@@ -101,7 +101,7 @@ def moving_totals(rows: DataFrame, hot: HotKeys, totals: Mapping[str, MovingTota
             for name, (value, before, after) in totals.items()
         ),
     )
-    if not hot:
+    if not hot.exist():
         return ordinary
     return ordinary.unionByName(_probe_totals(rows.where(hot.is_hot()), hot, totals))
 

@@ -1,16 +1,18 @@
-"""How close in time a visit is to a visit in another city, without pairing visits up.
+"""How close in time a visit is to one in another city, without pairing visits up.
 
-A *visit* has a ``city`` and a time ``micros``; ``by`` names the columns that say whose it is.
-Visits are first reduced to one row per minute and city. Only these rows, whose number the calendar
-bounds however busy a passport is, are ordered per passport.
+In time order, the nearest visit in another city lies just beyond the stretch spent in this one, so
+a single sort answers the question for every visit. A hot passport is never sorted whole: the first
+and last visit of each minute and city stand in for the rest.
 """
 
 from __future__ import annotations
 
 from collections.abc import Sequence
 from datetime import timedelta
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from cardsieve.functions.sql import exprs
 from cardsieve.functions.times import micros, time_cell
@@ -20,53 +22,93 @@ from cardsieve.session import materialize
 
 CELL = timedelta(minutes=1)
 
+_GAP = "least(micros - other_before, other_after - micros)"
 
-def near_other_city(visits: DataFrame, by: Sequence[str], *limits: timedelta) -> DataFrame:
+
+class Visits(NamedTuple):
+    """Rows with a never-null ``passport``, ``city`` and ``micros``, and their hot passports."""
+
+    rows: DataFrame
+    hot_passports: HotKeys
+
+
+def near_other_city(
+    visits: Visits, *limits: timedelta, by: Sequence[str] = ("passport",)
+) -> DataFrame:
     """The visits that have a visit in another city within the greatest of ``limits``.
 
-    They gain ``gap``, the microseconds to the nearest such visit, to be compared with the limits.
-    Where two cities share a cell it reads 0, because the true gap is within every limit.
+    They gain ``gap``, the microseconds to the nearest such visit. It is only to be compared with
+    the limits: below the least of them it need not be exact.
     """
-    reach, width = micros(max(limits)), max(micros(min(CELL, *limits)), 1)
-    placed = visits.withColumn("cell", time_cell(width))
-    stays = placed.groupBy(*by, "cell", "city").agg(
-        *exprs("min(micros) AS first_seen", "max(micros) AS last_seen")
-    )
-    forwards = f"PARTITION BY {', '.join(by)} ORDER BY last_seen, city"
-    backwards = f"PARTITION BY {', '.join(by)} ORDER BY first_seen DESC, city"
-    stays = stays.selectExpr(
-        "*",
-        f"cell <=> lag(cell) OVER ({forwards}) OR cell <=> lead(cell) OVER ({forwards}) AS shared",
-    )
-    stays = _with_last_other_city(stays, forwards, "last_seen", "other_before")
-    stays = _with_last_other_city(stays, backwards, "first_seen", "other_after")
-    contested = stays.where(
-        f"shared OR first_seen - other_before <= {reach} OR other_after - last_seen <= {reach}"
-    )
-    return (
-        skew_join(placed, contested, ["cell", *by, "city"])
-        .selectExpr(
-            *visits.columns,
-            "IF(shared, 0, least(micros - other_before, other_after - micros)) AS gap",
-        )
-        .where(f"gap <= {reach}")
-    )
+    rows, hot = visits
+    reach = micros(max(limits))
+    near = _beside_other_city(rows.where(~hot.is_hot()), by, reach)
+    if hot.exist():
+        busy, width = rows.where(hot.is_hot()), max(micros(min(CELL, *limits)), 1)
+        near = near.unionByName(_beside_other_city_by_cell(busy, by, reach, width))
+    return near.selectExpr(*rows.columns, f"{_GAP} AS gap")
 
 
-def nearest_partners(visits: DataFrame, limit: timedelta) -> DataFrame:
+def nearest_partners(visits: Visits, limit: timedelta) -> DataFrame:
     """For each visit with partners in another city within ``limit``: their number and the nearest.
 
-    ``visits`` are distinct rows of ``trans_id``, ``passport``, ``city`` and ``micros``. They gain
-    ``partner_count`` and the struct ``partner``. Ties in time go to the least id, then city.
+    Visits are distinct in ``trans_id``, ``passport`` and ``city``. They keep these and ``micros``,
+    and gain ``partner_count`` and the struct ``partner``. Ties in time go to the least id, then
+    city.
     """
-    # Being partners is mutual, so visits without a partner cannot matter to the others.
-    hits = materialize(near_other_city(visits, ["passport"], limit).drop("gap"))
     point = ["micros", "passport", "city"]
-    points = hits.groupBy(*point).agg(*exprs("min(trans_id) AS trans_id", "count(*) AS visits"))
+    # Being partners is mutual, so visits without a partner cannot matter to the others.
+    hits = materialize(near_other_city(visits, limit).select("trans_id", *point))
+    points = materialize(
+        hits.groupBy(*point).agg(*exprs("min(trans_id) AS trans_id", "count(*) AS visits"))
+    )
     described = _nearest_to_points(points).join(_partner_counts(points, limit), point)
     return skew_join(hits, described, point)
 
 
+def _beside_other_city(rows: DataFrame, by: Sequence[str], reach: int) -> DataFrame:
+    """The rows within ``reach`` of another city, with its times ``other_before``/``other_after``.
+
+    Most visits have no neighbour within reach at all, and are dropped after the first look.
+    """
+    in_order = f"OVER (PARTITION BY {', '.join(by)} ORDER BY micros)"
+    in_turn = f"OVER (PARTITION BY {', '.join(by)} ORDER BY micros, last_time)"
+    return (
+        rows.selectExpr(
+            "*",
+            f"lag(micros) {in_order} AS last_time",
+            f"lag(city) {in_order} AS last_city",
+            f"lead(micros) {in_order} AS next_time",
+        )
+        .where(f"least(micros - last_time, next_time - micros) <= {reach}")
+        .selectExpr(
+            *rows.columns,
+            f"max(IF(last_city <> city, last_time, NULL)) {in_turn} AS other_before",
+            f"lead(IF(last_city <> city, micros, NULL)) IGNORE NULLS {in_turn} AS other_after",
+        )
+        .where(f"{_GAP} <= {reach}")
+    )
+
+
+def _beside_other_city_by_cell(
+    rows: DataFrame, by: Sequence[str], reach: int, width: int
+) -> DataFrame:
+    """The same from the rims of each cell and city, whose number the calendar bounds."""
+    placed = rows.withColumn("cell", time_cell(width))
+    stay = ["cell", *by, "city"]
+    rims = (
+        placed.groupBy(*stay)
+        .agg(F.expr("array(min(micros), max(micros)) AS ends"))
+        .selectExpr(*stay, "explode(array_distinct(ends)) AS micros")
+    )
+    contested = (
+        _beside_other_city(rims, by, reach)
+        .groupBy(*stay)
+        .agg(*exprs("max(other_before) AS other_before", "min(other_after) AS other_after"))
+    )
+    return skew_join(placed, contested, stay).where(f"{_GAP} <= {reach}").drop("cell")
+
+
 def _with_last_other_city(rows: DataFrame, window: str, value: str, name: str) -> DataFrame:
     """Add as ``name`` the ``value`` of the last earlier row that lies in another city."""
     moved = f"lag(city) OVER ({window}) <> city"

@@ -21,7 +21,7 @@ from cardsieve.functions.amounts import MONEY, parse_amount
 from cardsieve.functions.sql import exprs
 from cardsieve.functions.text import cut_excess_blanks
 from cardsieve.functions.times import parse_timestamp
-from cardsieve.operators.skew import Lookup, skew_join
+from cardsieve.operators.skew import skew_join
 from cardsieve.tables import Table
 
 
@@ -92,23 +92,16 @@ def settle_keys(
     )
 
 
-def conflicting_keys(settled: DataFrame, within: Sequence[str] = ()) -> DataFrame:
-    """The keys in conflict, in the form that :func:`rejected_rows` takes."""
-    return settled.where("conflict").selectExpr(*within, "key_value", "'key_conflict' AS verdict")
-
-
 def rejected_rows(
     screened: DataFrame, table: Table, refused_keys: DataFrame, within: Sequence[str] = ()
 ) -> DataFrame:
-    """The invalid rows, and the valid rows of ``refused_keys`` with its ``verdict`` as reason."""
-    on = ["key_value", *within]
-    if Lookup(refused_keys, *on).fits_broadcast:
-        refused_keys = F.broadcast(refused_keys)
+    """The invalid rows, and the valid rows of ``refused_keys`` with its ``refusal`` as reason."""
+    keyed = screened.select("*", _key_value(table))
     return (
-        skew_join(screened.select("*", _key_value(table)), refused_keys, on, "left")
-        .withColumn("reason", F.coalesce("reason", "verdict"))
+        skew_join(keyed, refused_keys, ["key_value", *within], "left")
+        .withColumn("reason", F.coalesce("reason", "refusal"))
         .where("reason IS NOT NULL")
-        .drop("key_value", "verdict")
+        .drop("key_value", "refusal")
     )
 
 

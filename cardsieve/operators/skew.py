@@ -6,8 +6,8 @@ rows are processed: every row is processed, and results are the same for any sam
 
 Two session settings tune this module:
 
-``spark.cardsieve.sampleFraction``
-    the share of rows looked at to find hot keys (0.01)
+``spark.cardsieve.minPieceRows``
+    about the fewest rows worth a piece of their own; a key needs twice as many to be cut (32,000)
 ``spark.cardsieve.broadcastBytes``
     the measured size up to which a lookup table is broadcast (64 MiB)
 """
@@ -17,15 +17,15 @@ from __future__ import annotations
 import json
 from collections import defaultdict
 from collections.abc import Sequence
-from functools import cached_property
+from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType
 
-from cardsieve.session import parallelism
+from cardsieve.session import materialize_and_total, parallelism, shared_property
 
-SAMPLE_FRACTION = 0.01
+MIN_PIECE_ROWS = 32_000
 BROADCAST_BYTES = 64 * 2**20
 PIECES_PER_TASK = 8
 MAX_PIECES = 2**15
@@ -38,17 +38,25 @@ UNCUT = -1
 class HotKeys:
     """The keys of ``rows`` that are too large for one task, and how to cut them.
 
-    Nothing runs until the first use. That makes one pass over ``rows`` and fetches at most
-    ``MAX_PIECES * SAMPLES_PER_PIECE`` sampled points, however large the input is.
+    The key may come from a lookup that the rows are joined ``through``; only sampled rows are
+    joined to find it. Nothing runs until the first use. That makes one pass over ``rows`` and
+    fetches at most ``MAX_PIECES * SAMPLES_PER_PIECE`` sampled points, however large the input is.
     """
 
-    def __init__(self, rows: DataFrame, key: Sequence[str], order: Sequence[str] = ()):
+    def __init__(
+        self,
+        rows: DataFrame,
+        key: Sequence[str],
+        order: Sequence[str] = (),
+        through: Lookup | None = None,
+    ):
         self.key = list(key)
         self.order = list(order)
-        self._rows = rows
+        self._rows, self._through = rows, through
         self._fingerprint = f"xxhash64({', '.join(key)})"
 
-    def __bool__(self) -> bool:
+    def exist(self) -> bool:
+        """Whether any key is hot."""
         return bool(self._cuts)
 
     def is_hot(self) -> Column:
@@ -57,43 +65,51 @@ class HotKeys:
 
     def pieces(self) -> Column:
         """Into how many pieces the row's key is cut; 1 for an ordinary key."""
-        if not self:
+        if not self.exist():
             return F.lit(1)
         counts = ", ".join(f"{key}L, {len(cuts) + 1}" for key, cuts in self._cuts.items())
         return F.expr(f"IF({self._is_hot}, map({counts})[{self._fingerprint}], 1)")
 
-    def slice(self) -> Column:
-        """The row's slice: :data:`UNCUT`, or a number that never falls along the key's order.
+    def sliced(self, rows: DataFrame) -> DataFrame:
+        """Add ``slice``: :data:`UNCUT`, or a number that never falls along the hot key's order.
 
         Slices hold about equally many rows, even if all of a key's rows share one instant. The
-        number is found by binary search among the cut points.
+        number is found by binary search among the cut points, one projection for each of its bits,
+        which keeps the search inside generated code.
         """
-        if not self:
-            return F.lit(UNCUT)
+        if not self.exist():
+            return rows.withColumn("slice", F.lit(UNCUT))
         points = [cut.asDict() for cuts in self._cuts.values() for cut in cuts]
-        cuts = F.from_json(F.lit(json.dumps(points, default=str)), ArrayType(self._points.schema))
-        point = F.expr(f"struct({self._fingerprint} AS fingerprint, {', '.join(self.order)})")
-        steps = [2**power for power in reversed(range(len(points).bit_length()))]
-
-        def advance(passed: Column, step: Column) -> Column:
-            return F.when(F.get(cuts, passed + step - 1) <= point, passed + step).otherwise(passed)
-
-        return F.when(self.is_hot(), F.aggregate(F.lit(steps), F.lit(0), advance)).otherwise(UNCUT)
+        point = f"struct({self._fingerprint} AS fingerprint, {', '.join(self.order)})"
+        searched = rows.selectExpr("*", f"IF({self._is_hot}, {point}, NULL) AS point", "0 AS slice")
+        for bit in reversed(range(len(points).bit_length())):
+            pivots = json.dumps(points[2**bit - 1 :: 2 ** (bit + 1)], default=str)
+            pivot = F.get(F.from_json(F.lit(pivots), ArrayType(self._points.schema)), "slice")
+            searched = searched.withColumn("pivot", pivot).withColumn(
+                "slice", F.expr("2 * slice + IF(pivot <= point, 1, 0)")
+            )
+        return searched.selectExpr(*rows.columns, f"IF(point IS NULL, {UNCUT}, slice) AS slice")
 
     @property
     def _is_hot(self) -> str:
         keys = ", ".join(f"{key}L" for key in self._cuts)
         return f"{self._fingerprint} IN ({keys})" if keys else "false"
 
-    @cached_property
+    @shared_property
     def _points(self) -> DataFrame:
-        return self._rows.selectExpr(f"{self._fingerprint} AS fingerprint", *self.order)
-
-    @cached_property
+        """A share of the rows in which a smallest piece has ``SAMPLES_PER_PIECE`` points."""
+        conf = self._rows.sparkSession.conf
+        piece_rows = int(conf.get("spark.cardsieve.minPieceRows", str(MIN_PIECE_ROWS)))
+        rows = self._rows.sample(min(SAMPLES_PER_PIECE / piece_rows, 1.0), seed=1)
+        if self._through is not None:
+            rows = skew_join(rows, self._through.rows, self._through.on)
+        return rows.selectExpr(f"{self._fingerprint} AS fingerprint", *self.order)
+
+    @shared_property
     def _cuts(self) -> dict[int, list[Row]]:
         """The ascending cut points of each hot key, by ascending fingerprint."""
         by_key = defaultdict(list)
-        for point in self._sample():
+        for point in self._draw():
             by_key[point.fingerprint].append(point)
         cuts = {}
         for key, points in sorted(by_key.items()):
@@ -103,51 +119,55 @@ class HotKeys:
                 cuts[key] = [points[piece * len(points) // pieces] for piece in range(1, pieces)]
         return cuts
 
-    def _sample(self) -> list[Row]:
-        """Deal sampled rows into a fixed number of lots and draw one row from each lot."""
-        spark = self._rows.sparkSession
-        fraction = float(spark.conf.get("spark.cardsieve.sampleFraction", str(SAMPLE_FRACTION)))
-        lots = min(PIECES_PER_TASK * parallelism(spark), MAX_PIECES) * SAMPLES_PER_PIECE
+    def _draw(self) -> list[Row]:
+        """Deal the sampled points into a fixed number of lots and draw one from each lot."""
+        pieces = min(PIECES_PER_TASK * parallelism(self._rows.sparkSession), MAX_PIECES)
+        ticket = f"rand(104729) * {pieces * SAMPLES_PER_PIECE} AS ticket"
         drawn = (
-            self._points.sample(fraction, seed=1)
-            .selectExpr("struct(*) AS point", f"rand(104729) * {lots} AS ticket")
+            self._points.selectExpr("struct(*) AS point", ticket)
             .groupBy(F.floor("ticket"))
             .agg(F.expr("min_by(point, ticket) AS point"))
         )
         return drawn.select("point.*").collect()
 
 
+@dataclass(frozen=True)
 class Lookup:
     """A table that fact rows are joined to by ``on``, such as the owners of cards.
 
-    Such a table grows with the bank, so it is broadcast only after its size has been measured.
-    Beyond the limit both sides are shuffled, with the hot keys of the facts salted.
+    Such a table grows with the bank, so it is broadcast only if its measured ``size`` in bytes is
+    within the limit. Beyond it both sides are shuffled, with the hot keys of the facts salted.
     """
 
-    def __init__(self, rows: DataFrame, *on: str, no_larger_than: Lookup | None = None):
-        self.rows = rows
-        self.on = list(on)
-        self._bound = no_larger_than
+    rows: DataFrame
+    on: Sequence[str]
+    size: int
+
+    @classmethod
+    def of(cls, rows: DataFrame, *on: str) -> Lookup:
+        """Compute ``rows`` once, into shared storage, and measure them in the same pass."""
+        widths = [
+            f"coalesce(octet_length({name}), 0) + 16L" if sql_type == "string" else "16L"
+            for name, sql_type in rows.dtypes
+        ]
+        stored, size = materialize_and_total(rows, " + ".join(widths))
+        return cls(stored, on, size)
+
+    def narrowed(self, rows: DataFrame, *on: str) -> Lookup:
+        """A lookup over ``rows`` that are no larger than this one's, by the same or another key.
 
-    def narrowed(self, rows: DataFrame) -> Lookup:
-        """A lookup over some of this one's rows or columns, which shares its measurement."""
-        return Lookup(rows, *self.on, no_larger_than=self)
+        It is measured only if this one is too large to broadcast.
+        """
+        key = on or self.on
+        return Lookup(rows, key, self.size) if self.fits_broadcast else Lookup.of(rows, *key)
 
-    @cached_property
+    @property
     def fits_broadcast(self) -> bool:
         """Whether the table is within the limit. Never true where broadcasts are switched off."""
         conf = self.rows.sparkSession.conf
-        limit = int(conf.get("spark.cardsieve.broadcastBytes", str(BROADCAST_BYTES)))
-        if limit <= 0 or conf.get("spark.sql.autoBroadcastJoinThreshold").startswith("-"):
+        if conf.get("spark.sql.autoBroadcastJoinThreshold").startswith("-"):
             return False
-        if self._bound is not None and self._bound.fits_broadcast:
-            return True
-        widths = [
-            f"coalesce(octet_length({name}), 0) + 16L" if sql_type == "string" else "16L"
-            for name, sql_type in self.rows.dtypes
-        ]
-        [(size,)] = self.rows.selectExpr(f"coalesce(sum({' + '.join(widths)}), 0)").collect()
-        return size <= limit
+        return self.size <= int(conf.get("spark.cardsieve.broadcastBytes", str(BROADCAST_BYTES)))
 
     def attach(
         self,
@@ -157,7 +177,7 @@ class Lookup:
         condition: str = "true",
         spread_by: str = "trans_id",
     ) -> DataFrame:
-        """Join ``facts`` to this table by an inner or left join, with a further ``condition``.
+        """Join ``facts`` to this table by an inner or any left join, with a further ``condition``.
 
         The salt is a hash of ``spread_by`` and not a random number, so a task that is run again
         sends every row to the same place.

@@ -10,16 +10,19 @@ from pyspark.sql import DataFrame
 
 from cardsieve.functions.sql import exprs
 from cardsieve.operators.history import merge_versions
-from cardsieve.operators.screening import conflicting_keys, rejected_rows, screen, settle_keys
-from cardsieve.session import concurrently, materialize
+from cardsieve.operators.screening import rejected_rows, screen, settle_keys
+from cardsieve.session import concurrently
 from cardsieve.settings import Entity, Settings
 from cardsieve.sources.relational import open_bank
 from cardsieve.sources.warehouse import Draft, Warehouse
 from cardsieve.tables import SYNC_LOG
 
+# What a merge can do to a version, besides leaving it alone.
+CHANGES = ("closed", "opened", "undated")
+
 
 class Extract:
-    """One bank table, checked against its staging key and text limits.
+    """One bank table, checked against its staging key and text limits, and written to staging.
 
     Exact copies count once. All rows of a key that still occurs more than once are rejected, even
     if only one of them is free of other faults.
@@ -29,44 +32,41 @@ class Extract:
         self._warehouse, self._entity, self._run_date = warehouse, entity, run_date
         self._screened = screen(rows, entity.source)
         settled = settle_keys(self._screened, entity.source, invalid_rows_compete=True)
-        self._keys = materialize(settled)
-        self._accepted = self._keys.where("accepted").select("record.*")
+        judged = settled.selectExpr("record.*", "IF(accepted, 'accepted', 'refused') AS verdict")
+        staged = warehouse.draft(entity.staging, judged, labels=["verdict"])
+        self._staging = staged.only(verdict=["accepted"]).replacing()
+        self._keys = warehouse.preview(staged).selectExpr("*", f"{entity.source.key[0]} key_value")
+        self._conflicts = self._keys.where("verdict = 'refused'").selectExpr(
+            "key_value", "'key_conflict' AS refusal"
+        )
 
     def stage(self) -> list[Draft]:
         """Draft the staging table and the quarantine."""
-        refused = conflicting_keys(self._keys)
-        return self._drafts(self._staging, partial(self._quarantine, refused))
+        return [self._staging, self._quarantine(self._conflicts)]
 
     def merge(self) -> list[Draft]:
-        """Draft staging, the quarantine, the merged history and the log of each key.
+        """Draft staging, the merged history, the quarantine and the log of each key.
 
         A row that would close a version but carries no change date is rejected as
         ``undated_change``.
         """
         entity, warehouse = self._entity, self._warehouse
         [key] = entity.target.key
-        offered = self._accepted.selectExpr(
-            "*", f"CAST({entity.changed_at} AS DATE) AS changed_on"
-        ).withColumnsRenamed(dict(entity.mapping))
-        versions = materialize(
-            merge_versions(warehouse.read(entity.target), offered, [key], entity.null_safe)
+        offered = (
+            self._keys.where("verdict = 'accepted'")
+            .selectExpr("*", f"CAST({entity.changed_at} AS DATE) AS changed_on")
+            .withColumnsRenamed(dict(entity.mapping))
         )
-        changes = versions.where("change IS NOT NULL").selectExpr(f"{key} AS key_value", "change")
+        versions = merge_versions(warehouse.read(entity.target), offered, key, entity.null_safe)
+        history = warehouse.draft(entity.target, versions, labels=["change"])
+        changes = warehouse.preview(history.only(change=CHANGES))
+        changes = changes.selectExpr(f"{key} AS key_value", "change")
         undated = changes.where("change = 'undated'").selectExpr(
-            "key_value", "'undated_change' AS verdict"
-        )
-        return self._drafts(
-            self._staging,
-            partial(self._quarantine, conflicting_keys(self._keys).unionByName(undated.distinct())),
-            lambda: warehouse.draft(entity.target, versions).replacing(),
-            partial(self._log, changes),
+            "key_value", "'undated_change' AS refusal"
         )
-
-    def _drafts(self, *writers: Callable[[], Draft]) -> list[Draft]:
-        return concurrently(self._warehouse.spark, writers)
-
-    def _staging(self) -> Draft:
-        return self._warehouse.draft(self._entity.staging, self._accepted).replacing()
+        refused = self._conflicts.unionByName(undated.distinct())
+        records = [partial(self._quarantine, refused), partial(self._log, changes)]
+        return [self._staging, history.replacing(), *concurrently(warehouse.spark, records)]
 
     def _quarantine(self, refused_keys: DataFrame) -> Draft:
         rows = rejected_rows(self._screened, self._entity.source, refused_keys)
@@ -76,7 +76,7 @@ class Extract:
 
     def _log(self, changes: DataFrame) -> Draft:
         counts = changes.groupBy("key_value").agg(
-            *exprs(*(f"count_if(change = '{c}') AS {c}" for c in ("closed", "opened", "undated")))
+            *exprs(*(f"count_if(change = '{change}') AS {change}" for change in CHANGES))
         )
         log = (
             self._keys.where("key_value IS NOT NULL")
@@ -84,7 +84,7 @@ class Extract:
             .selectExpr(
                 f"'{self._entity.name}' AS entity",
                 "key_value",
-                """CASE WHEN NOT accepted OR undated > 0 THEN 'rejected'
+                """CASE WHEN verdict = 'refused' OR undated > 0 THEN 'rejected'
                         WHEN closed > 0 THEN 'changed'
                         WHEN opened > 0 THEN 'added'
                         ELSE 'unchanged' END AS action""",

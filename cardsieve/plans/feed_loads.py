@@ -7,22 +7,23 @@ and records their files in a single step, so a date is loaded exactly once.
 
 from __future__ import annotations
 
-from collections import defaultdict
 from collections.abc import Iterator, Mapping, Sequence
 from datetime import date, datetime, time
 from functools import partial
-from itertools import batched
+from itertools import batched, chain
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from cardsieve import tables
 from cardsieve.operators.facts import absent_rows
-from cardsieve.operators.history import merge_versions
-from cardsieve.operators.screening import conflicting_keys, rejected_rows, screen, settle_keys
-from cardsieve.plans.provisioning import draft_watermarks, read_watermarks
+from cardsieve.operators.history import apply_daily_lists
+from cardsieve.operators.screening import rejected_rows, screen, settle_keys
+from cardsieve.plans.provisioning import draft_watermarks, seed_watermarks
 from cardsieve.plans.reporting import UNREPORTED, PendingBatch
 from cardsieve.rules.batches import BEGINNING
-from cardsieve.session import concurrently, materialize
+from cardsieve.session import concurrently
 from cardsieve.settings import DERIVED_COLUMNS, TRANSACTION_FILES, Feed, Settings
 from cardsieve.sources.feeds import Delivery, open_feeds
 from cardsieve.sources.warehouse import Draft, Warehouse
@@ -33,8 +34,22 @@ DatedDrafts = Mapping[date, Draft]
 _PER_FILE = ["business_date"]
 
 
+class PreparedDate(NamedTuple):
+    """Everything that one business date changes, written but not yet published.
+
+    It ``makes_batch`` if a file of any feed is staged, and ``dates_left`` counts the later dates
+    that do. ``watermark`` is that of the transactions once the date is loaded.
+    """
+
+    day: date
+    drafts: list[Draft]
+    watermark: datetime
+    makes_batch: bool
+    dates_left: int
+
+
 class FeedLoad:
-    """The rows of one feed on some business ``dates``, split into accepted and rejected ones.
+    """The rows of one feed on some business ``dates``, with the accepted ones written to staging.
 
     In a feed with a key, copies within a date count once and keys whose valid rows differ are
     rejected.
@@ -42,106 +57,56 @@ class FeedLoad:
 
     def __init__(self, warehouse: Warehouse, feed: Feed, rows: DataFrame, dates: Sequence[date]):
         self._warehouse, self._feed, self._dates = warehouse, feed, dates
-        self._screened = screen(_on_dates(rows, dates), feed.source, feed.clean)
-        self._keys = None
-        accepted = self._screened.where("reason IS NULL")
+        self._screened = screen(rows, feed.source, feed.clean)
         if feed.source.key:
             settled = settle_keys(self._screened, feed.source, _PER_FILE, carry=["source_path"])
-            self._keys = materialize(settled)
-            accepted = self._keys.where("accepted")
-        self._accepted = accepted.selectExpr("record.*", "source_path", "business_date")
-
-    def drafts(self) -> list[DatedDrafts]:
-        """Write staging, the quarantine and the feed's fact or history for all the dates."""
-        target = self._history if "deleted_flg" in self._feed.target.columns else self._fact
-        return concurrently(self._warehouse.spark, [self._staging, self._quarantine, target])
-
-    def staging_drafts(self) -> list[DatedDrafts]:
-        """Write only staging and the quarantine."""
-        return concurrently(self._warehouse.spark, [self._staging, self._quarantine])
-
-    def _staging(self) -> DatedDrafts:
-        added = (f"{DERIVED_COLUMNS[name][1]} AS {name}" for name in self._feed.add)
-        draft = self._warehouse.draft(self._feed.staging, self._accepted.selectExpr("*", *added))
-        return {day: part.replacing() for day, part in _by_date(draft, self._dates).items()}
-
-    def _quarantine(self) -> DatedDrafts:
-        if self._keys is None:
-            rows = self._screened.where("reason IS NOT NULL")
+            valid = settled.where("valid_rows > 0")
+        else:
+            valid = self._screened.where("reason IS NULL").selectExpr("*", "true AS accepted")
+        judged = valid.selectExpr(
+            "record.*",
+            "source_path",
+            "business_date",
+            "IF(accepted, 'accepted', 'refused') AS verdict",
+            *(f"{DERIVED_COLUMNS[name][1]} AS {name}" for name in feed.add),
+        )
+        staged = warehouse.draft(feed.staging, judged, labels=["business_date", "verdict"])
+        self._accepted = staged.only(verdict=["accepted"])
+        self._refused = staged.only(verdict=["refused"])
+
+    def staging(self) -> DatedDrafts:
+        """Each date's accepted rows, as a replacement of the staging table."""
+        return _each_replacing(self._accepted, self._dates)
+
+    def quarantine(self) -> DatedDrafts:
+        """Each date's rejected rows, as a replacement of that date in the quarantine."""
+        source = self._feed.source
+        if self._refused.folders:
+            conflicts = self._warehouse.preview(self._refused).selectExpr(
+                f"{source.key[0]} AS key_value", *_PER_FILE, "'key_conflict' AS refusal"
+            )
+            rows = rejected_rows(self._screened, source, conflicts, _PER_FILE)
         else:
-            refused = conflicting_keys(self._keys, _PER_FILE)
-            rows = rejected_rows(self._screened, self._feed.source, refused, _PER_FILE)
+            rows = self._screened.where("reason IS NOT NULL")
         parts = _by_date(self._warehouse.draft(self._feed.quarantine, rows), self._dates)
         return {day: part.replacing(business_date=[day]) for day, part in parts.items()}
 
-    def _fact(self) -> DatedDrafts:
-        fact = self._feed.target
-        added = absent_rows(self._offered(), self._warehouse.read(fact), fact.key)
-        return _by_date(self._warehouse.draft(fact, added), self._dates)
-
-    def _history(self) -> DatedDrafts:
-        table, offered = self._feed.target, self._offered()
-        history, drafts = self._warehouse.read(table), {}
-        for day in self._dates:
-            listed = _on_dates(offered, [day]).withColumnRenamed("business_date", "changed_on")
-            merged = merge_versions(history, listed, table.key, self._feed.null_safe)
-            drafts[day] = self._warehouse.draft(table, merged).replacing()
-            history = self._warehouse.preview(drafts[day])
-        return drafts
-
-    def _offered(self) -> DataFrame:
-        return self._accepted.drop("source_path").withColumnsRenamed(dict(self._feed.mapping))
-
-
-def pending_delivery(warehouse: Warehouse, settings: Settings) -> Delivery:
-    """The feed files that the warehouse has not loaded yet."""
-    return open_feeds(warehouse.spark, settings).fetch(warehouse.read(tables.LOADED_FILES))
-
-
-def load_feeds(warehouse: Warehouse, settings: Settings) -> list[date]:
-    """Load all pending files and return their business dates."""
-    delivery = pending_delivery(warehouse, settings)
-    return [day for day, _ in load_dates(warehouse, settings, delivery)]
+    def target(self) -> DatedDrafts:
+        """What each date's staged rows make of the feed's history, or add to its fact."""
+        warehouse, feed, table = self._warehouse, self._feed, self._feed.target
+        stored = warehouse.read(table)
+        offered = warehouse.preview(self._accepted).withColumnsRenamed(dict(feed.mapping))
+        if "deleted_flg" not in table.columns:
+            added = absent_rows(offered, stored, table.key)
+            return _by_date(warehouse.draft(table, added), self._dates)
+        states = apply_daily_lists(stored, offered, self._dates, table.key[0], feed.null_safe)
+        return _each_replacing(warehouse.draft(table, states, labels=_PER_FILE), self._dates)
 
 
-def load_dates(
-    warehouse: Warehouse, settings: Settings, delivery: Delivery
-) -> Iterator[tuple[date, int]]:
-    """Load a delivery in date order.
-
-    Each date with a staged file is queued for :func:`cardsieve.plans.reporting.report_pending`, and
-    once it is published it is yielded with the number of such dates left.
-    """
-    calendar = _feeds_by_date(delivery, settings.feeds)
-    watermarks = _watermarks_by_date(read_watermarks(warehouse), calendar)
-    for dates in batched(sorted(calendar), settings.dates_per_pass):
-
-        def load(feed: Feed) -> list[DatedDrafts]:
-            own = [day for day in dates if feed in calendar[day]]
-            return FeedLoad(warehouse, feed, delivery.rows[feed.name], own).drafts() if own else []
-
-        def record(table: tables.Table, rows: DataFrame | None) -> list[DatedDrafts]:
-            if rows is None:
-                return []
-            return [_by_date(warehouse.draft(table, _on_dates(rows, dates)), dates)]
-
-        prepared = concurrently(
-            warehouse.spark,
-            [
-                *(partial(load, feed) for feed in settings.feeds),
-                partial(record, tables.LOADED_FILES, delivery.files),
-                partial(record, tables.FILE_QUARANTINE, delivery.faults),
-                partial(_watermark_drafts, warehouse, {day: watermarks[day] for day in dates}),
-            ],
-        )
-        for day in dates:
-            queue = warehouse.mark(UNREPORTED, [])
-            if calendar[day]:
-                watermark = watermarks[day].get(TRANSACTION_FILES.staging.name, BEGINNING)
-                queue.append(PendingBatch(str(day), str(watermark), warehouse.version + 1))
-            warehouse.publish(*_drafts_of(day, prepared), **{UNREPORTED: queue})
-            if calendar[day]:
-                yield day, sum(later > day for later, feeds in calendar.items() if feeds)
+def load_feeds(warehouse: Warehouse, settings: Settings) -> None:
+    """Load all pending files in date order."""
+    for prepared in prepare_dates(warehouse, settings):
+        publish_date(warehouse, prepared)
 
 
 def stage_feeds(warehouse: Warehouse, settings: Settings) -> None:
@@ -149,57 +114,94 @@ def stage_feeds(warehouse: Warehouse, settings: Settings) -> None:
 
     The files stay pending for :func:`load_feeds`.
     """
-    delivery = pending_delivery(warehouse, settings)
-    calendar = _feeds_by_date(delivery, settings.feeds)
-    watermarks = _watermarks_by_date(read_watermarks(warehouse), calendar)
+    for prepared in prepare_dates(warehouse, settings, staging_only=True):
+        warehouse.publish(*prepared.drafts)
 
-    def stage(feed: Feed) -> list[DatedDrafts]:
-        own = [day for day in sorted(calendar) if feed in calendar[day]]
-        if not own:
-            return []
-        return FeedLoad(warehouse, feed, delivery.rows[feed.name], own).staging_drafts()
 
-    writers = [partial(stage, feed) for feed in settings.feeds]
-    writers.append(partial(_watermark_drafts, warehouse, watermarks))
-    prepared = concurrently(warehouse.spark, writers)
-    for day in sorted(calendar):
-        warehouse.publish(*_drafts_of(day, prepared))
+def prepare_dates(
+    warehouse: Warehouse, settings: Settings, staging_only: bool = False
+) -> Iterator[PreparedDate]:
+    """The dates with files that are not loaded yet, ascending; publish each before taking the next.
 
+    They are written ``settings.dates_per_pass`` at a time.
+    """
+    source = open_feeds(warehouse.spark, settings)
+    watermarks, delivery = concurrently(
+        warehouse.spark,
+        [
+            lambda: seed_watermarks(warehouse, settings),
+            lambda: source.fetch(warehouse.read(tables.LOADED_FILES)),
+        ],
+    )
+    calendar = delivery.calendar
+    for dates in batched(calendar, settings.dates_per_pass):
+        states = {}
+        for day in dates:
+            moved = [feed.staging.name for feed in settings.feeds if feed.name in calendar[day]]
+            watermarks = states[day] = watermarks | dict.fromkeys(moved, _midnight(day))
+        written = _write_pass(warehouse, settings.feeds, delivery, states, staging_only)
+        for day in dates:
+            yield PreparedDate(
+                day,
+                drafts=[drafts[day] for drafts in written if day in drafts],
+                watermark=states[day].get(TRANSACTION_FILES.staging.name, BEGINNING),
+                makes_batch=bool(calendar[day]),
+                dates_left=sum(later > day for later, feeds in calendar.items() if feeds),
+            )
+
+
+def publish_date(warehouse: Warehouse, prepared: PreparedDate) -> None:
+    """Make a date visible and queue it for :func:`cardsieve.plans.reporting.report_pending`."""
+    queue = warehouse.mark(UNREPORTED, [])
+    if prepared.makes_batch:
+        version = warehouse.version + 1
+        queue.append(PendingBatch(str(prepared.day), str(prepared.watermark), version))
+    warehouse.publish(*prepared.drafts, **{UNREPORTED: queue})
+
+
+def _write_pass(
+    warehouse: Warehouse,
+    feeds: Sequence[Feed],
+    delivery: Delivery,
+    watermarks: Mapping[date, Mapping[str, datetime]],
+    staging_only: bool,
+) -> list[DatedDrafts]:
+    """Write every table's changes for the dates of ``watermarks``."""
+    dates = list(watermarks)
 
-def _feeds_by_date(delivery: Delivery, feeds: Sequence[Feed]) -> dict[date, list[Feed]]:
-    """Every pending business date with the feeds that have a staged file on it, possibly none."""
-    dated = delivery.files.where("business_date IS NOT NULL")
-    found = dated.selectExpr("business_date", "IF(status = 'staged', feed, NULL)").distinct()
-    calendar = defaultdict(list)
-    for day, name in found.collect():
-        calendar[day].extend(feed for feed in feeds if feed.name == name)
-    return dict(calendar)
-
+    def load(feed: Feed) -> list[DatedDrafts]:
+        own = [day for day in dates if feed.name in delivery.calendar[day]]
+        if not own:
+            return []
+        rows = FeedLoad(warehouse, feed, delivery.rows(feed, own), own)
+        steps = [rows.staging, rows.quarantine, *([] if staging_only else [rows.target])]
+        return concurrently(warehouse.spark, steps)
 
-def _watermarks_by_date(
-    watermarks: Mapping[str, datetime], calendar: Mapping[date, Sequence[Feed]]
-) -> dict[date, dict[str, datetime]]:
-    states = {}
-    for day in sorted(calendar):
-        moved = {feed.staging.name: datetime.combine(day, time()) for feed in calendar[day]}
-        watermarks = states[day] = {**watermarks, **moved}
-    return states
+    def move_watermarks() -> list[DatedDrafts]:
+        return [_each_replacing(draft_watermarks(warehouse, watermarks), dates)]
 
+    def record(table: tables.Table, rows: DataFrame | None) -> list[DatedDrafts]:
+        if staging_only or rows is None:
+            return []
+        due = rows.where(F.col("business_date").isin(dates))
+        return [_by_date(warehouse.draft(table, due), dates)]
 
-def _watermark_drafts(
-    warehouse: Warehouse, states: Mapping[date, Mapping[str, datetime]]
-) -> list[DatedDrafts]:
-    parts = _by_date(draft_watermarks(warehouse, states), list(states))
-    return [{day: part.replacing() for day, part in parts.items()}]
+    writers = [
+        *(partial(load, feed) for feed in feeds),
+        move_watermarks,
+        partial(record, tables.LOADED_FILES, delivery.files),
+        partial(record, tables.FILE_QUARANTINE, delivery.faults),
+    ]
+    return list(chain.from_iterable(concurrently(warehouse.spark, writers)))
 
 
-def _on_dates(rows: DataFrame, dates: Sequence[date]) -> DataFrame:
-    return rows.where(f"business_date BETWEEN DATE '{dates[0]}' AND DATE '{dates[-1]}'")
+def _midnight(day: date) -> datetime:
+    return datetime.combine(day, time())
 
 
 def _by_date(draft: Draft, dates: Sequence[date]) -> DatedDrafts:
-    return {day: draft.only(business_date=day) for day in dates}
+    return {day: draft.only(business_date=[day]) for day in dates}
 
 
-def _drafts_of(day: date, prepared: Sequence[Sequence[DatedDrafts]]) -> list[Draft]:
-    return [drafts[day] for group in prepared for drafts in group if day in drafts]
+def _each_replacing(draft: Draft, dates: Sequence[date]) -> DatedDrafts:
+    return {day: part.replacing() for day, part in _by_date(draft, dates).items()}

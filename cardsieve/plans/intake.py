@@ -1,4 +1,4 @@
-"""Taking in the offices' drop folders: the files' rows are stored as delivered, by feed and date."""
+"""Taking in the offices' drop folders: their rows are stored as delivered, by feed and date."""
 
 from __future__ import annotations
 
@@ -46,15 +46,17 @@ def draft_intake(warehouse: Warehouse, source: FeedFiles) -> list[Draft]:
     stale_files = displaced.select(*FILE_IDENTITY) if count else None
     stale_rows = displaced.selectExpr("file_path AS source_path") if count else None
     statuses = delivery.files.unionByName(superseded)
+
+    def land(feed: Feed) -> Draft:
+        rows = delivered_rows(delivery.records, feed)
+        return draft_upsert(warehouse, feed.landed, rows, stale_rows)
+
     return concurrently(
         warehouse.spark,
         [
             partial(draft_upsert, warehouse, LANDED_FILES, statuses, stale_files),
             partial(warehouse.draft, FILE_QUARANTINE, delivery.faults),
-            *(
-                partial(draft_upsert, warehouse, feed.landed, delivery.rows[feed.name], stale_rows)
-                for feed in source.feeds
-            ),
+            *(partial(land, feed) for feed in source.feeds),
         ],
     )
 

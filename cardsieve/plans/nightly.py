@@ -5,13 +5,14 @@ from __future__ import annotations
 import logging
 from collections.abc import Callable
 from datetime import date
+from itertools import chain, islice
 
 from pyspark.sql import SparkSession
 
 from cardsieve.plans.archive import draft_archive
 from cardsieve.plans.bank_sync import draft_bank_sync
-from cardsieve.plans.feed_loads import load_dates, pending_delivery
-from cardsieve.plans.provisioning import open_warehouse, seed_watermarks
+from cardsieve.plans.feed_loads import prepare_dates, publish_date
+from cardsieve.plans.provisioning import open_warehouse
 from cardsieve.plans.reporting import UNREPORTED, report_pending
 from cardsieve.session import concurrently
 from cardsieve.settings import Settings
@@ -36,21 +37,23 @@ def run_nightly(
     """
     warehouse = open_warehouse(spark, settings)
     resumed = warehouse.mark(OPEN_RUN) == str(settings.run_date)
-    _, synced, delivery = concurrently(
+    pending = prepare_dates(warehouse, settings)
+    # The feeds do not depend on the bank's tables, so their first pass is prepared alongside.
+    synced, first = concurrently(
         spark,
         [
-            lambda: seed_watermarks(warehouse, settings),
             lambda: [] if resumed else draft_bank_sync(warehouse, settings),
-            lambda: pending_delivery(warehouse, settings),
+            lambda: list(islice(pending, 1)),
         ],
     )
     warehouse.publish(*synced, **{OPEN_RUN: str(settings.run_date)})
 
-    for day, dates_left in load_dates(warehouse, settings, delivery):
-        log.info("loaded the files of %s; %d dates left", day, dates_left)
-        if on_loaded:
-            on_loaded(day, dates_left)
-        if len(warehouse.mark(UNREPORTED)) >= settings.dates_per_pass:
+    for prepared in chain(first, pending):
+        publish_date(warehouse, prepared)
+        log.info("loaded the files of %s; %d dates left", prepared.day, prepared.dates_left)
+        if on_loaded and prepared.makes_batch:
+            on_loaded(prepared.day, prepared.dates_left)
+        if len(warehouse.mark(UNREPORTED, [])) >= settings.dates_per_pass:
             report_pending(warehouse, settings)
     report_pending(warehouse, settings)
 

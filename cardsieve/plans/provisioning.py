@@ -49,22 +49,24 @@ def read_watermarks(warehouse: Warehouse) -> dict[str, datetime]:
 
 
 def draft_watermarks(warehouse: Warehouse, states: Mapping[date, Mapping[str, datetime]]) -> Draft:
-    """Write all watermarks as they stand after each business date."""
+    """Write all watermarks as they stand after each date, labelled with that ``business_date``."""
     rows = [
         {"table_name": name, "max_update_dt": watermark.isoformat(), "business_date": day}
         for day, watermarks in states.items()
         for name, watermark in watermarks.items()
     ]
-    return warehouse.draft(WATERMARKS, literal_rows(warehouse.spark, WATERMARKS.schema, rows))
+    dated = literal_rows(warehouse.spark, f"{WATERMARKS.schema}, business_date date", rows)
+    return warehouse.draft(WATERMARKS, dated, labels=["business_date"])
 
 
-def seed_watermarks(warehouse: Warehouse, settings: Settings) -> None:
-    """Give every staging table that lacks one a watermark of 1900-01-01."""
+def seed_watermarks(warehouse: Warehouse, settings: Settings) -> dict[str, datetime]:
+    """Give every staging table that lacks one a watermark of 1900-01-01, and return them all."""
     stored = read_watermarks(warehouse)
     names = [source.staging.name for source in (*settings.entities, *settings.feeds)]
     seeded = {**dict.fromkeys(names, BEGINNING), **stored}
     if seeded != stored:
         _store_watermarks(warehouse, seeded)
+    return seeded
 
 
 def set_watermark(warehouse: Warehouse, table_name: str, watermark: datetime) -> None:

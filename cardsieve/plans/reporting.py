@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Collection, Sequence
 from datetime import date, datetime
+from itertools import pairwise
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame
@@ -14,7 +15,7 @@ from cardsieve.plans.provisioning import read_watermarks
 from cardsieve.rules.batches import BEGINNING, day_by_day, since_watermarks
 from cardsieve.rules.detection import ALL_RULES, detect
 from cardsieve.rules.directory import Directory
-from cardsieve.session import materialize, union_all
+from cardsieve.session import concurrently, materialize, union_all
 from cardsieve.settings import TRANSACTION_FILES, Settings
 from cardsieve.sources.warehouse import Draft, Warehouse
 from cardsieve.tables import FRAUD_REPORT, TRANSACTIONS, Table
@@ -41,19 +42,26 @@ def report_pending(warehouse: Warehouse, settings: Settings) -> None:
     if not batches:
         return
     watermarks = [datetime.fromisoformat(batch.watermark) for batch in batches]
-    rows = since_watermarks(_arrivals(warehouse, batches), watermarks, settings.thresholds.reach)
-    if len(batches) > 1:
-        rows = materialize(rows.where("arrived_in <= batch"))
+
+    def transactions() -> DataFrame:
+        arrivals = _arrivals(warehouse, TRANSACTIONS, batches)
+        rows = since_watermarks(arrivals, watermarks, settings.thresholds.reach)
+        visible = rows.where("first_batch <= batch").drop("first_batch")
+        return materialize(visible) if len(batches) > 1 else visible
 
     def as_it_stood(table: Table) -> DataFrame:
-        if table not in (tables.TERMINAL_HISTORY, tables.BLACKLIST):
-            return warehouse.read(table)
-        return union_all(
-            warehouse.read(table, batch.version).selectExpr("*", f"{number} AS batch")
-            for number, batch in enumerate(batches)
-        )
-
-    hits = detect(rows, Directory(as_it_stood), settings.thresholds)
+        if table is tables.BLACKLIST:
+            return _arrivals(warehouse, table, batches)
+        if table is tables.TERMINAL_HISTORY:
+            return union_all(
+                warehouse.read(table, batch.version).selectExpr("*", f"{number} AS batch")
+                for number, batch in enumerate(batches)
+            )
+        return warehouse.read(table)
+
+    directory = Directory(as_it_stood)
+    inputs = [transactions, lambda: directory.owners, lambda: directory.cities]
+    hits = detect(concurrently(warehouse.spark, inputs)[0], directory, settings.thresholds)
     stored = warehouse.read(FRAUD_REPORT).where(f"event_date >= DATE '{min(watermarks).date()}'")
     dates = ", ".join(f"DATE '{batch.batch_date}'" for batch in batches)
     report = _first_reports(materialize(hits), stored).selectExpr(
@@ -120,14 +128,12 @@ def _draft(warehouse: Warehouse, hits: DataFrame, batch_date: str, report_dt: st
     return warehouse.draft(FRAUD_REPORT, rows)
 
 
-def _arrivals(warehouse: Warehouse, batches: Sequence[PendingBatch]) -> DataFrame:
-    """Every transaction once, with the number of the first batch that can see it."""
+def _arrivals(warehouse: Warehouse, fact: Table, batches: Sequence[PendingBatch]) -> DataFrame:
+    """Every row of a fact once, with the number of the ``first_batch`` that can see it."""
     versions = [0, *(batch.version for batch in batches)]
     return union_all(
-        warehouse.read(TRANSACTIONS, batch.version, after=versions[number]).selectExpr(
-            "*", f"{number} AS arrived_in"
-        )
-        for number, batch in enumerate(batches)
+        warehouse.read(fact, version, after=before).selectExpr("*", f"{number} AS first_batch")
+        for number, (before, version) in enumerate(pairwise(versions))
     )
 
 

@@ -1,4 +1,4 @@
-"""Which feed files the offices have delivered."""
+"""Which feed files the offices have delivered, and what their loads made of them."""
 
 from __future__ import annotations
 
@@ -7,8 +7,12 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from cardsieve.functions.sql import exprs
+from cardsieve.session import union_all
 from cardsieve.settings import FEEDS, Feed
 from cardsieve.sources.feeds import dropped_files
+from cardsieve.sources.warehouse import Warehouse
+from cardsieve.tables import LOADED_FILES, TRANSACTIONS, Table
 
 
 def delivery_calendar(files: DataFrame, feeds: Sequence[Feed] = FEEDS) -> DataFrame:
@@ -22,11 +26,40 @@ def delivery_calendar(files: DataFrame, feeds: Sequence[Feed] = FEEDS) -> DataFr
                    max(IF(feed = '{feed.name}', file_path, NULL)) AS chosen_path)"""
         for feed in feeds
     )
+    load_order = "row_number() OVER (PARTITION BY office ORDER BY business_date) AS load_order"
     return (
         dropped_files(files.select("file_path"), feeds)
         .where("business_date IS NOT NULL")
         .groupBy("office", "business_date")
         .agg(F.expr(f"array({per_feed}) AS feeds"))
-        .selectExpr("*", "row_number() OVER (PARTITION BY office ORDER BY business_date) load_order")
+        .selectExpr("*", load_order)
         .selectExpr("office", "business_date", "inline(feeds)", "load_order")
     )
+
+
+def load_summary(warehouse: Warehouse, feeds: Sequence[Feed] = FEEDS, after: int = 0) -> DataFrame:
+    """Per business date and feed, what the loads since warehouse version ``after`` have stored.
+
+    ``rows_added`` counts new fact rows. ``rows_unexamined`` are the added transactions that are
+    timed before their file's date, or not at all, and so lie below the watermark of the rules.
+    """
+
+    def counted(feed: Feed, table: Table, *counts: str) -> DataFrame:
+        rows = warehouse.read(table, after=after).where("business_date IS NOT NULL")
+        return rows.selectExpr("business_date", f"'{feed.name}' AS feed", *counts)
+
+    outcomes = ("staged", "superseded", "unreadable")
+    files = warehouse.read(LOADED_FILES, after=after).selectExpr(
+        "business_date",
+        "feed",
+        *(f"int(status = '{status}') AS files_{status}" for status in outcomes),
+        "row_count AS rows_read",
+    )
+    parts = [files, *(counted(feed, feed.quarantine, "1 AS rows_rejected") for feed in feeds)]
+    for feed in feeds:
+        if "business_date" in feed.target.columns:
+            late = "IF(trans_date >= business_date, 0, 1)" if feed.target is TRANSACTIONS else "0"
+            parts.append(counted(feed, feed.target, "1 AS rows_added", f"{late} rows_unexamined"))
+    rows = union_all(parts, fill_missing=True)
+    totals = exprs(*(f"coalesce(sum({name}), 0) AS {name}" for name in rows.columns[2:]))
+    return rows.groupBy("business_date", "feed").agg(*totals).orderBy("business_date", "feed")

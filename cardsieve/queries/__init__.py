@@ -2,7 +2,8 @@
 
 ``data_dir`` holds the warehouse's tables, the bank's extracts and the pending feeds, each as
 ``<table>.parquet``. It is only read. A query that runs a job gives it a warehouse of its own under
-``spark.checkpoint.dir`` and returns what the job stored there.
+``spark.checkpoint.dir`` and returns what the job stored there. Its keyword ``changes`` are fields
+of :class:`cardsieve.settings.Settings`: with ``warehouse=...`` it carries on in that warehouse.
 
 Beside most modules lies one named ``*_sql``, which states the same results in plain DuckDB SQL:
 with self-joins and recursion, and without regard to cost. The tests compare the two.

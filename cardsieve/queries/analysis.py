@@ -119,6 +119,12 @@ def hit_review_sample(spark: SparkSession, data_dir: str) -> DataFrame:
     return hits.stratified_sample(DataFolder(spark, data_dir).hits())
 
 
+def hits_missed_at_midnight(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Two-city and amount-guessing hits that no nightly report holds, as they straddle midnight."""
+    folder, rules = DataFolder(spark, data_dir), ["two_cities", "amount_guessing"]
+    return hits.missed_hits(folder.hits(rules), folder.nightly_hits(rules))
+
+
 def blacklist_exposure(spark: SparkSession, data_dir: str) -> DataFrame:
     """The money that moved under each blacklisted passport before and after it was listed."""
     folder = DataFolder(spark, data_dir)

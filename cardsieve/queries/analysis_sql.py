@@ -1,6 +1,6 @@
 """The results of :mod:`cardsieve.queries.analysis` in plain SQL (DuckDB dialect)."""
 
-from cardsieve.queries.fraud_sql import FRAUD_REPORT_REBUILD
+from cardsieve.queries.fraud_sql import FRAUD_REPORT_BACKFILL, FRAUD_REPORT_REBUILD
 from cardsieve.queries.shared_sql import (
     CHAINS,
     CLIENT_ATTRIBUTES,
@@ -42,7 +42,8 @@ CARD_VELOCITY_FEATURES = f"""
 WITH {TIMELINE}
 SELECT trans_id, count(*) OVER burst AS count_20m, count(*) OVER last_hour AS count_1h,
        count(*) OVER last_day AS count_24h, {_REJECTS} OVER burst AS rejects_20m,
-       coalesce(sum(if(oper_result = 'SUCCESS', amt, 0)) OVER last_day, 0)::DECIMAL(38, 2) AS amt_24h
+       coalesce(sum(if(oper_result = 'SUCCESS', amt, 0)) OVER last_day, 0)::DECIMAL(38, 2)
+           AS amt_24h
 FROM timeline
 WINDOW burst AS (PARTITION BY card ORDER BY trans_date RANGE INTERVAL 20 MINUTE PRECEDING),
        last_hour AS (PARTITION BY card ORDER BY trans_date RANGE INTERVAL 1 HOUR PRECEDING),
@@ -68,7 +69,8 @@ GROUP BY card, episode"""
 AMOUNT_GUESSING_SWEEP = f"""
 WITH RECURSIVE {TIMELINE}, {falls(40)},
 grid AS (
-    SELECT span_minutes, unnest([2, 3, 4]) AS min_rejects FROM unnest([10, 20, 40]) s (span_minutes)),
+    SELECT span_minutes, unnest([2, 3, 4]) AS min_rejects
+    FROM unnest([10, 20, 40]) s (span_minutes)),
 chains AS (
     SELECT span_minutes, min_rejects, card, head, max(tail) AS tail
     FROM falls JOIN grid ON rejects >= min_rejects AND ended <= began + to_minutes(span_minutes)
@@ -222,6 +224,10 @@ SELECT passport, case_no, min(event_dt) AS opened_at, max(event_dt) AS closed_at
        count(*) AS hit_count, count(DISTINCT event_type) AS rule_count
 FROM numbered GROUP BY ALL"""
 
+HITS_MISSED_AT_MIDNIGHT = f"""
+SELECT event_dt, passport, event_type FROM ({FRAUD_REPORT_REBUILD})
+EXCEPT SELECT event_dt, passport, event_type FROM ({FRAUD_REPORT_BACKFILL})"""
+
 BLACKLIST_EXPOSURE = f"""
 WITH {OWNERS},
 listed AS (
@@ -243,7 +249,8 @@ WITH held AS (
     SELECT DISTINCT client_id, passport_num, regexp_replace(passport_num, '[^0-9]', '', 'g') AS ours
     FROM dim_clients_hist WHERE NOT deleted_flg),
 listed AS (
-    SELECT DISTINCT passport AS listed_passport, regexp_replace(passport, '[^0-9]', '', 'g') AS theirs
+    SELECT DISTINCT passport AS listed_passport,
+           regexp_replace(passport, '[^0-9]', '', 'g') AS theirs
     FROM blacklist_feed)
 SELECT client_id, passport_num, listed_passport, levenshtein(ours, theirs)::INT AS distance
 FROM held JOIN listed ON length(theirs) BETWEEN length(ours) - 1 AND length(ours) + 1
@@ -262,7 +269,8 @@ reach AS (
     SELECT client_id AS origin, client_id FROM dim_clients_hist
     UNION SELECT origin, neighbour FROM reach JOIN links USING (client_id)),
 clusters AS (
-    SELECT client_id, min(origin) AS cluster_id, count(*) AS cluster_size FROM reach GROUP BY ALL)"""
+    SELECT client_id, min(origin) AS cluster_id, count(*) AS cluster_size
+    FROM reach GROUP BY ALL)"""
 
 IDENTITY_CLUSTERS = f"WITH RECURSIVE {_REACH} SELECT * FROM clusters"
 
@@ -283,7 +291,8 @@ _EDGES = """SELECT DISTINCT trim(card_num, ' ') AS card, terminal FROM fact_tran
 TERMINAL_RISK_PROPAGATION = f"""
 WITH RECURSIVE {OWNERS},
 edges AS (
-    SELECT *, (card IN (SELECT card FROM owners JOIN blacklist_feed USING (passport)))::DOUBLE AS seed
+    SELECT *, (card IN (SELECT card FROM owners JOIN blacklist_feed USING (passport)))::DOUBLE
+              AS seed
     FROM ({_EDGES})),
 passes AS (
     SELECT 1 AS pass, *, avg(seed) OVER (PARTITION BY terminal) AS risk FROM edges
@@ -291,7 +300,8 @@ passes AS (
     SELECT pass + 1, card, terminal, seed, avg(card_risk) OVER (PARTITION BY terminal)
     FROM (SELECT *, seed / 2 + avg(risk) OVER (PARTITION BY card) / 2 AS card_risk
           FROM passes WHERE pass < 10))
-SELECT terminal, count(*) AS card_count, max(risk) AS risk FROM passes WHERE pass = 10 GROUP BY ALL"""
+SELECT terminal, count(*) AS card_count, max(risk) AS risk
+FROM passes WHERE pass = 10 GROUP BY ALL"""
 
 # Each step marks the edges whose two ends have three edges or more; the core is the step that marks
 # them all.

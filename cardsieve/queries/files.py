@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from typing import Any
+
 from pyspark.sql import DataFrame, SparkSession
 
 from cardsieve.plans.archive import archive_deliveries
@@ -18,37 +20,37 @@ def feed_delivery_calendar(spark: SparkSession, data_dir: str) -> DataFrame:
     return delivery_calendar(DataFolder(spark, data_dir).read(LANDING_FILES))
 
 
-def read_transaction_files(spark: SparkSession, data_dir: str) -> DataFrame:
+def read_transaction_files(spark: SparkSession, data_dir: str, **changes: Any) -> DataFrame:
     """The lines of every transaction file as verbatim text, with path and business date."""
-    return _read(spark, data_dir, TRANSACTION_FILES)
+    return _read(spark, data_dir, TRANSACTION_FILES, **changes)
 
 
-def read_terminal_workbooks(spark: SparkSession, data_dir: str) -> DataFrame:
+def read_terminal_workbooks(spark: SparkSession, data_dir: str, **changes: Any) -> DataFrame:
     """The rows of every terminal workbook, with path and business date."""
-    return _read(spark, data_dir, TERMINAL_FILES)
+    return _read(spark, data_dir, TERMINAL_FILES, **changes)
 
 
-def read_blacklist_workbooks(spark: SparkSession, data_dir: str) -> DataFrame:
+def read_blacklist_workbooks(spark: SparkSession, data_dir: str, **changes: Any) -> DataFrame:
     """The listing dates and passports of every blacklist workbook, with path and business date."""
-    return _read(spark, data_dir, BLACKLIST_FILES)
+    return _read(spark, data_dir, BLACKLIST_FILES, **changes)
 
 
-def landing_folder_intake(spark: SparkSession, data_dir: str) -> DataFrame:
+def landing_folder_intake(spark: SparkSession, data_dir: str, **changes: Any) -> DataFrame:
     """Stage and archive the drop folders, and give every file's status and row count."""
     folder = DataFolder(spark, data_dir)
-    warehouse, _ = folder.warehouse()
+    warehouse, _ = folder.warehouse(**changes)
     take_in(warehouse, FileTable(folder.read(LANDING_FILES)))
     return warehouse.read(LANDED_FILES).drop("modified_at", "office")
 
 
-def archive_feed_files(spark: SparkSession, data_dir: str) -> DataFrame:
+def archive_feed_files(spark: SparkSession, data_dir: str, **changes: Any) -> DataFrame:
     """Record the feed files under their backup names, as new, repeated or altered deliveries."""
     folder = DataFolder(spark, data_dir)
-    warehouse, _ = folder.warehouse()
+    warehouse, _ = folder.warehouse(**changes)
     return archive_deliveries(warehouse, folder.read(LANDING_FILES))
 
 
-def _read(spark: SparkSession, data_dir: str, feed: Feed) -> DataFrame:
+def _read(spark: SparkSession, data_dir: str, feed: Feed, **changes: Any) -> DataFrame:
     folder = DataFolder(spark, data_dir)
-    warehouse, _ = folder.warehouse()
+    warehouse, _ = folder.warehouse(**changes)
     return read_every_file(warehouse, folder.read(LANDING_FILES), feed)

@@ -15,7 +15,8 @@ feed_files AS (
 FEED_DELIVERY_CALENDAR = f"""
 WITH {_FEED_FILES},
 expected AS (
-    SELECT DISTINCT office, business_date, unnest(['transactions', 'terminals', 'blacklist']) AS feed
+    SELECT DISTINCT office, business_date,
+           unnest(['transactions', 'terminals', 'blacklist']) AS feed
     FROM feed_files)
 SELECT office, business_date, feed, count(file_path) AS file_count, max(file_path) AS chosen_path,
        dense_rank() OVER (PARTITION BY office ORDER BY business_date)::INT AS load_order

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from collections.abc import Collection
 from datetime import date
 from functools import cached_property
 from typing import Any
@@ -11,8 +12,8 @@ from pyspark.sql import DataFrame
 from cardsieve import tables
 from cardsieve.operators.activity import Activity
 from cardsieve.plans.provisioning import open_warehouse
-from cardsieve.rules.batches import BEGINNING, since_watermarks
-from cardsieve.rules.detection import detect
+from cardsieve.rules.batches import BEGINNING, day_by_day, since_watermarks
+from cardsieve.rules.detection import ALL_RULES, detect
 from cardsieve.rules.directory import Directory
 from cardsieve.session import scratch_folder
 from cardsieve.settings import BLACKLIST_FILES, Settings, Thresholds
@@ -55,10 +56,15 @@ class DataFolder(ParquetFolder):
 
         return Directory(read)
 
-    def hits(self) -> DataFrame:
-        """The hits of all four rules among all transactions."""
+    def hits(self, rules: Collection[str] = ALL_RULES) -> DataFrame:
+        """The hits of the rules among all transactions."""
         batch = since_watermarks(self.transactions, [BEGINNING], Thresholds().reach)
-        return detect(batch, self.directory)
+        return detect(batch, self.directory, rules=rules)
+
+    def nightly_hits(self, rules: Collection[str] = ALL_RULES) -> DataFrame:
+        """The hits that the rules find if they are run once after each day."""
+        nights = day_by_day(self.transactions, Thresholds().reach)
+        return detect(nights, self.directory, rules=rules)
 
     def settings(self, **changes: Any) -> Settings:
         """Settings for a new warehouse that starts from this folder's fact and histories."""

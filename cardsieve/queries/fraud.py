@@ -18,49 +18,49 @@ from cardsieve.tables import FRAUD_REPORT, HIT_COLUMNS
 _OWNER = ["account_num", "valid_to", "client_id", "passport", "fio", "phone"]
 
 
-def rule_blocked_passport(spark: SparkSession, data_dir: str, **settings: Any) -> DataFrame:
+def rule_blocked_passport(spark: SparkSession, data_dir: str, **changes: Any) -> DataFrame:
     """Report transactions made with a blacklisted passport, once it is listed or expired."""
-    return _report_rule(spark, data_dir, "blocked_passport", **settings)
+    return _report_rule(spark, data_dir, "blocked_passport", **changes)
 
 
-def rule_invalid_contract(spark: SparkSession, data_dir: str, **settings: Any) -> DataFrame:
+def rule_invalid_contract(spark: SparkSession, data_dir: str, **changes: Any) -> DataFrame:
     """Report transactions on an account whose contract has run out."""
-    return _report_rule(spark, data_dir, "invalid_contract", **settings)
+    return _report_rule(spark, data_dir, "invalid_contract", **changes)
 
 
-def rule_two_cities(spark: SparkSession, data_dir: str, **settings: Any) -> DataFrame:
+def rule_two_cities(spark: SparkSession, data_dir: str, **changes: Any) -> DataFrame:
     """Report transactions of one passport in different cities within an hour."""
-    return _report_rule(spark, data_dir, "two_cities", **settings)
+    return _report_rule(spark, data_dir, "two_cities", **changes)
 
 
-def rule_amount_guessing(spark: SparkSession, data_dir: str, **settings: Any) -> DataFrame:
+def rule_amount_guessing(spark: SparkSession, data_dir: str, **changes: Any) -> DataFrame:
     """Report rejected attempts with falling amounts that end in a success."""
-    return _report_rule(spark, data_dir, "amount_guessing", **settings)
+    return _report_rule(spark, data_dir, "amount_guessing", **changes)
 
 
-def fraud_report_rebuild(spark: SparkSession, data_dir: str) -> DataFrame:
+def fraud_report_rebuild(spark: SparkSession, data_dir: str, **changes: Any) -> DataFrame:
     """Rebuild the report with all four rules over all transactions, and read it back."""
     folder = DataFolder(spark, data_dir)
-    warehouse, settings = folder.warehouse()
+    warehouse, settings = folder.warehouse(**changes)
     reporting.rebuild_report(warehouse, settings, folder.directory)
     return warehouse.read(FRAUD_REPORT).select(*HIT_COLUMNS)
 
 
 def fraud_report_incremental(
-    spark: SparkSession, data_dir: str, last_loaded: date = LAST_LOADED
+    spark: SparkSession, data_dir: str, last_loaded: date = LAST_LOADED, **changes: Any
 ) -> DataFrame:
     """One night's detection: all four rules on the transactions since the stored watermark."""
     folder = DataFolder(spark, data_dir)
-    warehouse, settings = folder.warehouse()
+    warehouse, settings = folder.warehouse(**changes)
     set_watermark(warehouse, TRANSACTION_FILES.staging.name, datetime.combine(last_loaded, time()))
     reporting.report_since_stored_watermark(warehouse, settings, folder.directory)
     return warehouse.read(FRAUD_REPORT).select(*HIT_COLUMNS)
 
 
-def fraud_report_backfill(spark: SparkSession, data_dir: str) -> DataFrame:
+def fraud_report_backfill(spark: SparkSession, data_dir: str, **changes: Any) -> DataFrame:
     """Every past night's report at once, each as if the transactions ended with that day."""
     folder = DataFolder(spark, data_dir)
-    warehouse, settings = folder.warehouse()
+    warehouse, settings = folder.warehouse(**changes)
     reporting.backfill_report(warehouse, settings, directory=folder.directory)
     return warehouse.read(FRAUD_REPORT).select(*HIT_COLUMNS, "batch_date")
 

@@ -141,4 +141,5 @@ WITH {_USES_AS_OF},
 visits AS (
     SELECT uses.*, terminal_city AS city
     FROM uses JOIN dim_terminals_hist m ON terminal_id = terminal AND {_valid("m")})
-SELECT DISTINCT trans_id, passport, trans_date FROM visits v SEMI JOIN visits other ON {partners()}"""
+SELECT DISTINCT trans_id, passport, trans_date
+FROM visits v SEMI JOIN visits other ON {partners()}"""

@@ -2,13 +2,15 @@
 
 from __future__ import annotations
 
+from typing import Any
+
 from pyspark.sql import DataFrame, SparkSession
 
 from cardsieve import tables
 from cardsieve.plans.bank_sync import stage_bank_tables, sync_bank_tables
 from cardsieve.plans.feed_loads import load_feeds, stage_feeds
-from cardsieve.plans.provisioning import seed_watermarks
 from cardsieve.plans.upkeep import rebuild_history
+from cardsieve.quality.deliveries import load_summary
 from cardsieve.queries.folder import DataFolder
 from cardsieve.settings import (
     ACCOUNTS,
@@ -22,90 +24,104 @@ from cardsieve.settings import (
 )
 
 
-def bank_table_extract(spark: SparkSession, data_dir: str) -> DataFrame:
+def bank_table_extract(spark: SparkSession, data_dir: str, **changes: Any) -> DataFrame:
     """Stage the bank's client table, quarantining null or repeated keys and over-long text."""
-    warehouse, settings = DataFolder(spark, data_dir).warehouse(entities=(CLIENTS,))
+    folder = DataFolder(spark, data_dir)
+    warehouse, settings = folder.warehouse(entities=(CLIENTS,), **changes)
     stage_bank_tables(warehouse, settings)
     return warehouse.read(CLIENTS.staging)
 
 
-def bank_snapshot_sync(spark: SparkSession, data_dir: str) -> DataFrame:
+def bank_snapshot_sync(spark: SparkSession, data_dir: str, **changes: Any) -> DataFrame:
     """Merge all three bank extracts into their histories and log what happened to each key."""
-    return sync_bank_tables(*DataFolder(spark, data_dir).warehouse()).drop("run_date")
+    return sync_bank_tables(*DataFolder(spark, data_dir).warehouse(**changes)).drop("run_date")
 
 
-def clients_history_merge(spark: SparkSession, data_dir: str) -> DataFrame:
+def clients_history_merge(spark: SparkSession, data_dir: str, **changes: Any) -> DataFrame:
     """The client history after the bank's extract is merged into it."""
-    return _merged_history(spark, data_dir, CLIENTS)
+    return _merged(spark, data_dir, CLIENTS, **changes)
 
 
-def accounts_history_merge(spark: SparkSession, data_dir: str) -> DataFrame:
+def accounts_history_merge(spark: SparkSession, data_dir: str, **changes: Any) -> DataFrame:
     """The account history after the bank's extract is merged into it."""
-    return _merged_history(spark, data_dir, ACCOUNTS)
+    return _merged(spark, data_dir, ACCOUNTS, **changes)
 
 
-def cards_history_merge(spark: SparkSession, data_dir: str) -> DataFrame:
+def cards_history_merge(spark: SparkSession, data_dir: str, **changes: Any) -> DataFrame:
     """The card history after the bank's extract is merged into it; padding is part of the key."""
-    return _merged_history(spark, data_dir, CARDS)
+    return _merged(spark, data_dir, CARDS, **changes)
 
 
-def transactions_fact_load(spark: SparkSession, data_dir: str) -> DataFrame:
+def transactions_fact_load(spark: SparkSession, data_dir: str, **changes: Any) -> DataFrame:
     """Clean and validate the transaction files, and list the transactions they add to the fact."""
-    added = _loaded(spark, data_dir, TRANSACTION_FILES)
+    added = _loaded(spark, data_dir, TRANSACTION_FILES, **changes)
     return added.selectExpr(*tables.TRANSACTION_COLUMNS, "business_date AS file_date")
 
 
-def blacklist_fact_load(spark: SparkSession, data_dir: str) -> DataFrame:
+def blacklist_fact_load(spark: SparkSession, data_dir: str, **changes: Any) -> DataFrame:
     """Load the cumulative blacklist files: each listing once, with the first file that held it."""
-    return _loaded(spark, data_dir, BLACKLIST_FILES).withColumnRenamed("business_date", "file_date")
+    added = _loaded(spark, data_dir, BLACKLIST_FILES, **changes)
+    return added.withColumnRenamed("business_date", "file_date")
 
 
-def terminals_history_load(spark: SparkSession, data_dir: str) -> DataFrame:
+def terminals_history_load(spark: SparkSession, data_dir: str, **changes: Any) -> DataFrame:
     """The terminal history after the daily lists are applied to it in date order."""
-    warehouse, settings = DataFolder(spark, data_dir).warehouse(feeds=(TERMINAL_FILES,))
+    folder = DataFolder(spark, data_dir)
+    warehouse, settings = folder.warehouse(feeds=(TERMINAL_FILES,), **changes)
     load_feeds(warehouse, settings)
     return warehouse.read(tables.TERMINAL_HISTORY)
 
 
-def terminals_history_rebuild(spark: SparkSession, data_dir: str) -> DataFrame:
+def terminals_history_rebuild(spark: SparkSession, data_dir: str, **changes: Any) -> DataFrame:
     """The terminal history built afresh from the lists, with null changes and disappearances."""
     folder = DataFolder(spark, data_dir)
-    warehouse, _ = folder.warehouse()
+    warehouse, _ = folder.warehouse(**changes)
     rebuild_history(warehouse, TERMINAL_FILES, folder.read(TERMINAL_FILES.delivered))
     return warehouse.read(tables.TERMINAL_HISTORY)
 
 
-def staging_replace(spark: SparkSession, data_dir: str) -> DataFrame:
+def staging_replace(spark: SparkSession, data_dir: str, **changes: Any) -> DataFrame:
     """The terminals staging table after each daily list has replaced it in turn."""
-    warehouse, settings = DataFolder(spark, data_dir).warehouse(feeds=(TERMINAL_FILES,))
+    folder = DataFolder(spark, data_dir)
+    warehouse, settings = folder.warehouse(feeds=(TERMINAL_FILES,), **changes)
     stage_feeds(warehouse, settings)
-    return warehouse.read(TERMINAL_FILES.staging).drop("business_date")
+    return warehouse.read(TERMINAL_FILES.staging)
 
 
-def transactions_quarantine(spark: SparkSession, data_dir: str) -> DataFrame:
+def transactions_quarantine(spark: SparkSession, data_dir: str, **changes: Any) -> DataFrame:
     """The feed rows that cannot be loaded, verbatim and with a reason, for the sender to fix."""
-    warehouse, settings = DataFolder(spark, data_dir).warehouse(feeds=(TRANSACTION_FILES,))
+    folder = DataFolder(spark, data_dir)
+    warehouse, settings = folder.warehouse(feeds=(TRANSACTION_FILES,), **changes)
     stage_feeds(warehouse, settings)
     rejected = warehouse.read(TRANSACTION_FILES.quarantine)
-    return rejected.selectExpr("business_date file_date", *tables.TRANSACTION_FEED.columns, "reason")
+    delivered = tables.TRANSACTION_FEED.columns
+    return rejected.selectExpr("business_date AS file_date", *delivered, "reason")
 
 
-def feed_watermarks(spark: SparkSession, data_dir: str) -> DataFrame:
+def feed_watermarks(spark: SparkSession, data_dir: str, **changes: Any) -> DataFrame:
     """Set the warehouse up, stage the pending feeds, and give each staging table's watermark."""
-    warehouse, settings = DataFolder(spark, data_dir).warehouse()
-    seed_watermarks(warehouse, settings)
+    warehouse, settings = DataFolder(spark, data_dir).warehouse(**changes)
     stage_feeds(warehouse, settings)
-    return warehouse.read(tables.WATERMARKS).drop("business_date")
+    return warehouse.read(tables.WATERMARKS)
 
 
-def _merged_history(spark: SparkSession, data_dir: str, entity: Entity) -> DataFrame:
-    warehouse, settings = DataFolder(spark, data_dir).warehouse(entities=(entity,))
+def feed_load_summary(spark: SparkSession, data_dir: str, **changes: Any) -> DataFrame:
+    """Load all pending feeds and count, per date and feed, the files and their rows by outcome."""
+    warehouse, settings = DataFolder(spark, data_dir).warehouse(**changes)
+    load_feeds(warehouse, settings)
+    return load_summary(warehouse, settings.feeds)
+
+
+def _merged(spark: SparkSession, data_dir: str, entity: Entity, **changes: Any) -> DataFrame:
+    folder = DataFolder(spark, data_dir)
+    warehouse, settings = folder.warehouse(entities=(entity,), **changes)
     sync_bank_tables(warehouse, settings)
     return warehouse.read(entity.target)
 
 
-def _loaded(spark: SparkSession, data_dir: str, feed: Feed) -> DataFrame:
-    warehouse, settings = DataFolder(spark, data_dir).warehouse(feeds=(feed,))
+def _loaded(spark: SparkSession, data_dir: str, feed: Feed, **changes: Any) -> DataFrame:
+    folder = DataFolder(spark, data_dir)
+    warehouse, settings = folder.warehouse(feeds=(feed,), **changes)
     before = warehouse.version
     load_feeds(warehouse, settings)
     return warehouse.read(feed.target, after=before)

@@ -94,9 +94,11 @@ _TERMINAL = ", ".join(shared.TERMINAL_LIMITS)
 _STAGED_TERMINALS = f"""
 lists AS ({shared.TERMINAL_FILES}),
 staged AS (
-    SELECT {fitted(shared.TERMINAL_LIMITS)} FROM lists WHERE NOT {too_long(shared.TERMINAL_LIMITS)}),
+    SELECT {fitted(shared.TERMINAL_LIMITS)} FROM lists
+    WHERE NOT {too_long(shared.TERMINAL_LIMITS)}),
 calendar AS (
-    SELECT file_date, row_number() OVER (ORDER BY file_date) AS step FROM lists GROUP BY file_date)"""
+    SELECT file_date, row_number() OVER (ORDER BY file_date) AS step
+    FROM lists GROUP BY file_date)"""
 
 STAGING_REPLACE = f"""
 WITH {_STAGED_TERMINALS}
@@ -153,3 +155,43 @@ SELECT table_name, coalesce(latest, DATE '1900-01-01')::TIMESTAMP AS max_update_
     ('stg_terminals', (SELECT max(file_date) FROM ({shared.TERMINAL_FILES}))),
     ('stg_blacklist', (SELECT max(file_date) FROM ({shared.BLACKLIST_FILES}))),
     ('stg_clients', NULL), ('stg_accounts', NULL), ('stg_cards', NULL)) t (table_name, latest)"""
+
+
+def _feed_summary(feed: str, files: tuple[str, str, str], rejected: str, added: str) -> str:
+    return f"""
+SELECT file_date AS business_date, '{feed}' AS feed, 1::BIGINT AS files_staged,
+       paths - 1 AS files_superseded, 0::BIGINT AS files_unreadable,
+       (SELECT count(*) FROM ({shared.counting_rows(*files)}) r WHERE r.file_date = f.file_date)
+           AS rows_read,
+       (SELECT count(*) FROM ({rejected}) r WHERE r.file_date = f.file_date) AS rows_rejected,
+       (SELECT count(*) FROM ({added}) r WHERE r.file_date = f.file_date) AS rows_added,
+       (SELECT count(*) FROM ({added}) r WHERE r.file_date = f.file_date AND unexamined)
+           AS rows_unexamined
+FROM (SELECT file_date, count(DISTINCT source_path) AS paths
+      FROM ({shared.dated_rows(*files)}) GROUP BY file_date) f"""
+
+
+FEED_LOAD_SUMMARY = " UNION ALL ".join(
+    [
+        _feed_summary(
+            "transactions",
+            ("transaction_feed", "transactions", "txt"),
+            rejected=TRANSACTIONS_QUARANTINE,
+            added=f"""SELECT file_date, coalesce(trans_date < file_date, true) AS unexamined
+                      FROM ({TRANSACTIONS_FACT_LOAD})""",
+        ),
+        _feed_summary(
+            "terminals",
+            ("terminal_feed", "terminals", "xlsx"),
+            rejected=f"FROM ({shared.TERMINAL_FILES}) WHERE {too_long(shared.TERMINAL_LIMITS)}",
+            added="SELECT NULL::DATE AS file_date, false AS unexamined",
+        ),
+        _feed_summary(
+            "blacklist",
+            ("blacklist_feed", "passport_blacklist", "xlsx"),
+            rejected=f"""FROM ({shared.BLACKLIST_FILES})
+                WHERE passport IS NULL OR entry_date IS NULL OR {too_long({"passport": 15})}""",
+            added=f"SELECT file_date, false AS unexamined FROM ({BLACKLIST_FACT_LOAD})",
+        ),
+    ]
+)

@@ -105,12 +105,14 @@ problems AS (
     UNION SELECT entity, key_value, 'inverted' FROM versions WHERE effective_from > effective_to
     UNION SELECT entity, key_value, 'flag_mismatch' FROM versions
     WHERE (NOT deleted_flg) <> (effective_to = DATE '3000-01-01')
-    UNION SELECT entity, key_value, 'overlap' FROM periods a JOIN periods b USING (entity, key_value)
+    UNION SELECT entity, key_value, 'overlap'
+          FROM periods a JOIN periods b USING (entity, key_value)
     WHERE a.id <> b.id AND a.effective_from < b.effective_to AND b.effective_from < a.effective_to
     UNION SELECT entity, key_value, 'gap' FROM periods a JOIN periods b USING (entity, key_value)
     WHERE b.effective_to > a.effective_to
     GROUP BY entity, key_value, a.effective_to HAVING min(b.effective_from) > a.effective_to)
-SELECT entity, key_value, problem, version_count FROM problems JOIN sizes USING (entity, key_value)"""
+SELECT entity, key_value, problem, version_count
+FROM problems JOIN sizes USING (entity, key_value)"""
 
 
 def _drift(entity: str, attributes: Sequence[str]) -> str:

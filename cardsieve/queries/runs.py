@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from contextlib import suppress
 from datetime import date
+from typing import Any
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -18,22 +19,23 @@ class Stopped(Exception):
     """Raised to stop a run on purpose."""
 
 
-def daily_fraud_run(spark: SparkSession, data_dir: str) -> DataFrame:
+def daily_fraud_run(spark: SparkSession, data_dir: str, **changes: Any) -> DataFrame:
     """Sync the bank, load each pending date of the feed tables and report its new fraud hits."""
-    return _report(run_nightly(spark, DataFolder(spark, data_dir).settings()))
+    return _report(run_nightly(spark, DataFolder(spark, data_dir).settings(**changes)))
 
 
-def file_to_report_run(spark: SparkSession, data_dir: str) -> DataFrame:
+def file_to_report_run(spark: SparkSession, data_dir: str, **changes: Any) -> DataFrame:
     """The nightly job on the offices' text files and workbooks; a date spans all offices."""
     folder = DataFolder(spark, data_dir)
     landing = folder.location(tables.LANDING_FILES)
-    return _report(run_nightly(spark, folder.settings(landing=landing, landing_format="file_table")))
+    settings = folder.settings(landing=landing, landing_format="file_table", **changes)
+    return _report(run_nightly(spark, settings))
 
 
 def daily_run_restart(spark: SparkSession, data_dir: str, stop_after: int = 2) -> DataFrame:
     """A recovery drill: stop the nightly job in mid-run, resume it, run it again, count the rows.
 
-    The stop comes when ``stop_after`` dates, or all if there are fewer, are loaded but not reported.
+    It stops when ``stop_after`` dates, or all if there are fewer, are loaded but not reported.
     """
     settings = DataFolder(spark, data_dir).settings()
     loaded = []
@@ -54,8 +56,8 @@ def daily_run_restart(spark: SparkSession, data_dir: str, stop_after: int = 2) -
             f"'{table.name}' AS table_name", "count(*) AS row_count", f"{current} AS current_count"
         )
 
-    stored = [*tables.HISTORIES.values(), tables.TRANSACTIONS, tables.BLACKLIST, tables.FRAUD_REPORT]
-    return union_all(map(counts, stored))
+    facts = [tables.TRANSACTIONS, tables.BLACKLIST]
+    return union_all(map(counts, [*tables.HISTORIES.values(), *facts, tables.FRAUD_REPORT]))
 
 
 def _report(warehouse: Warehouse) -> DataFrame:

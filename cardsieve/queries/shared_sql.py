@@ -113,7 +113,12 @@ TRANSACTION_LIMITS = {
     "oper_result": 8,
     "terminal": 5,
 }
-TERMINAL_LIMITS = {"terminal_id": 5, "terminal_type": 5, "terminal_city": 20, "terminal_address": 50}
+TERMINAL_LIMITS = {
+    "terminal_id": 5,
+    "terminal_type": 5,
+    "terminal_city": 20,
+    "terminal_address": 50,
+}
 CLIENT_LIMITS = {
     "client_id": 10,
     "last_name": 20,

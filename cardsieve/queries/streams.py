@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from typing import Any
+
 from pyspark.sql import DataFrame, SparkSession
 
 from cardsieve import tables
@@ -14,67 +16,67 @@ from cardsieve.streaming import alerts, loads
 BATCH_BYTES_PER_CORE = 256 * 2**20
 
 
-def stream_transactions_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_transactions_ingest(spark: SparkSession, data_dir: str, **changes: Any) -> DataFrame:
     """Load feed rows continuously, dropping replays and keeping one row per new id."""
-    folder, warehouse = _open(spark, data_dir)
+    folder, warehouse = _open(spark, data_dir, **changes)
     loads.ingest_transactions(warehouse, _stream(folder, TRANSACTION_FILES.delivered)).catch_up()
     return warehouse.read(loads.INGESTED)
 
 
-def stream_landing_intake(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_landing_intake(spark: SparkSession, data_dir: str, **changes: Any) -> DataFrame:
     """Stage feed files as they arrive, withdrawing those that a later delivery replaces."""
-    folder, warehouse = _open(spark, data_dir)
+    folder, warehouse = _open(spark, data_dir, **changes)
     loads.take_in_files(warehouse, _stream(folder, tables.LANDING_FILES)).catch_up()
     return warehouse.read(tables.LANDED_FILES).drop("modified_at", "office")
 
 
-def stream_terminals_history(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_terminals_history(spark: SparkSession, data_dir: str, **changes: Any) -> DataFrame:
     """Keep the terminal history up to date, even when lists arrive late or are replaced."""
-    folder, warehouse = _open(spark, data_dir)
+    folder, warehouse = _open(spark, data_dir, **changes)
     lists, start = _stream(folder, TERMINAL_FILES.delivered), folder.read(tables.TERMINAL_HISTORY)
     loads.track_terminals(warehouse, lists, start).catch_up()
     return warehouse.read(tables.TERMINAL_HISTORY)
 
 
-def stream_blocked_passport_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_blocked_passport_alerts(spark: SparkSession, data_dir: str, **changes: Any) -> DataFrame:
     """Passport alerts from streams of transactions and listings, whichever side comes first."""
-    folder, warehouse = _open(spark, data_dir)
+    folder, warehouse = _open(spark, data_dir, **changes)
     listings = _stream(folder, BLACKLIST_FILES.delivered)
     alerts.blocked_passports(warehouse, _stream(folder), listings, folder.directory).catch_up()
     return warehouse.read(alerts.PASSPORT_ALERTS)
 
 
-def stream_invalid_contract_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_invalid_contract_alerts(spark: SparkSession, data_dir: str, **changes: Any) -> DataFrame:
     """An alert as soon as a transaction arrives on an account whose contract has run out."""
-    folder, warehouse = _open(spark, data_dir)
+    folder, warehouse = _open(spark, data_dir, **changes)
     alerts.invalid_contracts(warehouse, _stream(folder), folder.directory).catch_up()
     return warehouse.read(alerts.CONTRACT_ALERTS)
 
 
-def stream_two_cities_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_two_cities_alerts(spark: SparkSession, data_dir: str, **changes: Any) -> DataFrame:
     """Two-city alerts; the earlier transaction is flagged too when its counterpart arrives."""
-    folder, warehouse = _open(spark, data_dir)
+    folder, warehouse = _open(spark, data_dir, **changes)
     alerts.two_cities(warehouse, _stream(folder), folder.directory).catch_up()
     return warehouse.read(alerts.CITY_ALERTS).drop("event_date")
 
 
-def stream_amount_guessing_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_amount_guessing_alerts(spark: SparkSession, data_dir: str, **changes: Any) -> DataFrame:
     """Amount-guessing alerts across micro-batches and across midnight."""
-    folder, warehouse = _open(spark, data_dir)
+    folder, warehouse = _open(spark, data_dir, **changes)
     alerts.amount_guessing(warehouse, _stream(folder)).catch_up()
     return warehouse.read(alerts.GUESSING_ALERTS).drop("event_date")
 
 
-def stream_terminal_reject_windows(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_terminal_reject_windows(spark: SparkSession, data_dir: str, **changes: Any) -> DataFrame:
     """Terminals with a burst of rejects within a sliding window of 20 minutes."""
-    folder, warehouse = _open(spark, data_dir)
+    folder, warehouse = _open(spark, data_dir, **changes)
     alerts.count_terminal_windows(warehouse, _stream(folder)).catch_up()
     return alerts.reject_bursts(warehouse.read(alerts.WINDOW_COUNTS)).drop("event_date")
 
 
-def _open(spark: SparkSession, data_dir: str) -> tuple[DataFolder, Warehouse]:
+def _open(spark: SparkSession, data_dir: str, **changes: Any) -> tuple[DataFolder, Warehouse]:
     folder = DataFolder(spark, data_dir)
-    return folder, folder.warehouse()[0]
+    return folder, folder.warehouse(**changes)[0]
 
 
 def _stream(folder: DataFolder, table: tables.Table = tables.TRANSACTIONS) -> DataFrame:

@@ -16,7 +16,8 @@ QUALIFY 1 = row_number() OVER (
 STREAM_BLOCKED_PASSPORT_ALERTS = f"""
 WITH {shared.OWNERS}
 SELECT DISTINCT trans_id, passport, entry_date, trans_date AS event_dt
-FROM fact_transactions JOIN owners ON card = trim(card_num, ' ') JOIN blacklist_feed USING (passport)
+FROM fact_transactions JOIN owners ON card = trim(card_num, ' ')
+JOIN blacklist_feed USING (passport)
 WHERE entry_date IS NOT NULL AND (entry_date <= trans_date OR passport_valid_to <= trans_date)"""
 
 STREAM_INVALID_CONTRACT_ALERTS = f"""
@@ -38,6 +39,8 @@ STREAM_TERMINAL_REJECT_WINDOWS = """
 SELECT terminal, window_start, count(*) AS transaction_count,
        count(*) FILTER (oper_result = 'REJECT') AS reject_count,
        coalesce(sum(amt) FILTER (oper_result = 'REJECT'), 0)::DECIMAL(38, 2) AS rejected_amt
-FROM (SELECT *, time_bucket(INTERVAL 10 MINUTE, trans_date) - to_minutes(unnest([0, 10])) window_start
+FROM (SELECT *, time_bucket(INTERVAL 10 MINUTE, trans_date)
+                - to_minutes(unnest([0, 10])) AS window_start
       FROM fact_transactions WHERE terminal IS NOT NULL AND trans_date IS NOT NULL)
-GROUP BY terminal, window_start HAVING reject_count >= 3 AND 2 * reject_count >= transaction_count"""
+GROUP BY terminal, window_start
+HAVING reject_count >= 3 AND 2 * reject_count >= transaction_count"""

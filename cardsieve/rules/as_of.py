@@ -14,9 +14,10 @@ from pyspark.sql import functions as F
 from cardsieve.functions.sql import exprs
 from cardsieve.operators.activity import Activity
 from cardsieve.operators.history import current
-from cardsieve.operators.proximity import near_other_city
+from cardsieve.operators.proximity import Visits, near_other_city
 from cardsieve.operators.skew import HotKeys, Lookup, skew_join
 from cardsieve.rules.directory import Directory
+from cardsieve.session import concurrently
 
 _PERIOD = ["effective_from", "effective_to"]
 
@@ -26,9 +27,9 @@ def with_owners_at_the_time(activity: Activity, directory: Directory) -> DataFra
 
     A transaction without an owner gives no row; one without a terminal has a null ``city``.
     """
-    terminals = directory.terminals.drop("deleted_flg")
+    terminals, owners = _lookups(directory.terminals, directory.owners_over_time)
     located = _valid_then(activity.timeline, terminals, activity.hot_terminals, "left")
-    return _valid_then(located, directory.owners_over_time, activity.hot_cards)
+    return _valid_then(located, owners, activity.hot_cards)
 
 
 def passport_hits(activity: Activity, directory: Directory) -> DataFrame:
@@ -41,7 +42,7 @@ def passport_hits(activity: Activity, directory: Directory) -> DataFrame:
         .distinct()
     )
     return (
-        _valid_then(activity.timeline, suspects, activity.hot_cards)
+        _valid_then(activity.timeline, Lookup.of(suspects, "card"), activity.hot_cards)
         .where("least(listed_on, passport_valid_to) <= event_date")
         .groupBy("trans_id", "client_id", "trans_date")
         .agg(
@@ -69,7 +70,7 @@ def contract_hits(activity: Activity, directory: Directory) -> DataFrame:
         .agg(F.expr("min(expired_from) AS expired_from"))
     )
     return (
-        Lookup(expiries, "card")
+        Lookup.of(expiries, "card")
         .attach(activity.timeline, activity.hot_cards)
         .where("expired_from <= event_date AND coalesce(event_date < expired_until, true)")
         .groupBy("trans_id", "trans_date")
@@ -84,15 +85,23 @@ def contract_hits(activity: Activity, directory: Directory) -> DataFrame:
 
 def two_city_hits(activity: Activity, directory: Directory, limit: timedelta) -> DataFrame:
     """The two-city rule with each transaction's own owner and city, so moved terminals are safe."""
-    cities = directory.terminals.where("city IS NOT NULL").drop("deleted_flg").distinct()
     holders = directory.owners_over_time.where("passport IS NOT NULL")
-    passports = holders.select("card", "passport", *_PERIOD).distinct()
+    cities, passports = _lookups(
+        directory.terminals.where("city IS NOT NULL").distinct(),
+        holders.select("card", "passport", *_PERIOD).distinct(),
+    )
     located = _valid_then(activity.timeline, cities, activity.hot_terminals)
-    visits = _valid_then(located, passports, activity.hot_cards)
-    hits = near_other_city(visits, ["passport"], limit)
-    return hits.select("trans_id", "passport", "trans_date").distinct()
+    hot_passports = HotKeys(activity.rows, ["passport"], through=passports)
+    visits = Visits(_valid_then(located, passports, activity.hot_cards), hot_passports)
+    return near_other_city(visits, limit).select("trans_id", "passport", "trans_date").distinct()
+
+
+def _lookups(terminals: DataFrame, cards: DataFrame) -> list[Lookup]:
+    terminals = terminals.drop("deleted_flg")
+    makers = [lambda: Lookup.of(terminals, "terminal"), lambda: Lookup.of(cards, "card")]
+    return concurrently(cards.sparkSession, makers)
 
 
-def _valid_then(rows: DataFrame, versions: DataFrame, hot: HotKeys, how: str = "inner"):
+def _valid_then(rows: DataFrame, versions: Lookup, hot: HotKeys, how: str = "inner") -> DataFrame:
     in_period = "effective_from <= event_date AND event_date < effective_to"
-    return Lookup(versions, *hot.key).attach(rows, hot, how, condition=in_period).drop(*_PERIOD)
+    return versions.attach(rows, hot, how, condition=in_period).drop(*_PERIOD)

@@ -13,17 +13,19 @@
 
 from __future__ import annotations
 
-from collections.abc import Collection, Mapping
+from collections.abc import Collection
+from functools import partial
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from cardsieve.functions.times import interval
 from cardsieve.operators.activity import Activity
 from cardsieve.operators.chains import chain_members
-from cardsieve.operators.proximity import near_other_city
-from cardsieve.operators.skew import Lookup, skew_join
+from cardsieve.operators.proximity import Visits, near_other_city
+from cardsieve.operators.skew import HotKeys, Lookup, skew_join
 from cardsieve.rules.directory import Directory
-from cardsieve.session import union_all
+from cardsieve.session import concurrently, union_all
 from cardsieve.settings import Thresholds
 
 # Each rule and the wording of its ``event_type`` in the report.
@@ -51,66 +53,70 @@ def detect(
     """
     if unknown := set(rules) - set(ALL_RULES):
         raise ValueError(f"unknown rules: {sorted(unknown)}")
-    activity = Activity(batches)
-    bans, hits = {}, []
-    if "blocked_passport" in rules:
-        bans["blocked_passport"] = passport_bans(directory, thresholds)
-    if "invalid_contract" in rules:
-        bans["invalid_contract"] = directory.owners.rows.selectExpr("*", "valid_to AS banned_from")
-    if bans:
-        hits.append(_banned_use(activity, bans))
+    searches = []
+    if banning := [rule for rule in _BANS if rule in rules]:
+        searches.append(partial(_banned_use, rules=banning))
     if "two_cities" in rules:
-        hits.append(_two_cities(activity, directory, thresholds))
+        searches.append(_two_cities)
     if "amount_guessing" in rules:
-        hits.append(_amount_guessing(activity, directory, thresholds))
+        searches.append(_amount_guessing)
+    inputs = (Activity(batches), directory, thresholds)
+    hits = concurrently(batches.sparkSession, (partial(search, *inputs) for search in searches))
     wording = " ".join(f"WHEN '{rule}' THEN '{text}'" for rule, text in EVENT_TYPES.items())
     return union_all(hits).selectExpr("*", f"CASE rule {wording} END AS event_type")
 
 
-def passport_bans(directory: Directory, thresholds: Thresholds) -> DataFrame:
-    """Each owner and listing of their passport, with the first day it is listed or expired."""
-    holders = (
-        directory.owners_past_and_present if thresholds.superseded_owners else directory.owners.rows
+def visits(activity: Activity, directory: Directory) -> Visits:
+    """Each timed transaction once per current passport of its card and city of its terminal."""
+    passports, cities = concurrently(
+        activity.rows.sparkSession, [lambda: directory.passports, lambda: directory.cities]
     )
+    located = cities.attach(activity.timeline, activity.hot_terminals)
+    hot_passports = HotKeys(activity.rows, ["passport"], through=passports)
+    return Visits(passports.attach(located, activity.hot_cards), hot_passports)
+
+
+def _passport_bans(directory: Directory, thresholds: Thresholds) -> DataFrame:
+    """Each owner and listing of their passport, with the first day it is listed or expired."""
+    superseded = thresholds.superseded_owners
+    holders = directory.owners_past_and_present if superseded else directory.current_owners
     how = "left" if thresholds.unlisted_passports else "inner"
     listed = skew_join(holders, directory.listings, ["passport"], how)
     return listed.selectExpr("*", "least(entry_date, passport_valid_to) AS banned_from")
 
 
-def visits(activity: Activity, directory: Directory) -> DataFrame:
-    """Each timed transaction once per current ``passport`` of its card and ``city`` of its terminal."""
-    owners = directory.owners
-    passports = owners.rows.where("passport IS NOT NULL").select("card", "passport").distinct()
-    located = directory.cities.attach(activity.timeline, activity.hot_terminals)
-    return owners.narrowed(passports).attach(located, activity.hot_cards)
+def _contract_bans(directory: Directory, _: Thresholds) -> DataFrame:
+    return directory.owners.rows.selectExpr("*", "valid_to AS banned_from")
+
+
+_BANS = {"blocked_passport": _passport_bans, "invalid_contract": _contract_bans}
 
 
-def _banned_use(activity: Activity, bans: Mapping[str, DataFrame]) -> DataFrame:
+def _banned_use(
+    activity: Activity, directory: Directory, thresholds: Thresholds, rules: Collection[str]
+) -> DataFrame:
     """Use of a card on or after ``banned_from``; rules of this form share one join."""
-    all_bans = union_all(
-        rows.where("banned_from IS NOT NULL").selectExpr(
-            "card",
-            "passport",
-            "fio",
-            "phone",
-            "banned_from",
-            f"{'batch' if 'batch' in rows.columns else 'int(NULL)'} AS only_batch",
-            f"'{rule}' AS rule",
-        )
-        for rule, rows in bans.items()
-    )
+
+    def bans_of(rule: str) -> DataFrame:
+        bans = _BANS[rule](directory, thresholds)
+        first_batch = "first_batch" if "first_batch" in bans.columns else "int(NULL) first_batch"
+        owner = ["card", "passport", "fio", "phone"]
+        return bans.selectExpr(*owner, "banned_from", first_batch, f"'{rule}' AS rule")
+
+    # Nearly every contract ends some day, but few before the last transaction.
+    latest = activity.rows.select(F.max("trans_date")).scalar()
+    in_force = union_all(map(bans_of, rules)).where(F.col("banned_from") <= latest)
     return (
-        Lookup(all_bans, "card")
+        Lookup.of(in_force, "card")
         .attach(activity.timeline.where("trans_date >= watermark"), activity.hot_cards)
-        .where("banned_from <= trans_date AND (only_batch IS NULL OR only_batch = batch)")
+        .where("banned_from <= trans_date AND (first_batch IS NULL OR first_batch <= batch)")
         .selectExpr(*_HIT, "rule")
     )
 
 
 def _two_cities(activity: Activity, directory: Directory, thresholds: Thresholds) -> DataFrame:
-    hits = near_other_city(
-        visits(activity, directory), ["batch", "passport"], thresholds.city_limit
-    )
+    seen = visits(activity, directory)
+    hits = near_other_city(seen, thresholds.city_limit, by=["passport", "batch"])
     # Names and phones are fetched for the few hits instead of travelling with every visit.
     hits = hits.where("trans_date >= watermark").selectExpr(
         "batch", "card", "trans_date", "passport AS used_passport"
@@ -126,7 +132,7 @@ def _two_cities(activity: Activity, directory: Directory, thresholds: Thresholds
 def _amount_guessing(activity: Activity, directory: Directory, thresholds: Thresholds) -> DataFrame:
     considered = activity.where(f"trans_date >= watermark - {interval(thresholds.chain_lookback)}")
     hits = (
-        chain_members(considered, thresholds.chain, ["batch", "card"])
+        chain_members(considered, thresholds.chain, ["card", "batch"])
         .where("flagged AND trans_date >= watermark")
         .select("batch", "card", "trans_date", "oper_result")
         .distinct()

@@ -10,25 +10,21 @@ from collections.abc import Callable
 from functools import cached_property
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from cardsieve import tables
 from cardsieve.functions.text import full_name
 from cardsieve.operators.history import current, join_overlapping
 from cardsieve.operators.skew import Lookup, skew_join
-from cardsieve.session import materialize
+from cardsieve.session import shared_property
 from cardsieve.tables import VERSION_COLUMNS, Table
 
 
-def batch_column(rows: DataFrame) -> list[str]:
-    """``["batch"]`` for a table that is given once per batch, else nothing."""
-    return ["batch"] if "batch" in rows.columns else []
-
-
 class Directory:
     """The histories and the blacklist under the names the rules use, each read when first needed.
 
-    ``read`` gives the rows of a table. Terminals and listings may carry a ``batch`` column; each
-    batch of transactions then sees only its own.
+    ``read`` gives the rows of a table. Terminals may be given once per ``batch``, and each batch of
+    transactions then sees only its own. Listings may name the ``first_batch`` that sees them.
     """
 
     def __init__(self, read: Callable[[Table], DataFrame]):
@@ -66,24 +62,30 @@ class Directory:
         """All terminal versions."""
         rows = self._read(tables.TERMINAL_HISTORY)
         names = ["terminal_id AS terminal", "terminal_city AS city"]
-        return rows.selectExpr(*names, *batch_column(rows), *VERSION_COLUMNS)
+        return rows.selectExpr(*names, *_optional(rows, "batch"), *VERSION_COLUMNS)
 
     @cached_property
     def listings(self) -> DataFrame:
         """The blacklist: distinct pairs of ``passport`` and ``entry_date``."""
         rows = self._read(tables.BLACKLIST)
         names = ["passport_num AS passport", "entry_dt AS entry_date"]
-        return rows.selectExpr(*names, *batch_column(rows))
+        return rows.selectExpr(*names, *_optional(rows, "first_batch"))
 
-    @cached_property
+    @shared_property
     def owners(self) -> Lookup:
-        """By ``card``: every combination of current card, account and client versions.
+        """:attr:`current_owners` by ``card``, computed once for all the steps that join to it."""
+        return Lookup.of(self.current_owners, "card")
+
+    @cached_property
+    def current_owners(self) -> DataFrame:
+        """Every combination of current card, account and client versions."""
+        return self._behind_cards(current(self.accounts), current(self.clients))
 
-        If it is too large to broadcast it is written once, so that the joins behind it are not
-        repeated for each use.
-        """
-        owners = Lookup(self._behind_cards(current(self.accounts), current(self.clients)), "card")
-        return owners if owners.fits_broadcast else Lookup(materialize(owners.rows), "card")
+    @shared_property
+    def passports(self) -> Lookup:
+        """By ``card``: the distinct known passports of its current owners."""
+        held = self.owners.rows.where("passport IS NOT NULL").select("card", "passport")
+        return self.owners.narrowed(held.distinct())
 
     @cached_property
     def owners_past_and_present(self) -> DataFrame:
@@ -102,14 +104,24 @@ class Directory:
         clients = self.clients.drop("deleted_flg")
         return join_overlapping(self.contracts_over_time, clients, "client_id")
 
-    @cached_property
+    @shared_property
     def cities(self) -> Lookup:
         """By ``terminal``: the distinct known cities of its current versions."""
-        on = ["terminal", *batch_column(self.terminals)]
+        on = ["terminal", *_optional(self.terminals, "batch")]
         located = current(self.terminals).where("terminal IS NOT NULL AND city IS NOT NULL")
-        return Lookup(located.select(*on, "city").distinct(), *on)
+        return Lookup.of(located.select(*on, "city").distinct(), *on)
+
+    @shared_property
+    def least_cities(self) -> Lookup:
+        """By ``terminal``: only the least of these, for counting each transaction once."""
+        per_terminal = self.cities.rows.groupBy(*self.cities.on)
+        return self.cities.narrowed(per_terminal.agg(F.expr("min(city) AS city")))
 
     def _behind_cards(self, accounts: DataFrame, clients: DataFrame) -> DataFrame:
         cards = current(self.cards).drop(*VERSION_COLUMNS)
         contracts = skew_join(cards, accounts.drop(*VERSION_COLUMNS), ["account_num"])
         return skew_join(contracts, clients.drop(*VERSION_COLUMNS), ["client_id"])
+
+
+def _optional(rows: DataFrame, name: str) -> list[str]:
+    return [name] if name in rows.columns else []

@@ -16,7 +16,7 @@ def with_current_owners(activity: Activity, directory: Directory) -> DataFrame:
 
     A transaction without an owner gives no row; one without a terminal has a null ``city``.
     """
-    terminals = Lookup(current(directory.terminals).select("terminal", "city"), "terminal")
+    terminals = Lookup.of(current(directory.terminals).select("terminal", "city"), "terminal")
     located = terminals.attach(activity.rows, activity.hot_terminals, "left")
     return directory.owners.attach(located, activity.hot_cards)
 
@@ -39,8 +39,8 @@ def unmatched(activity: Activity, directory: Directory) -> DataFrame:
         .agg(F.expr("max(coalesce(links, 1)) AS links"))
     )
     terminals = current(directory.terminals).selectExpr("terminal", "true AS is_known").distinct()
-    rows = Lookup(cards, "card").attach(activity.rows, activity.hot_cards, "left")
-    rows = Lookup(terminals, "terminal").attach(rows, activity.hot_terminals, "left")
+    rows = Lookup.of(cards, "card").attach(activity.rows, activity.hot_cards, "left")
+    rows = Lookup.of(terminals, "terminal").attach(rows, activity.hot_terminals, "left")
     return rows.selectExpr(
         "trans_id",
         "card_num",

@@ -5,10 +5,13 @@ from __future__ import annotations
 import json
 import sys
 import tempfile
+import threading
 import uuid
-from collections.abc import Callable, Iterable, Mapping
+from collections.abc import Callable, Iterable, Iterator, Mapping
 from concurrent.futures import ThreadPoolExecutor
-from functools import reduce
+from contextlib import contextmanager
+from contextvars import ContextVar, copy_context
+from functools import cached_property, reduce
 from typing import Any
 
 from pyspark import cloudpickle, inheritable_thread_target
@@ -22,8 +25,13 @@ SESSION_DEFAULTS = {
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
     "spark.python.sql.dataFrameDebugging.enabled": "false",
+    # A run has more generated classes than the default cache holds, and streams share them too.
+    "spark.sql.codegen.cache.maxEntries": "2000",
+    "spark.sql.artifact.isolation.enabled": "false",
 }
 
+_temporary_folders: ContextVar[list[str] | None] = ContextVar("temporary_folders", default=None)
+
 
 def build_session(master: str | None = None, conf: Mapping[str, str] | None = None) -> SparkSession:
     """Start a session with the recommended settings; the jobs also run on any other session."""
@@ -54,7 +62,7 @@ def scratch_folder(spark: SparkSession, label: str) -> str:
     context = spark.sparkContext
     shared = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()
     if not shared:
-        if context.master.partition("[")[0] != "local":
+        if context.master.partition("[")[0] not in ("local", "local-cluster"):
             raise RuntimeError("set spark.checkpoint.dir to a folder that all executors share")
         context.setCheckpointDir(tempfile.mkdtemp(prefix="cardsieve-"))
         shared = context.getCheckpointDir()
@@ -65,28 +73,62 @@ def materialize(rows: DataFrame) -> DataFrame:
     """Write ``rows`` to shared scratch space and read them back.
 
     This cuts the lineage in a way that survives lost executors, and later steps can still prune
-    columns and see the true size. The new folder is removed when the application ends.
+    columns and see the true size. The new folder is removed when the application ends, or earlier
+    within :func:`temporary_steps`.
     """
     spark = rows.sparkSession
     folder = scratch_folder(spark, "step")
     rows.write.parquet(folder)
-    file_system, path = hadoop_path(spark, folder)
-    file_system.deleteOnExit(path)
+    if (temporary := _temporary_folders.get()) is not None:
+        temporary.append(folder)
+    else:
+        file_system, path = hadoop_path(spark, folder)
+        file_system.deleteOnExit(path)
     return spark.read.schema(rows.schema).parquet(folder)
 
 
+def materialize_and_total(rows: DataFrame, value: str) -> tuple[DataFrame, int]:
+    """Like :func:`materialize`, summing the SQL ``value`` over the rows in the same pass."""
+    written = Observation()
+    stored = materialize(rows.observe(written, F.expr(f"coalesce(sum({value}), 0) AS total")))
+    return stored, written.get["total"]
+
+
 def materialize_and_count(rows: DataFrame) -> tuple[DataFrame, int]:
     """Like :func:`materialize`, counting the rows in the same pass."""
-    written = Observation()
-    stored = materialize(rows.observe(written, F.expr("count(*) AS row_count")))
-    return stored, written.get["row_count"]
+    return materialize_and_total(rows, "1")
+
+
+@contextmanager
+def temporary_steps(spark: SparkSession) -> Iterator[None]:
+    """Remove the folders that :func:`materialize` makes within the block as soon as it ends."""
+    folders: list[str] = []
+    outer = _temporary_folders.set(folders)
+    try:
+        yield
+    finally:
+        _temporary_folders.reset(outer)
+        for folder in folders:
+            file_system, path = hadoop_path(spark, folder)
+            file_system.delete(path, True)
 
 
 def concurrently(spark: SparkSession, tasks: Iterable[Callable[[], Any]]) -> list[Any]:
     """Run independent Spark actions side by side and return their results in order."""
     tasks = [inheritable_thread_target(spark)(task) for task in tasks]
     with ThreadPoolExecutor(max_workers=max(len(tasks), 1)) as pool:
-        return [future.result() for future in [pool.submit(task) for task in tasks]]
+        futures = [pool.submit(copy_context().run, task) for task in tasks]
+        return [future.result() for future in futures]
+
+
+class shared_property(cached_property):
+    """A cached property that is computed once even if several threads ask for it together."""
+
+    def __get__(self, instance: Any, owner: type | None = None) -> Any:
+        if instance is None:
+            return self
+        with vars(instance).setdefault(f"_{self.attrname}_lock", threading.Lock()):
+            return super().__get__(instance, owner)
 
 
 def literal_rows(spark: SparkSession, schema: str, rows: Iterable[Mapping[str, Any]]) -> DataFrame:
@@ -96,9 +138,9 @@ def literal_rows(spark: SparkSession, schema: str, rows: Iterable[Mapping[str, A
     return one_row.select(F.inline(F.from_json(encoded, f"array<struct<{schema}>>")))
 
 
-def union_all(parts: Iterable[DataFrame]) -> DataFrame:
-    """All rows of one or more DataFrames, with columns matched by name."""
-    return reduce(DataFrame.unionByName, parts)
+def union_all(parts: Iterable[DataFrame], fill_missing: bool = False) -> DataFrame:
+    """All rows of one or more DataFrames, with columns matched by name or else filled with null."""
+    return reduce(lambda rows, part: rows.unionByName(part, fill_missing), parts)
 
 
 def runs_on_executors(function: Callable) -> Callable:

@@ -102,7 +102,7 @@ class Feed:
         """The accepted, typed rows of the latest business date."""
         added = {name: DERIVED_COLUMNS[name][0] for name in self.add}
         columns = {**self.source.columns, "source_path": "string", **added}
-        return self._by_date("stg", {k: v for k, v in columns.items() if k not in self.drop})
+        return Table(f"stg_{self.name}", {k: v for k, v in columns.items() if k not in self.drop})
 
     @property
     def quarantine(self) -> Table:
@@ -205,6 +205,10 @@ class Settings:
     thresholds: Thresholds = Thresholds()
     dates_per_pass: int = 10
 
+    def __post_init__(self) -> None:
+        if self.dates_per_pass < 1:
+            raise ValueError("dates_per_pass must be at least 1")
+
 
 def load_settings(path: str | os.PathLike) -> Settings:
     """Read settings from a TOML file; what it leaves out keeps its default.
@@ -227,7 +231,12 @@ def load_settings(path: str | os.PathLike) -> Settings:
 def _with_overrides(defaults: tuple, overrides: Mapping[str, Mapping[str, Any]]) -> tuple:
     if unknown := set(overrides) - {item.name for item in defaults}:
         raise ValueError(f"unknown feeds or entities in the settings: {sorted(unknown)}")
-    return tuple(replace(item, **overrides.get(item.name, {})) for item in defaults)
+
+    def changes(name: str) -> dict[str, Any]:
+        given = overrides.get(name, {}).items()
+        return {key: tuple(value) if isinstance(value, list) else value for key, value in given}
+
+    return tuple(replace(item, **changes(item.name)) for item in defaults)
 
 
 def _thresholds(given: dict[str, Any]) -> Thresholds:

@@ -37,7 +37,7 @@ def read_text_files(files: DataFrame, feed: Feed) -> DataFrame:
 def read_text_lines(lines: DataFrame, feed: Feed) -> DataFrame:
     """The records of files that Spark reads in splits, so that no file is too large.
 
-    ``lines`` has ``file_path``, ``line`` and ``line_order``, which is least for a file's first line.
+    ``lines`` has ``file_path``, ``line`` and ``line_order``, least for a file's first line.
     One pass finds each file's header and a second one reads the lines under it.
     """
     lines = lines.selectExpr(
@@ -61,7 +61,7 @@ def read_text_lines(lines: DataFrame, feed: Feed) -> DataFrame:
 
 
 def _fields(line: str, separator: str) -> str:
-    """SQL that splits a line into fields and unquotes them; lines without quotes take a shortcut."""
+    """SQL that splits a line into fields and unquotes them; plain lines take a shortcut."""
     mark = rf"\x{{{ord(separator):x}}}"
     literal = rf"'\u{ord(separator):04x}'"
     field = rf"({_QUOTED}(?={mark})|[^{mark}]*+){mark}"

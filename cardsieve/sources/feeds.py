@@ -12,14 +12,15 @@ A file's ``status`` is the first that applies:
 from __future__ import annotations
 
 from abc import ABC, abstractmethod
-from collections.abc import Mapping, Sequence
-from dataclasses import dataclass
+from collections import defaultdict
+from collections.abc import Sequence
+from datetime import date
+from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cardsieve.functions.paths import date_in_name, in_drop_folder, name_matches, office_of
-from cardsieve.functions.sql import exprs
 from cardsieve.functions.times import parse_date
 from cardsieve.operators.skew import skew_join
 from cardsieve.session import hadoop_path, materialize, parallelism, union_all
@@ -34,15 +35,6 @@ SLOT = ["business_date", "feed", "office"]
 FILE_IDENTITY = ["file_path", "modified_at", "feed"]
 
 
-@dataclass(frozen=True)
-class Delivery:
-    """The pending files with their status, the rows of the staged ones by feed, and read faults."""
-
-    files: DataFrame
-    rows: Mapping[str, DataFrame]
-    faults: DataFrame | None = None
-
-
 def identify_files(files: DataFrame, feeds: Sequence[Feed] = FEEDS) -> DataFrame:
     """Add the ``feed`` and ``business_date`` that the base name of ``file_path`` gives, or null."""
     names = [F.when(name_matches("file_path", feed.pattern), feed.name) for feed in feeds]
@@ -82,8 +74,9 @@ def counting_rows(rows: DataFrame, feed: Feed) -> DataFrame:
         .agg(F.expr("max(source_path) AS file_path"))
     )
     # Nulling the path, unlike a filter, is not pushed down to run the pattern on every feed row.
-    dated = F.expr("IF(business_date IS NULL, NULL, file_path)")
-    return _rows_of_files(rows, paths.withColumn("file_path", dated))
+    dated = "IF(business_date IS NULL, NULL, file_path) AS source_path"
+    # There is at most one counting file per calendar day, which bounds the broadcast.
+    return rows.join(F.broadcast(paths.selectExpr(dated, "business_date")), "source_path")
 
 
 def read_records(files: DataFrame, feed: Feed) -> DataFrame:
@@ -109,31 +102,76 @@ def read_faults(records: DataFrame) -> DataFrame:
     return records.where("reason IS NOT NULL").drop("fields")
 
 
+class Delivery(ABC):
+    """The pending ``files`` with their status, and the ``faults`` found in reading them, if any."""
+
+    def __init__(self, files: DataFrame, faults: DataFrame | None = None):
+        self.files, self.faults = files, faults
+
+    @cached_property
+    def calendar(self) -> dict[date, dict[str, str]]:
+        """Every pending business date, ascending, with each feed's greatest staged path on it."""
+        found = (
+            self.files.where("business_date IS NOT NULL")
+            .groupBy("business_date", "feed")
+            .agg(F.expr("max(IF(status = 'staged', file_path, NULL))"))
+        )
+        calendar = defaultdict(dict)
+        for day, feed, path in found.collect():
+            calendar[day].update({feed: path} if path else {})
+        return dict(sorted(calendar.items()))
+
+    @abstractmethod
+    def rows(self, feed: Feed, dates: Sequence[date]) -> DataFrame:
+        """The rows of the feed's staged files on ``dates``, with path and business date."""
+
+
+class TableDelivery(Delivery):
+    """Pending files whose rows lie in feed tables."""
+
+    def __init__(self, files: DataFrame, folder: ParquetFolder):
+        super().__init__(files)
+        self._folder = folder
+
+    def rows(self, feed: Feed, dates: Sequence[date]) -> DataFrame:
+        # As a literal list the paths reach the parquet scan, which skips the other files' rows.
+        paths = [self.calendar[day][feed.name] for day in dates]
+        business_date = F.map_from_arrays(F.lit(paths), F.lit(list(dates)))[F.col("source_path")]
+        rows = self._folder.read(feed.delivered).where(F.col("source_path").isin(paths))
+        return rows.withColumn("business_date", business_date)
+
+
+class FileDelivery(Delivery):
+    """Pending files that have been parsed into ``records``."""
+
+    def __init__(self, files: DataFrame, records: DataFrame):
+        super().__init__(files, read_faults(records))
+        self.records = records
+
+    def rows(self, feed: Feed, dates: Sequence[date]) -> DataFrame:
+        return delivered_rows(self.records, feed).where(F.col("business_date").isin(*dates))
+
+
 class FeedTables:
     """Feeds whose rows are already extracted, one table per feed with a ``source_path`` column."""
 
     def __init__(self, folder: ParquetFolder, feeds: Sequence[Feed] = FEEDS):
-        self._rows = [(feed, folder.read(feed.delivered)) for feed in feeds]
+        self._folder, self.feeds = folder, feeds
 
-    def fetch(self, seen: DataFrame) -> Delivery:
+    def fetch(self, seen: DataFrame) -> TableDelivery:
         """The files that are not among those ``seen``."""
-        listing = union_all(
-            identify_files(rows.groupBy(F.expr("source_path AS file_path")).count(), [feed])
-            for feed, rows in self._rows
-        ).selectExpr("*", "CAST(NULL AS TIMESTAMP_NTZ) AS modified_at", "string(NULL) AS office")
-        files = materialize(
-            choose_files(listing, seen).selectExpr(
-                "* EXCEPT (count)", "IF(status = 'staged', count, NULL) AS row_count"
-            )
+
+        def files_of(feed: Feed) -> DataFrame:
+            paths = self._folder.read(feed.delivered).groupBy(F.expr("source_path AS file_path"))
+            return identify_files(paths.count(), [feed])
+
+        listing = materialize(union_all(map(files_of, self.feeds))).selectExpr(
+            "*", "CAST(NULL AS TIMESTAMP_NTZ) AS modified_at", "string(NULL) AS office"
         )
-        staged = files.where("status = 'staged'")
-        return Delivery(
-            files,
-            {
-                feed.name: _rows_of_files(rows, staged.where(f"feed = '{feed.name}'"))
-                for feed, rows in self._rows
-            },
+        files = choose_files(listing, seen).selectExpr(
+            "* EXCEPT (count)", "IF(status = 'staged', count, NULL) AS row_count"
         )
+        return TableDelivery(files, self._folder)
 
 
 class FeedFiles(ABC):
@@ -150,26 +188,25 @@ class FeedFiles(ABC):
     def records(self, wanted: DataFrame, feed: Feed) -> DataFrame:
         """The records of the files whose ``file_path`` is in ``wanted``."""
 
-    def fetch(self, seen: DataFrame, rivals: DataFrame | None = None) -> Delivery:
+    def fetch(self, seen: DataFrame, rivals: DataFrame | None = None) -> FileDelivery:
         """The files that are not among those ``seen``. Each file that counts is parsed once."""
         files = materialize(choose_files(dropped_files(self.listing(), self.feeds), seen, rivals))
         chosen = files.where("status = 'staged'")
         records = materialize(
             union_all(
-                self.records(chosen.where(f"feed = '{feed.name}'").select("file_path"), feed)
-                for feed in self.feeds
+                self.records(chosen.where(f"feed = '{feed.name}'"), feed) for feed in self.feeds
             )
         )
         outcomes = records.groupBy("file_path").agg(
-            *exprs("count_if(reason IS NULL) AS rows_read", "any(reason = 'unreadable_file') failed")
+            F.expr("count_if(reason IS NULL) AS rows_read"),
+            F.expr("any(reason = 'unreadable_file') AS failed"),
         )
         files = files.join(outcomes, "file_path", "left").selectExpr(
             "* EXCEPT (status, rows_read, failed)",
             "IF(failed, 'unreadable', status) AS status",
             "IF(failed OR status <> 'staged', NULL, coalesce(rows_read, 0)) AS row_count",
         )
-        rows = {feed.name: delivered_rows(records, feed) for feed in self.feeds}
-        return Delivery(files, rows, read_faults(records))
+        return FileDelivery(files, records)
 
 
 class FileTable(FeedFiles):
@@ -187,35 +224,40 @@ class FileTable(FeedFiles):
         return read_records(own.join(wanted, "file_path", "left_semi"), feed)
 
 
-class DropFolders(FileTable):
+class DropFolders(FeedFiles):
     """Real folders ``<root>/<office>/data/``. Text files are read in splits, whatever their size.
 
     Spark does not list empty files or names that start with ``_`` or ``.``, so these stay unseen.
     """
 
     def __init__(self, spark: SparkSession, root: str, feeds: Sequence[Feed] = FEEDS):
+        super().__init__(feeds)
         self._spark, self._root = spark, root
-        files = self._scan("binaryFile").selectExpr(
-            "file_path",
-            """TIMESTAMP_NTZ '1970-01-01'
-               + unix_micros(modificationTime) * INTERVAL '0.000001' SECOND AS modified_at""",
-            "content AS file_bytes",
-        )
-        super().__init__(files, feeds)
+        self._files = self._scan("binaryFile")
+
+    def listing(self) -> DataFrame:
+        since_1970 = "unix_micros(modificationTime) * INTERVAL '0.000001' SECOND"
+        modified_at = f"TIMESTAMP_NTZ '1970-01-01' + {since_1970} AS modified_at"
+        return self._files.selectExpr("file_path", modified_at)
 
     def records(self, wanted: DataFrame, feed: Feed) -> DataFrame:
+        # Spark applies a test of the path to its listing, so files of other dates are not opened.
+        dates = [day for (day,) in wanted.select("business_date").distinct().collect()]
+        is_due = date_in_name("file_path", feed.pattern).isin(dates)
+        paths = wanted.select("file_path")
         if feed.file_format != "text":
-            return super().records(wanted, feed)
+            files = self._files.where(is_due).selectExpr("file_path", "content AS file_bytes")
+            return read_records(files.join(paths, "file_path", "left_semi"), feed)
         lines = (
             self._scan("text", lineSep="\n")
-            .where(name_matches("file_path", feed.pattern))
+            .where(is_due)
             .selectExpr(
                 "file_path",
                 "value AS line",
                 "struct(_metadata.file_block_start, monotonically_increasing_id()) AS line_order",
             )
         )
-        lines = skew_join(lines, wanted, ["file_path"], "left_semi")
+        lines = skew_join(lines, paths, ["file_path"], "left_semi")
         return _labelled(read_text_lines(lines, feed), feed)
 
     def _scan(self, file_format: str, **options: str) -> DataFrame:
@@ -240,12 +282,6 @@ def open_feeds(spark: SparkSession, settings: Settings) -> FeedTables | FeedFile
     raise ValueError(f"unknown landing format {settings.landing_format!r}")
 
 
-def _rows_of_files(rows: DataFrame, files: DataFrame) -> DataFrame:
-    # A feed table has at most one counting file per calendar day, which bounds the broadcast.
-    paths = files.selectExpr("file_path AS source_path", "business_date")
-    return rows.join(F.broadcast(paths), "source_path")
-
-
 def _labelled(records: DataFrame, feed: Feed) -> DataFrame:
     business_date = date_in_name("file_path", feed.pattern)
     return records.withColumns({"feed": F.lit(feed.name), "business_date": business_date})

@@ -6,6 +6,7 @@ from collections.abc import Mapping
 
 from pyspark.sql import DataFrame, SparkSession
 
+from cardsieve.session import materialize
 from cardsieve.settings import Settings
 from cardsieve.tables import Table
 
@@ -65,12 +66,13 @@ class Database:
         return [f"mod({key_hash}, {parts}) = {part}" for part in range(parts)]
 
     def read(self, table: Table) -> DataFrame:
-        """All rows of the table."""
+        """All rows of the table, copied to shared storage so that the database is read once."""
         name = self._names.get(table.name, table.name)
         rows = self.spark.read.jdbc(
             self._url, name, predicates=self.predicates(table), properties=self._options
         )
-        return rows.selectExpr(*(f"CAST({c} AS {t}) AS {c}" for c, t in table.types.items()))
+        typed = (f"CAST({column} AS {kind}) AS {column}" for column, kind in table.types.items())
+        return materialize(rows.selectExpr(*typed))
 
 
 def open_bank(spark: SparkSession, settings: Settings) -> ParquetFolder | Database:

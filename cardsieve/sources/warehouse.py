@@ -12,8 +12,8 @@ import copy
 import json
 import threading
 import uuid
-from collections.abc import Collection, Iterable, Mapping
-from dataclasses import dataclass, replace
+from collections.abc import Collection, Iterable, Mapping, Sequence
+from dataclasses import dataclass, field, replace
 from typing import Any
 
 from pyspark.sql import DataFrame, SparkSession
@@ -37,13 +37,17 @@ class Draft:
 
     table: Table
     folders: tuple[str, ...] = ()
+    label_types: Mapping[str, str] = field(default_factory=dict)
     replaces: Scope | None = None
 
-    def only(self, **values: Any) -> Draft:
-        """The part of the draft in one partition."""
-        scope = {name: [value] for name, value in values.items()}
+    def only(self, **scope: Collection[Any]) -> Draft:
+        """The part of the draft with these values of its partition columns or labels."""
         return replace(self, folders=tuple(f for f in self.folders if _in_scope(f, scope)))
 
+    def values(self, name: str) -> set[str]:
+        """The values that a partition column or label takes in the draft, as text."""
+        return {_folder_values(folder)[name] for folder in self.folders}
+
     def replacing(self, **scope: Collection[Any]) -> Draft:
         """The draft as a replacement for these partitions, or without any for the whole table."""
         if unknown := set(scope) - set(self.table.partition_by):
@@ -91,17 +95,28 @@ class Warehouse:
         folders = sorted(set(entry["folders"]) - set(earlier["folders"]))
         return self._scan(table, folders, None if earlier["existing"] else entry["existing"])
 
+    def partitions(self, table: Table, name: str) -> set[str]:
+        """The values that a partition column takes in the table's own folders, as text."""
+        return {_folder_values(folder)[name] for folder in self._entry(table, None)["folders"]}
+
     def preview(self, draft: Draft) -> DataFrame:
-        """The rows of a draft."""
-        return self._scan(draft.table, draft.folders)
+        """The rows of a draft, with their labels."""
+        labelled = replace(draft.table, columns={**draft.table.columns, **draft.label_types})
+        return self._scan(labelled, draft.folders)
+
+    def draft(self, table: Table, rows: DataFrame, labels: Sequence[str] = ()) -> Draft:
+        """Write the table's columns of ``rows`` to a new folder, in evenly sized files.
 
-    def draft(self, table: Table, rows: DataFrame) -> Draft:
-        """Write the table's columns of ``rows`` to a new folder, in evenly sized files."""
+        ``labels`` are further columns that sort the rows into subfolders, so that one write yields
+        parts that are published or read apart. They suit tables that are always replaced whole.
+        """
+        label_types = {name: dict(rows.dtypes)[name] for name in labels}
         rows = rows.selectExpr(
             *(
                 f"CAST({table.computed.get(name, name)} AS {sql_type}) AS {name}"
                 for name, sql_type in table.types.items()
-            )
+            ),
+            *labels,
         )
         if table.sort_by:
             order = [*table.partition_by, *table.sort_by]
@@ -109,12 +124,12 @@ class Warehouse:
             rows = rows.sortWithinPartitions(*order)
         elif table.partition_by:
             rows = rows.hint("rebalance", *table.partition_by)
-        load = f"load=w{uuid.uuid4().hex}"
+        levels, load = [*table.partition_by, *labels], f"load=w{uuid.uuid4().hex}"
         location = f"{self._folder(table)}/{load}"
-        rows.write.partitionBy(*table.partition_by).parquet(location)
-        file_system, leaves = hadoop_path(self.spark, location + "/*=*" * len(table.partition_by))
+        rows.write.partitionBy(*levels).parquet(location)
+        file_system, leaves = hadoop_path(self.spark, location + "/*=*" * len(levels))
         paths = [leaf.getPath().toString() for leaf in file_system.globStatus(leaves)]
-        return Draft(table, tuple(path[path.rindex(load) :] for path in paths))
+        return Draft(table, tuple(path[path.rindex(load) :] for path in paths), label_types)
 
     def publish(self, *drafts: Draft, **marks: Any) -> None:
         """Make all ``drafts`` and progress ``marks`` visible in one step."""
@@ -156,7 +171,9 @@ class Warehouse:
             raise ValueError(f"{table.name} is stored with other columns: {entry['schema']}")
         return entry
 
-    def _scan(self, table: Table, folders: Collection[str], existing: str | None = None):
+    def _scan(
+        self, table: Table, folders: Collection[str], existing: str | None = None
+    ) -> DataFrame:
         parts = []
         if existing:
             parts.append(self.spark.read.schema(table.schema).parquet(existing))
@@ -195,8 +212,12 @@ class Warehouse:
         self._state, self.version = state, self.version + 1
 
 
+def _folder_values(folder: str) -> dict[str, str]:
+    return dict(level.split("=", 1) for level in folder.split("/"))
+
+
 def _in_scope(folder: str, scope: Scope) -> bool:
-    values = dict(level.split("=", 1) for level in folder.split("/"))
+    values = _folder_values(folder)
     return all(
         values[name] in {_NULL_PARTITION if value is None else str(value) for value in wanted}
         for name, wanted in scope.items()

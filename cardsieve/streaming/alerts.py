@@ -16,12 +16,11 @@ from cardsieve.functions.sql import exprs
 from cardsieve.functions.times import micros
 from cardsieve.operators.activity import Activity
 from cardsieve.operators.chains import ChainRule, chain_members
-from cardsieve.operators.proximity import near_other_city
-from cardsieve.operators.skew import Lookup, skew_join
+from cardsieve.operators.proximity import Visits, near_other_city
+from cardsieve.operators.skew import HotKeys, Lookup, skew_join
 from cardsieve.plans.upkeep import draft_upsert
-from cardsieve.rules.detection import visits
 from cardsieve.rules.directory import Directory
-from cardsieve.session import concurrently, materialize
+from cardsieve.session import concurrently
 from cardsieve.settings import Thresholds
 from cardsieve.sources.warehouse import Draft, Warehouse
 from cardsieve.streaming.jobs import StreamJob, Vicinity
@@ -91,15 +90,12 @@ def invalid_contracts(
     warehouse: Warehouse, transactions: DataFrame, directory: Directory
 ) -> StreamJob:
     """Alert once per transaction, account and client whose contract had run out by then."""
-    contracts = directory.owners.narrowed(
-        directory.owners.rows.groupBy("card", "account_num", "client_id").agg(
-            F.expr("min(valid_to) AS valid_to")
-        )
-    )
+    per_contract = directory.current_owners.groupBy("card", "account_num", "client_id")
+    contracts = Lookup.of(per_contract.agg(F.expr("min(valid_to) AS valid_to")), "card")
 
     def step(batch: DataFrame) -> list[Draft]:
         activity = Activity(batch)
-        due = contracts.attach(activity.rows, activity.hot_cards, condition="valid_to <= trans_date")
+        due = contracts.attach(activity.rows, activity.hot_cards).where("valid_to <= trans_date")
         return [warehouse.draft(CONTRACT_ALERTS, due.withColumnRenamed("trans_date", "event_dt"))]
 
     return StreamJob("invalid_contracts", warehouse, transactions, step)
@@ -113,19 +109,11 @@ def blocked_passports(
     New transactions meet all listings, and new listings meet the earlier transactions, so every
     pair meets exactly once.
     """
+    owners = directory.owners.rows
 
-    def bans(listings: DataFrame) -> DataFrame:
-        return (
-            skew_join(directory.owners.rows, listings, ["passport"])
-            .groupBy("card", *_LISTING)
-            .agg(F.expr("min(least(entry_date, passport_valid_to)) AS banned_from"))
-        )
-
-    def alerts(uses: DataFrame, banned: DataFrame) -> DataFrame:
+    def alerts(uses: DataFrame, bans: Lookup) -> DataFrame:
         activity = _as_activity(uses)
-        due = Lookup(banned, "card").attach(
-            activity.rows, activity.hot_cards, condition="banned_from <= trans_date"
-        )
+        due = bans.attach(activity.rows, activity.hot_cards).where("banned_from <= trans_date")
         return due.selectExpr("trans_id", *_LISTING, "trans_date AS event_dt")
 
     def step(batch: DataFrame) -> list[Draft]:
@@ -138,12 +126,19 @@ def blocked_passports(
                 partial(warehouse.draft, SEEN_LISTINGS, listed),
             ],
         )
-        new_listings = warehouse.preview(listings)
-        due = alerts(warehouse.preview(uses), bans(known.unionByName(new_listings)))
-        [(earliest,)] = bans(new_listings).selectExpr("min(banned_from)").collect()
+        new = warehouse.preview(listings).selectExpr("*", "true AS is_new")
+        banned = (
+            skew_join(owners, known.unionByName(new, allowMissingColumns=True), ["passport"])
+            .groupBy("card", *_LISTING, "is_new")
+            .agg(F.expr("min(least(entry_date, passport_valid_to)) AS banned_from"))
+        )
+        bans = Lookup.of(banned, "card")
+        due = alerts(warehouse.preview(uses), bans)
+        new_bans = bans.rows.where("is_new")
+        [(earliest,)] = new_bans.selectExpr("min(banned_from)").collect()
         if earliest is not None:
             earlier = warehouse.read(SEEN_CARD_USES).where(f"event_date >= DATE '{earliest}'")
-            due = due.unionByName(alerts(earlier, bans(new_listings)))
+            due = due.unionByName(alerts(earlier, bans.narrowed(new_bans)))
         return [uses, listings, warehouse.draft(PASSPORT_ALERTS, due)]
 
     both = transactions.unionByName(blacklist.select(*_LISTING), allowMissingColumns=True)
@@ -160,16 +155,19 @@ def two_cities(
 
     A new visit is compared with the stored ones around it, and flags those too.
     """
+    passports, cities = directory.passports, directory.cities
 
     def step(batch: DataFrame) -> list[Draft]:
-        new = visits(Activity(batch), directory).withColumnRenamed("trans_date", "event_dt")
-        arrived = warehouse.draft(SEEN_VISITS, new)
+        activity = Activity(batch)
+        located = cities.attach(activity.timeline, activity.hot_terminals)
+        visits = passports.attach(located, activity.hot_cards)
+        arrived = warehouse.draft(SEEN_VISITS, visits.withColumnRenamed("trans_date", "event_dt"))
         new = warehouse.preview(arrived)
         vicinity = Vicinity(new, "passport", limit, cells_each_side=1)
-        nearby = new.unionByName(vicinity.within(warehouse.read(SEEN_VISITS)))
+        nearby = new.unionByName(vicinity.within(warehouse.read(SEEN_VISITS)).drop("distance"))
         raised = vicinity.on_its_days(warehouse.read(CITY_ALERTS))
         due = (
-            near_other_city(nearby, ["passport"], limit)
+            near_other_city(Visits(nearby, HotKeys(nearby, ["passport"])), limit)
             .select("trans_id", "passport", "event_dt")
             .distinct()
             .join(raised, ["trans_id", "passport", "event_dt"], "left_anti")
@@ -190,12 +188,12 @@ def amount_guessing(
 
     def step(batch: DataFrame) -> list[Draft]:
         arrived = warehouse.draft(SEEN_ATTEMPTS, _attempts(batch))
-        new = warehouse.preview(arrived)
-        affected, context = (Vicinity(new, "card", rule.span, cells) for cells in (1, 2))
-        attempts = new.unionByName(context.within(warehouse.read(SEEN_ATTEMPTS)))
-        flagged = chain_members(_as_activity(attempts), rule).where("flagged")
-        flagged = affected.within(flagged.withColumnRenamed("trans_date", "event_dt"))
-        reopened = affected.within(warehouse.read(GUESSING_ALERTS))
+        new = warehouse.preview(arrived).selectExpr("*", "0 AS distance")
+        vicinity = Vicinity(new, "card", rule.span, cells_each_side=2)
+        attempts = new.unionByName(vicinity.within(warehouse.read(SEEN_ATTEMPTS)))
+        flagged = chain_members(_as_activity(attempts), rule).where("flagged AND distance <= 1")
+        flagged = flagged.withColumnRenamed("trans_date", "event_dt")
+        reopened = vicinity.within(warehouse.read(GUESSING_ALERTS)).where("distance <= 1")
         stale = reopened.select("trans_id")
         return [arrived, draft_upsert(warehouse, GUESSING_ALERTS, flagged, stale, search=reopened)]
 
@@ -209,12 +207,11 @@ def count_terminal_windows(
     slide: timedelta = timedelta(minutes=10),
 ) -> StreamJob:
     """Keep each terminal's transactions and rejects per sliding window in :data:`WINDOW_COUNTS`."""
-    key = ["terminal", "window_start"]
     totals = ["transaction_count", "reject_count", "rejected_amt"]
     window = F.window("trans_date", *(f"{micros(step)} microseconds" for step in (length, slide)))
 
     def step(batch: DataFrame) -> list[Draft]:
-        added = materialize(
+        counts = (
             Activity(batch)
             .rows.where("terminal IS NOT NULL")
             .groupBy("terminal", window.start.alias("window_start"))
@@ -223,15 +220,20 @@ def count_terminal_windows(
                 money_total("amt", "rejected").alias("rejected_amt"),
             )
         )
-        days = added.selectExpr("CAST(window_start AS DATE)").distinct().collect()
-        stored = warehouse.read(WINDOW_COUNTS).where(F.col("event_date").isin([d for (d,) in days]))
-        earlier = stored.join(added, key, "left_semi")
-        updated = (
-            added.unionByName(earlier.drop("event_date"))
-            .groupBy(*key)
+        added = warehouse.draft(WINDOW_COUNTS, counts)
+        days = added.values("event_date")
+        begun = days & warehouse.partitions(WINDOW_COUNTS, "event_date")
+        if not begun:
+            return [added]
+        merged = (
+            warehouse.read(WINDOW_COUNTS)
+            .unionByName(warehouse.preview(added))
+            .where(F.col("event_date").cast("string").isin(begun))
+            .groupBy("terminal", "window_start")
             .agg(*exprs(*(f"sum({name}) AS {name}" for name in totals)))
         )
-        return [draft_upsert(warehouse, WINDOW_COUNTS, updated, added.select(*key), search=stored)]
+        rewritten = warehouse.draft(WINDOW_COUNTS, merged).replacing(event_date=begun)
+        return [rewritten, added.only(event_date=days - begun)]
 
     return StreamJob("terminal_windows", warehouse, transactions, step)
 

@@ -18,6 +18,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from cardsieve.functions.times import epoch_micros, interval, micros, time_cell
 from cardsieve.operators.skew import skew_join
+from cardsieve.session import materialize, temporary_steps
 from cardsieve.sources.warehouse import Draft, Warehouse
 
 
@@ -27,6 +28,7 @@ class StreamJob:
 
     The changes are published together with the batch's number. Spark replays the last batch after
     a stop; if it was already published it is skipped, so every batch takes effect exactly once.
+    What a step materializes is removed after it, so lasting lookups must be made beforehand.
     """
 
     name: str
@@ -50,7 +52,8 @@ class StreamJob:
     def _apply(self, batch: DataFrame, batch_id: int) -> None:
         progress = f"stream_{self.name}"
         if batch_id > self.warehouse.mark(progress, -1):
-            self.warehouse.publish(*self.step(batch), **{progress: batch_id})
+            with temporary_steps(self.warehouse.spark):
+                self.warehouse.publish(*self.step(batch), **{progress: batch_id})
 
 
 class Vicinity:
@@ -67,14 +70,19 @@ class Vicinity:
         """The stored rows of the days that the vicinity touches; other partitions are not read."""
         return stored.where(F.col("event_date").isin(self._days))
 
-    def within(self, rows: DataFrame) -> DataFrame:
-        """The rows that lie in the vicinity."""
-        cells = self._placed(self._arrived).selectExpr(
-            self._key, f"explode(sequence(cell - {self._radius}, cell + {self._radius})) AS cell"
+    def within(self, stored: DataFrame) -> DataFrame:
+        """The stored rows in the vicinity, with their ``distance`` in cells from a new row."""
+        stored = self.on_its_days(stored)
+        if stored.isEmpty():
+            return stored.selectExpr("*", "0 AS distance")
+        cells = (
+            self._placed(self._arrived)
+            .selectExpr("*", f"explode(sequence(-{self._radius}, {self._radius})) AS step")
+            .groupBy(self._key, F.expr("cell + step AS cell"))
+            .agg(F.expr("min(abs(step)) AS distance"))
         )
-        placed = self._placed(self.on_its_days(rows))
-        near = skew_join(placed, cells.distinct(), ["cell", self._key], "left_semi")
-        return near.select(*rows.columns)
+        near = skew_join(self._placed(stored), cells, ["cell", self._key])
+        return materialize(near.select(*stored.columns, "distance"))
 
     @cached_property
     def _days(self) -> list:

@@ -5,18 +5,20 @@ from __future__ import annotations
 from collections.abc import Sequence
 from dataclasses import replace
 from datetime import date
+from itertools import batched
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from cardsieve import tables
 from cardsieve.functions.paths import date_in_name
 from cardsieve.operators.facts import least_per_key, within_range_of
-from cardsieve.operators.history import merge_versions
+from cardsieve.operators.history import apply_daily_lists
 from cardsieve.operators.screening import screen
 from cardsieve.plans.intake import draft_intake
 from cardsieve.plans.upkeep import draft_upsert
 from cardsieve.session import concurrently, materialize
-from cardsieve.settings import FEEDS, TERMINAL_FILES, TRANSACTION_FILES, Feed
+from cardsieve.settings import FEEDS, TERMINAL_FILES, TRANSACTION_FILES, Feed, Settings
 from cardsieve.sources.feeds import FileTable, counting_rows
 from cardsieve.sources.warehouse import Draft, Warehouse
 from cardsieve.streaming.jobs import StreamJob
@@ -93,19 +95,17 @@ def track_terminals(
             history = _on(warehouse.read(TERMINAL_SNAPSHOTS), max(settled)).drop("business_date")
 
         replayed = lists.where(f"business_date >= DATE '{first}'").drop("business_date")
-        screened = screen(counting_rows(replayed, feed), feed.source)
-        screened = materialize(screened)
+        screened = materialize(screen(counting_rows(replayed, feed), feed.source))
         accepted = screened.where("reason IS NULL").selectExpr("record.*", "business_date")
         days = sorted({day for day, _ in dates if day >= first})
         rejected = warehouse.draft(feed.quarantine, screened.where("reason IS NOT NULL"))
         drafts = [arrived, rejected.replacing(business_date=days)]
-        for day in days:
-            listed = _on(accepted, day).withColumnRenamed("business_date", "changed_on")
-            merged = merge_versions(history, listed, feed.target.key, feed.null_safe)
-            merged = merged.selectExpr("*", f"DATE '{day}' AS business_date")
-            snapshot = warehouse.draft(TERMINAL_SNAPSHOTS, merged)
-            drafts.append(snapshot.replacing(business_date=[day]))
-            history = warehouse.preview(snapshot).drop("business_date")
+        [key] = feed.target.key
+        for some in batched(days, Settings.dates_per_pass):
+            states = apply_daily_lists(history, _on(accepted, *some), some, key, feed.null_safe)
+            snapshots = warehouse.draft(TERMINAL_SNAPSHOTS, states)
+            drafts.append(snapshots.replacing(business_date=some))
+            history = _on(warehouse.preview(snapshots), some[-1]).drop("business_date")
         return [*drafts, warehouse.draft(feed.target, history).replacing()]
 
     return StreamJob("terminals", warehouse, feed_rows, step)
@@ -127,5 +127,5 @@ def _dated(rows: DataFrame, feed: Feed) -> DataFrame:
     return dated.where("business_date IS NOT NULL")
 
 
-def _on(rows: DataFrame, day: date) -> DataFrame:
-    return rows.where(f"business_date = DATE '{day}'")
+def _on(rows: DataFrame, *days: date) -> DataFrame:
+    return rows.where(F.col("business_date").isin(*days))

@@ -184,9 +184,8 @@ FRAUD_REPORT = Table(
 )
 WATERMARKS = Table(
     "meta_watermarks",
-    {"table_name": "varchar(30)", "max_update_dt": "timestamp_ntz", "business_date": "date"},
+    {"table_name": "varchar(30)", "max_update_dt": "timestamp_ntz"},
     key=("table_name",),
-    partition_by=("business_date",),
 )
 SYNC_LOG = Table(
     "meta_sync_log",
