@@ -14,12 +14,16 @@ from tests.tangled import tangled_tables
 
 
 @pytest.fixture(scope="session")
-def spark():
+def spark(tmp_path_factory):
     # The zone has a clock change within the test data, so any reliance on it would show.
     conf = {
         "spark.sql.session.timeZone": "Europe/Berlin",
         "spark.sql.shuffle.partitions": "8",
-        "spark.driver.memory": "4g",
+        "spark.driver.memory": "6g",
+        "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m",
+        "spark.checkpoint.dir": str(tmp_path_factory.mktemp("shared")),
+        "spark.sql.ui.explainMode": "simple",
+        "spark.sql.ui.retainedExecutions": "20",
         "spark.ui.showConsoleProgress": "false",
     }
     session = build_session("local[*]", conf)
@@ -39,11 +43,11 @@ def tangled(tmp_path_factory) -> str:
     return write_folder(tmp_path_factory.mktemp("tangled"), **tangled_tables(seed=1))
 
 
-@pytest.fixture
-def as_if_huge(spark, monkeypatch):
+@pytest.fixture(scope="class")
+def as_if_huge(spark):
     """Take the paths meant for large data: broadcast no lookup and cut busy keys very finely."""
-    monkeypatch.setattr(skew, "SAMPLES_PER_PIECE", 3)
-    monkeypatch.setattr(skew, "PIECES_PER_TASK", 64)
-    conf = {"spark.cardsieve.sampleFraction": "1", "spark.sql.autoBroadcastJoinThreshold": "-1"}
-    with session_settings(spark, conf):
+    conf = {"spark.cardsieve.minPieceRows": "3", "spark.sql.autoBroadcastJoinThreshold": "-1"}
+    with pytest.MonkeyPatch.context() as patch, session_settings(spark, conf):
+        patch.setattr(skew, "SAMPLES_PER_PIECE", 3)
+        patch.setattr(skew, "PIECES_PER_TASK", 64)
         yield

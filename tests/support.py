@@ -5,7 +5,8 @@ from __future__ import annotations
 import importlib
 import importlib.util
 from collections import Counter
-from collections.abc import Iterable, Mapping, Sequence
+from collections.abc import Callable, Iterable, Iterator, Mapping, Sequence
+from concurrent.futures import Future, ThreadPoolExecutor
 from contextlib import contextmanager
 from datetime import date, datetime
 from decimal import Decimal
@@ -15,6 +16,8 @@ import duckdb
 import pyarrow as pa
 import pyarrow.parquet as pq
 from pyspark.sql import DataFrame
+from pyspark.sql.pandas.types import to_arrow_schema
+from pyspark.sql.types import StructType
 
 from cardsieve import tables
 from cardsieve.settings import ENTITIES, FEEDS
@@ -65,6 +68,28 @@ def read_rows(folder: str | Path, table_name: str) -> list[tuple]:
     return [tuple(row.values()) for row in table.to_pylist()]
 
 
+def frame(spark, schema: str, rows: Iterable[Sequence]) -> DataFrame:
+    """Tuples as a DataFrame."""
+    struct = StructType.fromDDL(schema)
+    records = [dict(zip(struct.names, row, strict=True)) for row in rows]
+    return spark.createDataFrame(pa.Table.from_pylist(records, to_arrow_schema(struct)), struct)
+
+
+@contextmanager
+def run_ahead(request, compute: Callable[[str], object]) -> Iterator[dict[str, Future]]:
+    """Start ``compute`` for the ``name`` of every selected test that uses the calling fixture.
+
+    Queries on a few rows mostly wait for planning, so several at a time finish much sooner.
+    """
+    users = [item for item in request.session.items if request.fixturename in item.fixturenames]
+    names = dict.fromkeys(item.callspec.params["name"] for item in users)
+    pool = ThreadPoolExecutor(max_workers=6)
+    try:
+        yield {name: pool.submit(compute, name) for name in names}
+    finally:
+        pool.shutdown(cancel_futures=True)
+
+
 def run_sql(sql: str, folder: str | Path) -> tuple[list[str], list[tuple]]:
     """The column names and rows that DuckDB gives on a data folder."""
     with duckdb.connect() as connection:
@@ -135,7 +160,7 @@ def day(text: str) -> date:
     return date.fromisoformat(f"2024-{text}")
 
 
-def payment(trans_id, time, card, amt=100, result="SUCCESS", terminal="T1", kind="PAYMENT") -> tuple:
+def payment(trans_id, time, card, amt=100, result="SUCCESS", terminal="T1", kind="PAYMENT"):
     """A row of the transactions fact."""
     amount = None if amt is None else Decimal(amt)
     return (trans_id, time and at(time), card, kind, amount, result, terminal)

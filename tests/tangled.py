@@ -9,6 +9,7 @@ import random
 from datetime import date, datetime, timedelta
 from decimal import Decimal
 
+from tests.feed_files import as_table, blacklist_file, terminals_file, transactions_file
 from tests.support import DAWN, OPEN
 
 CARDS = [f"K{n}" for n in range(14)]
@@ -21,11 +22,12 @@ CITIES = ["Ям", "Ям", "Ям", "ЯМ", "Ям ", "Ора", "Зеф", None]
 DAYS = [date(2024, 3, n) for n in (10, 15, 16, 27, 28, 29, 31)] + [date(2024, 4, 1)]
 EXPIRIES = [*DAYS, date(2024, 4, 4), date(2024, 5, 3), date(2024, 5, 4), *[None] * 8]
 PAUSES = [0, 0, 0.5, 1, 30, 60, 60, 60.000001, 120, 300, 300, 600, 1200, 3600, 3600.5]
+RESET_CLOCKS = [datetime(2000, 1, 1), datetime(1899, 1, 1)]
 FILE_DAYS = [date(2024, 3, 28) + timedelta(days=n) for n in range(5)]
 
 
 def tangled_tables(seed: int) -> dict[str, list[tuple]]:
-    """The rows of every input table but the landing files."""
+    """The rows of every input table."""
     rng = random.Random(seed)
     pick = rng.choice
 
@@ -55,7 +57,8 @@ def tangled_tables(seed: int) -> dict[str, list[tuple]]:
             for start, end in zip(bounds, bounds[1:]):
                 for _ in range(rarely(1, 0, 2, 2)):
                     period = (rarely(start, *DAYS), rarely(end, *DAYS))
-                    rows += [(*state(key), *period, rarely(end != OPEN, True, False))] * rarely(1, 2)
+                    row = (*state(key), *period, rarely(end != OPEN, True, False))
+                    rows += [row] * rarely(1, 2)
         return rows
 
     def extract(keys, state, stored):
@@ -78,7 +81,7 @@ def tangled_tables(seed: int) -> dict[str, list[tuple]]:
             amount, place = rng.randint(8, 14), pick(TERMINALS)
             for _ in range(rng.randint(1, 12)):
                 yield (
-                    rarely(moment, moment, moment, None, datetime(2000, 1, 1), datetime(1899, 1, 1)),
+                    rarely(moment, moment, moment, None, *RESET_CLOCKS),
                     padded(number),
                     rarely("PAYMENT", None, "WITHDRAW"),
                     rarely(Decimal(max(amount, 0)), Decimal(20), None),
@@ -90,8 +93,8 @@ def tangled_tables(seed: int) -> dict[str, list[tuple]]:
 
     def path(prefix, when, suffix):
         name = f"{prefix}_{when:%d%m%Y}.{suffix}"
-        odd = (f"data/0/{name}", f"data/{name}.bak", f"data/{prefix}_31022024.{suffix}", name.upper())
-        return rarely(f"data/20240101/{name}", *odd)
+        odd = (f"data/0/{name}", f"data/{name}.bak", f"data/{prefix}_31022024.{suffix}")
+        return rarely(f"data/20240101/{name}", *odd, name.upper())
 
     def delivered(trans_id, moment, number, kind, amount, result, place, when):
         text = moment and str(moment)
@@ -108,6 +111,7 @@ def tangled_tables(seed: int) -> dict[str, list[tuple]]:
         )
 
     old, new = list(bursts(130, DAYS[2:5])), list(bursts(130, FILE_DAYS))
+    old += [attempt for number in CARDS[:4] for attempt in _guessing_across_midnight(number)]
     fact = [(f"{n:04d}", *row) for n, row in zip(rng.sample(range(4000), len(old)), old)]
     fresh = [(f"{n}", *row) for n, row in zip(rng.sample(range(5000, 7000), len(new)), new)]
     sent_days = [FILE_DAYS[n] for n in (1, 3, 4)]
@@ -132,7 +136,10 @@ def tangled_tables(seed: int) -> dict[str, list[tuple]]:
         "bank_cards": extract(CARDS, card, stored["dim_cards_hist"]),
         "transaction_feed": feed,
         "terminal_feed": [
-            (*rarely(pick([state, state, terminal(key)]), too_long), path("terminals", when, "xlsx"))
+            (
+                *rarely(pick([state, state, terminal(key)]), too_long),
+                path("terminals", when, "xlsx"),
+            )
             for when in (FILE_DAYS[1], FILE_DAYS[2], FILE_DAYS[4])
             for key, state in usual.items()
             for _ in range(pick([0, 1, 1, 1, 1, 2]))
@@ -146,4 +153,30 @@ def tangled_tables(seed: int) -> dict[str, list[tuple]]:
             for n, when in enumerate(FILE_DAYS[:4])
             for _ in range(3)
         ],
+        "landing_files": _landing_files(rng),
+    }
+
+
+def _guessing_across_midnight(card: str) -> list[tuple]:
+    start, results = datetime(2024, 3, 20, 23, 58), ["REJECT", "REJECT", "REJECT", "SUCCESS"]
+    return [
+        (start + timedelta(minutes=n), card, "PAYMENT", Decimal(9 - n), result, TERMINALS[0])
+        for n, result in enumerate(results)
+    ]
+
+
+def _landing_files(rng: random.Random) -> list[tuple]:
+    """Drop folders in which most files have a rival, and some are cut off or archived."""
+    writers = {
+        "transactions_{}.txt": (transactions_file, ["1;;5;K1;;;T1", "2;;5;K1;;;T1", "short;line"]),
+        "terminals_{}.xlsx": (terminals_file, [["T1", "POS"], [2, None, "Ям"]]),
+        "passport_blacklist_{}.xlsx": (blacklist_file, [[45352, "77"], [None, 89]]),
     }
+    files = {}
+    for _ in range(120):
+        pattern, (write, rows) = rng.choice(list(writers.items()))
+        name = pattern.format(rng.choice(["31032024", "01042024", "31042024"]))
+        place = rng.choice(["data/{}", "data/a/{}", "data/z/{}", "data/{}~", "archive/{}.backup"])
+        content = write(*rng.choices(rows, k=rng.randint(0, 3)))
+        files[f"{rng.choice('ab')}/{place.format(name)}"] = content[: rng.choice([9, None, None])]
+    return as_table(files)

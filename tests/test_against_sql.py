@@ -3,15 +3,17 @@
 import pytest
 
 from cardsieve.queries.catalog import all_queries
-from tests.support import assert_matches_sql, plain_sql, write_folder
+from tests.support import assert_matches_sql, plain_sql, run_ahead, write_folder
 from tests.tangled import tangled_tables
 
-STATED = {name: query for name, query in all_queries().items() if plain_sql(query)}
-every_query = pytest.mark.parametrize("query", STATED.values(), ids=STATED)
+QUERIES = all_queries()
+STATED = [name for name, query in QUERIES.items() if plain_sql(query)]
 
 # Between them these use every operator that has a separate path for hot keys or large lookups.
 SKEW_SENSITIVE = [
     "fraud_report_backfill",
+    "two_cities_evidence",
+    "rule_two_cities_as_of",
     "enrich_transactions_as_of",
     "unmatched_transactions",
     "card_transaction_sequence",
@@ -19,39 +21,71 @@ SKEW_SENSITIVE = [
     "double_posted_transactions",
     "decreasing_chains",
     "amount_guessing_episodes",
-    "two_cities_evidence",
 ]
 
 
-@every_query
-def test_on_tangled_data(spark, tangled, query):
-    assert assert_matches_sql(query(spark, tangled), plain_sql(query), tangled) > 0
+def comparisons(request, spark, folder):
+    """For each selected query, the number of rows, once they are found equal to its SQL's."""
 
+    def compare(name):
+        result, sql = QUERIES[name](spark, folder), plain_sql(QUERIES[name])
+        return assert_matches_sql(result, sql, folder) if sql else result.count()
 
-@pytest.mark.parametrize("name", SKEW_SENSITIVE)
-def test_with_hot_keys_cut_and_nothing_broadcast(spark, tangled, as_if_huge, name):
-    assert_matches_sql(STATED[name](spark, tangled), plain_sql(STATED[name]), tangled)
+    return run_ahead(request, compare)
 
 
-@pytest.mark.exhaustive
-@every_query
-def test_on_generated_data(spark, data_root, query):
-    folder = str(data_root / "sf0.01")
-    assert_matches_sql(query(spark, folder), plain_sql(query), folder)
+class TestTangledData:
+    @pytest.fixture(scope="class")
+    @classmethod
+    def on_tangled(cls, request, spark, tangled):
+        with comparisons(request, spark, tangled) as row_counts:
+            yield row_counts
+
+    @pytest.mark.parametrize("name", STATED)
+    def test_matches_sql(self, on_tangled, name):
+        assert on_tangled[name].result() > 0
+
+
+class TestHotKeysCutAndNothingBroadcast:
+    @pytest.fixture(scope="class")
+    @classmethod
+    def when_huge(cls, request, spark, tmp_path_factory, as_if_huge):
+        folder = write_folder(tmp_path_factory.mktemp("huge"), **tangled_tables(seed=2))
+        with comparisons(request, spark, folder) as row_counts:
+            yield row_counts
+
+    @pytest.mark.parametrize("name", SKEW_SENSITIVE)
+    def test_matches_sql(self, when_huge, name):
+        assert when_huge[name].result() > 0
+
+    @pytest.mark.exhaustive
+    @pytest.mark.parametrize("name", [name for name in STATED if name not in SKEW_SENSITIVE])
+    def test_every_other_query_matches_sql(self, when_huge, name):
+        when_huge[name].result()
 
 
 @pytest.mark.exhaustive
-@every_query
-def test_on_other_tangled_data_as_if_huge(spark, tmp_path, as_if_huge, query):
-    folder = write_folder(tmp_path, **tangled_tables(seed=2))
-    assert_matches_sql(query(spark, folder), plain_sql(query), folder)
+class TestGeneratedData:
+    @pytest.fixture(scope="class")
+    @classmethod
+    def on_generated(cls, request, spark, data_root):
+        with comparisons(request, spark, str(data_root / "sf0.01")) as row_counts:
+            yield row_counts
+
+    @pytest.mark.parametrize("name", QUERIES)
+    def test_matches_sql(self, on_generated, name):
+        assert on_generated[name].result() > 0
 
 
 @pytest.mark.exhaustive
-@pytest.mark.parametrize("query", all_queries().values(), ids=all_queries())
-def test_on_empty_tables(spark, tmp_path, query):
-    folder = write_folder(tmp_path)
-    if sql := plain_sql(query):
-        assert_matches_sql(query(spark, folder), sql, folder)
-    else:
-        assert query(spark, folder).isEmpty()
+class TestEmptyTables:
+    @pytest.fixture(scope="class")
+    @classmethod
+    def on_empty(cls, request, spark, tmp_path_factory):
+        folder = write_folder(tmp_path_factory.mktemp("empty"))
+        with comparisons(request, spark, folder) as row_counts:
+            yield row_counts
+
+    @pytest.mark.parametrize("name", QUERIES)
+    def test_matches_sql_or_is_empty(self, on_empty, name):
+        assert on_empty[name].result() == 0 or name in STATED
