@@ -14,7 +14,12 @@ from cardsieve.plans import reporting
 from cardsieve.plans.bank_sync import sync_bank_tables
 from cardsieve.plans.feed_loads import load_feeds
 from cardsieve.plans.nightly import run_nightly
-from cardsieve.plans.provisioning import open_warehouse, seed_watermarks, warehouse_tables
+from cardsieve.plans.provisioning import (
+    open_warehouse,
+    register_views,
+    seed_watermarks,
+    warehouse_tables,
+)
 from cardsieve.plans.upkeep import compact
 from cardsieve.quality.deliveries import load_summary
 from cardsieve.queries.catalog import all_queries
@@ -69,6 +74,9 @@ def _run_job(spark: SparkSession, given: argparse.Namespace) -> DataFrame | None
             reporting.backfill_report(warehouse, settings, given.days or None)
         case "show":
             return warehouse.read(_table(settings, given.table), given.version)
+        case "sql":
+            register_views(warehouse, settings)
+            return spark.sql(given.statement)
         case "compact":
             compact(warehouse, _table(settings, given.table))
         case "unused":
@@ -111,6 +119,7 @@ def _parser() -> argparse.ArgumentParser:
     show = add_job("show", "print or export a table")
     show.add_argument("table")
     show.add_argument("--version", type=int, help="as it stood at this warehouse version")
+    add_job("sql", "query the tables with Spark SQL").add_argument("statement")
     add_job("compact", "rewrite a table into few large files").add_argument("table")
     add_job("unused", "list the folders that no current table uses")
     query = commands.add_parser("query", parents=[session], help="run a ready-made query")

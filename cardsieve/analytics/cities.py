@@ -13,8 +13,8 @@ from cardsieve.functions.sql import exprs
 from cardsieve.functions.times import micros
 from cardsieve.operators.activity import Activity
 from cardsieve.operators.proximity import near_other_city, nearest_partners
-from cardsieve.rules.detection import visits
 from cardsieve.rules.directory import Directory
+from cardsieve.rules.visits import current_visits
 from cardsieve.session import literal_rows
 from cardsieve.settings import Thresholds
 
@@ -23,7 +23,7 @@ def two_city_evidence(
     activity: Activity, directory: Directory, limit: timedelta = Thresholds.city_limit
 ) -> DataFrame:
     """For each visit with counterparts in another city: how many, the nearest and how far off."""
-    return nearest_partners(visits(activity, directory), limit).selectExpr(
+    return nearest_partners(current_visits(activity, directory), limit).selectExpr(
         "trans_id",
         "passport",
         "city",
@@ -45,7 +45,7 @@ def limit_sweep(
     """
     limits = {minutes: timedelta(minutes=minutes) for minutes in limit_minutes}
     smallest = (
-        near_other_city(visits(activity, directory), *limits.values())
+        near_other_city(current_visits(activity, directory), *limits.values())
         .selectExpr("gap", "stack(2, false, trans_id, true, passport) AS (is_passport, subject)")
         .groupBy("is_passport", "subject")
         .agg(F.expr("min(gap) AS gap"))

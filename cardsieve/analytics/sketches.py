@@ -51,12 +51,12 @@ def amount_quantiles(activity: Activity) -> DataFrame:
     """
     group = ["event_date", "oper_type", "oper_result"]
     amounts = activity.rows.dropna(subset=[*group, "amt"])
-    levels = ", ".join(map(str, QUANTILES.values()))
+    levels = f"array({', '.join(map(str, QUANTILES.values()))})"
     estimates = (
         amounts.groupBy(*group)
         .agg(
             F.expr("count(*) AS amount_count"),
-            F.expr(f"percentile_approx(double(amt), array({levels}), {QUANTILE_ACCURACY}) found"),
+            F.expr(f"percentile_approx(double(amt), {levels}, {QUANTILE_ACCURACY}) AS found"),
         )
         .selectExpr(*group, "amount_count", "posexplode(found) AS (level, estimate)")
     )

@@ -38,8 +38,8 @@ def score_declines(activity: Activity, cutoff: date) -> DataFrame:
         "*", *(f"{sql} AS {name}" for name, sql in FEATURES.items())
     )
     past = decided.where(f"trans_date < DATE '{cutoff}'")
-    examples = past.groupBy(*FEATURES, F.expr("rejected AS label")).agg(F.expr("count(*) weight"))
-    logit = fit_logit(materialize(examples), list(FEATURES))
+    alike = past.groupBy(*FEATURES, F.expr("rejected AS label"))
+    logit = fit_logit(materialize(alike.agg(F.expr("count(*) AS weight"))), list(FEATURES))
 
     expected = f"sum(CAST({probability(logit)} AS DECIMAL(7, 6)))"
     shift = f"ln((count_if(rejected) + {PRIOR_REJECTS}) / double({expected} + {PRIOR_REJECTS}))"
@@ -47,7 +47,8 @@ def score_declines(activity: Activity, cutoff: date) -> DataFrame:
     shifts = Lookup.of(subjects.groupBy("kind", "id").agg(F.expr(f"{shift} AS shift")), "id")
     scored = decided.where(f"trans_date >= DATE '{cutoff}'")
     for kind, hot in (("card", activity.hot_cards), ("terminal", activity.hot_terminals)):
-        own = shifts.rows.where(f"kind = '{kind}'").selectExpr(f"id {kind}", f"shift {kind}_shift")
+        own = shifts.rows.where(f"kind = '{kind}'")
+        own = own.selectExpr(f"id AS {kind}", f"shift AS {kind}_shift")
         scored = shifts.narrowed(own, kind).attach(scored, hot, "left")
-    shifted = f"{logit} + coalesce(card_shift, 0) + coalesce(terminal_shift, 0)"
-    return scored.selectExpr("trans_id", "rejected AS is_reject", f"{probability(shifted)} score")
+    score = probability(f"{logit} + coalesce(card_shift, 0) + coalesce(terminal_shift, 0)")
+    return scored.selectExpr("trans_id", "rejected AS is_reject", f"{score} AS score")

@@ -92,6 +92,7 @@ def mark_chains(runs: DataFrame, rule: ChainRule, by: Sequence[str] = BY_CARD) -
         f"AND rejects_so_far - rejects_before >= {rule.min_rejects}"
     )
     next_start = f"lead(own_start) IGNORE NULLS OVER ({_in_order(by, 'pool')})"
+    ends_longest = "own_start IS NOT NULL AND NOT own_start <=> next_start"
     in_chain = "coalesce(coalesce(own_start, next_start) <= place, false)"
     return (
         runs.selectExpr("*", f"{first} AS first_place", f"{rejects_before} AS rejects_before")
@@ -101,7 +102,7 @@ def mark_chains(runs: DataFrame, rule: ChainRule, by: Sequence[str] = BY_CARD) -
             *runs.columns,
             f"{in_chain} AS in_chain",
             "coalesce(own_start, next_start) <=> place AS opens_episode",
-            f"IF(own_start IS NULL, rejected AND {in_chain}, NOT own_start <=> next_start) flagged",
+            f"rejected AND {in_chain} OR {ends_longest} AS flagged",
         )
     )
 

@@ -1,32 +1,61 @@
-"""Insert-only facts."""
+"""Insert-only facts, and matching one night's ids against years of them."""
 
 from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from cardsieve.operators.skew import Lookup
+from cardsieve.session import concurrently
 
-def least_per_key(rows: DataFrame, key: Sequence[str], order: Sequence[str]) -> DataFrame:
-    """One row per key: the least by the ``order`` columns, nulls first. Other columns go."""
-    least = F.expr(f"min(struct({', '.join(order)})) AS least_row")
-    return rows.groupBy(*key).agg(least).select(*key, "least_row.*")
+# Ids that differ only in this many last characters form one block.
+BLOCK_DIGITS = 3
 
 
-def within_range_of(offered: DataFrame, column: str) -> Column:
-    """Whether ``column`` lies between its least and its greatest offered value.
+class IdNeighbourhood:
+    """Where the ids in a one-column DataFrame lie, for narrowing a fact before it is joined.
 
-    Ids rise roughly with time, so parquet statistics let this filter skip most of a long history
-    before it is joined to one night's rows.
+    Ids rise roughly with time, so a night's ids fill few blocks. Their range lets parquet skip most
+    of the history, and the blocks keep the rest out of the shuffle even if a stray id widens that
+    range. No row with one of the ids is ever lost, whatever the ids look like.
     """
-    [(low, high)] = offered.selectExpr(f"min({column})", f"max({column})").collect()
-    return F.col(column).between(low, high)
+
+    def __init__(self, ids: DataFrame):
+        ids = ids.toDF("id")
+        [self._range], self._blocks = concurrently(
+            ids.sparkSession,
+            [
+                ids.selectExpr("min(id)", "max(id)").collect,
+                lambda: Lookup.of(ids.selectExpr(_block("id")).distinct(), "block"),
+            ],
+        )
+
+    def narrow(self, fact: DataFrame, column: str) -> DataFrame:
+        """The rows of ``fact`` whose ``column`` could be one of the ids."""
+        in_range = fact.where(F.col(column).between(*self._range))
+        if not self._blocks.fits_broadcast:
+            return in_range
+        placed = in_range.selectExpr("*", _block(column))
+        return placed.join(F.broadcast(self._blocks.rows), "block", "left_semi").drop("block")
+
+
+def least_per_key(rows: DataFrame, key: Sequence[str], order: Sequence[str]) -> DataFrame:
+    """One row per key: the least by the ``order`` columns, nulls first. Other columns go."""
+    least = F.expr(f"min(struct({', '.join(order)})) AS least_row")
+    return rows.groupBy(*key).agg(least).select(*key, "least_row.*")
 
 
 def absent_rows(offered: DataFrame, fact: DataFrame, key: Sequence[str]) -> DataFrame:
     """The offered rows whose key the fact lacks, each from the first ``business_date`` with it."""
     others = [name for name in offered.columns if name not in (*key, "business_date")]
-    known = fact.where(within_range_of(offered, key[0])).select(*key)
     firsts = least_per_key(offered, key, ["business_date", *others])
+    if fact.isEmpty():
+        return firsts
+    known = IdNeighbourhood(offered.select(key[0])).narrow(fact.select(*key), key[0])
     return firsts.join(known, list(key), "left_anti")
+
+
+def _block(column: str) -> str:
+    return f"xxhash64(left({column}, length({column}) - {BLOCK_DIGITS})) AS block"

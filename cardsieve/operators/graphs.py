@@ -83,7 +83,7 @@ def nearest_sources(
     links = materialize(shared_memberships(memberships))
     labelled = skew_join(links, connected_components(links), ["node"])
     labelled = skew_join(labelled, sources.selectExpr("node", "true AS seed"), ["node"], "left")
-    labelled = materialize(labelled.selectExpr("component", "node", "token", "seed <=> true seed"))
+    labelled = materialize(labelled.select("component", "node", "token", "seed").fillna(False))
     searched = (
         labelled.groupBy("component")
         .agg(*exprs(f"count(*) <= {local_rows} AS is_small", "bool_or(seed) AS has_seed"))

@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 from cardsieve.functions.sql import exprs
 from cardsieve.functions.times import micros, time_cell
 from cardsieve.operators.ordered import MovingTotal, moving_totals
-from cardsieve.operators.skew import HotKeys, skew_join
+from cardsieve.operators.skew import HotKeys, Lookup, skew_join
 from cardsieve.session import materialize
 
 CELL = timedelta(minutes=1)
@@ -26,10 +26,16 @@ _GAP = "least(micros - other_before, other_after - micros)"
 
 
 class Visits(NamedTuple):
-    """Rows with a never-null ``passport``, ``city`` and ``micros``, and their hot passports."""
+    """Rows with a never-null ``passport``, ``city`` and ``micros``; hot passports are apart."""
 
-    rows: DataFrame
-    hot_passports: HotKeys
+    ordinary: DataFrame
+    hot: DataFrame | None = None
+
+    @classmethod
+    def split(cls, rows: DataFrame) -> Visits:
+        """Find the hot passports among ``rows``."""
+        hot = HotKeys(rows, ["passport"])
+        return cls(rows.where(~hot.is_hot()), rows.where(hot.is_hot()) if hot.exist() else None)
 
 
 def near_other_city(
@@ -40,13 +46,11 @@ def near_other_city(
     They gain ``gap``, the microseconds to the nearest such visit. It is only to be compared with
     the limits: below the least of them it need not be exact.
     """
-    rows, hot = visits
-    reach = micros(max(limits))
-    near = _beside_other_city(rows.where(~hot.is_hot()), by, reach)
-    if hot.exist():
-        busy, width = rows.where(hot.is_hot()), max(micros(min(CELL, *limits)), 1)
-        near = near.unionByName(_beside_other_city_by_cell(busy, by, reach, width))
-    return near.selectExpr(*rows.columns, f"{_GAP} AS gap")
+    reach, width = micros(max(limits)), max(micros(min(CELL, *limits)), 1)
+    near = _beside_other_city(visits.ordinary, by, reach)
+    if visits.hot is not None:
+        near = near.unionByName(_beside_other_city_by_cell(visits.hot, by, reach, width))
+    return near.selectExpr(*visits.ordinary.columns, f"{_GAP} AS gap")
 
 
 def nearest_partners(visits: Visits, limit: timedelta) -> DataFrame:
@@ -106,7 +110,7 @@ def _beside_other_city_by_cell(
         .groupBy(*stay)
         .agg(*exprs("max(other_before) AS other_before", "min(other_after) AS other_after"))
     )
-    return skew_join(placed, contested, stay).where(f"{_GAP} <= {reach}").drop("cell")
+    return Lookup.of(contested, *stay).attach(placed).where(f"{_GAP} <= {reach}").drop("cell")
 
 
 def _with_last_other_city(rows: DataFrame, window: str, value: str, name: str) -> DataFrame:
@@ -134,8 +138,8 @@ def _nearest_to_points(points: DataFrame) -> DataFrame:
     stay = ["cell", "passport", "city"]
     rims = (
         placed.groupBy(*stay)
-        .agg(*exprs("min(struct(micros, trans_id)) AS head", "max(struct(micros, trans_id)) tail"))
-        .selectExpr(*stay, "inline(array_distinct(array(head, tail)))")
+        .agg(F.expr("array(min(struct(micros, trans_id)), max(struct(micros, trans_id))) AS ends"))
+        .selectExpr(*stay, "inline(array_distinct(ends))")
     )
     beyond = (
         _with_neighbours(rims, "passport")

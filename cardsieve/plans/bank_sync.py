@@ -35,7 +35,8 @@ class Extract:
         judged = settled.selectExpr("record.*", "IF(accepted, 'accepted', 'refused') AS verdict")
         staged = warehouse.draft(entity.staging, judged, labels=["verdict"])
         self._staging = staged.only(verdict=["accepted"]).replacing()
-        self._keys = warehouse.preview(staged).selectExpr("*", f"{entity.source.key[0]} key_value")
+        [key] = entity.source.key
+        self._keys = warehouse.preview(staged).selectExpr("*", f"{key} AS key_value")
         self._conflicts = self._keys.where("verdict = 'refused'").selectExpr(
             "key_value", "'key_conflict' AS refusal"
         )

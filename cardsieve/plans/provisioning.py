@@ -43,6 +43,12 @@ def open_warehouse(spark: SparkSession, settings: Settings) -> Warehouse:
     return warehouse
 
 
+def register_views(warehouse: Warehouse, settings: Settings) -> None:
+    """Make every table, as it stands now, available to ``spark.sql`` under its stored name."""
+    for table in warehouse_tables(settings):
+        warehouse.read(table).createOrReplaceTempView(f"`{warehouse.stored_name(table)}`")
+
+
 def read_watermarks(warehouse: Warehouse) -> dict[str, datetime]:
     """The stored watermark of each staging table."""
     return {row.table_name: row.max_update_dt for row in warehouse.read(WATERMARKS).collect()}

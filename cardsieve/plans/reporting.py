@@ -123,8 +123,7 @@ def backfill_report(
 
 
 def _draft(warehouse: Warehouse, hits: DataFrame, batch_date: str, report_dt: str) -> Draft:
-    # The sorted write samples its input, which must not evaluate the rules a second time.
-    rows = materialize(hits).selectExpr("*", f"{batch_date} batch_date", f"{report_dt} report_dt")
+    rows = hits.selectExpr("*", f"{batch_date} AS batch_date", f"{report_dt} AS report_dt")
     return warehouse.draft(FRAUD_REPORT, rows)
 
 

@@ -59,7 +59,8 @@ def load_summary(warehouse: Warehouse, feeds: Sequence[Feed] = FEEDS, after: int
     for feed in feeds:
         if "business_date" in feed.target.columns:
             late = "IF(trans_date >= business_date, 0, 1)" if feed.target is TRANSACTIONS else "0"
-            parts.append(counted(feed, feed.target, "1 AS rows_added", f"{late} rows_unexamined"))
+            counts = ["1 AS rows_added", f"{late} AS rows_unexamined"]
+            parts.append(counted(feed, feed.target, *counts))
     rows = union_all(parts, fill_missing=True)
     totals = exprs(*(f"coalesce(sum({name}), 0) AS {name}" for name in rows.columns[2:]))
     return rows.groupBy("business_date", "feed").agg(*totals).orderBy("business_date", "feed")

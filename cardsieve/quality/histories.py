@@ -27,8 +27,8 @@ def integrity_problems(histories: Mapping[str, DataFrame]) -> DataFrame:
         a day within the key's lifetime is covered twice, or not at all
     """
     versions = union_all(
-        rows.selectExpr(f"'{entity}' AS entity", f"{rows.columns[0]} key_value", *VERSION_COLUMNS)
-        for entity, rows in histories.items()
+        rows.selectExpr(f"'{name}' AS entity", f"{rows.columns[0]} AS key_value", *VERSION_COLUMNS)
+        for name, rows in histories.items()
     ).where("key_value IS NOT NULL")
     # One row per start day, so that the calendar bounds the window of even the busiest key.
     starts = versions.groupBy("entity", "key_value", "effective_from").agg(

@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 from cardsieve.functions.amounts import MONEY, amount_status, clean_amount, money_total
 from cardsieve.functions.sql import exprs
 from cardsieve.functions.times import parse_timestamp
+from cardsieve.operators.facts import IdNeighbourhood
 from cardsieve.operators.screening import screen, settle_keys
 from cardsieve.operators.skew import skew_join
 from cardsieve.settings import TRANSACTION_FILES, Feed
@@ -30,7 +31,7 @@ def load_audit(rows: DataFrame, fact: DataFrame, feed: Feed = TRANSACTION_FILES)
     """Per file, how many rows are invalid, in conflict, repeated, already known and added."""
     screened = screen(rows, feed.source, feed.clean)
     keys = settle_keys(screened, feed.source, ["business_date", "source_path"])
-    known = fact.selectExpr("trans_id AS key_value", "true AS in_fact")
+    known = _near_delivered(fact, screened).selectExpr("trans_id AS key_value", "true AS in_fact")
     # An id now has one row per file at most, which bounds both the join and the window.
     first_file = "min(IF(accepted, business_date, NULL)) OVER (PARTITION BY key_value)"
     return (
@@ -54,13 +55,14 @@ def load_audit(rows: DataFrame, fact: DataFrame, feed: Feed = TRANSACTION_FILES)
 def reconcile(rows: DataFrame, fact: DataFrame, feed: Feed = TRANSACTION_FILES) -> DataFrame:
     """Valid feed rows whose id is in the fact with other values, naming the columns that differ."""
     compared = [name for name in TRANSACTION_COLUMNS if name != "trans_id"]
+    screened = screen(rows, feed.source, feed.clean)
     delivered = (
-        screen(rows, feed.source, feed.clean)
-        .where("reason IS NULL")
+        screened.where("reason IS NULL")
         .selectExpr("record.*", "business_date AS file_date")
         .withColumnsRenamed(dict(feed.mapping))
     )
-    loaded = fact.selectExpr("trans_id", f"struct({', '.join(compared)}) AS loaded")
+    nearby = _near_delivered(fact, screened)
+    loaded = nearby.selectExpr("trans_id", f"struct({', '.join(compared)}) AS loaded")
     changed = ", ".join(f"IF({name} <=> loaded.{name}, NULL, '{name}')" for name in compared)
     return (
         skew_join(delivered, loaded, ["trans_id"])
@@ -97,3 +99,7 @@ def lateness(rows: DataFrame) -> DataFrame:
             "id_count",
         )
     )
+
+
+def _near_delivered(fact: DataFrame, screened: DataFrame) -> DataFrame:
+    return IdNeighbourhood(screened.select("record.transaction_id")).narrow(fact, "trans_id")

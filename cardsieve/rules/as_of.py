@@ -14,9 +14,10 @@ from pyspark.sql import functions as F
 from cardsieve.functions.sql import exprs
 from cardsieve.operators.activity import Activity
 from cardsieve.operators.history import current
-from cardsieve.operators.proximity import Visits, near_other_city
+from cardsieve.operators.proximity import near_other_city
 from cardsieve.operators.skew import HotKeys, Lookup, skew_join
 from cardsieve.rules.directory import Directory
+from cardsieve.rules.visits import visits
 from cardsieve.session import concurrently
 
 _PERIOD = ["effective_from", "effective_to"]
@@ -28,8 +29,8 @@ def with_owners_at_the_time(activity: Activity, directory: Directory) -> DataFra
     A transaction without an owner gives no row; one without a terminal has a null ``city``.
     """
     terminals, owners = _lookups(directory.terminals, directory.owners_over_time)
-    located = _valid_then(activity.timeline, terminals, activity.hot_terminals, "left")
-    return _valid_then(located, owners, activity.hot_cards)
+    located = _valid_then(terminals, activity.timeline, activity.hot_terminals, "left")
+    return _valid_then(owners, located, activity.hot_cards)
 
 
 def passport_hits(activity: Activity, directory: Directory) -> DataFrame:
@@ -42,7 +43,7 @@ def passport_hits(activity: Activity, directory: Directory) -> DataFrame:
         .distinct()
     )
     return (
-        _valid_then(activity.timeline, Lookup.of(suspects, "card"), activity.hot_cards)
+        _valid_then(Lookup.of(suspects, "card"), activity.timeline, activity.hot_cards)
         .where("least(listed_on, passport_valid_to) <= event_date")
         .groupBy("trans_id", "client_id", "trans_date")
         .agg(
@@ -62,7 +63,9 @@ def contract_hits(activity: Activity, directory: Directory) -> DataFrame:
         ["account_num"],
     ).selectExpr("card", "valid_to AS expired_from", "date(NULL) AS expired_until")
     then = directory.contracts_over_time.where("valid_to < effective_to").selectExpr(
-        "card", "greatest(valid_to, effective_from) AS expired_from", "effective_to expired_until"
+        "card",
+        "greatest(valid_to, effective_from) AS expired_from",
+        "effective_to AS expired_until",
     )
     expiries = (
         now.unionByName(then)
@@ -90,10 +93,8 @@ def two_city_hits(activity: Activity, directory: Directory, limit: timedelta) ->
         directory.terminals.where("city IS NOT NULL").distinct(),
         holders.select("card", "passport", *_PERIOD).distinct(),
     )
-    located = _valid_then(activity.timeline, cities, activity.hot_terminals)
-    hot_passports = HotKeys(activity.rows, ["passport"], through=passports)
-    visits = Visits(_valid_then(located, passports, activity.hot_cards), hot_passports)
-    return near_other_city(visits, limit).select("trans_id", "passport", "trans_date").distinct()
+    hits = near_other_city(visits(activity, passports, cities, attach=_valid_then), limit)
+    return hits.select("trans_id", "passport", "trans_date").distinct()
 
 
 def _lookups(terminals: DataFrame, cards: DataFrame) -> list[Lookup]:
@@ -102,6 +103,6 @@ def _lookups(terminals: DataFrame, cards: DataFrame) -> list[Lookup]:
     return concurrently(cards.sparkSession, makers)
 
 
-def _valid_then(rows: DataFrame, versions: Lookup, hot: HotKeys, how: str = "inner") -> DataFrame:
+def _valid_then(versions: Lookup, rows: DataFrame, hot: HotKeys, how: str = "inner") -> DataFrame:
     in_period = "effective_from <= event_date AND event_date < effective_to"
     return versions.attach(rows, hot, how, condition=in_period).drop(*_PERIOD)

@@ -39,11 +39,12 @@ def day_by_day(
     ``batch`` counts days since 1970. A row close to midnight is also context for the next day.
     """
     first = datetime.combine(min(days), time()) if days else BEGINNING
-    last_day = f"CAST(trans_date + {interval(reach)} AS DATE)"
-    nights = _from(transactions, first - reach).selectExpr(
-        "*", f"explode(sequence(unix_date(CAST(trans_date AS DATE)), unix_date({last_day}))) batch"
+    last_day = f"unix_date(date(trans_date + {interval(reach)}))"
+    nights = (
+        _from(transactions, first - reach)
+        .selectExpr("*", f"explode(sequence(unix_date(date(trans_date)), {last_day})) AS batch")
+        .selectExpr("*", "CAST(date_from_unix_date(batch) AS TIMESTAMP_NTZ) AS watermark")
     )
-    nights = nights.selectExpr("*", "CAST(date_from_unix_date(batch) AS TIMESTAMP_NTZ) watermark")
     if days is not None:
         nights = nights.where(nights.batch.isin([(day - date(1970, 1, 1)).days for day in days]))
     return nights.where(f"watermark >= TIMESTAMP_NTZ '{BEGINNING}'")

@@ -22,9 +22,10 @@ from pyspark.sql import functions as F
 from cardsieve.functions.times import interval
 from cardsieve.operators.activity import Activity
 from cardsieve.operators.chains import chain_members
-from cardsieve.operators.proximity import Visits, near_other_city
-from cardsieve.operators.skew import HotKeys, Lookup, skew_join
+from cardsieve.operators.proximity import near_other_city
+from cardsieve.operators.skew import Lookup, skew_join
 from cardsieve.rules.directory import Directory
+from cardsieve.rules.visits import current_visits
 from cardsieve.session import concurrently, union_all
 from cardsieve.settings import Thresholds
 
@@ -66,16 +67,6 @@ def detect(
     return union_all(hits).selectExpr("*", f"CASE rule {wording} END AS event_type")
 
 
-def visits(activity: Activity, directory: Directory) -> Visits:
-    """Each timed transaction once per current passport of its card and city of its terminal."""
-    passports, cities = concurrently(
-        activity.rows.sparkSession, [lambda: directory.passports, lambda: directory.cities]
-    )
-    located = cities.attach(activity.timeline, activity.hot_terminals)
-    hot_passports = HotKeys(activity.rows, ["passport"], through=passports)
-    return Visits(passports.attach(located, activity.hot_cards), hot_passports)
-
-
 def _passport_bans(directory: Directory, thresholds: Thresholds) -> DataFrame:
     """Each owner and listing of their passport, with the first day it is listed or expired."""
     superseded = thresholds.superseded_owners
@@ -99,7 +90,7 @@ def _banned_use(
 
     def bans_of(rule: str) -> DataFrame:
         bans = _BANS[rule](directory, thresholds)
-        first_batch = "first_batch" if "first_batch" in bans.columns else "int(NULL) first_batch"
+        first_batch = "first_batch" if "first_batch" in bans.columns else "int(NULL) AS first_batch"
         owner = ["card", "passport", "fio", "phone"]
         return bans.selectExpr(*owner, "banned_from", first_batch, f"'{rule}' AS rule")
 
@@ -115,7 +106,7 @@ def _banned_use(
 
 
 def _two_cities(activity: Activity, directory: Directory, thresholds: Thresholds) -> DataFrame:
-    seen = visits(activity, directory)
+    seen = current_visits(activity, directory)
     hits = near_other_city(seen, thresholds.city_limit, by=["passport", "batch"])
     # Names and phones are fetched for the few hits instead of travelling with every visit.
     hits = hits.where("trans_date >= watermark").selectExpr(

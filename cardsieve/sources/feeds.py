@@ -23,7 +23,7 @@ from pyspark.sql import functions as F
 from cardsieve.functions.paths import date_in_name, in_drop_folder, name_matches, office_of
 from cardsieve.functions.times import parse_date
 from cardsieve.operators.skew import skew_join
-from cardsieve.session import hadoop_path, materialize, parallelism, union_all
+from cardsieve.session import hadoop_path, materialize, union_all
 from cardsieve.settings import FEEDS, Feed, Settings
 from cardsieve.sources.delimited import read_text_files, read_text_lines
 from cardsieve.sources.relational import ParquetFolder
@@ -81,7 +81,7 @@ def counting_rows(rows: DataFrame, feed: Feed) -> DataFrame:
 
 def read_records(files: DataFrame, feed: Feed) -> DataFrame:
     """The records of one feed's files, given as ``file_path`` and ``file_bytes``."""
-    spread = files.repartition(parallelism(files.sparkSession), "file_path")
+    spread = files.repartition("file_path")
     reader = read_text_files if feed.file_format == "text" else read_workbooks
     return _labelled(reader(spread, feed), feed)
 

@@ -18,12 +18,15 @@ from typing import Any
 
 from pyspark.sql import DataFrame, SparkSession
 
-from cardsieve.session import hadoop_path, literal_rows, parallelism, union_all
+from cardsieve.session import hadoop_path, literal_rows, materialize_and_count, union_all
 from cardsieve.tables import Table
 
 # Partition values by column. A folder is in a scope if it has one of the values of each column.
 Scope = Mapping[str, Collection[Any]]
 
+# A sorted write uses all cores, as long as each task gets between this many rows.
+MIN_ROWS_PER_TASK, MAX_ROWS_PER_TASK = 5_000, 5_000_000
+
 _NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
 
 
@@ -72,9 +75,9 @@ class Warehouse:
         """The value last published under ``name``."""
         return copy.deepcopy(self._state["marks"].get(name, default))
 
-    def table_names(self) -> list[str]:
-        """The stored names of all tables."""
-        return sorted(self._state["tables"])
+    def stored_name(self, table: Table) -> str:
+        """The name that the table has in this warehouse."""
+        return self._names.get(table.name, table.name)
 
     def create(self, tables: Iterable[Table], existing: Mapping[str, str] | None = None) -> None:
         """Declare the missing tables and keep the others as they are.
@@ -119,9 +122,7 @@ class Warehouse:
             *labels,
         )
         if table.sort_by:
-            order = [*table.partition_by, *table.sort_by]
-            rows = rows.repartitionByRange(parallelism(self.spark), *order)
-            rows = rows.sortWithinPartitions(*order)
+            rows = _sorted(rows, [*table.partition_by, *table.sort_by])
         elif table.partition_by:
             rows = rows.hint("rebalance", *table.partition_by)
         levels, load = [*table.partition_by, *labels], f"load=w{uuid.uuid4().hex}"
@@ -153,19 +154,16 @@ class Warehouse:
         names = {load.getPath().getName() for load in file_system.globStatus(loads)}
         return [f"{self._folder(table)}/{name}" for name in sorted(names - used)]
 
-    def _name(self, table: Table) -> str:
-        return self._names.get(table.name, table.name)
-
     def _folder(self, table: Table) -> str:
-        return f"{self.root}/{self._name(table)}"
+        return f"{self.root}/{self.stored_name(table)}"
 
     def _entry(self, table: Table, version: int | None) -> dict:
         state = self._state if version in (None, self.version) else self._manifest(version)
-        return state["tables"].get(self._name(table), {"folders": [], "existing": None})
+        return state["tables"].get(self.stored_name(table), {"folders": [], "existing": None})
 
     def _declare(self, state: dict, table: Table, existing: str | None = None) -> dict:
         entry = state["tables"].setdefault(
-            self._name(table), {"schema": table.schema, "folders": [], "existing": existing}
+            self.stored_name(table), {"schema": table.schema, "folders": [], "existing": existing}
         )
         if entry["schema"] != table.schema:
             raise ValueError(f"{table.name} is stored with other columns: {entry['schema']}")
@@ -212,6 +210,14 @@ class Warehouse:
         self._state, self.version = state, self.version + 1
 
 
+def _sorted(rows: DataFrame, order: Sequence[str]) -> DataFrame:
+    # Range partitioning samples its input, which must not compute the rows a second time.
+    rows, count = materialize_and_count(rows)
+    cores = rows.sparkSession.sparkContext.defaultParallelism
+    tasks = max(min(cores, count // MIN_ROWS_PER_TASK), count // MAX_ROWS_PER_TASK + 1)
+    return rows.repartitionByRange(tasks, *order).sortWithinPartitions(*order)
+
+
 def _folder_values(folder: str) -> dict[str, str]:
     return dict(level.split("=", 1) for level in folder.split("/"))
 

@@ -115,7 +115,7 @@ def _first_sheet(archive: zipfile.ZipFile) -> Iterator[dict[int, Cell]]:
     ]
     for row in _elements(archive, parts[sheet_ids[0]], "row"):
         cells, column = {}, 0
-        for cell in row.iterfind("{*}c"):
+        for cell in _children(row, "c"):
             column = _column_number(cell.get("r", "")) or column + 1
             if (value := _cell_value(cell, shared)) != "":
                 cells[column] = value
@@ -130,6 +130,10 @@ def _elements(archive: zipfile.ZipFile, part: str, tag: str) -> Iterator[Element
                 element.clear()
 
 
+def _children(element: ElementTree.Element, tag: str) -> list[ElementTree.Element]:
+    return [child for child in element if child.tag.rpartition("}")[2] == tag]
+
+
 def _column_number(address: str) -> int:
     """1 for ``A7``, 27 for ``AA7``, 0 for a cell that gives no address."""
     letters = address.rstrip("0123456789")
@@ -138,14 +142,15 @@ def _column_number(address: str) -> int:
 
 def _joined_text(item: ElementTree.Element) -> str:
     """Plain text or its formatted pieces, without phonetic hints."""
-    return "".join(piece.text or "" for piece in item.findall("{*}t") + item.findall("{*}r/{*}t"))
+    holders = [item, *_children(item, "r")]
+    return "".join(piece.text or "" for holder in holders for piece in _children(holder, "t"))
 
 
 def _cell_value(cell: ElementTree.Element, shared: Sequence[str]) -> Cell:
     kind = cell.get("t", "n")
     if kind == "inlineStr":
-        return "".join(map(_joined_text, cell.findall("{*}is")))
-    stored = cell.findtext("{*}v", "")
+        return "".join(map(_joined_text, _children(cell, "is")))
+    stored = "".join(value.text or "" for value in _children(cell, "v"))
     if stored and kind == "s":
         return shared[int(stored)]
     if stored and kind == "n":

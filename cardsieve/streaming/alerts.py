@@ -17,7 +17,7 @@ from cardsieve.functions.times import micros
 from cardsieve.operators.activity import Activity
 from cardsieve.operators.chains import ChainRule, chain_members
 from cardsieve.operators.proximity import Visits, near_other_city
-from cardsieve.operators.skew import HotKeys, Lookup, skew_join
+from cardsieve.operators.skew import Lookup, skew_join
 from cardsieve.plans.upkeep import draft_upsert
 from cardsieve.rules.directory import Directory
 from cardsieve.session import concurrently
@@ -167,7 +167,7 @@ def two_cities(
         nearby = new.unionByName(vicinity.within(warehouse.read(SEEN_VISITS)).drop("distance"))
         raised = vicinity.on_its_days(warehouse.read(CITY_ALERTS))
         due = (
-            near_other_city(Visits(nearby, HotKeys(nearby, ["passport"])), limit)
+            near_other_city(Visits.split(nearby), limit)
             .select("trans_id", "passport", "event_dt")
             .distinct()
             .join(raised, ["trans_id", "passport", "event_dt"], "left_anti")

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from cardsieve import tables
 from cardsieve.functions.paths import date_in_name
-from cardsieve.operators.facts import least_per_key, within_range_of
+from cardsieve.operators.facts import IdNeighbourhood, least_per_key
 from cardsieve.operators.history import apply_daily_lists
 from cardsieve.operators.screening import screen
 from cardsieve.plans.intake import draft_intake
@@ -52,10 +52,11 @@ def ingest_transactions(
         valid = screened.where("reason IS NULL").selectExpr("record.*", "business_date file_date")
         valid = valid.withColumnsRenamed(dict(feed.mapping))
         offered = materialize(least_per_key(valid, ["trans_id"], PRECEDENCE))
-        in_range = within_range_of(offered, "trans_id")
-        stored = warehouse.read(INGESTED).where(in_range)
+        ids = IdNeighbourhood(offered.select("trans_id"))
+        loaded = ids.narrow(warehouse.read(feed.target), "trans_id")
+        stored = ids.narrow(warehouse.read(INGESTED), "trans_id")
         winners = materialize(
-            offered.join(warehouse.read(feed.target).where(in_range), "trans_id", "left_anti")
+            offered.join(loaded, "trans_id", "left_anti")
             .join(stored.selectExpr("trans_id", f"{rank} AS holder"), "trans_id", "left")
             .where(f"holder IS NULL OR {rank} < holder")
         )

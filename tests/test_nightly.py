@@ -102,7 +102,6 @@ def test_each_hit_is_reported_by_the_first_night_that_sees_it(warehouse):
     )
     first = report.where("passport = 'P1'").first()
     assert (first.fio, first.report_dt) == ("Last  1", at("04-04 00:00"))
-    assert "suspicious_events" in warehouse.table_names()
 
 
 def test_every_row_is_loaded_or_quarantined(warehouse):
@@ -173,3 +172,8 @@ def test_a_table_can_be_exported_under_its_own_name(spark, warehouse, settings_f
     assert spark.read.parquet(str(tmp_path / "export")).count() == len(REPORT)
     with pytest.raises(SystemExit, match="unknown table"):
         main(["show", settings_file, "no_such_table"])
+
+
+def test_the_tables_answer_sql(warehouse, settings_file, capsys):
+    main(["sql", settings_file, "SELECT 'hits: ' || count(*) FROM suspicious_events"])
+    assert f"hits: {len(REPORT)}" in capsys.readouterr().out
