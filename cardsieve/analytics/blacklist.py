@@ -21,9 +21,14 @@ BITS_PER_CARD = 8
 
 def listed_cards(directory: Directory, passports: DataFrame) -> DataFrame:
     """The distinct cards with a current owner whose ``passport`` is among ``passports``."""
-    listed = passports.select("passport").distinct()
-    owners = skew_join(directory.current_owners, listed, ["passport"], "left_semi")
-    return owners.select("card").distinct()
+    reached = passports
+    for versions, link in (
+        (directory.clients, "passport"),
+        (directory.accounts, "client_id"),
+        (directory.cards, "account_num"),
+    ):
+        reached = skew_join(current(versions), reached.select(link).distinct(), [link], "left_semi")
+    return reached.select("card").distinct()
 
 
 def exposure(activity: Activity, directory: Directory) -> DataFrame:

@@ -26,9 +26,9 @@ def epoch_micros(column: str) -> Column:
     return F.expr(f"({column} - TIMESTAMP_NTZ '1970-01-01') DIV INTERVAL '0.000001' SECOND")
 
 
-def time_cell(width: int) -> Column:
-    """The number of the ``width`` microseconds long interval that ``micros`` lies in."""
-    return F.expr(f"(micros - pmod(micros, {width})) DIV {width}")
+def time_cell(width: int, moment: str = "micros") -> Column:
+    """The number of the ``width`` microseconds long interval that a ``moment`` lies in."""
+    return F.expr(f"({moment} - pmod({moment}, {width})) DIV {width}")
 
 
 def parse_timestamp(column: str) -> Column:

@@ -2,7 +2,8 @@
 
 In time order, the nearest visit in another city lies just beyond the stretch spent in this one, so
 a single sort answers the question for every visit. A hot passport is never sorted whole: the first
-and last visit of each minute and city stand in for the rest.
+and last visit of each minute and city, its *rims*, stand in for the rest, and even these are sorted
+only a few hours at a time.
 """
 
 from __future__ import annotations
@@ -21,6 +22,8 @@ from cardsieve.operators.skew import HotKeys, Lookup, skew_join
 from cardsieve.session import materialize
 
 CELL = timedelta(minutes=1)
+# Rims are sorted in blocks of time this many times as long as the limit.
+LIMITS_PER_BLOCK = 6
 
 _GAP = "least(micros - other_before, other_after - micros)"
 
@@ -66,7 +69,7 @@ def nearest_partners(visits: Visits, limit: timedelta) -> DataFrame:
     points = materialize(
         hits.groupBy(*point).agg(*exprs("min(trans_id) AS trans_id", "count(*) AS visits"))
     )
-    described = _nearest_to_points(points).join(_partner_counts(points, limit), point)
+    described = _nearest_to_points(points, limit).join(_partner_counts(points, limit), point)
     return skew_join(hits, described, point)
 
 
@@ -106,11 +109,19 @@ def _beside_other_city_by_cell(
         .selectExpr(*stay, "explode(array_distinct(ends)) AS micros")
     )
     contested = (
-        _beside_other_city(rims, by, reach)
+        _beside_other_city(_in_overlapping_blocks(rims, reach), [*by, "block"], reach)
         .groupBy(*stay)
         .agg(*exprs("max(other_before) AS other_before", "min(other_after) AS other_after"))
     )
-    return Lookup.of(contested, *stay).attach(placed).where(f"{_GAP} <= {reach}").drop("cell")
+    candidates = Lookup.of(contested, *stay).attach(placed, HotKeys(placed, stay))
+    return candidates.where(f"{_GAP} <= {reach}").drop("cell")
+
+
+def _in_overlapping_blocks(rows: DataFrame, reach: int) -> DataFrame:
+    """Put each row into every ``block`` of time within its reach, one being its ``own_block``."""
+    width = max(reach, 1) * LIMITS_PER_BLOCK
+    ends = (time_cell(width, f"micros {sign} {reach}") for sign in "-+")
+    return rows.withColumns({"own_block": time_cell(width), "block": F.explode(F.sequence(*ends))})
 
 
 def _with_last_other_city(rows: DataFrame, window: str, value: str, name: str) -> DataFrame:
@@ -132,7 +143,7 @@ def _with_neighbours(points: DataFrame, partition: str) -> DataFrame:
     return points
 
 
-def _nearest_to_points(points: DataFrame) -> DataFrame:
+def _nearest_to_points(points: DataFrame, limit: timedelta) -> DataFrame:
     """Look at the same instant, then within the cell, then at the rims of the other cells."""
     placed = points.withColumn("cell", time_cell(micros(CELL)))
     stay = ["cell", "passport", "city"]
@@ -142,7 +153,8 @@ def _nearest_to_points(points: DataFrame) -> DataFrame:
         .selectExpr(*stay, "inline(array_distinct(ends))")
     )
     beyond = (
-        _with_neighbours(rims, "passport")
+        _with_neighbours(_in_overlapping_blocks(rims, micros(limit)), "passport, block")
+        .where("block = own_block")
         .groupBy(*stay)
         .agg(*exprs("min_by(earlier, micros) AS far_earlier", "max_by(later, micros) AS far_later"))
     )

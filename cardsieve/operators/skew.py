@@ -172,7 +172,7 @@ class Lookup:
     def attach(
         self,
         facts: DataFrame,
-        hot: HotKeys | None = None,
+        hot: HotKeys,
         how: str = "inner",
         condition: str = "true",
         spread_by: str = "trans_id",
@@ -180,12 +180,10 @@ class Lookup:
         """Join ``facts`` to this table by an inner or any left join, with a further ``condition``.
 
         The salt is a hash of ``spread_by`` and not a random number, so a task that is run again
-        sends every row to the same place. Without ``hot`` keys, adaptive execution splits the join.
+        sends every row to the same place.
         """
         if self.fits_broadcast:
             return _join(facts, F.broadcast(self.rows), self.on, how, condition=condition)
-        if hot is None:
-            return _join(facts, self.rows, self.on, how, condition=condition)
         salted = facts.withColumn("salt", F.pmod(F.hash(spread_by), hot.pieces()))
         copies = self.rows.withColumn("salt", F.explode(F.sequence(F.lit(0), hot.pieces() - 1)))
         return _join(salted, copies, [*self.on, "salt"], how, condition=condition).drop("salt")

@@ -38,6 +38,7 @@ EVENT_TYPES = {
 }
 ALL_RULES = tuple(EVENT_TYPES)
 
+_OWNER = ["card", "passport", "fio", "phone"]
 _HIT = ["batch", "trans_date AS event_dt", "passport", "fio", "phone"]
 
 
@@ -91,8 +92,7 @@ def _banned_use(
     def bans_of(rule: str) -> DataFrame:
         bans = _BANS[rule](directory, thresholds)
         first_batch = "first_batch" if "first_batch" in bans.columns else "int(NULL) AS first_batch"
-        owner = ["card", "passport", "fio", "phone"]
-        return bans.selectExpr(*owner, "banned_from", first_batch, f"'{rule}' AS rule")
+        return bans.selectExpr(*_OWNER, "banned_from", first_batch, f"'{rule}' AS rule")
 
     # Nearly every contract ends some day, but few before the last transaction.
     latest = activity.rows.select(F.max("trans_date")).scalar()
@@ -110,10 +110,11 @@ def _two_cities(activity: Activity, directory: Directory, thresholds: Thresholds
     hits = near_other_city(seen, thresholds.city_limit, by=["passport", "batch"])
     # Names and phones are fetched for the few hits instead of travelling with every visit.
     hits = hits.where("trans_date >= watermark").selectExpr(
-        "batch", "card", "trans_date", "passport AS used_passport"
+        "batch", "trans_id", "card", "trans_date", "passport AS used_passport"
     )
+    holders = directory.owners.narrowed(directory.owners.rows.select(*_OWNER).distinct())
     return (
-        _with_owners(hits, activity, directory)
+        holders.attach(hits, activity.hot_cards)
         .where("passport = used_passport")
         .selectExpr(*_HIT, "'two_cities' AS rule")
         .distinct()
@@ -128,8 +129,5 @@ def _amount_guessing(activity: Activity, directory: Directory, thresholds: Thres
         .select("batch", "card", "trans_date", "oper_result")
         .distinct()
     )
-    return _with_owners(hits, activity, directory).selectExpr(*_HIT, "'amount_guessing' AS rule")
-
-
-def _with_owners(hits: DataFrame, activity: Activity, directory: Directory) -> DataFrame:
-    return directory.owners.attach(hits, activity.hot_cards, spread_by="trans_date")
+    owned = directory.owners.attach(hits, activity.hot_cards, spread_by="trans_date")
+    return owned.selectExpr(*_HIT, "'amount_guessing' AS rule")
