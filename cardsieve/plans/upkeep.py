@@ -3,7 +3,6 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from cardsieve.operators.history import versions_from_snapshots
 from cardsieve.operators.skew import skew_join
@@ -12,6 +11,9 @@ from cardsieve.sources.feeds import counting_rows
 from cardsieve.sources.warehouse import Draft, Warehouse
 from cardsieve.tables import Table
 
+# How many small writes a partition may gather before they are merged.
+MAX_FOLDERS_PER_PARTITION = 50
+
 
 def draft_upsert(
     warehouse: Warehouse,
@@ -28,12 +30,13 @@ def draft_upsert(
     if stale is None:
         return warehouse.draft(table, rows)
     [day] = table.partition_by
-    stored = warehouse.read(table)
-    affected = skew_join(stored if search is None else search, stale, stale.columns, "left_semi")
+    searched = warehouse.read(table) if search is None else search
+    affected = skew_join(searched, stale, stale.columns, "left_semi")
     days = [row[day] for row in affected.select(day).distinct().collect()]
     if not days:
         return warehouse.draft(table, rows)
-    kept = skew_join(stored.where(F.col(day).isin(days)), stale, stale.columns, "left_anti")
+    stored = warehouse.read_partitions(table, **{day: days})
+    kept = skew_join(stored, stale, stale.columns, "left_anti")
     rewritten = kept.unionByName(rows.select(*kept.columns))
     return warehouse.draft(table, rewritten).replacing(**{day: days})
 
@@ -46,6 +49,15 @@ def compact(warehouse: Warehouse, table: Table) -> None:
     warehouse.publish(warehouse.draft(table, warehouse.read(table)).replacing())
 
 
+def compact_crowded_partitions(warehouse: Warehouse, table: Table) -> None:
+    """Rewrite just the partitions that have gathered many folders, as those of a stream do."""
+    for column in table.partition_by[:1]:
+        counts = warehouse.folder_counts(table, column)
+        if crowded := [value for value in counts if counts[value] > MAX_FOLDERS_PER_PARTITION]:
+            rows = warehouse.read_partitions(table, **{column: crowded})
+            warehouse.publish(warehouse.draft(table, rows).replacing(**{column: crowded}))
+
+
 def rebuild_history(warehouse: Warehouse, feed: Feed, feed_rows: DataFrame) -> None:
     """Replace a feed's history by the one that all its daily lists imply."""
     lists = counting_rows(feed_rows, feed).withColumnsRenamed(dict(feed.mapping))

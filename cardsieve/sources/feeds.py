@@ -225,7 +225,9 @@ class FileTable(FeedFiles):
 
 
 class DropFolders(FeedFiles):
-    """Real folders ``<root>/<office>/data/``. Text files are read in splits, whatever their size.
+    """Real folders ``<root>/<office>/data/``, or just ``<root>/data/`` as the office ``.``.
+
+    Text files are read in splits, whatever their size.
 
     Spark does not list empty files or names that start with ``_`` or ``.``, so these stay unseen.
     """
@@ -261,12 +263,14 @@ class DropFolders(FeedFiles):
         return _labelled(read_text_lines(lines, feed), feed)
 
     def _scan(self, file_format: str, **options: str) -> DataFrame:
-        """Read the whole tree and add ``file_path``, relative to its root."""
+        """Read the drop folders, but not the archives, and add ``file_path`` from the root."""
         file_system, root = hadoop_path(self._spark, self._root)
         prefix = file_system.makeQualified(root).toString().rstrip("/") + "/"
-        scan = self._spark.read.load(self._root, file_format, recursiveFileLookup=True, **options)
+        folders = prefix + "{data,*/data}"
+        scan = self._spark.read.load(folders, file_format, recursiveFileLookup=True, **options)
         full_path = "url_decode(replace(_metadata.file_path, '+', '%2B'))"
-        return scan.withColumn("file_path", F.expr(f"substr({full_path}, {len(prefix) + 1})"))
+        relative = F.expr(f"substr({full_path}, {len(prefix) + 1})")
+        return scan.withColumn("file_path", F.regexp_replace(relative, "^data/", "./data/"))
 
 
 def open_feeds(spark: SparkSession, settings: Settings) -> FeedTables | FeedFiles:

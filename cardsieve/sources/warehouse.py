@@ -12,6 +12,7 @@ import copy
 import json
 import threading
 import uuid
+from collections import Counter
 from collections.abc import Collection, Iterable, Mapping, Sequence
 from dataclasses import dataclass, field, replace
 from typing import Any
@@ -47,9 +48,9 @@ class Draft:
         """The part of the draft with these values of its partition columns or labels."""
         return replace(self, folders=tuple(f for f in self.folders if _in_scope(f, scope)))
 
-    def values(self, name: str) -> set[str]:
-        """The values that a partition column or label takes in the draft, as text."""
-        return {_folder_values(folder)[name] for folder in self.folders}
+    def folder_counts(self, name: str) -> Counter[str]:
+        """How many folders hold each value, as text, of a partition column or label."""
+        return Counter(_folder_values(folder)[name] for folder in self.folders)
 
     def replacing(self, **scope: Collection[Any]) -> Draft:
         """The draft as a replacement for these partitions, or without any for the whole table."""
@@ -98,9 +99,13 @@ class Warehouse:
         folders = sorted(set(entry["folders"]) - set(earlier["folders"]))
         return self._scan(table, folders, None if earlier["existing"] else entry["existing"])
 
-    def partitions(self, table: Table, name: str) -> set[str]:
-        """The values that a partition column takes in the table's own folders, as text."""
-        return {_folder_values(folder)[name] for folder in self._entry(table, None)["folders"]}
+    def read_partitions(self, table: Table, **scope: Collection[Any]) -> DataFrame:
+        """The rows with these partition values. Other folders are not even listed."""
+        return self.preview(self._published(table).only(**scope))
+
+    def folder_counts(self, table: Table, name: str) -> Counter[str]:
+        """How many folders hold each value, as text, of a partition column."""
+        return self._published(table).folder_counts(name)
 
     def preview(self, draft: Draft) -> DataFrame:
         """The rows of a draft, with their labels."""
@@ -161,6 +166,12 @@ class Warehouse:
         state = self._state if version in (None, self.version) else self._manifest(version)
         return state["tables"].get(self.stored_name(table), {"folders": [], "existing": None})
 
+    def _published(self, table: Table) -> Draft:
+        entry = self._entry(table, None)
+        if entry["existing"]:
+            raise ValueError(f"compact {table.name} before addressing its partitions")
+        return Draft(table, tuple(entry["folders"]))
+
     def _declare(self, state: dict, table: Table, existing: str | None = None) -> dict:
         entry = state["tables"].setdefault(
             self.stored_name(table), {"schema": table.schema, "folders": [], "existing": existing}

@@ -163,9 +163,9 @@ def two_cities(
         visits = passports.attach(located, activity.hot_cards)
         arrived = warehouse.draft(SEEN_VISITS, visits.withColumnRenamed("trans_date", "event_dt"))
         new = warehouse.preview(arrived)
-        vicinity = Vicinity(new, "passport", limit, cells_each_side=1)
-        nearby = new.unionByName(vicinity.within(warehouse.read(SEEN_VISITS)).drop("distance"))
-        raised = vicinity.on_its_days(warehouse.read(CITY_ALERTS))
+        vicinity = Vicinity(warehouse, new, "passport", limit, radius=1)
+        nearby = new.unionByName(vicinity.within(SEEN_VISITS).drop("distance"))
+        raised = vicinity.on_its_days(CITY_ALERTS)
         due = (
             near_other_city(Visits.split(nearby), limit)
             .select("trans_id", "passport", "event_dt")
@@ -189,11 +189,11 @@ def amount_guessing(
     def step(batch: DataFrame) -> list[Draft]:
         arrived = warehouse.draft(SEEN_ATTEMPTS, _attempts(batch))
         new = warehouse.preview(arrived).selectExpr("*", "0 AS distance")
-        vicinity = Vicinity(new, "card", rule.span, cells_each_side=2)
-        attempts = new.unionByName(vicinity.within(warehouse.read(SEEN_ATTEMPTS)))
+        vicinity = Vicinity(warehouse, new, "card", rule.span, radius=2)
+        attempts = new.unionByName(vicinity.within(SEEN_ATTEMPTS))
         flagged = chain_members(_as_activity(attempts), rule).where("flagged AND distance <= 1")
         flagged = flagged.withColumnRenamed("trans_date", "event_dt")
-        reopened = vicinity.within(warehouse.read(GUESSING_ALERTS)).where("distance <= 1")
+        reopened = vicinity.within(GUESSING_ALERTS).where("distance <= 1")
         stale = reopened.select("trans_id")
         return [arrived, draft_upsert(warehouse, GUESSING_ALERTS, flagged, stale, search=reopened)]
 
@@ -221,14 +221,13 @@ def count_terminal_windows(
             )
         )
         added = warehouse.draft(WINDOW_COUNTS, counts)
-        days = added.values("event_date")
-        begun = days & warehouse.partitions(WINDOW_COUNTS, "event_date")
+        days = set(added.folder_counts("event_date"))
+        begun = days.intersection(warehouse.folder_counts(WINDOW_COUNTS, "event_date"))
         if not begun:
             return [added]
         merged = (
-            warehouse.read(WINDOW_COUNTS)
-            .unionByName(warehouse.preview(added))
-            .where(F.col("event_date").cast("string").isin(begun))
+            warehouse.read_partitions(WINDOW_COUNTS, event_date=begun)
+            .unionByName(warehouse.preview(added.only(event_date=begun)))
             .groupBy("terminal", "window_start")
             .agg(*exprs(*(f"sum({name}) AS {name}" for name in totals)))
         )

@@ -7,9 +7,9 @@ days that its rows touch.
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterable
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass
-from datetime import timedelta
+from datetime import date, timedelta
 from functools import cached_property
 
 from pyspark.sql import DataFrame
@@ -18,8 +18,10 @@ from pyspark.sql.streaming import StreamingQuery
 
 from cardsieve.functions.times import epoch_micros, interval, micros, time_cell
 from cardsieve.operators.skew import skew_join
+from cardsieve.plans.upkeep import compact_crowded_partitions
 from cardsieve.session import materialize, temporary_steps
 from cardsieve.sources.warehouse import Draft, Warehouse
+from cardsieve.tables import Table
 
 
 @dataclass(frozen=True)
@@ -34,7 +36,7 @@ class StreamJob:
     name: str
     warehouse: Warehouse
     source: DataFrame
-    step: Callable[[DataFrame], Iterable[Draft]]
+    step: Callable[[DataFrame], Sequence[Draft]]
 
     def start(self, **trigger: str | bool) -> StreamingQuery:
         """Start or resume the stream with the arguments of ``DataStreamWriter.trigger``."""
@@ -51,9 +53,13 @@ class StreamJob:
 
     def _apply(self, batch: DataFrame, batch_id: int) -> None:
         progress = f"stream_{self.name}"
-        if batch_id > self.warehouse.mark(progress, -1):
-            with temporary_steps(self.warehouse.spark):
-                self.warehouse.publish(*self.step(batch), **{progress: batch_id})
+        if batch_id <= self.warehouse.mark(progress, -1):
+            return
+        with temporary_steps(self.warehouse.spark):
+            drafts = self.step(batch)
+        self.warehouse.publish(*drafts, **{progress: batch_id})
+        for draft in drafts:
+            compact_crowded_partitions(self.warehouse, draft.table)
 
 
 class Vicinity:
@@ -62,17 +68,20 @@ class Vicinity:
     All tables involved have ``event_dt`` and are partitioned by ``event_date``.
     """
 
-    def __init__(self, arrived: DataFrame, key: str, width: timedelta, cells_each_side: int):
-        self._arrived, self._key, self._radius = arrived, key, cells_each_side
+    def __init__(
+        self, warehouse: Warehouse, arrived: DataFrame, key: str, width: timedelta, radius: int
+    ):
+        self._warehouse, self._arrived, self._key, self._radius = warehouse, arrived, key, radius
         self._width = max(width, timedelta(microseconds=1))
 
-    def on_its_days(self, stored: DataFrame) -> DataFrame:
-        """The stored rows of the days that the vicinity touches; other partitions are not read."""
-        return stored.where(F.col("event_date").isin(self._days))
+    def on_its_days(self, table: Table) -> DataFrame:
+        """The table's rows on the days that the vicinity touches."""
+        days = self._days if self._warehouse.folder_counts(table, "event_date") else []
+        return self._warehouse.read_partitions(table, event_date=days)
 
-    def within(self, stored: DataFrame) -> DataFrame:
-        """The stored rows in the vicinity, with their ``distance`` in cells from a new row."""
-        stored = self.on_its_days(stored)
+    def within(self, table: Table) -> DataFrame:
+        """The table's rows at most ``radius`` cells from a new row, with that ``distance``."""
+        stored = self.on_its_days(table)
         if stored.isEmpty():
             return stored.selectExpr("*", "0 AS distance")
         cells = (
@@ -85,7 +94,7 @@ class Vicinity:
         return materialize(near.select(*stored.columns, "distance"))
 
     @cached_property
-    def _days(self) -> list:
+    def _days(self) -> list[date]:
         reach = interval(self._width * (self._radius + 1))
         span = f"sequence(CAST(event_dt - {reach} AS DATE), CAST(event_dt + {reach} AS DATE))"
         return [day for (day,) in self._arrived.selectExpr(f"explode({span})").distinct().collect()]

@@ -12,7 +12,8 @@ import pytest
 
 from cardsieve.analytics.hits import stratified_sample
 from cardsieve.queries import analysis, estimates
-from tests.support import assert_same_rows, bag, owners, payment, terminals, write_folder
+from cardsieve.queries.fraud_sql import FRAUD_REPORT_REBUILD
+from tests.support import assert_same_rows, bag, owners, payment, run_sql, terminals, write_folder
 
 CUTOFF = datetime(2024, 3, 22)
 CITIES = {"T0": "North", "T1": "North", "T2": "South", "T3": "East", "T4": None}
@@ -138,6 +139,16 @@ def test_the_sample_is_exact_in_size_even_in_chance_and_repeatable(spark):
     assert_same_rows(stratified_sample(hits.union(hits).union(unnamed).repartition(3)), drawn)
 
 
+def test_the_sample_is_drawn_from_every_stratum_of_the_report(spark, tangled):
+    _, report = run_sql(FRAUD_REPORT_REBUILD, tangled)
+    events = {(hit[0], hit[1], hit[4]) for hit in report if hit[1] is not None}
+    sizes = Counter((time.date(), rule) for time, _, rule in events)
+    drawn = analysis.hit_review_sample(spark, tangled).collect()
+    assert len({row[:3] for row in drawn} & events) == len(drawn)
+    strata = Counter((row.event_dt.date(), row.event_type, row.stratum_size) for row in drawn)
+    assert strata == {(*stratum, size): min(size, 20) for stratum, size in sizes.items()}
+
+
 def test_declines_are_predicted_from_the_past_alone(spark, folder, other_future):
     result = estimates.decline_risk_model(spark, folder)
     scored = result.toPandas()

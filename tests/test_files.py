@@ -185,6 +185,23 @@ def test_intake_stages_each_file_once(spark, tmp_path, form):
     assert_same_rows(warehouse.read(ARCHIVED_FILES).select("file_path"), dated)
 
 
+def test_a_single_drop_folder_is_read_without_opening_files_of_loaded_dates(spark, tmp_path):
+    old, new = (f"data/transactions_0{n}032024.txt" for n in (1, 2))
+    root = drop(tmp_path / "landing", {old: transactions_file(LINES[0])})
+    warehouse = Warehouse(spark, str(tmp_path / "warehouse"))
+    take_in(warehouse, DropFolders(spark, root))
+    drop(tmp_path / "landing", {new: transactions_file(LINES[1])})
+    source = DropFolders(spark, root)
+    wanted = frame(spark, "file_path string, business_date date", [(f"./{new}", day("03-02"))])
+    records = source.records(wanted, TRANSACTION_FILES)
+    take_in(warehouse, source)
+    landed = warehouse.read(TRANSACTION_FILES.landed).select("source_path")
+    assert_same_rows(landed, [(f"./{old}",), (f"./{new}",)])
+    # The old file is already listed, so opening it would now fail.
+    (tmp_path / "landing" / old).unlink()
+    assert records.count() == 1
+
+
 def test_archiving_tells_deliveries_apart_and_then_finds_nothing_pending(spark, tmp_path):
     name = "transactions_01032024.txt"
     contents = {

@@ -6,6 +6,7 @@ from unittest.mock import Mock
 
 import pytest
 
+from cardsieve.operators.facts import IdNeighbourhood
 from cardsieve.plans.feed_loads import stage_feeds
 from cardsieve.queries import loads
 from cardsieve.queries.folder import DataFolder
@@ -13,7 +14,7 @@ from cardsieve.session import union_all
 from cardsieve.settings import TRANSACTION_FILES, Settings, load_settings
 from cardsieve.sources.relational import open_bank
 from cardsieve.tables import BANK_CARDS
-from tests.support import assert_same_rows, day, read_rows, write_folder
+from tests.support import assert_same_rows, day, frame, read_rows, write_folder
 
 
 def test_a_second_sync_closes_and_opens_nothing(spark, tangled, tmp_path):
@@ -36,6 +37,14 @@ def test_files_sent_again_under_other_paths_add_nothing(spark, tangled, tmp_path
     assert load(spark, write_folder(tmp_path, **{table: resent}), warehouse=root).isEmpty()
 
 
+def test_a_stray_old_id_does_not_bring_the_whole_fact_into_the_join(spark):
+    fact = spark.range(100_000).selectExpr("lpad(string(id), 8, '0') AS trans_id")
+    known = ["00000007", "00099001", "00099999"]
+    ids = frame(spark, "id string", zip([*known, "00100000", "7", "", None]))
+    narrowed = {trans_id for (trans_id,) in IdNeighbourhood(ids).narrow(fact, "trans_id").collect()}
+    assert narrowed >= set(known) and len(narrowed) == 2000
+
+
 def test_a_feed_says_what_is_added_cleaned_and_dropped(spark, tmp_path):
     feed = replace(
         TRANSACTION_FILES,

@@ -8,12 +8,30 @@ from cardsieve import tables
 from cardsieve.__main__ import main
 from cardsieve.plans.nightly import run_nightly
 from cardsieve.plans.provisioning import open_warehouse, read_watermarks, warehouse_tables
-from cardsieve.queries import runs
+from cardsieve.queries import files, runs
+from cardsieve.queries.runs_sql import DAILY_FRAUD_RUN
 from cardsieve.rules.batches import BEGINNING, since_watermarks
-from cardsieve.settings import BLACKLIST_FILES, CARDS, TRANSACTION_FILES, Thresholds, load_settings
+from cardsieve.settings import (
+    BLACKLIST_FILES,
+    CARDS,
+    FEEDS,
+    TRANSACTION_FILES,
+    Thresholds,
+    load_settings,
+)
 from cardsieve.sources.warehouse import Warehouse
 from tests.feed_files import as_table, blacklist_file, drop, terminals_file, transactions_file
-from tests.support import assert_same_rows, at, bag, day, final_plan, write_folder
+from tests.support import (
+    INPUT_TABLES,
+    assert_matches_sql,
+    assert_same_rows,
+    at,
+    bag,
+    day,
+    final_plan,
+    read_rows,
+    write_folder,
+)
 
 
 def line(trans_id, time, card, amount="10,00", result="SUCCESS", terminal="T1"):
@@ -177,3 +195,24 @@ def test_a_table_can_be_exported_under_its_own_name(spark, warehouse, settings_f
 def test_the_tables_answer_sql(warehouse, settings_file, capsys):
     main(["sql", settings_file, "SELECT 'hits: ' || count(*) FROM suspicious_events"])
     assert f"hits: {len(REPORT)}" in capsys.readouterr().out
+
+
+def test_ready_made_queries_are_listed_and_run(spark, tangled, capsys):
+    main(["queries"])
+    assert "dq_not_null" in capsys.readouterr().out
+    main(["query", "dq_not_null", tangled])
+    assert "bank_clients" in capsys.readouterr().out
+
+
+@pytest.mark.exhaustive
+def test_generated_files_give_the_report_that_plain_sql_gives_on_their_rows(
+    spark, data_root, tmp_path
+):
+    source, root = str(data_root / "sf0.01"), str(tmp_path / "intake")
+    files.landing_folder_intake(spark, source, warehouse=root)
+    rows = {name: read_rows(source, name) for name in INPUT_TABLES}
+    for feed in FEEDS:
+        landed = Warehouse(spark, root).read(feed.landed).collect()
+        rows[feed.source.name] = [(*row, path.rpartition("/")[2]) for *row, path, _ in landed]
+    report = runs.file_to_report_run(spark, source)
+    assert assert_matches_sql(report, DAILY_FRAUD_RUN, write_folder(tmp_path, **rows)) > 0

@@ -6,11 +6,13 @@ from pathlib import Path
 import pytest
 from pyspark.errors import StreamingQueryException
 
+from cardsieve.plans import upkeep
 from cardsieve.queries import files
 from cardsieve.queries.catalog import all_queries
 from cardsieve.queries.folder import DataFolder
 from cardsieve.settings import FEEDS
 from cardsieve.sources.warehouse import Warehouse
+from cardsieve.streaming.alerts import SEEN_ATTEMPTS
 from cardsieve.streaming.jobs import StreamJob
 from tests.support import (
     INPUT_TABLES,
@@ -63,8 +65,10 @@ def piecemeal(request, spark, tmp_path_factory):
             forget_last_commit(root)
         return result, Warehouse(spark, str(root))
 
-    with run_ahead(request, deliver) as outcomes:
-        yield outcomes
+    with pytest.MonkeyPatch.context() as patch:
+        patch.setattr(upkeep, "MAX_FOLDERS_PER_PARTITION", DELIVERIES - 1)
+        with run_ahead(request, deliver) as outcomes:
+            yield outcomes
 
 
 @pytest.mark.parametrize("name", ["stream_landing_intake"])
@@ -82,6 +86,12 @@ def test_any_order_and_batching_gives_the_same_result(tangled, piecemeal, name):
     assert assert_matches_sql(result, plain_sql(all_queries()[name]), tangled) > 0
 
 
+@pytest.mark.parametrize("name", ["stream_amount_guessing_alerts"])
+def test_small_writes_are_merged_as_they_gather(piecemeal, name):
+    _, warehouse = piecemeal[name].result()
+    assert max(warehouse.folder_counts(SEEN_ATTEMPTS, "event_date").values()) < DELIVERIES
+
+
 def test_a_batch_that_fails_halfway_shows_nothing_and_is_done_again(spark, tangled, tmp_path):
     folder, table = DataFolder(spark, tangled), INPUT_TABLES["fact_transactions"]
     warehouse, attempts = Warehouse(spark, str(tmp_path)), []
