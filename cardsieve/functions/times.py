@@ -26,6 +26,11 @@ def epoch_micros(column: str) -> Column:
     return F.expr(f"({column} - TIMESTAMP_NTZ '1970-01-01') DIV INTERVAL '0.000001' SECOND")
 
 
+def wall_time(since_1970: str) -> Column:
+    """The timestamp for a number of microseconds; the inverse of :func:`epoch_micros`."""
+    return F.expr(f"TIMESTAMP_NTZ '1970-01-01' + {since_1970} * INTERVAL '0.000001' SECOND")
+
+
 def time_cell(width: int, moment: str = "micros") -> Column:
     """The number of the ``width`` microseconds long interval that a ``moment`` lies in."""
     return F.expr(f"({moment} - pmod({moment}, {width})) DIV {width}")

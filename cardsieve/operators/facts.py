@@ -7,8 +7,8 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from cardsieve.functions.sql import exprs
 from cardsieve.operators.skew import Lookup
-from cardsieve.session import concurrently
 
 # Ids that differ only in this many last characters form one block.
 BLOCK_DIGITS = 3
@@ -23,14 +23,9 @@ class IdNeighbourhood:
     """
 
     def __init__(self, ids: DataFrame):
-        ids = ids.toDF("id")
-        [self._range], self._blocks = concurrently(
-            ids.sparkSession,
-            [
-                ids.selectExpr("min(id)", "max(id)").collect,
-                lambda: Lookup.of(ids.selectExpr(_block("id")).distinct(), "block"),
-            ],
-        )
+        blocks = ids.toDF("id").groupBy(F.expr(_block("id")))
+        self._blocks = Lookup.of(blocks.agg(*exprs("min(id) AS low", "max(id) AS high")), "block")
+        [self._range] = self._blocks.rows.selectExpr("min(low)", "max(high)").collect()
 
     def narrow(self, fact: DataFrame, column: str) -> DataFrame:
         """The rows of ``fact`` whose ``column`` could be one of the ids."""

@@ -4,13 +4,14 @@ from __future__ import annotations
 
 from collections import defaultdict
 from functools import reduce
+from itertools import permutations
 
 import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from cardsieve.functions.sql import exprs
-from cardsieve.operators.skew import skew_join
+from cardsieve.operators.skew import HotKeys, Lookup, skew_join
 from cardsieve.session import materialize, materialize_and_count, runs_on_executors, union_all
 
 # The most memberships that a component may have to be searched inside one task.
@@ -146,13 +147,14 @@ def degrees(edges: DataFrame) -> DataFrame:
 
 def bipartite_core(edges: DataFrame, min_degree: int) -> DataFrame:
     """The distinct edges left when nodes with fewer than ``min_degree`` are removed repeatedly."""
-    core, size = materialize_and_count(edges.distinct())
+    core = materialize(edges.distinct())
+    hot = {side: HotKeys(core, [side]) for side in edges.columns}
     while True:
-        weak = degrees(core).where(f"degree < {min_degree}")
-        for side in edges.columns:
-            dropped = weak.where(f"side = '{side}'").selectExpr(f"node AS {side}")
-            core = skew_join(core, dropped, [side], "left_anti")
-        size_before = size
-        core, size = materialize_and_count(core)
-        if size in (0, size_before):
+        weak = Lookup.of(degrees(core).where(f"degree < {min_degree}"), "node")
+        if weak.size == 0:
             return core
+        for side, other_side in permutations(edges.columns):
+            nodes = weak.rows.where(f"side = '{side}'").selectExpr(f"node AS {side}")
+            dropped = weak.narrowed(nodes, side)
+            core = dropped.attach(core, hot[side], "left_anti", spread_by=other_side)
+        core = materialize(core)

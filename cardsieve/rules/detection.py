@@ -19,7 +19,7 @@ from functools import partial
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from cardsieve.functions.times import interval
+from cardsieve.functions.times import interval, wall_time
 from cardsieve.operators.activity import Activity
 from cardsieve.operators.chains import chain_members
 from cardsieve.operators.proximity import near_other_city
@@ -107,14 +107,11 @@ def _banned_use(
 
 def _two_cities(activity: Activity, directory: Directory, thresholds: Thresholds) -> DataFrame:
     seen = current_visits(activity, directory)
-    hits = near_other_city(seen, thresholds.city_limit, by=["passport", "batch"])
-    # Names and phones are fetched for the few hits instead of travelling with every visit.
-    hits = hits.where("trans_date >= watermark").selectExpr(
-        "batch", "trans_id", "card", "trans_date", "passport AS used_passport"
-    )
+    near = near_other_city(seen, thresholds.city_limit, by=["passport", "batch"])
+    hits = _reportable(near, "passport").withColumnRenamed("passport", "used_passport")
     holders = directory.owners.narrowed(directory.owners.rows.select(*_OWNER).distinct())
     return (
-        holders.attach(hits, activity.hot_cards)
+        holders.attach(hits, activity.hot_cards, spread_by="trans_date")
         .where("passport = used_passport")
         .selectExpr(*_HIT, "'two_cities' AS rule")
         .distinct()
@@ -123,11 +120,23 @@ def _two_cities(activity: Activity, directory: Directory, thresholds: Thresholds
 
 def _amount_guessing(activity: Activity, directory: Directory, thresholds: Thresholds) -> DataFrame:
     considered = activity.where(f"trans_date >= watermark - {interval(thresholds.chain_lookback)}")
-    hits = (
-        chain_members(considered, thresholds.chain, ["card", "batch"])
-        .where("flagged AND trans_date >= watermark")
-        .select("batch", "card", "trans_date", "oper_result")
-        .distinct()
+    members, owners = concurrently(
+        activity.rows.sparkSession,
+        [
+            lambda: chain_members(considered, thresholds.chain, ["card", "batch"]),
+            lambda: directory.owners,
+        ],
     )
-    owned = directory.owners.attach(hits, activity.hot_cards, spread_by="trans_date")
+    hits = _reportable(members.where("flagged"), "rejected")
+    owned = owners.attach(hits, activity.hot_cards, spread_by="trans_date")
     return owned.selectExpr(*_HIT, "'amount_guessing' AS rule")
+
+
+def _reportable(found: DataFrame, detail: str) -> DataFrame:
+    """The distinct cards, times and values of ``detail`` from each batch's watermark on.
+
+    Timestamps, like names and phones, are supplied for these few rows instead of travelling with
+    every transaction through the shuffle.
+    """
+    timed = found.withColumn("trans_date", wall_time("micros")).where("trans_date >= watermark")
+    return timed.select("batch", "card", "trans_date", detail).distinct()

@@ -21,7 +21,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cardsieve.functions.paths import date_in_name, in_drop_folder, name_matches, office_of
-from cardsieve.functions.times import parse_date
+from cardsieve.functions.times import parse_date, wall_time
 from cardsieve.operators.skew import skew_join
 from cardsieve.session import hadoop_path, materialize, union_all
 from cardsieve.settings import FEEDS, Feed, Settings
@@ -227,9 +227,8 @@ class FileTable(FeedFiles):
 class DropFolders(FeedFiles):
     """Real folders ``<root>/<office>/data/``, or just ``<root>/data/`` as the office ``.``.
 
-    Text files are read in splits, whatever their size.
-
-    Spark does not list empty files or names that start with ``_`` or ``.``, so these stay unseen.
+    Text files are read in splits, whatever their size. Spark does not list empty files or names
+    that start with ``_`` or ``.``, so these stay unseen.
     """
 
     def __init__(self, spark: SparkSession, root: str, feeds: Sequence[Feed] = FEEDS):
@@ -238,9 +237,8 @@ class DropFolders(FeedFiles):
         self._files = self._scan("binaryFile")
 
     def listing(self) -> DataFrame:
-        since_1970 = "unix_micros(modificationTime) * INTERVAL '0.000001' SECOND"
-        modified_at = f"TIMESTAMP_NTZ '1970-01-01' + {since_1970} AS modified_at"
-        return self._files.selectExpr("file_path", modified_at)
+        modified_at = wall_time("unix_micros(modificationTime)").alias("modified_at")
+        return self._files.select("file_path", modified_at)
 
     def records(self, wanted: DataFrame, feed: Feed) -> DataFrame:
         # Spark applies a test of the path to its listing, so files of other dates are not opened.

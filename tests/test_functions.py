@@ -5,7 +5,13 @@ from decimal import Decimal
 
 from cardsieve.functions.paths import date_in_name
 from cardsieve.functions.text import cut_excess_blanks, full_name
-from cardsieve.functions.times import epoch_micros, parse_date, parse_timestamp, time_cell
+from cardsieve.functions.times import (
+    epoch_micros,
+    parse_date,
+    parse_timestamp,
+    time_cell,
+    wall_time,
+)
 from cardsieve.quality.transaction_feed import explain_amounts
 from cardsieve.settings import TRANSACTION_FILES
 from tests.support import at, frame
@@ -68,6 +74,13 @@ def test_times_count_on_the_wall_clock(spark):
     assert found[after] - found[before] == 7200 * 10**6 + 1
 
 
+def test_times_survive_the_trip_through_microseconds(spark):
+    times = [datetime.min, datetime(1899, 12, 31, 23, 59, 59, 1), at("03-31 02:30"), datetime.max]
+    numbers = evaluate(spark, epoch_micros("t"), times, "t timestamp_ntz")
+    back = evaluate(spark, wall_time("n"), numbers.values(), "n long")
+    assert [back[numbers[time]] for time in times] == times
+
+
 def test_cells_are_equally_wide_before_1970(spark):
     expected = {-11: -2, -10: -1, -1: -1, 0: 0, 9: 0, 10: 1}
     assert evaluate(spark, time_cell(10), expected, "micros long") == expected
