@@ -67,7 +67,9 @@ class HotKeys:
         """Into how many pieces the row's key is cut; 1 for an ordinary key."""
         if not self.exist():
             return F.lit(1)
-        counts = ", ".join(f"{key}L, {len(cuts) + 1}" for key, cuts in self._cuts.items())
+        # Spark searches a map from its start, so the busiest keys go first.
+        by_weight = sorted(self._cuts.items(), key=lambda entry: -len(entry[1]))
+        counts = ", ".join(f"{key}L, {len(cuts) + 1}" for key, cuts in by_weight)
         return F.expr(f"IF({self._is_hot}, map({counts})[{self._fingerprint}], 1)")
 
     def sliced(self, rows: DataFrame) -> DataFrame:

@@ -46,8 +46,7 @@ def report_pending(warehouse: Warehouse, settings: Settings) -> None:
     def transactions() -> DataFrame:
         arrivals = _arrivals(warehouse, TRANSACTIONS, batches)
         rows = since_watermarks(arrivals, watermarks, settings.thresholds.reach)
-        visible = rows.where("first_batch <= batch").drop("first_batch")
-        return materialize(visible) if len(batches) > 1 else visible
+        return materialize(rows.where("first_batch <= batch").drop("first_batch"))
 
     def as_it_stood(table: Table) -> DataFrame:
         if table is tables.BLACKLIST:
@@ -60,8 +59,10 @@ def report_pending(warehouse: Warehouse, settings: Settings) -> None:
         return warehouse.read(table)
 
     directory = Directory(as_it_stood)
-    inputs = [transactions, lambda: directory.owners, lambda: directory.cities]
-    hits = detect(concurrently(warehouse.spark, inputs)[0], directory, settings.thresholds)
+    rows, _owners, _cities = concurrently(
+        warehouse.spark, [transactions, lambda: directory.owners, lambda: directory.cities]
+    )
+    hits = detect(rows, directory, settings.thresholds)
     stored = warehouse.read(FRAUD_REPORT).where(f"event_date >= DATE '{min(watermarks).date()}'")
     dates = ", ".join(f"DATE '{batch.batch_date}'" for batch in batches)
     report = _first_reports(materialize(hits), stored).selectExpr(
@@ -83,6 +84,9 @@ def report_since(
     histories and listings come from somewhere other than the warehouse.
     """
     batch = since_watermarks(warehouse.read(TRANSACTIONS), [watermark], settings.thresholds.reach)
+    if watermark > BEGINNING:
+        # Each rule reads these rows, and a fact that is read in place has no partitions to prune.
+        batch = materialize(batch)
     hits = detect(batch, directory or Directory(warehouse.read), settings.thresholds, rules)
     draft = _draft(warehouse, hits, f"DATE '{watermark.date()}'", f"DATE '{settings.run_date}'")
     warehouse.publish(draft.replacing(batch_date=[watermark.date()], rule=rules))

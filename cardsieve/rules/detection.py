@@ -1,14 +1,7 @@
 """The four fraud rules.
 
-``blocked_passport``
-    the owner's passport is on the blacklist and, at the time, already listed or expired; one hit
-    per listing and matching combination of versions
-``invalid_contract``
-    the account's contract has run out, the expiry day included; one hit per combination of versions
-``two_cities``
-    the same passport was used in another city within the time limit; both sides are hits
-``amount_guessing``
-    rejected attempts with falling amounts end in a success; the rejects and that success are hits
+Two of them ban a card from some day on, and share one join with the transactions. The other two
+look at a transaction's neighbours in time.
 """
 
 from __future__ import annotations
@@ -57,19 +50,22 @@ def detect(
         raise ValueError(f"unknown rules: {sorted(unknown)}")
     searches = []
     if banning := [rule for rule in _BANS if rule in rules]:
-        searches.append(partial(_banned_use, rules=banning))
+        searches.append(partial(banned_use, rules=banning))
     if "two_cities" in rules:
-        searches.append(_two_cities)
+        searches.append(two_cities)
     if "amount_guessing" in rules:
-        searches.append(_amount_guessing)
+        searches.append(amount_guessing)
     inputs = (Activity(batches), directory, thresholds)
     hits = concurrently(batches.sparkSession, (partial(search, *inputs) for search in searches))
     wording = " ".join(f"WHEN '{rule}' THEN '{text}'" for rule, text in EVENT_TYPES.items())
     return union_all(hits).selectExpr("*", f"CASE rule {wording} END AS event_type")
 
 
-def _passport_bans(directory: Directory, thresholds: Thresholds) -> DataFrame:
-    """Each owner and listing of their passport, with the first day it is listed or expired."""
+def passport_bans(directory: Directory, thresholds: Thresholds) -> DataFrame:
+    """``blocked_passport``: a blacklisted passport bans its cards once it is listed or expired.
+
+    There is one ban, and so one hit, per listing and matching combination of versions.
+    """
     superseded = thresholds.superseded_owners
     holders = directory.owners_past_and_present if superseded else directory.current_owners
     how = "left" if thresholds.unlisted_passports else "inner"
@@ -77,17 +73,18 @@ def _passport_bans(directory: Directory, thresholds: Thresholds) -> DataFrame:
     return listed.selectExpr("*", "least(entry_date, passport_valid_to) AS banned_from")
 
 
-def _contract_bans(directory: Directory, _: Thresholds) -> DataFrame:
+def contract_bans(directory: Directory, _: Thresholds) -> DataFrame:
+    """``invalid_contract``: a contract bans its cards from its expiry day on, once per owner."""
     return directory.owners.rows.selectExpr("*", "valid_to AS banned_from")
 
 
-_BANS = {"blocked_passport": _passport_bans, "invalid_contract": _contract_bans}
+_BANS = {"blocked_passport": passport_bans, "invalid_contract": contract_bans}
 
 
-def _banned_use(
+def banned_use(
     activity: Activity, directory: Directory, thresholds: Thresholds, rules: Collection[str]
 ) -> DataFrame:
-    """Use of a card on or after ``banned_from``; rules of this form share one join."""
+    """Each use of a card, once per ban of these ``rules`` that is in force at the time."""
 
     def bans_of(rule: str) -> DataFrame:
         bans = _BANS[rule](directory, thresholds)
@@ -105,7 +102,8 @@ def _banned_use(
     )
 
 
-def _two_cities(activity: Activity, directory: Directory, thresholds: Thresholds) -> DataFrame:
+def two_cities(activity: Activity, directory: Directory, thresholds: Thresholds) -> DataFrame:
+    """Uses of a passport within the time limit of one in another city; both sides are hits."""
     seen = current_visits(activity, directory)
     near = near_other_city(seen, thresholds.city_limit, by=["passport", "batch"])
     hits = _reportable(near, "passport").withColumnRenamed("passport", "used_passport")
@@ -118,7 +116,8 @@ def _two_cities(activity: Activity, directory: Directory, thresholds: Thresholds
     )
 
 
-def _amount_guessing(activity: Activity, directory: Directory, thresholds: Thresholds) -> DataFrame:
+def amount_guessing(activity: Activity, directory: Directory, thresholds: Thresholds) -> DataFrame:
+    """Rejected attempts with falling amounts, and the success that ends them."""
     considered = activity.where(f"trans_date >= watermark - {interval(thresholds.chain_lookback)}")
     members, owners = concurrently(
         activity.rows.sparkSession,

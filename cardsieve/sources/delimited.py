@@ -15,11 +15,16 @@ from cardsieve.functions.sql import exprs
 from cardsieve.operators.skew import skew_join
 from cardsieve.settings import Feed
 
+LINES_PER_CHUNK = 1000
+
 _QUOTED = '"[^"]*+(?:""[^"]*+)*+"'
 
 
 def read_text_files(files: DataFrame, feed: Feed) -> DataFrame:
-    """The records of whole files, given as ``file_path`` and ``file_bytes``."""
+    """The records of whole files, given as ``file_path`` and ``file_bytes``.
+
+    The task that reads a file only cuts it into lines. These are parsed in chunks on all tasks.
+    """
     split = files.selectExpr(
         "file_path",
         r"""split(regexp_replace(try_validate_utf8(string(file_bytes)), r'\A\x{FEFF}', ''),
@@ -29,9 +34,9 @@ def read_text_files(files: DataFrame, feed: Feed) -> DataFrame:
         "file_path",
         "positions",
         "problem",
-        "explode(IF(problem IS NULL, slice(lines, 2, size(lines)), array(NULL))) AS line",
+        "posexplode(IF(problem IS NULL, slice(lines, 2, size(lines)), array(NULL))) AS (n, line)",
     )
-    return _records(lines, feed)
+    return _records(lines.repartition("file_path", F.expr(f"n DIV {LINES_PER_CHUNK}")), feed)
 
 
 def read_text_lines(lines: DataFrame, feed: Feed) -> DataFrame:

@@ -81,9 +81,8 @@ def counting_rows(rows: DataFrame, feed: Feed) -> DataFrame:
 
 def read_records(files: DataFrame, feed: Feed) -> DataFrame:
     """The records of one feed's files, given as ``file_path`` and ``file_bytes``."""
-    spread = files.repartition("file_path")
     reader = read_text_files if feed.file_format == "text" else read_workbooks
-    return _labelled(reader(spread, feed), feed)
+    return _labelled(reader(files, feed), feed)
 
 
 def delivered_rows(records: DataFrame, feed: Feed) -> DataFrame:

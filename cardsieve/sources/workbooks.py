@@ -1,7 +1,7 @@
 """The first sheet of ``.xlsx`` workbooks, as the same records that text files give.
 
 A workbook is a zip archive and cannot be split, so Spark spreads the files over its tasks and each
-task unpacks its own.
+task unpacks its own. The format itself limits a sheet to about a million rows.
 """
 
 from __future__ import annotations
@@ -51,9 +51,8 @@ def read_workbooks(files: DataFrame, feed: Feed) -> DataFrame:
     """
     header = feed.header
     dates = {name for name, kind in zip(header, feed.source.columns.values()) if kind == "date"}
-    return files.select("file_path", "file_bytes").mapInArrow(
-        lambda batches: _record_batches(batches, header, dates), _RECORD_SCHEMA
-    )
+    spread = files.select("file_path", "file_bytes").repartition("file_path")
+    return spread.mapInArrow(lambda parts: _record_batches(parts, header, dates), _RECORD_SCHEMA)
 
 
 @runs_on_executors

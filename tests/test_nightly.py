@@ -1,6 +1,8 @@
 """The nightly job over three days of real files. All people and passports are made up."""
 
+import re
 from dataclasses import replace
+from pathlib import Path
 
 import pytest
 
@@ -199,7 +201,9 @@ def test_the_tables_answer_sql(warehouse, settings_file, capsys):
 
 def test_ready_made_queries_are_listed_and_run(spark, tangled, capsys):
     main(["queries"])
-    assert "dq_not_null" in capsys.readouterr().out
+    listed = [line.split()[0] for line in capsys.readouterr().out.splitlines()]
+    guide = (Path(__file__).parent.parent / "docs" / "queries.md").read_text()
+    assert listed == re.findall(r"^\| `(\w+)`", guide, re.MULTILINE)
     main(["query", "dq_not_null", tangled])
     assert "bank_clients" in capsys.readouterr().out
 
