@@ -66,7 +66,7 @@ def amount_quantiles(activity: Activity) -> DataFrame:
         .agg(F.expr("min(amt) AS exact"))
     )
     amount = f"coalesce(exact, try_cast(estimate AS {MONEY}))"
-    columns = (f"max(IF(level = {n}, {amount}, NULL)) {name}" for n, name in enumerate(QUANTILES))
+    columns = (f"max(IF(level = {n}, {amount}, NULL)) AS {q}" for n, q in enumerate(QUANTILES))
     matched = estimates.join(huge, [*group, "estimate"], "left")
     return matched.groupBy(*group, "amount_count").agg(*exprs(*columns))
 

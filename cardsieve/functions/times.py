@@ -2,7 +2,8 @@
 
 from __future__ import annotations
 
-from datetime import timedelta
+from collections.abc import Iterable
+from datetime import date, timedelta
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -21,6 +22,20 @@ def interval(duration: timedelta) -> str:
     return f"({micros(duration)} * INTERVAL '0.000001' SECOND)"
 
 
+def date_array(days: Iterable[date | str]) -> str:
+    """Days as a SQL array."""
+    literals = ", ".join(f"'{day}'" for day in days)
+    return f"CAST(array({literals}) AS ARRAY<DATE>)"
+
+
+def is_one_of(day: Column | str, days: Iterable[date]) -> Column:
+    """Whether ``day`` is among ``days``.
+
+    Unlike ``IN`` this is not handed to parquet through the old calendar, which lacks some days.
+    """
+    return F.array_contains(F.expr(date_array(days)), F.col(day) if isinstance(day, str) else day)
+
+
 def epoch_micros(column: str) -> Column:
     """Microseconds since 1970 on the wall clock, so that fractions of seconds count."""
     return F.expr(f"({column} - TIMESTAMP_NTZ '1970-01-01') DIV INTERVAL '0.000001' SECOND")

@@ -9,6 +9,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from cardsieve.functions.sql import exprs
+from cardsieve.functions.times import date_array
 from cardsieve.operators.skew import skew_join
 from cardsieve.session import materialize, union_all
 from cardsieve.tables import OPEN_END, UNKNOWN_START, VERSION_COLUMNS
@@ -82,12 +83,11 @@ def apply_daily_lists(
         lists.selectExpr(key, *tracked, *_open_from("business_date"), "business_date AS listed_on")
     )
     judged = materialize(_with_closing_dates(candidates, lists, key, tracked, null_safe))
-    each_date = ", ".join(f"DATE '{day}'" for day in dates)
     closed = "coalesce(closed_on <= business_date, false)"
     return (
         skew_join(judged, _opening_dates(judged, key), [key], "left")
         .where(f"listed_on IS NULL OR {key} IS NULL OR array_contains(opening_dates, listed_on)")
-        .selectExpr("*", f"explode(array({each_date})) AS business_date")
+        .selectExpr("*", f"explode({date_array(dates)}) AS business_date")
         .where("listed_on IS NULL OR listed_on <= business_date")
         .selectExpr(
             key,

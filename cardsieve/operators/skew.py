@@ -7,7 +7,7 @@ rows are processed: every row is processed, and results are the same for any sam
 Two session settings tune this module:
 
 ``spark.cardsieve.minPieceRows``
-    about the fewest rows worth a piece of their own; a key needs twice as many to be cut (32,000)
+    about the fewest rows worth a piece of their own; a hot key fills four or more (16,000)
 ``spark.cardsieve.broadcastBytes``
     the measured size up to which a lookup table is broadcast (64 MiB)
 """
@@ -25,9 +25,10 @@ from pyspark.sql.types import ArrayType
 
 from cardsieve.session import materialize_and_total, parallelism, shared_property
 
-MIN_PIECE_ROWS = 32_000
+MIN_PIECE_ROWS = 16_000
 BROADCAST_BYTES = 64 * 2**20
 PIECES_PER_TASK = 8
+MIN_PIECES_PER_KEY = 4
 MAX_PIECES = 2**15
 SAMPLES_PER_PIECE = 16
 
@@ -116,7 +117,7 @@ class HotKeys:
         cuts = {}
         for key, points in sorted(by_key.items()):
             pieces = len(points) // SAMPLES_PER_PIECE
-            if pieces > 1:
+            if pieces >= MIN_PIECES_PER_KEY:
                 points.sort(key=lambda point: [(value is not None, value) for value in point])
                 cuts[key] = [points[piece * len(points) // pieces] for piece in range(1, pieces)]
         return cuts

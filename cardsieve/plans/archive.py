@@ -43,12 +43,8 @@ def archive_deliveries(
     are compared by their SHA-256, so no file's bytes are shuffled.
     """
     files = dropped_files(landing, feeds)
-    pending = unarchived(
-        warehouse,
-        files.selectExpr(
-            "* EXCEPT (file_bytes)", "sha2(file_bytes, 256) digest", "length(file_bytes) size_bytes"
-        ),
-    )
+    summary = ["sha2(file_bytes, 256) AS digest", "length(file_bytes) AS size_bytes"]
+    pending = unarchived(warehouse, files.selectExpr("* EXCEPT (file_bytes)", *summary))
     backups = landing.where("file_path LIKE '%.backup'").selectExpr(
         "file_path AS archive_path", "sha2(file_bytes, 256) AS backup_digest"
     )

@@ -14,9 +14,9 @@ from itertools import batched, chain
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from cardsieve import tables
+from cardsieve.functions.times import is_one_of
 from cardsieve.operators.facts import absent_rows
 from cardsieve.operators.history import apply_daily_lists
 from cardsieve.operators.screening import rejected_rows, screen, settle_keys
@@ -183,7 +183,7 @@ def _write_pass(
     def record(table: tables.Table, rows: DataFrame | None) -> list[DatedDrafts]:
         if staging_only or rows is None:
             return []
-        due = rows.where(F.col("business_date").isin(dates))
+        due = rows.where(is_one_of("business_date", dates))
         return [_by_date(warehouse.draft(table, due), dates)]
 
     writers = [

@@ -10,6 +10,7 @@ from typing import NamedTuple
 from pyspark.sql import DataFrame
 
 from cardsieve import tables
+from cardsieve.functions.times import date_array
 from cardsieve.operators.skew import skew_join
 from cardsieve.plans.provisioning import read_watermarks
 from cardsieve.rules.batches import BEGINNING, day_by_day, since_watermarks
@@ -64,9 +65,9 @@ def report_pending(warehouse: Warehouse, settings: Settings) -> None:
     )
     hits = detect(rows, directory, settings.thresholds)
     stored = warehouse.read(FRAUD_REPORT).where(f"event_date >= DATE '{min(watermarks).date()}'")
-    dates = ", ".join(f"DATE '{batch.batch_date}'" for batch in batches)
+    dates = date_array(batch.batch_date for batch in batches)
     report = _first_reports(materialize(hits), stored).selectExpr(
-        "*", f"array({dates})[batch] AS batch_date", f"DATE '{settings.run_date}' AS report_dt"
+        "*", f"{dates}[batch] AS batch_date", f"DATE '{settings.run_date}' AS report_dt"
     )
     warehouse.publish(warehouse.draft(FRAUD_REPORT, report), **{UNREPORTED: []})
 

@@ -22,7 +22,7 @@ def since_watermarks(
     transactions: DataFrame, watermarks: Sequence[datetime], reach: timedelta
 ) -> DataFrame:
     """One batch per watermark, numbered from 0, with the rows from ``reach`` before it onwards."""
-    recent = _from(transactions, min(watermarks) - reach)
+    recent = _from(transactions, min(watermarks), reach)
     literals = [f"TIMESTAMP_NTZ '{watermark}'" for watermark in watermarks]
     if len(watermarks) == 1:
         return recent.selectExpr("*", "0 AS batch", f"{literals[0]} AS watermark")
@@ -41,7 +41,7 @@ def day_by_day(
     first = datetime.combine(min(days), time()) if days else BEGINNING
     last_day = f"unix_date(date(trans_date + {interval(reach)}))"
     nights = (
-        _from(transactions, first - reach)
+        _from(transactions, first, reach)
         .selectExpr("*", f"explode(sequence(unix_date(date(trans_date)), {last_day})) AS batch")
         .selectExpr("*", "CAST(date_from_unix_date(batch) AS TIMESTAMP_NTZ) AS watermark")
     )
@@ -50,8 +50,9 @@ def day_by_day(
     return nights.where(f"watermark >= TIMESTAMP_NTZ '{BEGINNING}'")
 
 
-def _from(transactions: DataFrame, moment: datetime) -> DataFrame:
-    """The rows from ``moment`` on; in a stored fact this prunes partitions."""
+def _from(transactions: DataFrame, watermark: datetime, reach: timedelta) -> DataFrame:
+    """The rows from ``reach`` before ``watermark`` on; in a stored fact this prunes partitions."""
+    moment = max(watermark, datetime.min + reach) - reach
     if "horizon" in transactions.columns:
         transactions = transactions.where(f"horizon IS NULL OR horizon >= DATE '{moment.date()}'")
     return transactions.where(f"trans_date >= TIMESTAMP_NTZ '{moment}'")

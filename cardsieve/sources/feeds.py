@@ -21,7 +21,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cardsieve.functions.paths import date_in_name, in_drop_folder, name_matches, office_of
-from cardsieve.functions.times import parse_date, wall_time
+from cardsieve.functions.times import date_array, is_one_of, parse_date, wall_time
 from cardsieve.operators.skew import skew_join
 from cardsieve.session import hadoop_path, materialize, union_all
 from cardsieve.settings import FEEDS, Feed, Settings
@@ -135,9 +135,9 @@ class TableDelivery(Delivery):
     def rows(self, feed: Feed, dates: Sequence[date]) -> DataFrame:
         # As a literal list the paths reach the parquet scan, which skips the other files' rows.
         paths = [self.calendar[day][feed.name] for day in dates]
-        business_date = F.map_from_arrays(F.lit(paths), F.lit(list(dates)))[F.col("source_path")]
+        date_of = F.map_from_arrays(F.lit(paths), F.expr(date_array(dates)))
         rows = self._folder.read(feed.delivered).where(F.col("source_path").isin(paths))
-        return rows.withColumn("business_date", business_date)
+        return rows.withColumn("business_date", date_of[F.col("source_path")])
 
 
 class FileDelivery(Delivery):
@@ -148,7 +148,7 @@ class FileDelivery(Delivery):
         self.records = records
 
     def rows(self, feed: Feed, dates: Sequence[date]) -> DataFrame:
-        return delivered_rows(self.records, feed).where(F.col("business_date").isin(*dates))
+        return delivered_rows(self.records, feed).where(is_one_of("business_date", dates))
 
 
 class FeedTables:
@@ -242,7 +242,7 @@ class DropFolders(FeedFiles):
     def records(self, wanted: DataFrame, feed: Feed) -> DataFrame:
         # Spark applies a test of the path to its listing, so files of other dates are not opened.
         dates = [day for (day,) in wanted.select("business_date").distinct().collect()]
-        is_due = date_in_name("file_path", feed.pattern).isin(dates)
+        is_due = is_one_of(date_in_name("file_path", feed.pattern), dates)
         paths = wanted.select("file_path")
         if feed.file_format != "text":
             files = self._files.where(is_due).selectExpr("file_path", "content AS file_bytes")

@@ -9,7 +9,7 @@ from __future__ import annotations
 
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass
-from datetime import date, timedelta
+from datetime import timedelta
 from functools import cached_property
 
 from pyspark.sql import DataFrame
@@ -94,10 +94,11 @@ class Vicinity:
         return materialize(near.select(*stored.columns, "distance"))
 
     @cached_property
-    def _days(self) -> list[date]:
+    def _days(self) -> list[str]:
         reach = interval(self._width * (self._radius + 1))
         span = f"sequence(CAST(event_dt - {reach} AS DATE), CAST(event_dt + {reach} AS DATE))"
-        return [day for (day,) in self._arrived.selectExpr(f"explode({span})").distinct().collect()]
+        days = self._arrived.selectExpr(f"explode({span}) AS day").distinct()
+        return [day for (day,) in days.selectExpr("string(day)").collect()]
 
     def _placed(self, rows: DataFrame) -> DataFrame:
         timed = rows.withColumn("micros", epoch_micros("event_dt"))

@@ -8,10 +8,10 @@ from datetime import date
 from itertools import batched
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from cardsieve import tables
 from cardsieve.functions.paths import date_in_name
+from cardsieve.functions.times import is_one_of
 from cardsieve.operators.facts import IdNeighbourhood, least_per_key
 from cardsieve.operators.history import apply_daily_lists
 from cardsieve.operators.screening import screen
@@ -49,8 +49,8 @@ def ingest_transactions(
     rank = f"struct({', '.join(PRECEDENCE)})"
 
     def upsert(screened: DataFrame) -> Draft:
-        valid = screened.where("reason IS NULL").selectExpr("record.*", "business_date file_date")
-        valid = valid.withColumnsRenamed(dict(feed.mapping))
+        valid = screened.where("reason IS NULL").select("record.*", "business_date")
+        valid = valid.withColumnsRenamed({**feed.mapping, "business_date": "file_date"})
         offered = materialize(least_per_key(valid, ["trans_id"], PRECEDENCE))
         ids = IdNeighbourhood(offered.select("trans_id"))
         loaded = ids.narrow(warehouse.read(feed.target), "trans_id")
@@ -129,4 +129,4 @@ def _dated(rows: DataFrame, feed: Feed) -> DataFrame:
 
 
 def _on(rows: DataFrame, *days: date) -> DataFrame:
-    return rows.where(F.col("business_date").isin(*days))
+    return rows.where(is_one_of("business_date", days))

@@ -157,6 +157,21 @@ def tangled_tables(seed: int) -> dict[str, list[tuple]]:
     }
 
 
+def with_extreme_dates(tables: dict[str, list[tuple]]) -> dict[str, list[tuple]]:
+    """The tables with transactions and files at both ends of the calendar and at its reform."""
+    for n, moment in enumerate([datetime.min, datetime(1582, 10, 10), datetime(9999, 12, 30)]):
+        stamp = f"{moment.day:02}{moment.month:02}{moment.year:04}"
+        for place in TERMINALS[:4]:
+            card, kind, result = CARDS[0], "PAYMENT", "REJECT"
+            loaded = (f"X{n}{place}", moment, card, kind, Decimal(5), result, place)
+            sent = (f"Y{n}{place}", str(moment), "5", card, kind, result, place)
+            tables["fact_transactions"].append(loaded)
+            tables["transaction_feed"].append((*sent, f"transactions_{stamp}.txt"))
+        tables["terminal_feed"].append(("T1", "POS", stamp, "1", f"terminals_{stamp}.xlsx"))
+        tables["blacklist_feed"].append((moment.date(), "77", f"passport_blacklist_{stamp}.xlsx"))
+    return tables
+
+
 def _guessing_across_midnight(card: str) -> list[tuple]:
     start, results = datetime(2024, 3, 20, 23, 58), ["REJECT", "REJECT", "REJECT", "SUCCESS"]
     return [

@@ -4,7 +4,7 @@ import pytest
 
 from cardsieve.queries.catalog import all_queries
 from tests.support import assert_matches_sql, plain_sql, run_ahead, write_folder
-from tests.tangled import tangled_tables
+from tests.tangled import tangled_tables, with_extreme_dates
 
 QUERIES = all_queries()
 STATED = [name for name, query in QUERIES.items() if plain_sql(query)]
@@ -77,6 +77,21 @@ class TestGeneratedData:
         assert on_generated[name].result() > 0
 
 
+@pytest.mark.exhaustive
+class TestExtremeDates:
+    @pytest.fixture(scope="class")
+    @classmethod
+    def on_extremes(cls, request, spark, tmp_path_factory):
+        tables = with_extreme_dates(tangled_tables(seed=3))
+        folder = write_folder(tmp_path_factory.mktemp("extreme"), **tables)
+        with comparisons(request, spark, folder) as row_counts:
+            yield row_counts
+
+    @pytest.mark.parametrize("name", QUERIES)
+    def test_matches_sql(self, on_extremes, name):
+        on_extremes[name].result()
+
+
 @pytest.mark.exhaustive
 class TestEmptyTables:
     @pytest.fixture(scope="class")
