@@ -37,7 +37,7 @@ def main(arguments: Sequence[str] | None = None) -> None:
         for name, query in all_queries().items():
             print(f"{name:32}{query.__doc__.splitlines()[0]}")
         return
-    spark = build_session(given.master)
+    spark = build_session(given.master, dict(setting.split("=", 1) for setting in given.conf))
     if given.command == "query":
         result = all_queries()[given.name](spark, given.data_dir)
     else:
@@ -96,6 +96,7 @@ def _table(settings: Settings, name: str) -> Table:
 def _parser() -> argparse.ArgumentParser:
     session = argparse.ArgumentParser(add_help=False)
     session.add_argument("--master", help="the Spark master, unless spark-submit gives it")
+    session.add_argument("--conf", action="append", default=[], help="a Spark setting, NAME=VALUE")
     session.add_argument("--output", help="write the result to this new parquet folder")
     session.add_argument("--rows", type=int, default=50, help="how many rows to print otherwise")
     job = argparse.ArgumentParser(add_help=False, parents=[session])

@@ -3,7 +3,7 @@
 A *run* is a longest series of consecutive transactions of a card in which each amount is strictly
 below the one before and follows it within the span. Every chain lies inside one run, so the work is
 to find the runs, drop the many transactions outside them, and look at the rest. All steps share one
-order and are linear in the length of a run.
+order and are linear in the length of a run, which cannot exceed its first amount in cents.
 """
 
 from __future__ import annotations

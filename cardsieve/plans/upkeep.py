@@ -11,9 +11,6 @@ from cardsieve.sources.feeds import counting_rows
 from cardsieve.sources.warehouse import Draft, Warehouse
 from cardsieve.tables import Table
 
-# How many small writes a partition may gather before they are merged.
-MAX_FOLDERS_PER_PARTITION = 50
-
 
 def draft_upsert(
     warehouse: Warehouse,
@@ -49,13 +46,10 @@ def compact(warehouse: Warehouse, table: Table) -> None:
     warehouse.publish(warehouse.draft(table, warehouse.read(table)).replacing())
 
 
-def compact_crowded_partitions(warehouse: Warehouse, table: Table) -> None:
-    """Rewrite just the partitions that have gathered many folders, as those of a stream do."""
-    for column in table.partition_by[:1]:
-        counts = warehouse.folder_counts(table, column)
-        if crowded := [value for value in counts if counts[value] > MAX_FOLDERS_PER_PARTITION]:
-            rows = warehouse.read_partitions(table, **{column: crowded})
-            warehouse.publish(warehouse.draft(table, rows).replacing(**{column: crowded}))
+def draft_merge(warehouse: Warehouse, table: Table, after: int) -> Draft:
+    """Rewrite what a table has gained since version ``after`` into few large files."""
+    recent = warehouse.published(table, after)
+    return warehouse.draft(table, warehouse.preview(recent)).instead_of(recent)
 
 
 def rebuild_history(warehouse: Warehouse, feed: Feed, feed_rows: DataFrame) -> None:

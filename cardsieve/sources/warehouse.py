@@ -12,7 +12,6 @@ import copy
 import json
 import threading
 import uuid
-from collections import Counter
 from collections.abc import Collection, Iterable, Mapping, Sequence
 from dataclasses import dataclass, field, replace
 from typing import Any
@@ -43,14 +42,15 @@ class Draft:
     folders: tuple[str, ...] = ()
     label_types: Mapping[str, str] = field(default_factory=dict)
     replaces: Scope | None = None
+    withdraws: frozenset[str] = frozenset()
 
     def only(self, **scope: Collection[Any]) -> Draft:
         """The part of the draft with these values of its partition columns or labels."""
         return replace(self, folders=tuple(f for f in self.folders if _in_scope(f, scope)))
 
-    def folder_counts(self, name: str) -> Counter[str]:
-        """How many folders hold each value, as text, of a partition column or label."""
-        return Counter(_folder_values(folder)[name] for folder in self.folders)
+    def values(self, name: str) -> set[str]:
+        """The values that a partition column or label takes in the draft, as text."""
+        return {_folder_values(folder)[name] for folder in self.folders}
 
     def replacing(self, **scope: Collection[Any]) -> Draft:
         """The draft as a replacement for these partitions, or without any for the whole table."""
@@ -58,6 +58,10 @@ class Draft:
             raise ValueError(f"{self.table.name} is not partitioned by {sorted(unknown)}")
         return replace(self, replaces=scope)
 
+    def instead_of(self, published: Draft) -> Draft:
+        """The draft as a replacement for exactly the folders of ``published``."""
+        return replace(self, withdraws=frozenset(published.folders))
+
 
 class Warehouse:
     """The tables under ``root``, as of the latest manifest. One job writes at a time."""
@@ -67,9 +71,7 @@ class Warehouse:
         self.root = root.rstrip("/")
         self._names = names or {}
         self._lock = threading.Lock()
-        file_system, manifests = hadoop_path(spark, f"{self.root}/_manifests")
-        published = file_system.listStatus(manifests) if file_system.exists(manifests) else []
-        self.version = len(published)
+        self.version = self._latest_version()
         self._state = self._manifest(self.version)
 
     def mark(self, name: str, default: Any = None) -> Any:
@@ -101,11 +103,14 @@ class Warehouse:
 
     def read_partitions(self, table: Table, **scope: Collection[Any]) -> DataFrame:
         """The rows with these partition values. Other folders are not even listed."""
-        return self.preview(self._published(table).only(**scope))
+        if self._entry(table, None)["existing"]:
+            raise ValueError(f"compact {table.name} before reading it by partition")
+        return self.preview(self.published(table).only(**scope))
 
-    def folder_counts(self, table: Table, name: str) -> Counter[str]:
-        """How many folders hold each value, as text, of a partition column."""
-        return self._published(table).folder_counts(name)
+    def published(self, table: Table, after: int = 0) -> Draft:
+        """The table's folders as one draft, less those it had at version ``after``."""
+        now, earlier = (set(self._entry(table, version)["folders"]) for version in (None, after))
+        return Draft(table, tuple(sorted(now - earlier)))
 
     def preview(self, draft: Draft) -> DataFrame:
         """The rows of a draft, with their labels."""
@@ -113,7 +118,7 @@ class Warehouse:
         return self._scan(labelled, draft.folders)
 
     def draft(self, table: Table, rows: DataFrame, labels: Sequence[str] = ()) -> Draft:
-        """Write the table's columns of ``rows`` to a new folder, in evenly sized files.
+        """Write the table's columns of ``rows`` to a new folder, in the table's layout.
 
         ``labels`` are further columns that sort the rows into subfolders, so that one write yields
         parts that are published or read apart. They suit tables that are always replaced whole.
@@ -148,7 +153,8 @@ class Warehouse:
                         raise ValueError(f"compact {draft.table.name} before replacing partitions")
                     kept = [f for f in entry["folders"] if not _in_scope(f, draft.replaces)]
                     entry.update(folders=kept, existing=None)
-                entry["folders"].extend(draft.folders)
+                staying = [f for f in entry["folders"] if f not in draft.withdraws]
+                entry["folders"] = [*staying, *draft.folders]
             state["marks"].update(marks)
             self._commit(state)
 
@@ -166,12 +172,6 @@ class Warehouse:
         state = self._state if version in (None, self.version) else self._manifest(version)
         return state["tables"].get(self.stored_name(table), {"folders": [], "existing": None})
 
-    def _published(self, table: Table) -> Draft:
-        entry = self._entry(table, None)
-        if entry["existing"]:
-            raise ValueError(f"compact {table.name} before addressing its partitions")
-        return Draft(table, tuple(entry["folders"]))
-
     def _declare(self, state: dict, table: Table, existing: str | None = None) -> dict:
         entry = state["tables"].setdefault(
             self.stored_name(table), {"schema": table.schema, "folders": [], "existing": existing}
@@ -194,6 +194,11 @@ class Warehouse:
             return literal_rows(self.spark, table.schema, []).limit(0)
         return union_all(part.selectExpr(*table.columns) for part in parts)
 
+    def _latest_version(self) -> int:
+        file_system, pattern = hadoop_path(self.spark, f"{self.root}/_manifests/*.json")
+        in_order = file_system.globStatus(pattern)
+        return int(in_order[-1].getPath().getName().removesuffix(".json")) if in_order else 0
+
     def _manifest_path(self, version: int) -> tuple[Any, Any]:
         return hadoop_path(self.spark, f"{self.root}/_manifests/{version:012d}.json")
 

@@ -221,8 +221,8 @@ def count_terminal_windows(
             )
         )
         added = warehouse.draft(WINDOW_COUNTS, counts)
-        days = set(added.folder_counts("event_date"))
-        begun = days.intersection(warehouse.folder_counts(WINDOW_COUNTS, "event_date"))
+        days = added.values("event_date")
+        begun = days & warehouse.published(WINDOW_COUNTS).values("event_date")
         if not begun:
             return [added]
         merged = (

@@ -7,7 +7,7 @@ days that its rows touch.
 
 from __future__ import annotations
 
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Iterable, Sequence
 from dataclasses import dataclass
 from datetime import timedelta
 from functools import cached_property
@@ -18,11 +18,14 @@ from pyspark.sql.streaming import StreamingQuery
 
 from cardsieve.functions.times import epoch_micros, interval, micros, time_cell
 from cardsieve.operators.skew import skew_join
-from cardsieve.plans.upkeep import compact_crowded_partitions
+from cardsieve.plans.upkeep import draft_merge
 from cardsieve.session import materialize, temporary_steps
 from cardsieve.sources.warehouse import Draft, Warehouse
 from cardsieve.tables import Table
 
+# After this many micro-batches their small files are merged.
+BATCHES_PER_MERGE = 50
+
 
 @dataclass(frozen=True)
 class StreamJob:
@@ -58,8 +61,13 @@ class StreamJob:
         with temporary_steps(self.warehouse.spark):
             drafts = self.step(batch)
         self.warehouse.publish(*drafts, **{progress: batch_id})
-        for draft in drafts:
-            compact_crowded_partitions(self.warehouse, draft.table)
+        if (batch_id + 1) % BATCHES_PER_MERGE == 0:
+            self._merge_small_files({draft.table.name: draft.table for draft in drafts}.values())
+
+    def _merge_small_files(self, tables: Iterable[Table]) -> None:
+        warehouse, progress = self.warehouse, f"stream_{self.name}_merged"
+        merged = [draft_merge(warehouse, table, warehouse.mark(progress, 0)) for table in tables]
+        warehouse.publish(*merged, **{progress: warehouse.version + 1})
 
 
 class Vicinity:
@@ -76,7 +84,7 @@ class Vicinity:
 
     def on_its_days(self, table: Table) -> DataFrame:
         """The table's rows on the days that the vicinity touches."""
-        days = self._days if self._warehouse.folder_counts(table, "event_date") else []
+        days = self._days if self._warehouse.published(table).folders else []
         return self._warehouse.read_partitions(table, event_date=days)
 
     def within(self, table: Table) -> DataFrame:

@@ -6,14 +6,12 @@ from pathlib import Path
 import pytest
 from pyspark.errors import StreamingQueryException
 
-from cardsieve.plans import upkeep
 from cardsieve.queries import files
 from cardsieve.queries.catalog import all_queries
 from cardsieve.queries.folder import DataFolder
 from cardsieve.settings import FEEDS
 from cardsieve.sources.warehouse import Warehouse
-from cardsieve.streaming.alerts import SEEN_ATTEMPTS
-from cardsieve.streaming.jobs import StreamJob
+from cardsieve.streaming import alerts, jobs
 from tests.support import (
     INPUT_TABLES,
     assert_matches_sql,
@@ -66,7 +64,7 @@ def piecemeal(request, spark, tmp_path_factory):
         return result, Warehouse(spark, str(root))
 
     with pytest.MonkeyPatch.context() as patch:
-        patch.setattr(upkeep, "MAX_FOLDERS_PER_PARTITION", DELIVERIES - 1)
+        patch.setattr(jobs, "BATCHES_PER_MERGE", 2)
         with run_ahead(request, deliver) as outcomes:
             yield outcomes
 
@@ -86,10 +84,10 @@ def test_any_order_and_batching_gives_the_same_result(tangled, piecemeal, name):
     assert assert_matches_sql(result, plain_sql(all_queries()[name]), tangled) > 0
 
 
-@pytest.mark.parametrize("name", ["stream_amount_guessing_alerts"])
+@pytest.mark.parametrize("name", ["stream_invalid_contract_alerts"])
 def test_small_writes_are_merged_as_they_gather(piecemeal, name):
     _, warehouse = piecemeal[name].result()
-    assert max(warehouse.folder_counts(SEEN_ATTEMPTS, "event_date").values()) < DELIVERIES
+    assert len(warehouse.published(alerts.CONTRACT_ALERTS).folders) == DELIVERIES - 1
 
 
 def test_a_batch_that_fails_halfway_shows_nothing_and_is_done_again(spark, tangled, tmp_path):
@@ -102,7 +100,7 @@ def test_a_batch_that_fails_halfway_shows_nothing_and_is_done_again(spark, tangl
             raise OSError("a failure made up for the test")
         return attempts[-1:]
 
-    job = StreamJob("copy", warehouse, folder.stream(table), copy)
+    job = jobs.StreamJob("copy", warehouse, folder.stream(table), copy)
     with pytest.raises(StreamingQueryException):
         job.catch_up()
     assert warehouse.read(table).isEmpty()

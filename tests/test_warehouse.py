@@ -47,6 +47,13 @@ def test_replacing_partitions_keeps_the_rest_and_the_past(warehouse):
     assert warehouse.read(NOTES).isEmpty()
 
 
+def test_old_manifests_can_be_retired(warehouse):
+    for step in range(12):
+        warehouse.publish(step=step)
+    min(Path(warehouse.root).glob("_manifests/[0-9]*")).unlink()
+    assert reopened(warehouse).mark("step") == 11
+
+
 def test_the_second_of_two_writers_is_refused(warehouse):
     rival = reopened(warehouse)
     warehouse.publish(winner="first")
