@@ -76,7 +76,9 @@ def nearest_partners(visits: Visits, limit: timedelta) -> DataFrame:
 def _beside_other_city(rows: DataFrame, by: Sequence[str], reach: int) -> DataFrame:
     """The rows within ``reach`` of another city, with its times ``other_before``/``other_after``.
 
-    Most visits have no neighbour within reach at all, and are dropped after the first look.
+    A row whose city differs from the last one marks a move. The latest move so far gives the time
+    before, and the next move the time after. Most visits have no neighbour within reach at all,
+    and are dropped before the moves are looked up.
     """
     in_order = f"OVER (PARTITION BY {', '.join(by)} ORDER BY micros)"
     in_turn = f"OVER (PARTITION BY {', '.join(by)} ORDER BY micros, last_time)"

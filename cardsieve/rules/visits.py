@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Callable
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 
 from cardsieve.operators.activity import Activity
 from cardsieve.operators.proximity import Visits
@@ -13,10 +13,14 @@ from cardsieve.rules.directory import Directory
 from cardsieve.session import concurrently
 
 
+def current_lookups(spark: SparkSession, directory: Directory) -> list[Lookup]:
+    """The current passports of the cards and cities of the terminals, computed side by side."""
+    return concurrently(spark, [lambda: directory.passports, lambda: directory.cities])
+
+
 def current_visits(activity: Activity, directory: Directory) -> Visits:
     """Each timed transaction once per current passport of its card and city of its terminal."""
-    lookups = [lambda: directory.passports, lambda: directory.cities]
-    return visits(activity, *concurrently(activity.rows.sparkSession, lookups))
+    return visits(activity, *current_lookups(activity.rows.sparkSession, directory))
 
 
 def visits(

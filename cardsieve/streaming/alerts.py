@@ -20,6 +20,7 @@ from cardsieve.operators.proximity import Visits, near_other_city
 from cardsieve.operators.skew import Lookup, skew_join
 from cardsieve.plans.upkeep import draft_upsert
 from cardsieve.rules.directory import Directory
+from cardsieve.rules.visits import current_lookups
 from cardsieve.session import concurrently
 from cardsieve.settings import Thresholds
 from cardsieve.sources.warehouse import Draft, Warehouse
@@ -91,7 +92,8 @@ def invalid_contracts(
 ) -> StreamJob:
     """Alert once per transaction, account and client whose contract had run out by then."""
     per_contract = directory.current_owners.groupBy("card", "account_num", "client_id")
-    contracts = Lookup.of(per_contract.agg(F.expr("min(valid_to) AS valid_to")), "card")
+    ending = per_contract.agg(F.expr("min(valid_to) AS valid_to")).where("valid_to IS NOT NULL")
+    contracts = Lookup.of(ending, "card")
 
     def step(batch: DataFrame) -> list[Draft]:
         activity = Activity(batch)
@@ -155,7 +157,7 @@ def two_cities(
 
     A new visit is compared with the stored ones around it, and flags those too.
     """
-    passports, cities = directory.passports, directory.cities
+    passports, cities = current_lookups(warehouse.spark, directory)
 
     def step(batch: DataFrame) -> list[Draft]:
         activity = Activity(batch)

@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from cardsieve.functions.times import epoch_micros, interval, micros, time_cell
-from cardsieve.operators.skew import skew_join
+from cardsieve.operators.skew import HotKeys, Lookup
 from cardsieve.plans.upkeep import draft_merge
 from cardsieve.session import materialize, temporary_steps
 from cardsieve.sources.warehouse import Draft, Warehouse
@@ -98,7 +98,8 @@ class Vicinity:
             .groupBy(self._key, F.expr("cell + step AS cell"))
             .agg(F.expr("min(abs(step)) AS distance"))
         )
-        near = skew_join(self._placed(stored), cells, ["cell", self._key])
+        placed, on = self._placed(stored), ["cell", self._key]
+        near = Lookup.of(cells, *on).attach(placed, HotKeys(placed, on))
         return materialize(near.select(*stored.columns, "distance"))
 
     @cached_property
