@@ -62,4 +62,4 @@ def parse_date(column: str) -> Column:
 
 
 def _parse_exactly(column: str, shape: str, sql_type: str) -> Column:
-    return F.expr(rf"try_cast(regexp_extract({column}, r'\A{shape}\z', 0) AS {sql_type})")
+    return F.expr(rf"IF({column} RLIKE r'\A{shape}\z', try_cast({column} AS {sql_type}), NULL)")

@@ -18,12 +18,13 @@ import json
 from collections import defaultdict
 from collections.abc import Sequence
 from dataclasses import dataclass
+from functools import partial
 
 from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType
 
-from cardsieve.session import materialize_and_total, parallelism, shared_property
+from cardsieve.session import concurrently, materialize_and_total, parallelism, shared_property
 
 MIN_PIECE_ROWS = 16_000
 BROADCAST_BYTES = 64 * 2**20
@@ -156,6 +157,12 @@ class Lookup:
         stored, size = materialize_and_total(rows, " + ".join(widths))
         return cls(stored, on, size)
 
+    @classmethod
+    def each(cls, **rows_by_key: DataFrame) -> list[Lookup]:
+        """One lookup for each key, computed side by side."""
+        spark = next(iter(rows_by_key.values())).sparkSession
+        return concurrently(spark, (partial(cls.of, rows, on) for on, rows in rows_by_key.items()))
+
     def narrowed(self, rows: DataFrame, *on: str) -> Lookup:
         """A lookup over ``rows`` that are no larger than this one's, by the same or another key.
 

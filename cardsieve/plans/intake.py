@@ -7,6 +7,7 @@ from functools import partial
 from pyspark.sql import DataFrame
 
 from cardsieve.functions.paths import date_in_name
+from cardsieve.operators.skew import skew_join
 from cardsieve.plans.archive import draft_archive
 from cardsieve.plans.upkeep import draft_upsert
 from cardsieve.session import concurrently, materialize, materialize_and_count
@@ -64,9 +65,11 @@ def draft_intake(warehouse: Warehouse, source: FeedFiles) -> list[Draft]:
 def read_every_file(warehouse: Warehouse, files: DataFrame, feed: Feed) -> DataFrame:
     """The rows of all of a feed's files in any folder, repeated deliveries included.
 
-    What cannot be read goes to the file quarantine.
+    What cannot be read goes to the file quarantine, unless its file is there already.
     """
     own = files.where(date_in_name("file_path", feed.pattern).isNotNull())
     records = materialize(read_records(own, feed))
-    warehouse.publish(warehouse.draft(FILE_QUARANTINE, read_faults(records)))
+    known = warehouse.read(FILE_QUARANTINE).select("file_path").distinct()
+    faults = skew_join(read_faults(records), known, ["file_path"], "left_anti")
+    warehouse.publish(warehouse.draft(FILE_QUARANTINE, faults))
     return delivered_rows(records, feed)

@@ -18,7 +18,6 @@ from cardsieve.operators.proximity import near_other_city
 from cardsieve.operators.skew import HotKeys, Lookup, skew_join
 from cardsieve.rules.directory import Directory
 from cardsieve.rules.visits import visits
-from cardsieve.session import concurrently
 
 _PERIOD = ["effective_from", "effective_to"]
 
@@ -28,7 +27,9 @@ def with_owners_at_the_time(activity: Activity, directory: Directory) -> DataFra
 
     A transaction without an owner gives no row; one without a terminal has a null ``city``.
     """
-    terminals, owners = _lookups(directory.terminals, directory.owners_over_time)
+    terminals, owners = Lookup.each(
+        terminal=directory.terminals.drop("deleted_flg"), card=directory.owners_over_time
+    )
     located = _valid_then(terminals, activity.timeline, activity.hot_terminals, "left")
     return _valid_then(owners, located, activity.hot_cards)
 
@@ -89,20 +90,14 @@ def contract_hits(activity: Activity, directory: Directory) -> DataFrame:
 def two_city_hits(activity: Activity, directory: Directory, limit: timedelta) -> DataFrame:
     """The two-city rule with each transaction's own owner and city, so moved terminals are safe."""
     holders = directory.owners_over_time.where("passport IS NOT NULL")
-    cities, passports = _lookups(
-        directory.terminals.where("city IS NOT NULL").distinct(),
-        holders.select("card", "passport", *_PERIOD).distinct(),
+    cities, passports = Lookup.each(
+        terminal=directory.terminals.where("city IS NOT NULL").drop("deleted_flg").distinct(),
+        card=holders.select("card", "passport", *_PERIOD).distinct(),
     )
     hits = near_other_city(visits(activity, passports, cities, attach=_valid_then), limit)
     return hits.select("trans_id", "passport", "trans_date").distinct()
 
 
-def _lookups(terminals: DataFrame, cards: DataFrame) -> list[Lookup]:
-    terminals = terminals.drop("deleted_flg")
-    makers = [lambda: Lookup.of(terminals, "terminal"), lambda: Lookup.of(cards, "card")]
-    return concurrently(cards.sparkSession, makers)
-
-
 def _valid_then(versions: Lookup, rows: DataFrame, hot: HotKeys, how: str = "inner") -> DataFrame:
     in_period = "effective_from <= event_date AND event_date < effective_to"
     return versions.attach(rows, hot, how, condition=in_period).drop(*_PERIOD)

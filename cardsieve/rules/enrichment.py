@@ -16,9 +16,10 @@ def with_current_owners(activity: Activity, directory: Directory) -> DataFrame:
 
     A transaction without an owner gives no row; one without a terminal has a null ``city``.
     """
-    terminals = Lookup.of(current(directory.terminals).select("terminal", "city"), "terminal")
+    places = current(directory.terminals).select("terminal", "city")
+    terminals, owners = Lookup.each(terminal=places, card=directory.current_owners)
     located = terminals.attach(activity.rows, activity.hot_terminals, "left")
-    return directory.owners.attach(located, activity.hot_cards)
+    return owners.attach(located, activity.hot_cards)
 
 
 def unmatched(activity: Activity, directory: Directory) -> DataFrame:
@@ -39,8 +40,9 @@ def unmatched(activity: Activity, directory: Directory) -> DataFrame:
         .agg(F.expr("max(coalesce(links, 1)) AS links"))
     )
     terminals = current(directory.terminals).selectExpr("terminal", "true AS is_known").distinct()
-    rows = Lookup.of(cards, "card").attach(activity.rows, activity.hot_cards, "left")
-    rows = Lookup.of(terminals, "terminal").attach(rows, activity.hot_terminals, "left")
+    known_cards, known_terminals = Lookup.each(card=cards, terminal=terminals)
+    rows = known_cards.attach(activity.rows, activity.hot_cards, "left")
+    rows = known_terminals.attach(rows, activity.hot_terminals, "left")
     return rows.selectExpr(
         "trans_id",
         "card_num",

@@ -17,7 +17,8 @@ from collections.abc import Sequence
 from datetime import date
 from functools import cached_property
 
-from pyspark.sql import DataFrame, SparkSession
+import pyarrow as pa
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cardsieve.functions.paths import date_in_name, in_drop_folder, name_matches, office_of
@@ -185,7 +186,7 @@ class FeedFiles(ABC):
 
     @abstractmethod
     def records(self, wanted: DataFrame, feed: Feed) -> DataFrame:
-        """The records of the files whose ``file_path`` is in ``wanted``."""
+        """The records of the ``wanted`` files, which are dated rows of the listing."""
 
     def fetch(self, seen: DataFrame, rivals: DataFrame | None = None) -> FileDelivery:
         """The files that are not among those ``seen``. Each file that counts is parsed once."""
@@ -226,48 +227,56 @@ class FileTable(FeedFiles):
 class DropFolders(FeedFiles):
     """Real folders ``<root>/<office>/data/``, or just ``<root>/data/`` as the office ``.``.
 
-    Text files are read in splits, whatever their size. Spark does not list empty files or names
-    that start with ``_`` or ``.``, so these stay unseen.
+    Text files are read in splits, whatever their size. Names that start with ``_`` or ``.`` are
+    hidden, as everywhere in Spark, so a sender can use them while it is still uploading.
     """
 
     def __init__(self, spark: SparkSession, root: str, feeds: Sequence[Feed] = FEEDS):
         super().__init__(feeds)
-        self._spark, self._root = spark, root
+        file_system, path = hadoop_path(spark, root)
+        self._spark, self._root = spark, file_system.makeQualified(path)
         self._files = self._scan("binaryFile")
 
     def listing(self) -> DataFrame:
+        # A scan gives no row for an empty file, so those come from Spark's listing, without a time.
+        uris = pa.table({"uri": pa.array(self._files.inputFiles(), pa.string())})
+        paths = self._spark.createDataFrame(uris).select(self._file_path("uri"))
         modified_at = wall_time("unix_micros(modificationTime)").alias("modified_at")
-        return self._files.select("file_path", modified_at)
+        return paths.join(self._files.select("file_path", modified_at), "file_path", "left")
 
     def records(self, wanted: DataFrame, feed: Feed) -> DataFrame:
         # Spark applies a test of the path to its listing, so files of other dates are not opened.
         dates = [day for (day,) in wanted.select("business_date").distinct().collect()]
         is_due = is_one_of(date_in_name("file_path", feed.pattern), dates)
         paths = wanted.select("file_path")
-        if feed.file_format != "text":
+        if feed.file_format == "text":
+            lines = skew_join(self._lines(is_due), paths, ["file_path"], "left_semi")
+            records = read_text_lines(lines, feed)
+        else:
             files = self._files.where(is_due).selectExpr("file_path", "content AS file_bytes")
-            return read_records(files.join(paths, "file_path", "left_semi"), feed)
-        lines = (
-            self._scan("text", lineSep="\n")
-            .where(is_due)
-            .selectExpr(
-                "file_path",
-                "value AS line",
-                "struct(_metadata.file_block_start, monotonically_increasing_id()) AS line_order",
-            )
+            records = read_workbooks(files.join(paths, "file_path", "left_semi"), feed)
+        empty = wanted.where("modified_at IS NULL").selectExpr(
+            "file_path", "'unreadable_file' AS reason", "'empty file' AS detail"
         )
-        lines = skew_join(lines, paths, ["file_path"], "left_semi")
-        return _labelled(read_text_lines(lines, feed), feed)
+        return _labelled(union_all([records, empty], fill_missing=True), feed)
+
+    def _lines(self, is_due: Column) -> DataFrame:
+        order = "struct(_metadata.file_block_start, monotonically_increasing_id()) AS line_order"
+        lines = self._scan("text", lineSep="\n").where(is_due)
+        return lines.selectExpr("file_path", "value AS line", order)
 
     def _scan(self, file_format: str, **options: str) -> DataFrame:
-        """Read the drop folders, but not the archives, and add ``file_path`` from the root."""
-        file_system, root = hadoop_path(self._spark, self._root)
-        prefix = file_system.makeQualified(root).toString().rstrip("/") + "/"
-        folders = prefix + "{data,*/data}"
+        """Read the drop folders, but not the archives, and add ``file_path``."""
+        folders = self._root.toString().rstrip("/") + "/{data,*/data}"
         scan = self._spark.read.load(folders, file_format, recursiveFileLookup=True, **options)
-        full_path = "url_decode(replace(_metadata.file_path, '+', '%2B'))"
-        relative = F.expr(f"substr({full_path}, {len(prefix) + 1})")
-        return scan.withColumn("file_path", F.regexp_replace(relative, "^data/", "./data/"))
+        return scan.select("*", self._file_path("_metadata.file_path"))
+
+    def _file_path(self, uri: str) -> Column:
+        """A file's path from the root."""
+        escaped = f"replace(regexp_replace({uri}, '^[^/]*(//[^/]*)?', ''), '+', '%2B')"
+        root = self._root.toUri().getPath().rstrip("/") + "/"
+        relative = F.expr(f"substr(url_decode({escaped}), {len(root) + 1})")
+        return F.regexp_replace(relative, "^data/", "./data/").alias("file_path")
 
 
 def open_feeds(spark: SparkSession, settings: Settings) -> FeedTables | FeedFiles:

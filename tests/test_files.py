@@ -13,7 +13,7 @@ import pytest
 from cardsieve.plans.intake import take_in
 from cardsieve.queries import files
 from cardsieve.settings import BLACKLIST_FILES, TERMINAL_FILES, TRANSACTION_FILES
-from cardsieve.sources.feeds import DropFolders, FileTable
+from cardsieve.sources.feeds import DropFolders, FileTable, dropped_files
 from cardsieve.sources.warehouse import Warehouse
 from cardsieve.tables import ARCHIVED_FILES, FILE_QUARANTINE, LANDED_FILES, LANDING_FILES
 from tests.feed_files import (
@@ -152,6 +152,8 @@ DELIVERY = {
     ),
     "a/data/transactions_02032024.txt": (transactions_file(), "staged", 0),
     "a/data/transactions_03032024.txt": (transactions_file(*LINES) + b"\xff", "unreadable", None),
+    "a/data/transactions_04032024.txt": (transactions_file(*LINES), "superseded", None),
+    "a/data/z/transactions_04032024.txt": (b"", "unreadable", None),
     "a/data/transactions_31022024.txt": (transactions_file(), "bad_date", None),
     "a/data/transactions_01032024.txt.bak": (transactions_file(), "ignored", None),
     "б/data/transactions_01032024.txt": (transactions_file(LINES[0]), "staged", 1),
@@ -180,7 +182,7 @@ def test_intake_stages_each_file_once(spark, tmp_path, form):
     feeds = (TRANSACTION_FILES, TERMINAL_FILES, BLACKLIST_FILES)
     assert [warehouse.read(feed.landed).count() for feed in feeds] == [302, 2, 0]
     reasons = bag(warehouse.read(FILE_QUARANTINE).select("reason"))
-    assert reasons == {("malformed_line",): 1, ("unreadable_file",): 2}
+    assert reasons == {("malformed_line",): 1, ("unreadable_file",): 3}
     dated = [(path,) for path, status, _ in outcomes if status not in ("ignored", "bad_date")]
     assert_same_rows(warehouse.read(ARCHIVED_FILES).select("file_path"), dated)
 
@@ -192,7 +194,7 @@ def test_a_single_drop_folder_is_read_without_opening_files_of_loaded_dates(spar
     take_in(warehouse, DropFolders(spark, root))
     drop(tmp_path / "landing", {new: transactions_file(LINES[1])})
     source = DropFolders(spark, root)
-    wanted = frame(spark, "file_path string, business_date date", [(f"./{new}", day("03-02"))])
+    wanted = dropped_files(source.listing()).where(f"file_path = './{new}'")
     records = source.records(wanted, TRANSACTION_FILES)
     take_in(warehouse, source)
     landed = warehouse.read(TRANSACTION_FILES.landed).select("source_path")
