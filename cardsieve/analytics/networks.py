@@ -2,13 +2,15 @@
 
 from __future__ import annotations
 
+from dataclasses import replace
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from cardsieve.functions.sql import exprs
 from cardsieve.operators import graphs
 from cardsieve.operators.activity import Activity
-from cardsieve.operators.skew import HotKeys, Lookup, skew_join
+from cardsieve.operators.skew import Lookup, RepeatedJoin, skew_join
 from cardsieve.rules.directory import Directory
 from cardsieve.session import materialize
 
@@ -65,7 +67,6 @@ def terminal_risk(activity: Activity, risky_cards: DataFrame, passes: int = 10)
     edges = _edges(activity.rows).distinct()
     edges = skew_join(edges, risky_cards.selectExpr("card", "1D AS seed"), ["card"], "left")
     edges = materialize(edges.fillna({"seed": 0.0}))
-    hot_cards, hot_terminals = HotKeys(edges, ["card"]), HotKeys(edges, ["terminal"])
 
     def per_terminal(rows: DataFrame, card_risk: str) -> DataFrame:
         totals = exprs("count(*) AS card_count", f"avg({card_risk}) AS risk")
@@ -75,26 +76,26 @@ def terminal_risk(activity: Activity, risky_cards: DataFrame, passes: int = 10)
     cards = Lookup.of(edges.select("card", "seed").distinct(), "card")
     terminals = Lookup.of(per_terminal(edges, "seed"), "terminal")
     risks = terminals.rows
-    for done in range(1, passes):
-        card_risks = (
-            terminals.narrowed(risks)
-            .attach(edges, hot_terminals, spread_by="card")
-            .groupBy("card")
-            .agg(F.expr("(max(seed) + avg(risk)) / 2 AS card_risk"))
-        )
-        spread = cards.narrowed(card_risks).attach(edges, hot_cards, spread_by="terminal")
-        risks = per_terminal(spread, "card_risk")
-        if done % PASSES_PER_CHECKPOINT == 0:
-            risks = materialize(risks)
+    with (
+        RepeatedJoin(edges, "terminal", spread_by="card") as by_terminal,
+        RepeatedJoin(edges, "card", spread_by="terminal") as by_card,
+    ):
+        for left in reversed(range(passes - 1)):
+            card_risks = (
+                by_terminal.to(replace(terminals, rows=risks))
+                .groupBy("card")
+                .agg(F.expr("(max(seed) + avg(risk)) / 2 AS card_risk"))
+            )
+            risks = per_terminal(by_card.to(replace(cards, rows=card_risks)), "card_risk")
+            if left % PASSES_PER_CHECKPOINT == 0:
+                risks = materialize(risks)
     return risks
 
 
 def reject_core(activity: Activity, min_degree: int = 3) -> DataFrame:
     """The largest set of cards and terminals that each meet ``min_degree`` others in rejects."""
-    core = graphs.bipartite_core(_edges(activity.rows.where("rejected")), min_degree)
-    return graphs.degrees(core).selectExpr(
-        "side AS node_type", "node AS node_id", "degree AS core_degree"
-    )
+    core = graphs.core_degrees(_edges(activity.rows.where("rejected")), min_degree)
+    return core.selectExpr("side AS node_type", "node AS node_id", "degree AS core_degree")
 
 
 def _edges(transactions: DataFrame) -> DataFrame:

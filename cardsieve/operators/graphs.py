@@ -2,20 +2,14 @@
 
 from __future__ import annotations
 
-from collections import defaultdict
 from functools import reduce
-from itertools import permutations
 
-import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from cardsieve.functions.sql import exprs
-from cardsieve.operators.skew import HotKeys, Lookup, skew_join
-from cardsieve.session import materialize, materialize_and_count, runs_on_executors, union_all
-
-# The most memberships that a component may have to be searched inside one task.
-LOCAL_SEARCH_ROWS = 500_000
+from cardsieve.operators.skew import Lookup, RepeatedJoin, row_bytes, skew_join
+from cardsieve.session import materialize, materialize_and_count, materialize_and_total, union_all
 
 
 def connected_components(edges: DataFrame) -> DataFrame:
@@ -70,91 +64,97 @@ def shared_memberships(memberships: DataFrame) -> DataFrame:
     return skew_join(memberships, shared, ["token"]).distinct()
 
 
-def nearest_sources(
-    memberships: DataFrame, sources: DataFrame, local_rows: int = LOCAL_SEARCH_ROWS
-) -> DataFrame:
+def nearest_sources(memberships: DataFrame, sources: DataFrame) -> DataFrame:
     """For each ``node`` that reaches one of ``sources``: the ``hops`` and the nearest ``source``.
 
-    Nodes that share a token are one hop apart; ties go to the least source. A search across the
-    cluster costs one pass per hop, which long thin chains make slow. Components of at most
-    ``local_rows`` memberships are therefore each searched inside a task, and only larger ones hop
-    by hop.
+    Nodes that share a token are one hop apart; ties go to the least source. The search runs on the
+    graph of nodes and tokens, whose unbranched chains are first shortened to single routes. In each
+    pass only the vertices that have just come closer to a source offer themselves to the others.
     """
-    sources = materialize(sources.select("node").distinct())
-    links = materialize(shared_memberships(memberships))
-    labelled = skew_join(links, connected_components(links), ["node"])
-    labelled = skew_join(labelled, sources.selectExpr("node", "true AS seed"), ["node"], "left")
-    labelled = materialize(labelled.select("component", "node", "token", "seed").fillna(False))
-    searched = (
-        labelled.groupBy("component")
-        .agg(*exprs(f"count(*) <= {local_rows} AS is_small", "bool_or(seed) AS has_seed"))
-        .where("has_seed")
+    origins = sources.selectExpr(
+        "'n' || node AS vertex", "0L AS distance", "node AS source", "true AS improved"
+    )
+    best, frontier = _store_marked(origins.distinct(), "improved")
+    edges = shared_memberships(memberships).selectExpr(
+        "stack(2, 'n' || node, 't' || token, 't' || token, 'n' || node) AS (tail, head)"
     )
-    sized = skew_join(labelled, searched, ["component"])
-    near = (
-        sized.where("is_small")
-        .groupBy("component")
-        .applyInPandas(_search_component, "node string, hops int, source string")
+    routes = _routes(materialize(edges), junctions=best.select("vertex"))
+    with RepeatedJoin(routes.select("tail", "vertex", "length"), "vertex", "tail") as leading:
+        while frontier.size:
+            offers = leading.to(frontier).selectExpr(
+                "tail AS vertex", "distance + length AS distance", "source", "improved"
+            )
+            # What was known before wins a tie, so only a better offer counts as improved.
+            closest = (
+                offers.unionByName(best.withColumn("improved", F.lit(False)))
+                .groupBy("vertex")
+                .agg(F.expr("min(struct(distance, source, improved)) AS closest"))
+            )
+            best, frontier = _store_marked(closest.select("vertex", "closest.*"), "improved")
+    return best.where("startswith(vertex, 'n')").selectExpr(
+        "substr(vertex, 2) AS node", "int(distance DIV 2) AS hops", "source"
     )
-    themselves = sources.selectExpr("node", "0 AS hops", "node AS source")
-    far = _search_by_hops(sized.where("NOT is_small").select("node", "token", "seed"))
-    return union_all([themselves, near, *far])
-
-
-@runs_on_executors
-def _search_component(links: pd.DataFrame) -> pd.DataFrame:
-    """Breadth-first search from all seeds at once, least seed first; seeds give no row."""
-    tokens, members = defaultdict(list), defaultdict(list)
-    for node, token in zip(links["node"], links["token"]):
-        tokens[node].append(token)
-        members[token].append(node)
-    seeds = sorted(set(links["node"][links["seed"]]))
-    queue, seen = [(seed, 0, seed) for seed in seeds], set(seeds)
-    for node, hops, source in queue:
-        for token in tokens[node]:
-            reached = set(members.pop(token, ())) - seen
-            seen |= reached
-            queue.extend((member, hops + 1, source) for member in reached)
-    return pd.DataFrame(queue[len(seeds) :], columns=["node", "hops", "source"])
-
-
-def _search_by_hops(links: DataFrame) -> list[DataFrame]:
-    """The same search as joins: one table of newly reached nodes per hop."""
-    links, reached = materialize_and_count(links)
-    levels = [links.where("seed").selectExpr("node", "0 AS hops", "node AS source").distinct()]
-    while reached:
-        nearest = F.expr("min(source) AS source")
-        tokens = skew_join(links, levels[-1], ["node"]).groupBy("token").agg(nearest)
-        neighbours = skew_join(links, tokens, ["token"]).groupBy("node").agg(nearest)
-        # A neighbour that was reached before can only lie in one of the last two levels.
-        known = union_all(levels[-2:])
-        level, reached = materialize_and_count(
-            neighbours.join(known, "node", "left_anti").withColumn("hops", F.lit(len(levels)))
+
+
+def _routes(edges: DataFrame, junctions: DataFrame) -> DataFrame:
+    """Follow each ``(tail, head)`` edge to the ``vertex`` where its chain ends, ``length`` away.
+
+    A chain runs through the vertices with two neighbours that are not among ``junctions``. Every
+    pass doubles the unfinished routes. If a pass finishes none, the rest only go round in circles.
+    """
+    passages = (
+        edges.groupBy(F.expr("tail AS vertex"))
+        .agg(*exprs("count(*) AS degree", "min(head) AS one", "max(head) AS other"))
+        .where("degree = 2")
+        .join(junctions, "vertex", "left_anti")
+    )
+    begun = skew_join(edges.selectExpr("*", "head AS vertex"), passages, ["vertex"], "left")
+    begun = begun.selectExpr(
+        "tail", "head", "vertex", "IF(one = tail, other, one) AS onward", "1L AS length"
+    )
+    is_unfinished = "int(onward IS NOT NULL)"
+    (routes, unfinished), before = materialize_and_total(begun, is_unfinished), 0
+    while unfinished not in (0, before):
+        sequels = routes.selectExpr(
+            "tail AS vertex", "head AS onward", "struct(vertex, onward, length) AS sequel"
         )
-        levels.append(level)
-    return levels[1:]
+        doubled = skew_join(routes, sequels, ["vertex", "onward"]).selectExpr(
+            "tail", "head", "sequel.vertex", "sequel.onward", "length + sequel.length AS length"
+        )
+        extended, before = routes.where("onward IS NULL").unionByName(doubled), unfinished
+        routes, unfinished = materialize_and_total(extended, is_unfinished)
+    return routes.where("onward IS NULL")
 
 
-def degrees(edges: DataFrame) -> DataFrame:
-    """Count the edges of each node of a two-column, bipartite edge table.
+def core_degrees(edges: DataFrame, min_degree: int) -> DataFrame:
+    """The nodes left when those with under ``min_degree`` distinct edges are removed repeatedly.
 
-    ``side`` is the name of the node's column.
+    ``edges`` has two columns, one for each side of a bipartite graph. The result has ``side``, the
+    name of the node's column, ``node`` and its ``degree`` within the core. Edges are never
+    rewritten: a pass lowers the degrees of the neighbours of the nodes that it removes.
     """
-    ends = ", ".join(f"'{side}', {side}" for side in edges.columns)
-    nodes = edges.selectExpr(f"stack(2, {ends}) AS (side, node)")
-    return nodes.groupBy("side", "node").agg(F.expr("count(*) AS degree"))
-
-
-def bipartite_core(edges: DataFrame, min_degree: int) -> DataFrame:
-    """The distinct edges left when nodes with fewer than ``min_degree`` are removed repeatedly."""
-    core = materialize(edges.distinct())
-    hot = {side: HotKeys(core, [side]) for side in edges.columns}
-    while True:
-        weak = Lookup.of(degrees(core).where(f"degree < {min_degree}"), "node")
-        if weak.size == 0:
-            return core
-        for side, other_side in permutations(edges.columns):
-            nodes = weak.rows.where(f"side = '{side}'").selectExpr(f"node AS {side}")
-            dropped = weak.narrowed(nodes, side)
-            core = dropped.attach(core, hot[side], "left_anti", spread_by=other_side)
-        core = materialize(core)
+    edges, (left, right) = materialize(edges.distinct()), edges.columns
+    changes = edges.selectExpr(
+        f"stack(2, '{left}', {left}, '{right}', {right}) AS (side, vertex)", "1L AS degree"
+    )
+
+    def losses(ends: RepeatedJoin, weak: Lookup, side: str, other: str) -> DataFrame:
+        removed = weak.rows.where(f"side = '{side}'").selectExpr(f"vertex AS {side}")
+        cut = ends.to(Lookup(removed, [side], weak.size))
+        return cut.selectExpr(f"'{other}' AS side", f"{other} AS vertex", "-1L AS degree")
+
+    with RepeatedJoin(edges, left, right) as lefts, RepeatedJoin(edges, right, left) as rights:
+        while True:
+            # A node removed earlier sums to less than 0, and one with 0 has no edge left to cut.
+            summed = changes.groupBy("side", "vertex").agg(F.expr("sum(degree) AS degree"))
+            degrees, weak = _store_marked(summed.where("degree > 0"), f"degree < {min_degree}")
+            if not weak.size:
+                return degrees.withColumnRenamed("vertex", "node")
+            lost = losses(lefts, weak, left, right), losses(rights, weak, right, left)
+            changes = union_all([degrees.where(f"degree >= {min_degree}"), *lost])
+
+
+def _store_marked(vertices: DataFrame, mark: str) -> tuple[DataFrame, Lookup]:
+    """Store the rows, and in the same pass measure those that meet the SQL condition ``mark``."""
+    stored, size = materialize_and_total(vertices, f"IF({mark}, {row_bytes(vertices)}, 0)")
+    return stored, Lookup(stored.where(mark), ["vertex"], size)

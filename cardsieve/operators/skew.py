@@ -20,6 +20,7 @@ from collections.abc import Sequence
 from dataclasses import dataclass
 from functools import partial
 
+from pyspark import StorageLevel
 from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType
@@ -74,6 +75,18 @@ class HotKeys:
         counts = ", ".join(f"{key}L, {len(cuts) + 1}" for key, cuts in by_weight)
         return F.expr(f"IF({self._is_hot}, map({counts})[{self._fingerprint}], 1)")
 
+    def salted(self, rows: DataFrame, spread_by: str) -> DataFrame:
+        """Add ``salt``: the piece of its key that the row goes to.
+
+        It is a hash of ``spread_by`` and not a random number, so a task that is run again sends
+        every row to the same place.
+        """
+        return rows.withColumn("salt", F.pmod(F.hash(spread_by), self.pieces()))
+
+    def copied(self, rows: DataFrame) -> DataFrame:
+        """Each row once for every ``salt`` of its key."""
+        return rows.withColumn("salt", F.explode(F.sequence(F.lit(0), self.pieces() - 1)))
+
     def sliced(self, rows: DataFrame) -> DataFrame:
         """Add ``slice``: :data:`UNCUT`, or a number that never falls along the hot key's order.
 
@@ -150,13 +163,15 @@ class Lookup:
     @classmethod
     def of(cls, rows: DataFrame, *on: str) -> Lookup:
         """Compute ``rows`` once, into shared storage, and measure them in the same pass."""
-        widths = [
-            f"coalesce(octet_length({name}), 0) + 16L" if sql_type == "string" else "16L"
-            for name, sql_type in rows.dtypes
-        ]
-        stored, size = materialize_and_total(rows, " + ".join(widths))
+        stored, size = materialize_and_total(rows, row_bytes(rows))
         return cls(stored, on, size)
 
+    @classmethod
+    def of_stored(cls, rows: DataFrame, *on: str) -> Lookup:
+        """Measure ``rows`` that are stored already."""
+        [(size,)] = rows.selectExpr(f"coalesce(sum({row_bytes(rows)}), 0)").collect()
+        return cls(rows, on, size)
+
     @classmethod
     def each(cls, **rows_by_key: DataFrame) -> list[Lookup]:
         """One lookup for each key, computed side by side."""
@@ -187,18 +202,54 @@ class Lookup:
         condition: str = "true",
         spread_by: str = "trans_id",
     ) -> DataFrame:
-        """Join ``facts`` to this table by an inner or any left join, with a further ``condition``.
-
-        The salt is a hash of ``spread_by`` and not a random number, so a task that is run again
-        sends every row to the same place.
-        """
+        """Join ``facts`` to this table by an inner or any left join, with a further condition."""
         if self.fits_broadcast:
             return _join(facts, F.broadcast(self.rows), self.on, how, condition=condition)
-        salted = facts.withColumn("salt", F.pmod(F.hash(spread_by), hot.pieces()))
-        copies = self.rows.withColumn("salt", F.explode(F.sequence(F.lit(0), hot.pieces() - 1)))
+        salted, copies = hot.salted(facts, spread_by), hot.copied(self.rows)
         return _join(salted, copies, [*self.on, "salt"], how, condition=condition).drop("salt")
 
 
+class RepeatedJoin:
+    """Stored ``rows`` that a loop joins by ``key`` to one lookup after another.
+
+    Once a lookup is too large to broadcast, the rows are dealt out by key, with hot keys salted,
+    and stay on the executors' disks until the ``with`` block ends. From then on only lookups are
+    shuffled. A lost executor's share is read again from the stored rows.
+    """
+
+    def __init__(self, rows: DataFrame, key: str, spread_by: str):
+        self._rows, self._on, self._spread_by = rows, [key, "salt"], spread_by
+        self._hot = HotKeys(rows, [key])
+        self._dealt: DataFrame | None = None
+
+    def __enter__(self) -> RepeatedJoin:
+        return self
+
+    def __exit__(self, *_: object) -> None:
+        if self._dealt is not None:
+            self._dealt.unpersist()
+
+    def to(self, lookup: Lookup) -> DataFrame:
+        """The inner join of the rows with ``lookup``."""
+        if lookup.fits_broadcast:
+            return lookup.attach(self._rows, self._hot)
+        if self._dealt is None:
+            salted = self._hot.salted(self._rows, self._spread_by)
+            dealt = salted.repartition(parallelism(salted.sparkSession), *self._on)
+            self._dealt = dealt.sortWithinPartitions(*self._on).persist(StorageLevel.DISK_ONLY)
+            # Spark knows how kept rows are partitioned only after it has computed them.
+            self._dealt.count()
+        return _join(self._dealt, self._hot.copied(lookup.rows), self._on, "inner").drop("salt")
+
+
+def row_bytes(rows: DataFrame) -> str:
+    """SQL for about how many bytes a row of strings and numbers takes in a broadcast."""
+    return " + ".join(
+        f"coalesce(octet_length({name}), 0) + 16L" if sql_type == "string" else "16L"
+        for name, sql_type in rows.dtypes
+    )
+
+
 def skew_join(
     left: DataFrame,
     right: DataFrame,

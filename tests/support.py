@@ -128,10 +128,23 @@ def assert_matches_sql(result: DataFrame, sql: str, folder: str | Path) -> int:
     return len(expected)
 
 
-def final_plan(rows: DataFrame) -> str:
-    """Run a DataFrame and return the physical plan that adaptive execution ended with."""
+def final_plan(rows: DataFrame, whole: bool = False) -> str:
+    """Run a DataFrame and return the physical plan that adaptive execution ended with.
+
+    The ``whole`` plan also has the plans that it began with, those of kept rows included.
+    """
     rows.collect()
-    return rows._jdf.queryExecution().executedPlan().toString().split("== Initial Plan ==")[0]
+    plan = rows._jdf.queryExecution().executedPlan().toString()
+    return plan if whole else plan.split("== Initial Plan ==")[0]
+
+
+@contextmanager
+def scratch_steps(spark) -> Iterator[set[Path]]:
+    """Once the block has ended, the intermediate tables that it wrote."""
+    shared, written = Path(spark.conf.get("spark.checkpoint.dir")), set()
+    before = set(shared.glob("cardsieve-step-*"))
+    yield written
+    written |= set(shared.glob("cardsieve-step-*")) - before
 
 
 @contextmanager

@@ -1,9 +1,11 @@
 """Graph operators on shapes that stress them: long paths, hubs and slow peeling."""
 
-import pytest
+import re
 
 from cardsieve.operators import graphs
-from tests.support import assert_same_rows, frame
+from cardsieve.operators.skew import Lookup, RepeatedJoin
+from cardsieve.session import materialize
+from tests.support import assert_same_rows, final_plan, frame, scratch_steps
 
 
 def test_a_long_path_and_a_hub_are_one_component_each(spark):
@@ -16,21 +18,45 @@ def test_a_long_path_and_a_hub_are_one_component_each(spark):
     assert all(row.node[0] == row.component[0] for row in labels)
 
 
-@pytest.mark.parametrize("local_rows", [graphs.LOCAL_SEARCH_ROWS, 0], ids=["in_task", "by_hops"])
-def test_the_nearest_source_wins_and_ties_go_to_the_least(spark, local_rows):
-    groups = ["ab", "bc", "cd", "dz", "cef", "ef", "ab", "mn", "s"]
+def test_the_nearest_source_wins_and_ties_go_to_the_least(spark):
+    groups = ["ab", "bc", "cd", "dz", "cef", "ef", "ab", "mn", "s", "uv", "vw", "wu"]
     memberships = [(node, group) for group in groups for node in group]
     reached = graphs.nearest_sources(
         frame(spark, "node string, token string", memberships),
         frame(spark, "node string", zip("zasa")),
-        local_rows,
     )
     expected = "a0a z0z s0s b1a d1z c2a e3a f3a".split()
     assert_same_rows(reached, [(node, int(hops), source) for node, hops, source in expected])
 
 
-def test_the_core_is_what_survives_repeated_peeling(spark):
+def test_a_long_chain_that_ends_in_a_hub_takes_few_passes(spark):
+    chain = [(f"p{n + step}", f"link {n}") for n in range(500) for step in (0, 1)]
+    hub = [(f"h{n}", "hub") for n in range(3000)]
+    memberships = frame(spark, "node string, token string", [*chain, ("p500", "hub"), *hub])
+    with scratch_steps(spark) as written:
+        reached = graphs.nearest_sources(memberships, frame(spark, "node string", [("p0",)]))
+    expected = [(f"p{n}", n, "p0") for n in range(501)] + [(node, 501, "p0") for node, _ in hub]
+    assert_same_rows(reached, expected)
+    assert len(written) <= 16
+
+
+def test_the_core_is_what_survives_repeated_peeling_and_edges_are_written_once(spark):
     square = [(card, terminal) for card in "12" for terminal in "12"]
-    tail = [("2", "3"), ("3", "3"), ("3", "4"), ("3", "4")]
-    edges = frame(spark, "card string, terminal string", square + tail)
-    assert_same_rows(graphs.bipartite_core(edges, 2), square)
+    tail = [("2", "3"), ("3", "3"), ("3", "4"), ("3", "4"), ("5", "5")]
+    with scratch_steps(spark) as written:
+        core = graphs.core_degrees(frame(spark, "card string, terminal string", square + tail), 2)
+    assert_same_rows(core, [(side, node, 2) for side in ("card", "terminal") for node in "12"])
+    assert sum("card" in spark.read.parquet(str(step)).columns for step in written) == 1
+
+
+class TestNothingBroadcast:
+    def test_a_loop_shuffles_its_lookups_but_not_its_edges(self, spark, as_if_huge):
+        edges = spark.range(3000).selectExpr("IF(id % 3 = 0, 0, id % 500) card", "id terminal")
+        risks = Lookup.of(spark.range(500).selectExpr("id AS card", "id / 500 AS risk"), "card")
+        with RepeatedJoin(materialize(edges), "card", spread_by="terminal") as by_card:
+            for _ in range(2):
+                joined = by_card.to(risks)
+                plan = final_plan(joined, whole=True)
+                assert "InMemoryTableScan" in plan and joined.count() == 3000
+                shuffled = re.findall(r"hashpartitioning\(([a-z_]+).*ENSURE_REQUIREMENTS", plan)
+                assert set(shuffled) == {"right_card"}
