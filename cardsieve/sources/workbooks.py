@@ -8,6 +8,7 @@ from __future__ import annotations
 
 import io
 import posixpath
+import re
 import zipfile
 import zlib
 from collections.abc import Collection, Iterator, Sequence
@@ -142,7 +143,16 @@ def _column_number(address: str) -> int:
 def _joined_text(item: ElementTree.Element) -> str:
     """Plain text or its formatted pieces, without phonetic hints."""
     holders = [item, *_children(item, "r")]
-    return "".join(piece.text or "" for holder in holders for piece in _children(holder, "t"))
+    pieces = (piece.text or "" for holder in holders for piece in _children(holder, "t"))
+    return "".join(map(_unescaped, pieces))
+
+
+def _unescaped(text: str) -> str:
+    """Read each ``_xHHHH_`` as the UTF-16 code unit that it stands for."""
+    if "_x" not in text:
+        return text
+    units = re.sub("_x([0-9A-Fa-f]{4})_", lambda escape: chr(int(escape[1], 16)), text)
+    return units.encode("utf-16-le", "surrogatepass").decode("utf-16-le", "replace")
 
 
 def _cell_value(cell: ElementTree.Element, shared: Sequence[str]) -> Cell:
@@ -154,7 +164,7 @@ def _cell_value(cell: ElementTree.Element, shared: Sequence[str]) -> Cell:
         return shared[int(stored)]
     if stored and kind == "n":
         return Decimal(stored)
-    return stored
+    return _unescaped(stored)
 
 
 def _as_text(value: Cell | None, is_date: bool) -> str | None:

@@ -15,6 +15,7 @@ from cardsieve.queries import files
 from cardsieve.settings import BLACKLIST_FILES, TERMINAL_FILES, TRANSACTION_FILES
 from cardsieve.sources.feeds import DropFolders, FileTable, dropped_files
 from cardsieve.sources.warehouse import Warehouse
+from cardsieve.sources.workbooks import sheet_values
 from cardsieve.tables import ARCHIVED_FILES, FILE_QUARANTINE, LANDED_FILES, LANDING_FILES
 from tests.feed_files import (
     TEXT_HEADER,
@@ -128,6 +129,13 @@ def test_workbooks_survive_a_round_trip_in_any_layout(spark, tmp_path):
     assert_same_rows(faults, [(folder, "unreadable_file") for folder in unreadable])
 
 
+@pytest.mark.parametrize("inline", [False, True])
+def test_escaped_characters_in_workbooks_are_decoded(inline):
+    texts = {"a_x000D_b": "a\rb", "_x005F_x0041_": "_x0041_", "_xD83D__xde00_": "😀", "_x1": "_x1"}
+    content = workbook([["text"], *zip(texts)], inline=inline)
+    assert sheet_values(content, ["text"]) == [[text] for text in texts.values()]
+
+
 def test_listing_dates_are_serial_numbers_or_exact_text(spark, tmp_path):
     dates = {
         45352: day("03-01"),
