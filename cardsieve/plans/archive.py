@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from cardsieve.functions.paths import backup_path
 from cardsieve.operators.skew import skew_join
-from cardsieve.session import concurrently
+from cardsieve.session import concurrently, materialize
 from cardsieve.settings import FEEDS, Feed
 from cardsieve.sources.feeds import FILE_IDENTITY, dropped_files
 from cardsieve.sources.warehouse import Draft, Warehouse
@@ -42,9 +42,9 @@ def archive_deliveries(
     or ``changed``. Of the files that share a backup name the greatest path ``is_kept``. Contents
     are compared by their SHA-256, so no file's bytes are shuffled.
     """
-    files = dropped_files(landing, feeds)
     summary = ["sha2(file_bytes, 256) AS digest", "length(file_bytes) AS size_bytes"]
-    pending = unarchived(warehouse, files.selectExpr("* EXCEPT (file_bytes)", *summary))
+    files = dropped_files(landing, feeds).selectExpr("* EXCEPT (file_bytes)", *summary)
+    pending = materialize(unarchived(warehouse, files))
     backups = landing.where("file_path LIKE '%.backup'").selectExpr(
         "file_path AS archive_path", "sha2(file_bytes, 256) AS backup_digest"
     )
@@ -59,7 +59,10 @@ def archive_deliveries(
     )
     logged, marks = concurrently(
         warehouse.spark,
-        [lambda: warehouse.draft(ARCHIVE_LOG, log), lambda: draft_archive(warehouse, files)],
+        [
+            lambda: warehouse.draft(ARCHIVE_LOG, log),
+            lambda: warehouse.draft(ARCHIVED_FILES, pending),
+        ],
     )
     warehouse.publish(logged, marks)
     return warehouse.preview(logged)

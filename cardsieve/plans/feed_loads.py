@@ -3,6 +3,10 @@
 Several dates are prepared in one pass over the files and then published one by one. Publishing a
 date replaces its feeds' staging tables, extends their facts or histories, moves their watermarks
 and records their files in a single step, so a date is loaded exactly once.
+
+A file may still turn up for a date that is done: from another office, under a greater path, or with
+changed content. A fact then gains those of its rows that it lacks. A history takes the file only if
+no later list has been applied, so that no period is ever inverted. No watermark moves back.
 """
 
 from __future__ import annotations
@@ -14,6 +18,7 @@ from itertools import batched, chain
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from cardsieve import tables
 from cardsieve.functions.times import is_one_of
@@ -78,8 +83,8 @@ class FeedLoad:
         """Each date's accepted rows, as a replacement of the staging table."""
         return _each_replacing(self._accepted, self._dates)
 
-    def quarantine(self) -> DatedDrafts:
-        """Each date's rejected rows, as a replacement of that date in the quarantine."""
+    def quarantine(self, loaded_until: date) -> DatedDrafts:
+        """Each date's rejected rows; they replace any that merely staging the date has left."""
         source = self._feed.source
         if self._refused.folders:
             conflicts = self._warehouse.preview(self._refused).selectExpr(
@@ -89,14 +94,17 @@ class FeedLoad:
         else:
             rows = self._screened.where("reason IS NOT NULL")
         parts = _by_date(self._warehouse.draft(self._feed.quarantine, rows), self._dates)
-        return {day: part.replacing(business_date=[day]) for day, part in parts.items()}
+        return {
+            day: part.replacing(business_date=[day]) if day > loaded_until else part
+            for day, part in parts.items()
+        }
 
     def target(self) -> DatedDrafts:
         """What each date's staged rows make of the feed's history, or add to its fact."""
         warehouse, feed, table = self._warehouse, self._feed, self._feed.target
         stored = warehouse.read(table)
         offered = warehouse.preview(self._accepted).withColumnsRenamed(dict(feed.mapping))
-        if "deleted_flg" not in table.columns:
+        if not table.is_history:
             added = absent_rows(offered, stored, table.key)
             return _by_date(warehouse.draft(table, added), self._dates)
         states = apply_daily_lists(stored, offered, self._dates, table.key[0], feed.null_safe)
@@ -126,20 +134,24 @@ def prepare_dates(
     They are written ``settings.dates_per_pass`` at a time.
     """
     source = open_feeds(warehouse.spark, settings)
+    known = warehouse.read(tables.LOADED_FILES)
+    staged = known.where("status = 'staged'").groupBy("feed").agg(F.max("business_date"))
+    reached = {feed.name: date.min for feed in settings.feeds} | dict(staged.collect())
+    applied = {feed.name: reached[feed.name] for feed in settings.feeds if feed.target.is_history}
     watermarks, delivery = concurrently(
         warehouse.spark,
-        [
-            lambda: seed_watermarks(warehouse, settings),
-            lambda: source.fetch(warehouse.read(tables.LOADED_FILES)),
-        ],
+        [lambda: seed_watermarks(warehouse, settings), lambda: source.fetch(known, applied)],
     )
     calendar = delivery.calendar
     for dates in batched(calendar, settings.dates_per_pass):
         states = {}
         for day in dates:
-            moved = [feed.staging.name for feed in settings.feeds if feed.name in calendar[day]]
-            watermarks = states[day] = watermarks | dict.fromkeys(moved, _midnight(day))
-        written = _write_pass(warehouse, settings.feeds, delivery, states, staging_only)
+            watermarks = states[day] = watermarks | {
+                feed.staging.name: _midnight(max(day, reached[feed.name]))
+                for feed in settings.feeds
+                if feed.name in calendar[day]
+            }
+        written = _write_pass(warehouse, settings.feeds, delivery, states, reached, staging_only)
         for day in dates:
             yield PreparedDate(
                 day,
@@ -164,9 +176,13 @@ def _write_pass(
     feeds: Sequence[Feed],
     delivery: Delivery,
     watermarks: Mapping[date, Mapping[str, datetime]],
+    reached: Mapping[str, date],
     staging_only: bool,
 ) -> list[DatedDrafts]:
-    """Write every table's changes for the dates of ``watermarks``."""
+    """Write every table's changes for the dates of ``watermarks``.
+
+    ``reached`` is the last date that each feed had loaded before.
+    """
     dates = list(watermarks)
 
     def load(feed: Feed) -> list[DatedDrafts]:
@@ -174,7 +190,8 @@ def _write_pass(
         if not own:
             return []
         rows = FeedLoad(warehouse, feed, delivery.rows(feed, own), own)
-        steps = [rows.staging, rows.quarantine, *([] if staging_only else [rows.target])]
+        quarantine = partial(rows.quarantine, reached[feed.name])
+        steps = [rows.staging, quarantine, *([] if staging_only else [rows.target])]
         return concurrently(warehouse.spark, steps)
 
     def move_watermarks() -> list[DatedDrafts]:

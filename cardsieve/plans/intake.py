@@ -5,6 +5,7 @@ from __future__ import annotations
 from functools import partial
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from cardsieve.functions.paths import date_in_name
 from cardsieve.operators.skew import skew_join
@@ -13,7 +14,7 @@ from cardsieve.plans.upkeep import draft_upsert
 from cardsieve.session import concurrently, materialize, materialize_and_count
 from cardsieve.settings import Feed
 from cardsieve.sources.feeds import (
-    FILE_IDENTITY,
+    HOLDS_SLOT,
     SLOT,
     FeedFiles,
     delivered_rows,
@@ -33,20 +34,23 @@ def take_in(warehouse: Warehouse, source: FeedFiles) -> None:
 def draft_intake(warehouse: Warehouse, source: FeedFiles) -> list[Draft]:
     """Write the rows, the faults and the status of every new file.
 
-    A new file that wins the slot of an earlier one supersedes it, and the earlier file's rows are
-    withdrawn. A new file that loses to an earlier one is never read.
+    A new file that wins the slot of an earlier one supersedes it, and the earlier file's rows and
+    faults are withdrawn. So are those of a file whose content has changed; its path keeps one row.
+    A new file that loses to an earlier one is never parsed.
     """
     known = warehouse.read(LANDED_FILES)
-    holders = known.where("status IN ('staged', 'unreadable')")
-    delivery = source.fetch(seen=known, rivals=holders)
-    winners = delivery.files.where("status IN ('staged', 'unreadable')")
-    displaced, count = materialize_and_count(holders.join(winners, SLOT, "left_semi"))
-    superseded = displaced.selectExpr(
-        "* EXCEPT (status, row_count)", "'superseded' AS status", "bigint(NULL) AS row_count"
-    )
-    stale_files = displaced.select(*FILE_IDENTITY) if count else None
-    stale_rows = displaced.selectExpr("file_path AS source_path") if count else None
-    statuses = delivery.files.unionByName(superseded)
+    delivery = source.fetch(known, applied={})
+    statuses, stale_files, stale_rows = delivery.files, None, None
+    if warehouse.published(LANDED_FILES).folders:
+        resent = known.join(statuses, "file_path", "left_semi")
+        beaten = known.where(HOLDS_SLOT).join(statuses.where(HOLDS_SLOT), SLOT, "left_semi")
+        displaced, count = materialize_and_count(resent.unionByName(beaten).distinct())
+        if count:
+            superseded = displaced.join(statuses, "file_path", "left_anti").withColumns(
+                {"status": F.lit("superseded"), "row_count": F.lit(None)}
+            )
+            statuses, stale_files = statuses.unionByName(superseded), displaced.select("file_path")
+            stale_rows = stale_files.toDF("source_path")
 
     def land(feed: Feed) -> Draft:
         rows = delivered_rows(delivery.records, feed)
@@ -56,7 +60,7 @@ def draft_intake(warehouse: Warehouse, source: FeedFiles) -> list[Draft]:
         warehouse.spark,
         [
             partial(draft_upsert, warehouse, LANDED_FILES, statuses, stale_files),
-            partial(warehouse.draft, FILE_QUARANTINE, delivery.faults),
+            partial(draft_upsert, warehouse, FILE_QUARANTINE, delivery.faults, stale_files),
             *(partial(land, feed) for feed in source.feeds),
         ],
     )

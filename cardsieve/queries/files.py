@@ -40,7 +40,7 @@ def landing_folder_intake(spark: SparkSession, data_dir: str, **changes: Any) ->
     folder = DataFolder(spark, data_dir)
     warehouse, _ = folder.warehouse(**changes)
     take_in(warehouse, FileTable(folder.read(LANDING_FILES)))
-    return warehouse.read(LANDED_FILES).drop("modified_at", "office")
+    return warehouse.read(LANDED_FILES).drop("modified_at", "digest", "office")
 
 
 def archive_feed_files(spark: SparkSession, data_dir: str, **changes: Any) -> DataFrame:

@@ -51,7 +51,7 @@ def daily_run_restart(spark: SparkSession, data_dir: str, stop_after: int = 2) -
     warehouse = run_nightly(spark, settings)
 
     def counts(table: tables.Table) -> DataFrame:
-        current = "count_if(NOT deleted_flg)" if "deleted_flg" in table.columns else "bigint(NULL)"
+        current = "count_if(NOT deleted_flg)" if table.is_history else "bigint(NULL)"
         return warehouse.read(table).selectExpr(
             f"'{table.name}' AS table_name", "count(*) AS row_count", f"{current} AS current_count"
         )

@@ -27,7 +27,7 @@ def stream_landing_intake(spark: SparkSession, data_dir: str, **changes: Any) ->
     """Stage feed files as they arrive, withdrawing those that a later delivery replaces."""
     folder, warehouse = _open(spark, data_dir, **changes)
     loads.take_in_files(warehouse, _stream(folder, tables.LANDING_FILES)).catch_up()
-    return warehouse.read(tables.LANDED_FILES).drop("modified_at", "office")
+    return warehouse.read(tables.LANDED_FILES).drop("modified_at", "digest", "office")
 
 
 def stream_terminals_history(spark: SparkSession, data_dir: str, **changes: Any) -> DataFrame:

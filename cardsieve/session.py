@@ -53,6 +53,28 @@ def hadoop_path(spark: SparkSession, location: str) -> tuple[Any, Any]:
     return path.getFileSystem(spark._jsc.hadoopConfiguration()), path
 
 
+def input_files(scan: DataFrame) -> DataFrame:
+    """The ``uri`` of each file that a scan has listed. The list never leaves the JVM."""
+    spark = scan.sparkSession
+    sequences = getattr(spark._jvm, "scala.collection.immutable.ArraySeq")
+    uris = sequences.unsafeWrapArray(scan._jdf.inputFiles())
+    listed = spark._jsparkSession.createDataset(uris, _string_encoder(spark)).toDF()
+    return DataFrame(listed, spark).toDF("uri")
+
+
+def read_files(locations: DataFrame, file_format: str, schema: str, **options: str) -> DataFrame:
+    """Scan exactly the files in a one-column DataFrame. The list never leaves the JVM."""
+    spark = locations.sparkSession
+    literal = locations.toDF("path").select(F.regexp_replace("path", r"[\\{}\[\]*?]", r"\\$0"))
+    paths = getattr(literal._jdf, "as")(_string_encoder(spark)).collect()
+    reader = spark.read.format(file_format).schema(schema).options(**options)
+    return DataFrame(reader._jreader.load(paths), spark)
+
+
+def _string_encoder(spark: SparkSession) -> Any:
+    return getattr(spark._jvm, "org.apache.spark.sql.Encoders").STRING()
+
+
 def scratch_folder(spark: SparkSession, label: str) -> str:
     """Name a new folder in the shared directory given by ``spark.checkpoint.dir``.
 

@@ -4,36 +4,43 @@ A file's ``status`` is the first that applies:
 
 ``ignored``     its base name belongs to no feed
 ``bad_date``    the name holds no real date
-``superseded``  a greater path has the same office, feed and date
+``superseded``  a greater path, new or known, has the same office, feed and date; or the file is a
+                full list that arrives after a later one has been applied
 ``unreadable``  it is damaged or lacks the feed's columns
 ``staged``      its rows are loaded
+
+A delivery is a path together with a digest of its content, and is taken only once. The time of a
+file decides no more than whether it has to be hashed, so touching or restoring it changes nothing.
 """
 
 from __future__ import annotations
 
 from abc import ABC, abstractmethod
 from collections import defaultdict
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 from datetime import date
 from functools import cached_property
 
-import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cardsieve.functions.paths import date_in_name, in_drop_folder, name_matches, office_of
+from cardsieve.functions.sql import exprs
 from cardsieve.functions.times import date_array, is_one_of, parse_date, wall_time
 from cardsieve.operators.skew import skew_join
-from cardsieve.session import hadoop_path, materialize, union_all
+from cardsieve.session import hadoop_path, input_files, materialize, read_files, union_all
 from cardsieve.settings import FEEDS, Feed, Settings
 from cardsieve.sources.delimited import read_text_files, read_text_lines
 from cardsieve.sources.relational import ParquetFolder
 from cardsieve.sources.workbooks import read_workbooks
 from cardsieve.tables import LANDING_FILES
 
-# Files compete for a slot. A delivery is told from an earlier one of the same path by its time.
+# Files compete for a slot, which the winner holds even if it cannot be read.
 SLOT = ["business_date", "feed", "office"]
-FILE_IDENTITY = ["file_path", "modified_at", "feed"]
+HOLDS_SLOT = "status IN ('staged', 'unreadable')"
+
+FILE_IDENTITY = ["file_path", "digest", "feed"]
+_BINARY_FILE = "path string, modificationTime timestamp, length long, content binary"
 
 
 def identify_files(files: DataFrame, feeds: Sequence[Feed] = FEEDS) -> DataFrame:
@@ -49,20 +56,22 @@ def dropped_files(files: DataFrame, feeds: Sequence[Feed] = FEEDS) -> DataFrame:
     return identify_files(pending, feeds)
 
 
-def choose_files(listing: DataFrame, seen: DataFrame, rivals: DataFrame | None = None) -> DataFrame:
-    """The listed files not ``seen`` before, with the status they have if they prove readable.
+def choose_files(listing: DataFrame, known: DataFrame, applied: Mapping[str, date]) -> DataFrame:
+    """The listed deliveries that are not ``known``, with their status if they prove readable.
 
-    ``rivals`` are earlier files that keep their slot against a lesser path.
+    Known files keep their slot against a lesser path. ``applied`` names the feeds whose files no
+    longer count if they are dated before the given day.
     """
-    pending = skew_join(listing, seen.select(*FILE_IDENTITY), FILE_IDENTITY, "left_anti", True)
-    contenders = [part.select(*SLOT, "file_path") for part in (pending, rivals) if part is not None]
+    pending = skew_join(listing, known.select(*FILE_IDENTITY), FILE_IDENTITY, "left_anti", True)
+    contenders = (part.select(*SLOT, "file_path") for part in (pending, known.where(HOLDS_SLOT)))
     winners = union_all(contenders).groupBy(*SLOT).agg(F.expr("max(file_path) AS winner"))
+    outdated = (f"feed = '{feed}' AND business_date < DATE '{on}'" for feed, on in applied.items())
     return skew_join(pending, winners, SLOT, nulls_equal=True).selectExpr(
         *listing.columns,
-        """CASE WHEN feed IS NULL THEN 'ignored'
-                WHEN business_date IS NULL THEN 'bad_date'
-                WHEN file_path < winner THEN 'superseded'
-                ELSE 'staged' END AS status""",
+        f"""CASE WHEN feed IS NULL THEN 'ignored'
+                 WHEN business_date IS NULL THEN 'bad_date'
+                 WHEN {" OR ".join(["file_path < winner", *outdated])} THEN 'superseded'
+                 ELSE 'staged' END AS status""",
     )
 
 
@@ -153,22 +162,28 @@ class FileDelivery(Delivery):
 
 
 class FeedTables:
-    """Feeds whose rows are already extracted, one table per feed with a ``source_path`` column."""
+    """Feeds whose rows are already extracted, one table per feed with a ``source_path`` column.
+
+    Here a path names one delivery for good, so a corrected file must come under a greater path.
+    """
 
     def __init__(self, folder: ParquetFolder, feeds: Sequence[Feed] = FEEDS):
         self._folder, self.feeds = folder, feeds
 
-    def fetch(self, seen: DataFrame) -> TableDelivery:
-        """The files that are not among those ``seen``."""
+    def fetch(self, known: DataFrame, applied: Mapping[str, date]) -> TableDelivery:
+        """The files that :func:`choose_files` finds pending."""
 
         def files_of(feed: Feed) -> DataFrame:
             paths = self._folder.read(feed.delivered).groupBy(F.expr("source_path AS file_path"))
             return identify_files(paths.count(), [feed])
 
         listing = materialize(union_all(map(files_of, self.feeds))).selectExpr(
-            "*", "CAST(NULL AS TIMESTAMP_NTZ) AS modified_at", "string(NULL) AS office"
+            "*",
+            "CAST(NULL AS TIMESTAMP_NTZ) AS modified_at",
+            "string(NULL) AS digest",
+            "string(NULL) AS office",
         )
-        files = choose_files(listing, seen).selectExpr(
+        files = choose_files(listing, known, applied).selectExpr(
             "* EXCEPT (count)", "IF(status = 'staged', count, NULL) AS row_count"
         )
         return TableDelivery(files, self._folder)
@@ -188,9 +203,17 @@ class FeedFiles(ABC):
     def records(self, wanted: DataFrame, feed: Feed) -> DataFrame:
         """The records of the ``wanted`` files, which are dated rows of the listing."""
 
-    def fetch(self, seen: DataFrame, rivals: DataFrame | None = None) -> FileDelivery:
-        """The files that are not among those ``seen``. Each file that counts is parsed once."""
-        files = materialize(choose_files(dropped_files(self.listing(), self.feeds), seen, rivals))
+    @abstractmethod
+    def with_digests(self, files: DataFrame) -> DataFrame:
+        """Add to rows of the listing the ``digest`` of each dated feed file's content."""
+
+    def fetch(self, known: DataFrame, applied: Mapping[str, date]) -> FileDelivery:
+        """The files that :func:`choose_files` finds pending; each that counts is parsed once."""
+        stamp = ["file_path", "modified_at", "feed"]
+        unchanged = known.where("modified_at IS NOT NULL").select(*stamp)
+        listing = dropped_files(self.listing(), self.feeds)
+        touched = skew_join(listing, unchanged, stamp, "left_anti", nulls_equal=True)
+        files = materialize(choose_files(self.with_digests(touched), known, applied))
         chosen = files.where("status = 'staged'")
         records = materialize(
             union_all(
@@ -219,6 +242,10 @@ class FileTable(FeedFiles):
     def listing(self) -> DataFrame:
         return self._files.select("file_path", "modified_at")
 
+    def with_digests(self, files: DataFrame) -> DataFrame:
+        hashed = self._files.selectExpr("file_path", "modified_at", "sha2(file_bytes, 256) digest")
+        return skew_join(files, hashed, ["file_path", "modified_at"], nulls_equal=True)
+
     def records(self, wanted: DataFrame, feed: Feed) -> DataFrame:
         own = self._files.where(name_matches("file_path", feed.pattern))
         return read_records(own.join(wanted, "file_path", "left_semi"), feed)
@@ -227,49 +254,59 @@ class FileTable(FeedFiles):
 class DropFolders(FeedFiles):
     """Real folders ``<root>/<office>/data/``, or just ``<root>/data/`` as the office ``.``.
 
-    Text files are read in splits, whatever their size. Names that start with ``_`` or ``.`` are
-    hidden, as everywhere in Spark, so a sender can use them while it is still uploading.
+    The folders are listed once, and only new or touched files are opened. Text files are read in
+    splits, whatever their size. Names that start with ``_`` or ``.`` are hidden, as everywhere in
+    Spark, so a sender can use them while it is still uploading.
     """
 
     def __init__(self, spark: SparkSession, root: str, feeds: Sequence[Feed] = FEEDS):
         super().__init__(feeds)
         file_system, path = hadoop_path(spark, root)
         self._spark, self._root = spark, file_system.makeQualified(path)
-        self._files = self._scan("binaryFile")
+        folders = self._root.toString().rstrip("/") + "/{data,*/data}"
+        self._files = spark.read.load(folders, "binaryFile", recursiveFileLookup=True)
 
     def listing(self) -> DataFrame:
         # A scan gives no row for an empty file, so those come from Spark's listing, without a time.
-        uris = pa.table({"uri": pa.array(self._files.inputFiles(), pa.string())})
-        paths = self._spark.createDataFrame(uris).select(self._file_path("uri"))
+        paths = input_files(self._files).select(self._file_path("uri"))
         modified_at = wall_time("unix_micros(modificationTime)").alias("modified_at")
-        return paths.join(self._files.select("file_path", modified_at), "file_path", "left")
+        times = self._files.select(self._file_path("_metadata.file_path"), modified_at)
+        return paths.join(times, "file_path", "left")
+
+    def with_digests(self, files: DataFrame) -> DataFrame:
+        def digests(feed: Feed) -> DataFrame:
+            own = files.where(f"feed = '{feed.name}' AND business_date IS NOT NULL")
+            if feed.file_format != "text":
+                return self._contents(own).selectExpr("file_path", "sha2(file_bytes, 256) digest")
+            # A sum over the lines can be taken split by split; their order carries no meaning.
+            total = "string(sum(CAST(xxhash64(line) AS DECIMAL(28)))) AS digest"
+            return self._lines(own).groupBy("file_path").agg(F.expr(total))
+
+        files = materialize(files)
+        return materialize(files.join(union_all(map(digests, self.feeds)), "file_path", "left"))
 
     def records(self, wanted: DataFrame, feed: Feed) -> DataFrame:
-        # Spark applies a test of the path to its listing, so files of other dates are not opened.
-        dates = [day for (day,) in wanted.select("business_date").distinct().collect()]
-        is_due = is_one_of(date_in_name("file_path", feed.pattern), dates)
-        paths = wanted.select("file_path")
         if feed.file_format == "text":
-            lines = skew_join(self._lines(is_due), paths, ["file_path"], "left_semi")
-            records = read_text_lines(lines, feed)
+            records = read_text_lines(self._lines(wanted), feed)
         else:
-            files = self._files.where(is_due).selectExpr("file_path", "content AS file_bytes")
-            records = read_workbooks(files.join(paths, "file_path", "left_semi"), feed)
+            records = read_workbooks(self._contents(wanted), feed)
         empty = wanted.where("modified_at IS NULL").selectExpr(
             "file_path", "'unreadable_file' AS reason", "'empty file' AS detail"
         )
         return _labelled(union_all([records, empty], fill_missing=True), feed)
 
-    def _lines(self, is_due: Column) -> DataFrame:
+    def _lines(self, files: DataFrame) -> DataFrame:
+        lines = read_files(self._locations(files), "text", "value string", lineSep="\n")
         order = "struct(_metadata.file_block_start, monotonically_increasing_id()) AS line_order"
-        lines = self._scan("text", lineSep="\n").where(is_due)
-        return lines.selectExpr("file_path", "value AS line", order)
+        return lines.select(self._file_path("_metadata.file_path"), *exprs("value AS line", order))
 
-    def _scan(self, file_format: str, **options: str) -> DataFrame:
-        """Read the drop folders, but not the archives, and add ``file_path``."""
-        folders = self._root.toString().rstrip("/") + "/{data,*/data}"
-        scan = self._spark.read.load(folders, file_format, recursiveFileLookup=True, **options)
-        return scan.select("*", self._file_path("_metadata.file_path"))
+    def _contents(self, files: DataFrame) -> DataFrame:
+        whole = read_files(self._locations(files), "binaryFile", _BINARY_FILE)
+        return whole.select(self._file_path("_metadata.file_path"), F.expr("content AS file_bytes"))
+
+    def _locations(self, files: DataFrame) -> DataFrame:
+        root = F.lit(self._root.toString().rstrip("/") + "/")
+        return files.select(F.concat(root, F.regexp_replace("file_path", r"^\./", "")))
 
     def _file_path(self, uri: str) -> Column:
         """A file's path from the root."""

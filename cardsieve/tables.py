@@ -26,6 +26,11 @@ class Table:
     sort_by: tuple[str, ...] = ()
     computed: Mapping[str, str] = field(default_factory=dict)
 
+    @property
+    def is_history(self) -> bool:
+        """Whether the rows are versions with a period of validity."""
+        return "deleted_flg" in self.columns
+
     @property
     def limits(self) -> dict[str, int]:
         """The greatest allowed length of each limited text column."""
@@ -202,6 +207,7 @@ SYNC_LOG = Table(
 _FILE_COLUMNS = {
     "file_path": "string",
     "modified_at": "timestamp_ntz",
+    "digest": "string",
     "office": "string",
     "feed": "string",
     "business_date": "date",

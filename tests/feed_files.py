@@ -70,9 +70,9 @@ def workbook(*sheets: Iterable[Sequence], inline: bool = False) -> bytes:
         f'<workbook xmlns="{SHEETS}" xmlns:r="{LINKS}"><sheets>{entries}</sheets></workbook>'
     )
     content = io.BytesIO()
-    with zipfile.ZipFile(content, "w", zipfile.ZIP_DEFLATED) as archive:
+    with zipfile.ZipFile(content, "w") as archive:
         for name, xml in parts.items():
-            archive.writestr(f"xl/{name}", xml)
+            archive.writestr(zipfile.ZipInfo(f"xl/{name}"), xml, zipfile.ZIP_DEFLATED)
     return content.getvalue()
 
 
