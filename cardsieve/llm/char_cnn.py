@@ -132,7 +132,7 @@ def untrained(random: np.random.Generator, dtype: type = np.float32) -> CharCnn:
 
 
 def fit(
-    snippets: Sequence[Snippet], labels: np.ndarray, steps: int = 400, learning_rate: float = 0.02
+    snippets: Sequence[Snippet], labels: np.ndarray, steps: int = 600, learning_rate: float = 0.02
 ) -> CharCnn:
     """Train with Adam on random mini-batches, at a falling rate and from a fixed seed."""
     random = np.random.default_rng(0)

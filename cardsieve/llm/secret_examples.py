@@ -164,6 +164,9 @@ def draw_findings(prose: Sequence[str], count: int, seed: int = 0) -> list[tuple
         return _PLACEHOLDER.sub(filling, shape)
 
     def surroundings() -> str:
+        # Some neighbours are tokens of either kind, which must not sway the verdict.
+        if draw.random() < 0.2:
+            return filled(f"{draw.choice(TOKENS + PASSWORDS + LOOK_ALIKES)} <word>")
         if prose and draw.random() < 0.8:
             return draw.choice(prose)
         return filled(draw.choice(["", "<Word> <word> <word> <word>"]))
