@@ -13,7 +13,7 @@ from tests.llm.corpora import edited, odd_rows, prose, write_corpus
 from tests.support import assert_same_rows, run_ahead
 
 COLUMNS = {
-    "run": "ids n_tokens",
+    "run": "ids n_tokens decoded_sha256",
     "passage_dedup": "text n_removed_paragraphs n_removed_words changed",
     "near_duplicates": "n_shingles component_id kept",
     "secret_scan": "n_assign n_access n_hex base_sha256 spans n_model",
