@@ -12,7 +12,6 @@ from __future__ import annotations
 import argparse
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from cardsieve.llm.decontamination import drop_contaminated
 from cardsieve.llm.near_duplicates import drop_near_duplicates
@@ -54,8 +53,14 @@ def decontaminate(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFram
 
 
 def encode(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Each row's ``doc_id``, SentencePiece ``ids`` and ``n_tokens``; a null text has no ids."""
-    return load_piece_model().encode(docs).withColumn("n_tokens", F.size("ids").cast("long"))
+    """Each row's ``doc_id``, SentencePiece ``ids``, ``n_tokens`` and a digest of their decoding.
+
+    With the digest a reader can check that it decodes the ids alike. A null text has no ids.
+    """
+    encoded = load_piece_model().round_trip(docs)
+    return encoded.selectExpr(
+        "doc_id", "ids", "bigint(size(ids)) AS n_tokens", "sha2(decoded, 256) AS decoded_sha256"
+    )
 
 
 STAGES = [
