@@ -9,7 +9,11 @@ from pyspark.sql import functions as F
 
 from cardsieve.functions.sql import exprs
 from cardsieve.functions.times import epoch_micros, interval, micros, time_cell
-from cardsieve.rules.detection import EVENT_TYPES
+from cardsieve.rules.batches import BEGINNING, around_midnight, day_by_day, since_watermarks
+from cardsieve.rules.detection import EVENT_TYPES, detect
+from cardsieve.rules.directory import Directory
+from cardsieve.session import materialize
+from cardsieve.settings import Thresholds
 
 # The profile's column for the events of each rule.
 PROFILE_COLUMNS = {
@@ -130,16 +134,28 @@ def stratified_sample(hits: DataFrame, per_stratum: int = 20, seed: int = 0) ->
     )
 
 
-def missed_hits(complete: DataFrame, reported: DataFrame) -> DataFrame:
-    """The distinct events of the ``complete`` hits that the ``reported`` ones lack."""
-    event = ["event_dt", "passport", "event_type"]
+def missed_at_midnight(
+    transactions: DataFrame, directory: Directory, thresholds: Thresholds = Thresholds()
+) -> DataFrame:
+    """The distinct two-city and amount-guessing hits that only a look across midnight finds.
+
+    A hit depends on the rows within one limit of it, so only hits that close to midnight can be
+    missed, and only rows within two limits matter. They are evaluated as nightly batches and as one
+    unbroken batch in the same pass.
+    """
+    limit, unbroken = max(thresholds.city_limit, thresholds.chain.span), -(2**31)
+    rows = materialize(transactions.where(around_midnight("trans_date", 2 * limit)))
+    whole = since_watermarks(rows, [BEGINNING], thresholds.reach)
+    batches = day_by_day(rows, thresholds.reach).unionByName(
+        whole.withColumn("batch", F.lit(unbroken))
+    )
     return (
-        complete.selectExpr(*event, "false AS is_reported")
-        .unionByName(reported.selectExpr(*event, "true AS is_reported"))
-        .groupBy(*event)
-        .agg(F.expr("any(is_reported) AS is_reported"))
-        .where("NOT is_reported")
-        .drop("is_reported")
+        detect(batches, directory, thresholds, ["two_cities", "amount_guessing"])
+        .where(around_midnight("event_dt", limit))
+        .groupBy("event_dt", "passport", "event_type")
+        .agg(F.max("batch").alias("last_batch"))
+        .where(F.col("last_batch") == unbroken)
+        .drop("last_batch")
     )
 
 

@@ -4,19 +4,21 @@ from __future__ import annotations
 
 import copy
 
-from pyspark.sql import DataFrame
+import pyarrow as pa
+from pyspark.sql import Column, DataFrame, Observation, Row
 from pyspark.sql import functions as F
 
 from cardsieve.functions.times import epoch_micros
-from cardsieve.operators.skew import HotKeys
+from cardsieve.operators.skew import HotKeys, Lookup, draw_lots, skew_join, thinned
+from cardsieve.session import shared_property
 
 
 class Activity:
     """Transactions with their working columns, and the cards and terminals that are hot in them.
 
     ``rows`` gains ``card`` (the number trimmed of blanks), ``micros`` (the time as a number),
-    ``event_date`` and the never-null flags ``rejected`` and ``succeeded``. The hot keys are looked
-    for only when a step needs them, and then once for all steps.
+    ``event_date`` and the never-null flags ``rejected`` and ``succeeded``. The hot keys and the
+    latest time are looked for only when a step needs one of them, and then all in one pass.
     """
 
     def __init__(self, transactions: DataFrame):
@@ -29,8 +31,25 @@ class Activity:
                 "succeeded": F.expr("oper_result <=> 'SUCCESS'"),
             }
         )
-        self.hot_cards = HotKeys(self.rows, ["card"], ["micros", "trans_id"])
-        self.hot_terminals = HotKeys(self.rows, ["terminal"])
+        self._profile = _Profile(self.rows)
+        self.hot_cards, self.hot_terminals = self._profile.cards, self._profile.terminals
+
+    @property
+    def latest(self) -> Column:
+        """A constant time after which there is no transaction; null if none has a time."""
+        return F.lit(self._profile.sample_and_latest[1]).cast("timestamp_ntz")
+
+    def hot_holders(self, holders: Lookup, key: str) -> HotKeys:
+        """The hot values of a ``key`` that ``holders`` gives to each card."""
+
+        def draw() -> list[Row]:
+            sample, _ = self._profile.sample_and_latest
+            cards = pa.table({"card": pa.array([row.card for row in sample], pa.string())})
+            sampled = self.rows.sparkSession.createDataFrame(cards)
+            return hot.points_of(skew_join(sampled, holders.rows, ["card"]))
+
+        hot = HotKeys(holders.rows, [key], draw=draw)
+        return hot
 
     @property
     def timeline(self) -> DataFrame:
@@ -42,3 +61,28 @@ class Activity:
         part = copy.copy(self)
         part.rows = self.rows.where(condition)
         return part
+
+
+class _Profile:
+    """The one pass over the transactions that their steps are planned by."""
+
+    def __init__(self, rows: DataFrame):
+        self._rows = rows if "terminal" in rows.columns else rows.withColumn("terminal", F.lit(""))
+        self.cards = HotKeys(rows, ["card"], ["micros", "trans_id"], lambda: self._drawn("by_card"))
+        self.terminals = HotKeys(rows, ["terminal"], draw=lambda: self._drawn("by_terminal"))
+
+    @shared_property
+    def sample_and_latest(self) -> tuple[list[Row], str | None]:
+        """A bounded sample, and the latest time of all rows as text."""
+        seen = Observation()
+        rows = self._rows.select("card", "terminal", "micros", "trans_id", "trans_date")
+        sample = thinned(rows.observe(seen, F.expr("string(max(trans_date)) AS latest")))
+        # Spark drops a step without output from the plan, and what it observed with it.
+        blank = rows.sparkSession.range(1, numPartitions=1).selectExpr("string(NULL) AS card")
+        points = sample.unionByName(blank, allowMissingColumns=True).selectExpr(
+            "card", f"{self.cards.point} AS by_card", f"{self.terminals.point} AS by_terminal"
+        )
+        return draw_lots(points), seen.get["latest"]
+
+    def _drawn(self, name: str) -> list[Row]:
+        return [row[name] for row in self.sample_and_latest[0]]

@@ -16,7 +16,7 @@ from __future__ import annotations
 
 import json
 from collections import defaultdict
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 from functools import partial
 
@@ -41,9 +41,9 @@ UNCUT = -1
 class HotKeys:
     """The keys of ``rows`` that are too large for one task, and how to cut them.
 
-    The key may come from a lookup that the rows are joined ``through``; only sampled rows are
-    joined to find it. Nothing runs until the first use. That makes one pass over ``rows`` and
-    fetches at most ``MAX_PIECES * SAMPLES_PER_PIECE`` sampled points, however large the input is.
+    Nothing runs until the first use. That makes one pass over ``rows`` and fetches at most
+    ``MAX_PIECES * SAMPLES_PER_PIECE`` sampled points, however large the input is. Several keys can
+    share a pass by supplying that sample, as a list of each row's :attr:`point`, from ``draw``.
     """
 
     def __init__(
@@ -51,13 +51,22 @@ class HotKeys:
         rows: DataFrame,
         key: Sequence[str],
         order: Sequence[str] = (),
-        through: Lookup | None = None,
+        draw: Callable[[], list[Row]] | None = None,
     ):
         self.key = list(key)
         self.order = list(order)
-        self._rows, self._through = rows, through
+        self._draw = draw or (lambda: self.points_of(thinned(rows)))
         self._fingerprint = f"xxhash64({', '.join(key)})"
 
+    @property
+    def point(self) -> str:
+        """SQL for a row's key, as a hash, and its place in the key's order."""
+        return f"struct({', '.join([f'{self._fingerprint} AS fingerprint', *self.order])})"
+
+    def points_of(self, sample: DataFrame) -> list[Row]:
+        """A bounded number of the points of a sample."""
+        return [point for (point,) in draw_lots(sample.selectExpr(f"{self.point} AS point"))]
+
     def exist(self) -> bool:
         """Whether any key is hot."""
         return bool(self._cuts)
@@ -97,11 +106,12 @@ class HotKeys:
         if not self.exist():
             return rows.withColumn("slice", F.lit(UNCUT))
         points = [cut.asDict() for cuts in self._cuts.values() for cut in cuts]
-        point = f"struct({self._fingerprint} AS fingerprint, {', '.join(self.order)})"
-        searched = rows.selectExpr("*", f"IF({self._is_hot}, {point}, NULL) AS point", "0 AS slice")
+        point = f"IF({self._is_hot}, {self.point}, NULL) AS point"
+        searched = rows.selectExpr("*", point, "0 AS slice")
+        points_type = ArrayType(searched.schema["point"].dataType)
         for bit in reversed(range(len(points).bit_length())):
             pivots = json.dumps(points[2**bit - 1 :: 2 ** (bit + 1)], default=str)
-            pivot = F.get(F.from_json(F.lit(pivots), ArrayType(self._points.schema)), "slice")
+            pivot = F.get(F.from_json(F.lit(pivots), points_type), "slice")
             searched = searched.withColumn("pivot", pivot).withColumn(
                 "slice", F.expr("2 * slice + IF(pivot <= point, 1, 0)")
             )
@@ -112,16 +122,6 @@ class HotKeys:
         keys = ", ".join(f"{key}L" for key in self._cuts)
         return f"{self._fingerprint} IN ({keys})" if keys else "false"
 
-    @shared_property
-    def _points(self) -> DataFrame:
-        """A share of the rows in which a smallest piece has ``SAMPLES_PER_PIECE`` points."""
-        conf = self._rows.sparkSession.conf
-        piece_rows = int(conf.get("spark.cardsieve.minPieceRows", str(MIN_PIECE_ROWS)))
-        rows = self._rows.sample(min(SAMPLES_PER_PIECE / piece_rows, 1.0), seed=1)
-        if self._through is not None:
-            rows = skew_join(rows, self._through.rows, self._through.on)
-        return rows.selectExpr(f"{self._fingerprint} AS fingerprint", *self.order)
-
     @shared_property
     def _cuts(self) -> dict[int, list[Row]]:
         """The ascending cut points of each hot key, by ascending fingerprint."""
@@ -136,16 +136,23 @@ class HotKeys:
                 cuts[key] = [points[piece * len(points) // pieces] for piece in range(1, pieces)]
         return cuts
 
-    def _draw(self) -> list[Row]:
-        """Deal the sampled points into a fixed number of lots and draw one from each lot."""
-        pieces = min(PIECES_PER_TASK * parallelism(self._rows.sparkSession), MAX_PIECES)
-        ticket = f"rand(104729) * {pieces * SAMPLES_PER_PIECE} AS ticket"
-        drawn = (
-            self._points.selectExpr("struct(*) AS point", ticket)
-            .groupBy(F.floor("ticket"))
-            .agg(F.expr("min_by(point, ticket) AS point"))
-        )
-        return drawn.select("point.*").collect()
+
+def thinned(rows: DataFrame) -> DataFrame:
+    """A share of the rows in which a smallest piece of a key has ``SAMPLES_PER_PIECE`` of them."""
+    piece_rows = rows.sparkSession.conf.get("spark.cardsieve.minPieceRows", str(MIN_PIECE_ROWS))
+    return rows.sample(min(SAMPLES_PER_PIECE / int(piece_rows), 1.0), seed=1)
+
+
+def draw_lots(rows: DataFrame) -> list[Row]:
+    """Deal the rows into a fixed number of lots and fetch one from each lot."""
+    pieces = min(PIECES_PER_TASK * parallelism(rows.sparkSession), MAX_PIECES)
+    ticket = f"rand(104729) * {pieces * SAMPLES_PER_PIECE} AS ticket"
+    drawn = (
+        rows.selectExpr("struct(*) AS entry", ticket)
+        .groupBy(F.floor("ticket"))
+        .agg(F.expr("min_by(entry, ticket) AS entry"))
+    )
+    return drawn.select("entry.*").collect()
 
 
 @dataclass(frozen=True)

@@ -121,8 +121,8 @@ def hit_review_sample(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def hits_missed_at_midnight(spark: SparkSession, data_dir: str) -> DataFrame:
     """Two-city and amount-guessing hits that no nightly report holds, as they straddle midnight."""
-    folder, rules = DataFolder(spark, data_dir), ["two_cities", "amount_guessing"]
-    return hits.missed_hits(folder.hits(rules), folder.nightly_hits(rules))
+    folder = DataFolder(spark, data_dir)
+    return hits.missed_at_midnight(folder.transactions, folder.directory)
 
 
 def blacklist_exposure(spark: SparkSession, data_dir: str) -> DataFrame:

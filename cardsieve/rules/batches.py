@@ -10,9 +10,10 @@ from __future__ import annotations
 from collections.abc import Collection, Sequence
 from datetime import date, datetime, time, timedelta
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
 
-from cardsieve.functions.times import interval
+from cardsieve.functions.times import epoch_micros, interval, micros
 
 # The watermark of a table that nothing has been loaded into.
 BEGINNING = datetime(1900, 1, 1)
@@ -22,7 +23,7 @@ def since_watermarks(
     transactions: DataFrame, watermarks: Sequence[datetime], reach: timedelta
 ) -> DataFrame:
     """One batch per watermark, numbered from 0, with the rows from ``reach`` before it onwards."""
-    recent = _from(transactions, min(watermarks), reach)
+    recent = rows_from(transactions, min(watermarks), reach)
     literals = [f"TIMESTAMP_NTZ '{watermark}'" for watermark in watermarks]
     if len(watermarks) == 1:
         return recent.selectExpr("*", "0 AS batch", f"{literals[0]} AS watermark")
@@ -39,9 +40,11 @@ def day_by_day(
     ``batch`` counts days since 1970. A row close to midnight is also context for the next day.
     """
     first = datetime.combine(min(days), time()) if days else BEGINNING
+    if days:
+        transactions = _rows_until(transactions, max(days))
     last_day = f"unix_date(date(trans_date + {interval(reach)}))"
     nights = (
-        _from(transactions, first, reach)
+        rows_from(transactions, first, reach)
         .selectExpr("*", f"explode(sequence(unix_date(date(trans_date)), {last_day})) AS batch")
         .selectExpr("*", "CAST(date_from_unix_date(batch) AS TIMESTAMP_NTZ) AS watermark")
     )
@@ -50,9 +53,23 @@ def day_by_day(
     return nights.where(f"watermark >= TIMESTAMP_NTZ '{BEGINNING}'")
 
 
-def _from(transactions: DataFrame, watermark: datetime, reach: timedelta) -> DataFrame:
+def rows_from(transactions: DataFrame, watermark: datetime, reach: timedelta) -> DataFrame:
     """The rows from ``reach`` before ``watermark`` on; in a stored fact this prunes partitions."""
     moment = max(watermark, datetime.min + reach) - reach
     if "horizon" in transactions.columns:
         transactions = transactions.where(f"horizon IS NULL OR horizon >= DATE '{moment.date()}'")
     return transactions.where(f"trans_date >= TIMESTAMP_NTZ '{moment}'")
+
+
+def around_midnight(time_column: str, reach: timedelta) -> Column:
+    """Whether a time is at most ``reach`` away from a midnight."""
+    shifted = epoch_micros(time_column) + micros(reach)
+    return F.pmod(shifted, micros(timedelta(days=1))) <= 2 * micros(reach)
+
+
+def _rows_until(transactions: DataFrame, day: date) -> DataFrame:
+    """The rows up to the end of ``day``; of later files only the late rows are read."""
+    if "horizon" in transactions.columns:
+        is_later = f"horizon > DATE '{day}' AND horizon >= coalesce(business_date, horizon)"
+        transactions = transactions.where(f"horizon IS NULL OR NOT ({is_later})")
+    return transactions.where(f"trans_date <= TIMESTAMP_NTZ '{datetime.combine(day, time.max)}'")

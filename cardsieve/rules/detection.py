@@ -91,12 +91,12 @@ def banned_use(
         first_batch = "first_batch" if "first_batch" in bans.columns else "int(NULL) AS first_batch"
         return bans.selectExpr(*_OWNER, "banned_from", first_batch, f"'{rule}' AS rule")
 
-    # Nearly every contract ends some day, but few before the last transaction.
-    latest = activity.rows.select(F.max("trans_date")).scalar()
-    in_force = union_all(map(bans_of, rules)).where(F.col("banned_from") <= latest)
+    bans = Lookup.of(union_all(map(bans_of, rules)).where("banned_from IS NOT NULL"), "card")
+    if not bans.fits_broadcast:
+        # Nearly every contract ends some day, but few before the last transaction.
+        bans = Lookup.of_stored(bans.rows.where(F.col("banned_from") <= activity.latest), "card")
     return (
-        Lookup.of(in_force, "card")
-        .attach(activity.timeline.where("trans_date >= watermark"), activity.hot_cards)
+        bans.attach(activity.timeline.where("trans_date >= watermark"), activity.hot_cards)
         .where("banned_from <= trans_date AND (first_batch IS NULL OR first_batch <= batch)")
         .selectExpr(*_HIT, "rule")
     )

@@ -10,7 +10,9 @@ from cardsieve.operators.activity import Activity
 from cardsieve.operators.proximity import Visits
 from cardsieve.operators.skew import HotKeys, Lookup
 from cardsieve.rules.directory import Directory
-from cardsieve.session import concurrently
+from cardsieve.session import concurrently, materialize
+
+_VISIT = ("trans_id", "trans_date", "micros", "card", "passport", "city", "batch", "watermark")
 
 
 def current_lookups(spark: SparkSession, directory: Directory) -> list[Lookup]:
@@ -30,14 +32,12 @@ def visits(
     attach: Callable[[Lookup, DataFrame, HotKeys], DataFrame] = Lookup.attach,
 ) -> Visits:
     """Each timed transaction with every passport and city that ``attach`` finds for it."""
-
-    def located(holders: Lookup) -> DataFrame:
-        held = attach(holders, activity.timeline, activity.hot_cards)
-        return attach(cities, held, activity.hot_terminals)
-
-    hot = HotKeys(activity.rows, ["passport"], through=passports)
+    hot = activity.hot_holders(passports, "passport")
+    held = attach(passports, activity.timeline, activity.hot_cards)
+    located = attach(cities, held, activity.hot_terminals)
+    located = located.select(*(name for name in _VISIT if name in located.columns))
     if not hot.exist():
-        return Visits(located(passports))
-    # The cards of hot passports can usually be broadcast even when all cards cannot.
-    hot_holders = passports.narrowed(passports.rows.where(hot.is_hot()))
-    return Visits(located(passports).where(~hot.is_hot()), located(hot_holders))
+        return Visits(located)
+    # The visits of hot passports are read several times, and apart from the others.
+    stored = materialize(located)
+    return Visits(stored.where(~hot.is_hot()), stored.where(hot.is_hot()))

@@ -3,6 +3,7 @@
 import pytest
 from pyspark.sql import functions as F
 
+from cardsieve.operators.activity import Activity
 from cardsieve.operators.skew import UNCUT, HotKeys, Lookup, skew_join
 from tests.support import bag, final_plan, session_settings
 
@@ -50,7 +51,9 @@ def test_even_keys_are_left_alone(facts):
 
 def test_a_key_can_be_hot_through_many_ordinary_ones(facts, lookup):
     shared = lookup.narrowed(lookup.rows.selectExpr("card", "IF(card < '3', 'one', card) AS owner"))
-    owners = HotKeys(facts.where("card <> 'hot'"), ["owner"], through=shared)
+    columns = "trans_id", "card AS card_num", "localtimestamp() AS trans_date", "'' AS oper_result"
+    activity = Activity(facts.where("card <> 'hot'").selectExpr(*columns))
+    owners = activity.hot_holders(shared, "owner")
     assert set(bag(shared.rows.where(owners.is_hot()).select("owner"))) == {("one",)}
 
 
