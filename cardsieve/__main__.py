@@ -15,6 +15,7 @@ from cardsieve.plans.bank_sync import sync_bank_tables
 from cardsieve.plans.feed_loads import load_feeds
 from cardsieve.plans.nightly import run_nightly
 from cardsieve.plans.provisioning import (
+    draft_fact_layout,
     open_warehouse,
     register_views,
     seed_watermarks,
@@ -61,6 +62,7 @@ def _run_job(spark: SparkSession, given: argparse.Namespace) -> DataFrame | None
             return load_summary(run_nightly(spark, settings), settings.feeds, after=before)
         case "setup":
             seed_watermarks(warehouse, settings)
+            warehouse.publish(*draft_fact_layout(warehouse))
         case "sync-bank":
             return sync_bank_tables(warehouse, settings).groupBy("entity", "action").count()
         case "load-feeds":
@@ -110,7 +112,7 @@ def _parser() -> argparse.ArgumentParser:
         return commands.add_parser(name, parents=[job], help=purpose, description=purpose)
 
     add_job("nightly", "sync the bank, load the pending feeds, report fraud, archive the files")
-    add_job("setup", "create the missing tables and watermarks")
+    add_job("setup", "create the missing tables and watermarks, and partition an adopted fact")
     add_job("sync-bank", "merge the bank's tables into their histories")
     add_job("load-feeds", "load the pending feed files")
     add_job("report", "run the rules for the loaded dates that have no report yet")

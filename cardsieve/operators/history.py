@@ -68,7 +68,10 @@ def merge_versions(
 def apply_daily_lists(
     history: DataFrame, lists: DataFrame, dates: Sequence[date], key: str, null_safe: bool = False
 ) -> DataFrame:
-    """The whole history after each of a few ``dates``, marked with that ``business_date``.
+    """The versions that are current after each of a few ``dates``, or closed on it.
+
+    Each is marked with that ``business_date``. Versions that ``history`` has superseded already
+    come once, with the first date.
 
     The ``lists`` of these dates apply in order, as :func:`merge_versions` would apply them, except
     that a list may repeat a key: any of its rows can close a version, and all of them open. A null
@@ -89,6 +92,7 @@ def apply_daily_lists(
         .where(f"listed_on IS NULL OR {key} IS NULL OR array_contains(opening_dates, listed_on)")
         .selectExpr("*", f"explode({date_array(dates)}) AS business_date")
         .where("listed_on IS NULL OR listed_on <= business_date")
+        .where(f"coalesce(business_date <= IF(deleted_flg, DATE '{min(dates)}', closed_on), true)")
         .selectExpr(
             key,
             *tracked,

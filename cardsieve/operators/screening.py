@@ -105,6 +105,22 @@ def rejected_rows(
     )
 
 
+def rejects_of_keys(
+    rows: DataFrame, table: Table, keys: DataFrame, clean: Collection[str] = ()
+) -> DataFrame:
+    """Like :func:`rejected_rows`, but screening only the unscreened ``rows`` that ``keys`` names.
+
+    ``keys`` must also have the keys with an invalid row, the null key included, without a refusal.
+    """
+    keyed = screen(rows, table, clean).select(*rows.columns, _key_value(table))
+    on = ["key_value", *(name for name in keys.columns if name not in ("key_value", "refusal"))]
+    return (
+        screen(skew_join(keyed, keys, on, nulls_equal=True), table, clean)
+        .withColumn("reason", F.coalesce("reason", "refusal"))
+        .where("reason IS NOT NULL")
+    )
+
+
 def _key_value(table: Table) -> Column:
     [key] = table.key
     return F.expr(f"record.{key} AS key_value")

@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame
 from cardsieve.functions.sql import exprs
 from cardsieve.operators.history import merge_versions
 from cardsieve.operators.screening import rejected_rows, screen, settle_keys
+from cardsieve.plans.upkeep import as_merge, versions_to_merge
 from cardsieve.session import concurrently
 from cardsieve.settings import Entity, Settings
 from cardsieve.sources.relational import open_bank
@@ -58,8 +59,9 @@ class Extract:
             .selectExpr("*", f"CAST({entity.changed_at} AS DATE) AS changed_on")
             .withColumnsRenamed(dict(entity.mapping))
         )
-        versions = merge_versions(warehouse.read(entity.target), offered, key, entity.null_safe)
-        history = warehouse.draft(entity.target, versions, labels=["change"])
+        stored = versions_to_merge(warehouse, entity.target)
+        versions = merge_versions(stored, offered, key, entity.null_safe)
+        history = as_merge(warehouse, warehouse.draft(entity.target, versions, labels=["change"]))
         changes = warehouse.preview(history.only(change=CHANGES))
         changes = changes.selectExpr(f"{key} AS key_value", "change")
         undated = changes.where("change = 'undated'").selectExpr(
@@ -67,7 +69,7 @@ class Extract:
         )
         refused = self._conflicts.unionByName(undated.distinct())
         records = [partial(self._quarantine, refused), partial(self._log, changes)]
-        return [self._staging, history.replacing(), *concurrently(warehouse.spark, records)]
+        return [self._staging, history, *concurrently(warehouse.spark, records)]
 
     def _quarantine(self, refused_keys: DataFrame) -> Draft:
         rows = rejected_rows(self._screened, self._entity.source, refused_keys)

@@ -24,9 +24,10 @@ from cardsieve import tables
 from cardsieve.functions.times import is_one_of
 from cardsieve.operators.facts import absent_rows
 from cardsieve.operators.history import apply_daily_lists
-from cardsieve.operators.screening import rejected_rows, screen, settle_keys
+from cardsieve.operators.screening import rejects_of_keys, screen, settle_keys
 from cardsieve.plans.provisioning import draft_watermarks, seed_watermarks
 from cardsieve.plans.reporting import UNREPORTED, PendingBatch
+from cardsieve.plans.upkeep import CURRENT, as_merge, versions_to_merge
 from cardsieve.rules.batches import BEGINNING
 from cardsieve.session import concurrently
 from cardsieve.settings import DERIVED_COLUMNS, TRANSACTION_FILES, Feed, Settings
@@ -38,6 +39,10 @@ DatedDrafts = Mapping[date, Draft]
 
 _PER_FILE = ["business_date"]
 
+# A key is staged if it is clean, or mixed: its valid rows agree, but it has invalid ones as well.
+_KEY_VERDICT = """CASE WHEN valid_rows = 0 THEN 'invalid' WHEN conflict THEN 'conflict'
+                       WHEN invalid_rows > 0 THEN 'mixed' ELSE 'clean' END"""
+
 
 class PreparedDate(NamedTuple):
     """Everything that one business date changes, written but not yet published.
@@ -61,23 +66,19 @@ class FeedLoad:
     """
 
     def __init__(self, warehouse: Warehouse, feed: Feed, rows: DataFrame, dates: Sequence[date]):
-        self._warehouse, self._feed, self._dates = warehouse, feed, dates
-        self._screened = screen(rows, feed.source, feed.clean)
+        self._warehouse, self._feed, self._rows, self._dates = warehouse, feed, rows, dates
+        screened = screen(rows, feed.source, feed.clean)
         if feed.source.key:
-            settled = settle_keys(self._screened, feed.source, _PER_FILE, carry=["source_path"])
-            valid = settled.where("valid_rows > 0")
+            settled = settle_keys(screened, feed.source, _PER_FILE, carry=["source_path"])
+            keyed = F.expr(f"struct({', '.join(_keyed_fields(feed.source))})")
+            judged = settled.withColumns({"record": keyed, "verdict": F.expr(_KEY_VERDICT)})
         else:
-            valid = self._screened.where("reason IS NULL").selectExpr("*", "true AS accepted")
-        judged = valid.selectExpr(
-            "record.*",
-            "source_path",
-            "business_date",
-            "IF(accepted, 'accepted', 'refused') AS verdict",
-            *(f"{DERIVED_COLUMNS[name][1]} AS {name}" for name in feed.add),
-        )
+            judged = screened.where("reason IS NULL").selectExpr("*", "'clean' AS verdict")
+        added = (f"{DERIVED_COLUMNS[name][1]} AS {name}" for name in feed.add)
+        judged = judged.selectExpr("record.*", "source_path", "business_date", "verdict", *added)
         staged = warehouse.draft(feed.staging, judged, labels=["business_date", "verdict"])
-        self._accepted = staged.only(verdict=["accepted"])
-        self._refused = staged.only(verdict=["refused"])
+        self._accepted = staged.only(verdict=["clean", "mixed"])
+        self._faulty = staged.only(verdict=["mixed", "invalid", "conflict"])
 
     def staging(self) -> DatedDrafts:
         """Each date's accepted rows, as a replacement of the staging table."""
@@ -85,14 +86,16 @@ class FeedLoad:
 
     def quarantine(self, loaded_until: date) -> DatedDrafts:
         """Each date's rejected rows; they replace any that merely staging the date has left."""
-        source = self._feed.source
-        if self._refused.folders:
-            conflicts = self._warehouse.preview(self._refused).selectExpr(
-                f"{source.key[0]} AS key_value", *_PER_FILE, "'key_conflict' AS refusal"
+        source, clean = self._feed.source, self._feed.clean
+        if source.key:
+            keys = self._warehouse.preview(self._faulty).selectExpr(
+                f"{source.key[0]} AS key_value",
+                *_PER_FILE,
+                "IF(verdict = 'conflict', 'key_conflict', NULL) AS refusal",
             )
-            rows = rejected_rows(self._screened, source, conflicts, _PER_FILE)
+            rows = rejects_of_keys(self._rows, source, keys, clean)
         else:
-            rows = self._screened.where("reason IS NOT NULL")
+            rows = screen(self._rows, source, clean).where("reason IS NOT NULL")
         parts = _by_date(self._warehouse.draft(self._feed.quarantine, rows), self._dates)
         return {
             day: part.replacing(business_date=[day]) if day > loaded_until else part
@@ -102,13 +105,17 @@ class FeedLoad:
     def target(self) -> DatedDrafts:
         """What each date's staged rows make of the feed's history, or add to its fact."""
         warehouse, feed, table = self._warehouse, self._feed, self._feed.target
-        stored = warehouse.read(table)
         offered = warehouse.preview(self._accepted).withColumnsRenamed(dict(feed.mapping))
         if not table.is_history:
-            added = absent_rows(offered, stored, table.key)
+            added = absent_rows(offered, warehouse.read(table), table.key)
             return _by_date(warehouse.draft(table, added), self._dates)
+        stored, first = versions_to_merge(warehouse, table), self._dates[0]
         states = apply_daily_lists(stored, offered, self._dates, table.key[0], feed.null_safe)
-        return _each_replacing(warehouse.draft(table, states, labels=_PER_FILE), self._dates)
+        parts = _by_date(warehouse.draft(table, states, labels=_PER_FILE), self._dates)
+        return {
+            day: as_merge(warehouse, part) if day == first else part.replacing(**CURRENT)
+            for day, part in parts.items()
+        }
 
 
 def load_feeds(warehouse: Warehouse, settings: Settings) -> None:
@@ -212,6 +219,11 @@ def _write_pass(
     return list(chain.from_iterable(concurrently(warehouse.spark, writers)))
 
 
+def _keyed_fields(source: tables.Table) -> list[str]:
+    """The fields of a settled record, with its key even if it has no valid row."""
+    return [f"{'key_value' if n in source.key else f'record.{n}'} AS {n}" for n in source.columns]
+
+
 def _midnight(day: date) -> datetime:
     return datetime.combine(day, time())
 

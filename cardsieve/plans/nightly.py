@@ -12,7 +12,7 @@ from pyspark.sql import SparkSession
 from cardsieve.plans.archive import draft_archive
 from cardsieve.plans.bank_sync import draft_bank_sync
 from cardsieve.plans.feed_loads import prepare_dates, publish_date
-from cardsieve.plans.provisioning import open_warehouse
+from cardsieve.plans.provisioning import draft_fact_layout, open_warehouse
 from cardsieve.plans.reporting import UNREPORTED, report_pending
 from cardsieve.session import concurrently
 from cardsieve.settings import Settings
@@ -39,14 +39,15 @@ def run_nightly(
     resumed = warehouse.mark(OPEN_RUN) == str(settings.run_date)
     pending = prepare_dates(warehouse, settings)
     # The feeds do not depend on the bank's tables, so their first pass is prepared alongside.
-    synced, first = concurrently(
+    synced, first, partitioned = concurrently(
         spark,
         [
             lambda: [] if resumed else draft_bank_sync(warehouse, settings),
             lambda: list(islice(pending, 1)),
+            lambda: draft_fact_layout(warehouse),
         ],
     )
-    warehouse.publish(*synced, **{OPEN_RUN: str(settings.run_date)})
+    warehouse.publish(*synced, *partitioned, **{OPEN_RUN: str(settings.run_date)})
 
     for prepared in chain(first, pending):
         publish_date(warehouse, prepared)

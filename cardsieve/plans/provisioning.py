@@ -8,6 +8,7 @@ from datetime import date, datetime
 from pyspark.sql import SparkSession
 
 from cardsieve import tables
+from cardsieve.plans.upkeep import draft_compaction
 from cardsieve.rules.batches import BEGINNING
 from cardsieve.session import literal_rows
 from cardsieve.settings import Settings
@@ -43,6 +44,12 @@ def open_warehouse(spark: SparkSession, settings: Settings) -> Warehouse:
     return warehouse
 
 
+def draft_fact_layout(warehouse: Warehouse) -> list[Draft]:
+    """Copy a transactions fact that is still read in place into daily partitions, once."""
+    in_place = warehouse.reads_in_place(tables.TRANSACTIONS)
+    return [draft_compaction(warehouse, tables.TRANSACTIONS)] if in_place else []
+
+
 def register_views(warehouse: Warehouse, settings: Settings) -> None:
     """Make every table, as it stands now, available to ``spark.sql`` under its stored name."""
     for table in warehouse_tables(settings):

@@ -4,7 +4,6 @@ from __future__ import annotations
 
 from collections.abc import Collection, Sequence
 from datetime import date, datetime
-from itertools import pairwise
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame
@@ -13,7 +12,7 @@ from cardsieve import tables
 from cardsieve.functions.times import date_array
 from cardsieve.operators.skew import skew_join
 from cardsieve.plans.provisioning import read_watermarks
-from cardsieve.rules.batches import BEGINNING, day_by_day, since_watermarks
+from cardsieve.rules.batches import BEGINNING, day_by_day, rows_from, since_watermarks
 from cardsieve.rules.detection import ALL_RULES, detect
 from cardsieve.rules.directory import Directory
 from cardsieve.session import concurrently, materialize, union_all
@@ -45,9 +44,11 @@ def report_pending(warehouse: Warehouse, settings: Settings) -> None:
     watermarks = [datetime.fromisoformat(batch.watermark) for batch in batches]
 
     def transactions() -> DataFrame:
-        arrivals = _arrivals(warehouse, TRANSACTIONS, batches)
-        rows = since_watermarks(arrivals, watermarks, settings.thresholds.reach)
-        return materialize(rows.where("first_batch <= batch").drop("first_batch"))
+        recent, reach = _arrivals(warehouse, TRANSACTIONS, batches), settings.thresholds.reach
+        if min(watermarks) > BEGINNING:
+            recent = materialize(rows_from(recent, min(watermarks), reach))
+        rows = since_watermarks(recent, watermarks, reach)
+        return rows.where("first_batch <= batch").drop("first_batch")
 
     def as_it_stood(table: Table) -> DataFrame:
         if table is tables.BLACKLIST:
@@ -64,7 +65,7 @@ def report_pending(warehouse: Warehouse, settings: Settings) -> None:
         warehouse.spark, [transactions, lambda: directory.owners, lambda: directory.cities]
     )
     hits = detect(rows, directory, settings.thresholds)
-    stored = warehouse.read(FRAUD_REPORT).where(f"event_date >= DATE '{min(watermarks).date()}'")
+    stored = warehouse.read(FRAUD_REPORT).where(f"horizon >= DATE '{min(watermarks).date()}'")
     dates = date_array(batch.batch_date for batch in batches)
     report = _first_reports(materialize(hits), stored).selectExpr(
         "*", f"{dates}[batch] AS batch_date", f"DATE '{settings.run_date}' AS report_dt"
@@ -134,11 +135,12 @@ def _draft(warehouse: Warehouse, hits: DataFrame, batch_date: str, report_dt: st
 
 def _arrivals(warehouse: Warehouse, fact: Table, batches: Sequence[PendingBatch]) -> DataFrame:
     """Every row of a fact once, with the number of the ``first_batch`` that can see it."""
-    versions = [0, *(batch.version for batch in batches)]
-    return union_all(
-        warehouse.read(fact, version, after=before).selectExpr("*", f"{number} AS first_batch")
-        for number, (before, version) in enumerate(pairwise(versions))
-    )
+
+    def arrived(number: int, version: int) -> DataFrame:
+        rows = warehouse.read(fact, version, after=version - 1 if number else 0)
+        return rows.selectExpr("*", f"{number} AS first_batch")
+
+    return union_all(arrived(number, batch.version) for number, batch in enumerate(batches))
 
 
 def _first_reports(hits: DataFrame, stored: DataFrame) -> DataFrame:

@@ -2,15 +2,20 @@
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame
 
-from cardsieve.operators.history import versions_from_snapshots
+from cardsieve.operators.history import current, versions_from_snapshots
 from cardsieve.operators.skew import skew_join
 from cardsieve.settings import Feed
 from cardsieve.sources.feeds import counting_rows
 from cardsieve.sources.warehouse import Draft, Warehouse
 from cardsieve.tables import Table
 
+# The partition of a history that holds its current versions.
+CURRENT = {"deleted_flg": ["false"]}
+
 
 def draft_upsert(
     warehouse: Warehouse,
@@ -38,18 +43,36 @@ def draft_upsert(
     return warehouse.draft(table, rewritten).replacing(**{day: days})
 
 
+def versions_to_merge(warehouse: Warehouse, history: Table) -> DataFrame:
+    """The versions that a merge writes anew: the current ones, or all if they are read in place."""
+    stored = warehouse.read(history)
+    return stored if warehouse.reads_in_place(history) else current(stored)
+
+
+def as_merge(warehouse: Warehouse, merged: Draft) -> Draft:
+    """What a merge has made of :func:`versions_to_merge`, as their replacement."""
+    return merged.replacing(**({} if warehouse.reads_in_place(merged.table) else CURRENT))
+
+
 def compact(warehouse: Warehouse, table: Table) -> None:
     """Rewrite a table into its declared layout, merging the small files of many loads.
 
     A table that was read in place from an existing location is partitioned from then on.
     """
-    warehouse.publish(warehouse.draft(table, warehouse.read(table)).replacing())
+    warehouse.publish(draft_compaction(warehouse, table))
+
 
+def draft_compaction(warehouse: Warehouse, table: Table) -> Draft:
+    """Write what :func:`compact` publishes."""
+    return warehouse.draft(table, warehouse.read(table)).replacing()
 
-def draft_merge(warehouse: Warehouse, table: Table, after: int) -> Draft:
-    """Rewrite what a table has gained since version ``after`` into few large files."""
+
+def draft_merge(
+    warehouse: Warehouse, table: Table, after: int, combine: Callable[[DataFrame], DataFrame]
+) -> Draft:
+    """Rewrite what a table has gained since version ``after``, combined, into few large files."""
     recent = warehouse.published(table, after)
-    return warehouse.draft(table, warehouse.preview(recent)).instead_of(recent)
+    return warehouse.draft(table, combine(warehouse.preview(recent))).instead_of(recent)
 
 
 def rebuild_history(warehouse: Warehouse, feed: Feed, feed_rows: DataFrame) -> None:

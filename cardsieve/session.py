@@ -53,11 +53,15 @@ def hadoop_path(spark: SparkSession, location: str) -> tuple[Any, Any]:
     return path.getFileSystem(spark._jsc.hadoopConfiguration()), path
 
 
+def jvm_sequence(spark: SparkSession, array: Any) -> Any:
+    """A Java array as a Scala sequence, without fetching its elements."""
+    return getattr(spark._jvm, "scala.collection.immutable.ArraySeq").unsafeWrapArray(array)
+
+
 def input_files(scan: DataFrame) -> DataFrame:
     """The ``uri`` of each file that a scan has listed. The list never leaves the JVM."""
     spark = scan.sparkSession
-    sequences = getattr(spark._jvm, "scala.collection.immutable.ArraySeq")
-    uris = sequences.unsafeWrapArray(scan._jdf.inputFiles())
+    uris = jvm_sequence(spark, scan._jdf.inputFiles())
     listed = spark._jsparkSession.createDataset(uris, _string_encoder(spark)).toDF()
     return DataFrame(listed, spark).toDF("uri")
 

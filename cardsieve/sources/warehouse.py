@@ -2,7 +2,7 @@
 
 Parquet has no transactions, so a job works in two moves. It first writes *drafts*: ordinary
 partitioned parquet in new folders that no reader knows of. It then *publishes* them by adding one
-numbered JSON manifest, which lists the folders of every table and the job's progress marks. Nothing
+numbered JSON manifest, which lists the folders of every table and the job's progress marks. No data
 is ever overwritten or removed, so a job that stops leaves only unlisted folders behind.
 """
 
@@ -13,12 +13,19 @@ import json
 import threading
 import uuid
 from collections.abc import Collection, Iterable, Mapping, Sequence
+from contextlib import closing
 from dataclasses import dataclass, field, replace
 from typing import Any
 
 from pyspark.sql import DataFrame, SparkSession
 
-from cardsieve.session import hadoop_path, literal_rows, materialize_and_count, union_all
+from cardsieve.session import (
+    hadoop_path,
+    jvm_sequence,
+    literal_rows,
+    materialize_and_count,
+    union_all,
+)
 from cardsieve.tables import Table
 
 # Partition values by column. A folder is in a scope if it has one of the values of each column.
@@ -27,6 +34,10 @@ Scope = Mapping[str, Collection[Any]]
 # A sorted write uses all cores, as long as each task gets between this many rows.
 MIN_ROWS_PER_TASK, MAX_ROWS_PER_TASK = 5_000, 5_000_000
 
+# The number of every so many manifests is noted in a file, as a place to start looking.
+VERSIONS_PER_NOTE = 8
+_NOTE = "_manifests/recent"
+
 _NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
 
 
@@ -89,12 +100,16 @@ class Warehouse:
         read in place and never copied or changed.
         """
         with self._lock:
-            state = copy.deepcopy(self._state)
+            state = self._next_state()
             for table in tables:
                 self._declare(state, table, (existing or {}).get(table.name))
             if state != self._state:
                 self._commit(state)
 
+    def reads_in_place(self, table: Table) -> bool:
+        """Whether the table still has rows at an existing location, outside its own layout."""
+        return bool(self._entry(table, None)["existing"])
+
     def read(self, table: Table, version: int | None = None, after: int = 0) -> DataFrame:
         """A table's rows now or at ``version``, less the folders it had at version ``after``."""
         entry, earlier = self._entry(table, version), self._entry(table, after)
@@ -103,7 +118,7 @@ class Warehouse:
 
     def read_partitions(self, table: Table, **scope: Collection[Any]) -> DataFrame:
         """The rows with these partition values. Other folders are not even listed."""
-        if self._entry(table, None)["existing"]:
+        if self.reads_in_place(table):
             raise ValueError(f"compact {table.name} before reading it by partition")
         return self.preview(self.published(table).only(**scope))
 
@@ -133,19 +148,18 @@ class Warehouse:
         )
         if table.sort_by:
             rows = _sorted(rows, [*table.partition_by, *table.sort_by])
-        elif table.partition_by:
+        elif table.partition_by and not table.is_history:
             rows = rows.hint("rebalance", *table.partition_by)
         levels, load = [*table.partition_by, *labels], f"load=w{uuid.uuid4().hex}"
         location = f"{self._folder(table)}/{load}"
         rows.write.partitionBy(*levels).parquet(location)
-        file_system, leaves = hadoop_path(self.spark, location + "/*=*" * len(levels))
-        paths = [leaf.getPath().toString() for leaf in file_system.globStatus(leaves)]
+        paths = self._matching(location + "/*=*" * len(levels))
         return Draft(table, tuple(path[path.rindex(load) :] for path in paths), label_types)
 
     def publish(self, *drafts: Draft, **marks: Any) -> None:
         """Make all ``drafts`` and progress ``marks`` visible in one step."""
         with self._lock:
-            state = copy.deepcopy(self._state)
+            state = self._next_state()
             for draft in drafts:
                 entry = self._declare(state, draft.table)
                 if draft.replaces is not None:
@@ -161,8 +175,7 @@ class Warehouse:
     def unused_folders(self, table: Table) -> list[str]:
         """The table's folders that the latest manifest does not use, for a retention job."""
         used = {folder.partition("/")[0] for folder in self._entry(table, None)["folders"]}
-        file_system, loads = hadoop_path(self.spark, f"{self._folder(table)}/load=*")
-        names = {load.getPath().getName() for load in file_system.globStatus(loads)}
+        names = {path.split("/")[-1] for path in self._matching(f"{self._folder(table)}/load=*")}
         return [f"{self._folder(table)}/{name}" for name in sorted(names - used)]
 
     def _folder(self, table: Table) -> str:
@@ -172,6 +185,18 @@ class Warehouse:
         state = self._state if version in (None, self.version) else self._manifest(version)
         return state["tables"].get(self.stored_name(table), {"folders": [], "existing": None})
 
+    def _matching(self, pattern: str) -> list[str]:
+        """The paths that match a glob, fetched from the JVM in one piece."""
+        file_system, glob = hadoop_path(self.spark, pattern)
+        found = file_system.globStatus(glob)
+        paths = getattr(self.spark._jvm, "org.apache.hadoop.fs.FileUtil").stat2Paths(found)
+        return jvm_sequence(self.spark, paths).mkString("\n").splitlines()
+
+    def _next_state(self) -> dict:
+        """A state to change. Lists of folders are replaced, never edited, so they are shared."""
+        entries = {name: dict(entry) for name, entry in self._state["tables"].items()}
+        return {"tables": entries, "marks": dict(self._state["marks"])}
+
     def _declare(self, state: dict, table: Table, existing: str | None = None) -> dict:
         entry = state["tables"].setdefault(
             self.stored_name(table), {"schema": table.schema, "folders": [], "existing": existing}
@@ -195,35 +220,52 @@ class Warehouse:
         return union_all(part.selectExpr(*table.columns) for part in parts)
 
     def _latest_version(self) -> int:
-        file_system, pattern = hadoop_path(self.spark, f"{self.root}/_manifests/*.json")
-        in_order = file_system.globStatus(pattern)
-        return int(in_order[-1].getPath().getName().removesuffix(".json")) if in_order else 0
-
-    def _manifest_path(self, version: int) -> tuple[Any, Any]:
-        return hadoop_path(self.spark, f"{self.root}/_manifests/{version:012d}.json")
+        """Go forward from the version noted last; only without a usable note are all listed."""
+        noted = self._read_text(_NOTE) if self._exists(_NOTE) else ""
+        if noted.isdigit() and self._exists(_manifest_name(int(noted))):
+            version = int(noted)
+            while self._exists(_manifest_name(version + 1)):
+                version += 1
+            return version
+        manifests = self._matching(f"{self.root}/_manifests/*.json")
+        return int(max(manifests, default="0").split("/")[-1].removesuffix(".json"))
 
     def _manifest(self, version: int) -> dict:
         if version == 0:
             return {"tables": {}, "marks": {}}
-        file_system, path = self._manifest_path(version)
-        stream = file_system.open(path)
-        try:
-            return json.loads(stream.readAllBytes())
-        finally:
-            stream.close()
+        return json.loads(self._read_text(_manifest_name(version)))
 
     def _commit(self, state: dict) -> None:
-        file_system, final = self._manifest_path(self.version + 1)
-        _, pending = hadoop_path(self.spark, f"{self.root}/_pending/{uuid.uuid4().hex}.json")
-        stream = file_system.create(pending, False)
-        try:
-            stream.write(json.dumps(state).encode())
-        finally:
-            stream.close()
+        name, pending = _manifest_name(self.version + 1), f"_pending/{uuid.uuid4().hex}.json"
+        self._write_text(pending, json.dumps(state))
+        (file_system, written), (_, final) = self._path(pending), self._path(name)
         file_system.mkdirs(final.getParent())
-        if file_system.exists(final) or not file_system.rename(pending, final):
+        if file_system.exists(final) or not file_system.rename(written, final):
             raise ConcurrentWriteError(f"{self.root} is no longer at version {self.version}")
         self._state, self.version = state, self.version + 1
+        if self.version % VERSIONS_PER_NOTE == 1:
+            self._write_text(_NOTE, str(self.version))
+
+    def _path(self, name: str) -> tuple[Any, Any]:
+        return hadoop_path(self.spark, f"{self.root}/{name}")
+
+    def _exists(self, name: str) -> bool:
+        file_system, path = self._path(name)
+        return file_system.exists(path)
+
+    def _read_text(self, name: str) -> str:
+        file_system, path = self._path(name)
+        with closing(file_system.open(path)) as stream:
+            return stream.readAllBytes().decode()
+
+    def _write_text(self, name: str, text: str) -> None:
+        file_system, path = self._path(name)
+        with closing(file_system.create(path)) as stream:
+            stream.write(text.encode())
+
+
+def _manifest_name(version: int) -> str:
+    return f"_manifests/{version:012d}.json"
 
 
 def _sorted(rows: DataFrame, order: Sequence[str]) -> DataFrame:
@@ -231,7 +273,8 @@ def _sorted(rows: DataFrame, order: Sequence[str]) -> DataFrame:
     rows, count = materialize_and_count(rows)
     cores = rows.sparkSession.sparkContext.defaultParallelism
     tasks = max(min(cores, count // MIN_ROWS_PER_TASK), count // MAX_ROWS_PER_TASK + 1)
-    return rows.repartitionByRange(tasks, *order).sortWithinPartitions(*order)
+    dealt = rows.repartitionByRange(tasks, *order) if tasks > 1 else rows.coalesce(1)
+    return dealt.sortWithinPartitions(*order)
 
 
 def _folder_values(folder: str) -> dict[str, str]:

@@ -75,7 +75,8 @@ WINDOW_COUNTS = _by_day(
 
 # What the streams remember.
 SEEN_LISTINGS = Table("stream_listings", _LISTING)
-SEEN_CARD_USES = Table("stream_card_uses", {**_ATTEMPT, "event_date": "date"})
+SEEN_BANS = Table("stream_bans", {"card": "string", **_LISTING, "banned_from": "date"})
+SEEN_CARD_USES = _by_day("stream_card_uses", **_ATTEMPT)
 SEEN_ATTEMPTS = _by_day("stream_attempts", **_ATTEMPT)
 SEEN_VISITS = _by_day(
     "stream_visits",
@@ -109,7 +110,8 @@ def blocked_passports(
     """Alert once per transaction and listing of its owner's passport, whichever comes first.
 
     New transactions meet all listings, and new listings meet the earlier transactions, so every
-    pair meets exactly once.
+    pair meets exactly once. A listing is joined with the owners once, and stored as bans of cards.
+    A new ban opens only the days from its start on.
     """
     owners = directory.owners.rows
 
@@ -128,20 +130,23 @@ def blocked_passports(
                 partial(warehouse.draft, SEEN_LISTINGS, listed),
             ],
         )
-        new = warehouse.preview(listings).selectExpr("*", "true AS is_new")
-        banned = (
-            skew_join(owners, known.unionByName(new, allowMissingColumns=True), ["passport"])
-            .groupBy("card", *_LISTING, "is_new")
-            .agg(F.expr("min(least(entry_date, passport_valid_to)) AS banned_from"))
-        )
-        bans = Lookup.of(banned, "card")
+        added = Draft(SEEN_BANS)
+        if not warehouse.preview(listings).isEmpty():
+            banned = (
+                skew_join(owners, warehouse.preview(listings), ["passport"])
+                .groupBy("card", *_LISTING)
+                .agg(F.expr("min(least(entry_date, passport_valid_to)) AS banned_from"))
+            )
+            added = warehouse.draft(SEEN_BANS, banned)
+        new_bans = warehouse.preview(added)
+        bans = Lookup.of_stored(warehouse.read(SEEN_BANS).unionByName(new_bans), "card")
         due = alerts(warehouse.preview(uses), bans)
-        new_bans = bans.rows.where("is_new")
-        [(earliest,)] = new_bans.selectExpr("min(banned_from)").collect()
-        if earliest is not None:
-            earlier = warehouse.read(SEEN_CARD_USES).where(f"event_date >= DATE '{earliest}'")
+        [(earliest,)] = new_bans.selectExpr("string(min(banned_from))").collect()
+        stored_days = warehouse.published(SEEN_CARD_USES).values("event_date")
+        if days := [day for day in stored_days if earliest and day >= earliest]:
+            earlier = warehouse.read_partitions(SEEN_CARD_USES, event_date=days)
             due = due.unionByName(alerts(earlier, bans.narrowed(new_bans)))
-        return [uses, listings, warehouse.draft(PASSPORT_ALERTS, due)]
+        return [uses, listings, added, warehouse.draft(PASSPORT_ALERTS, due)]
 
     both = transactions.unionByName(blacklist.select(*_LISTING), allowMissingColumns=True)
     return StreamJob("blocked_passports", warehouse, both, step)
@@ -208,8 +213,11 @@ def count_terminal_windows(
     length: timedelta = timedelta(minutes=20),
     slide: timedelta = timedelta(minutes=10),
 ) -> StreamJob:
-    """Keep each terminal's transactions and rejects per sliding window in :data:`WINDOW_COUNTS`."""
-    totals = ["transaction_count", "reject_count", "rejected_amt"]
+    """Count each terminal's transactions and rejects per sliding window.
+
+    A micro-batch only appends its own counts to :data:`WINDOW_COUNTS`. They are added up when small
+    files are merged, and by :func:`window_totals`, through which the table is to be read.
+    """
     window = F.window("trans_date", *(f"{micros(step)} microseconds" for step in (length, slide)))
 
     def step(batch: DataFrame) -> list[Draft]:
@@ -222,26 +230,21 @@ def count_terminal_windows(
                 money_total("amt", "rejected").alias("rejected_amt"),
             )
         )
-        added = warehouse.draft(WINDOW_COUNTS, counts)
-        days = added.values("event_date")
-        begun = days & warehouse.published(WINDOW_COUNTS).values("event_date")
-        if not begun:
-            return [added]
-        merged = (
-            warehouse.read_partitions(WINDOW_COUNTS, event_date=begun)
-            .unionByName(warehouse.preview(added.only(event_date=begun)))
-            .groupBy("terminal", "window_start")
-            .agg(*exprs(*(f"sum({name}) AS {name}" for name in totals)))
-        )
-        rewritten = warehouse.draft(WINDOW_COUNTS, merged).replacing(event_date=begun)
-        return [rewritten, added.only(event_date=days - begun)]
+        return [warehouse.draft(WINDOW_COUNTS, counts)]
+
+    return StreamJob("terminal_windows", warehouse, transactions, step, combine=window_totals)
+
 
-    return StreamJob("terminal_windows", warehouse, transactions, step)
+def window_totals(counts: DataFrame) -> DataFrame:
+    """The rows of :data:`WINDOW_COUNTS` added up to one for each terminal and window."""
+    totals = ("transaction_count", "reject_count", "rejected_amt")
+    by_window = counts.groupBy("terminal", "window_start", "event_date")
+    return by_window.agg(*exprs(*(f"sum({name}) AS {name}" for name in totals)))
 
 
 def reject_bursts(counts: DataFrame, min_rejects: int = 3, min_share: float = 0.5) -> DataFrame:
     """The windows of :data:`WINDOW_COUNTS` in which rejects are both many and a large share."""
-    return counts.where(
+    return window_totals(counts).where(
         f"reject_count >= {min_rejects} AND reject_count >= {min_share} * transaction_count"
     )
 

@@ -34,12 +34,16 @@ class StreamJob:
     The changes are published together with the batch's number. Spark replays the last batch after
     a stop; if it was already published it is skipped, so every batch takes effect exactly once.
     What a step materializes is removed after it, so lasting lookups must be made beforehand.
+
+    From time to time the recent rows of each table are passed through ``combine`` and rewritten
+    into few files. A table that the step sorts by labels is left as it is.
     """
 
     name: str
     warehouse: Warehouse
     source: DataFrame
     step: Callable[[DataFrame], Sequence[Draft]]
+    combine: Callable[[DataFrame], DataFrame] = lambda rows: rows
 
     def start(self, **trigger: str | bool) -> StreamingQuery:
         """Start or resume the stream with the arguments of ``DataStreamWriter.trigger``."""
@@ -62,11 +66,13 @@ class StreamJob:
             drafts = self.step(batch)
         self.warehouse.publish(*drafts, **{progress: batch_id})
         if (batch_id + 1) % BATCHES_PER_MERGE == 0:
-            self._merge_small_files({draft.table.name: draft.table for draft in drafts}.values())
+            last = {draft.table.name: draft for draft in drafts}.values()
+            self._merge_small_files(draft.table for draft in last if not draft.label_types)
 
     def _merge_small_files(self, tables: Iterable[Table]) -> None:
         warehouse, progress = self.warehouse, f"stream_{self.name}_merged"
-        merged = [draft_merge(warehouse, table, warehouse.mark(progress, 0)) for table in tables]
+        after = warehouse.mark(progress, 0)
+        merged = [draft_merge(warehouse, table, after, self.combine) for table in tables]
         warehouse.publish(*merged, **{progress: warehouse.version + 1})
 
 

@@ -16,7 +16,7 @@ from cardsieve.operators.facts import IdNeighbourhood, least_per_key
 from cardsieve.operators.history import apply_daily_lists
 from cardsieve.operators.screening import screen
 from cardsieve.plans.intake import draft_intake
-from cardsieve.plans.upkeep import draft_upsert
+from cardsieve.plans.upkeep import CURRENT, draft_upsert
 from cardsieve.session import concurrently, materialize
 from cardsieve.settings import FEEDS, TERMINAL_FILES, TRANSACTION_FILES, Feed, Settings
 from cardsieve.sources.feeds import FileTable, counting_rows
@@ -79,35 +79,48 @@ def track_terminals(
 ) -> StreamJob:
     """Keep the terminal history equal to ``start`` with all lists so far applied in date order.
 
-    The history is also kept as it stood after each date. Rows that arrive for an earlier date, or a
-    file that replaces another, replay the lists from that date on and no others.
+    The versions that were current after each date are kept too. Rows that arrive for an earlier
+    date, or a file that replaces another, replay the lists from that date on and no others. The
+    versions that were closed before that date are neither read nor written.
     """
 
+    def dates_of(draft: Draft) -> set[date]:
+        return set(map(date.fromisoformat, draft.values("business_date")))
+
     def step(batch: DataFrame) -> list[Draft]:
         arrived = warehouse.draft(TERMINAL_LISTS, _dated(batch, feed))
         if not arrived.folders:
             return []
-        new = warehouse.preview(arrived).selectExpr("*", "true AS is_new")
-        lists = warehouse.read(TERMINAL_LISTS).unionByName(new, allowMissingColumns=True)
-        dates = lists.select("business_date", "is_new").distinct().collect()
-        first = min(day for day, is_new in dates if is_new)
-        history = start
-        if settled := [day for day, _ in dates if day < first]:
-            history = _on(warehouse.read(TERMINAL_SNAPSHOTS), max(settled)).drop("business_date")
-
-        replayed = lists.where(f"business_date >= DATE '{first}'").drop("business_date")
+        first = min(dates_of(arrived))
+        dates = dates_of(arrived) | dates_of(warehouse.published(TERMINAL_LISTS))
+        days = sorted(day for day in dates if day >= first)
+        history, undone = start, Draft(feed.target).replacing()
+        if settled := dates.difference(days):
+            history = warehouse.read_partitions(TERMINAL_SNAPSHOTS, business_date=[max(settled)])
+            undone = Draft(feed.target).instead_of(
+                warehouse.published(feed.target).only(business_date=days)
+            )
+
+        lists = warehouse.read_partitions(TERMINAL_LISTS, business_date=days)
+        replayed = lists.unionByName(warehouse.preview(arrived)).drop("business_date")
         screened = materialize(screen(counting_rows(replayed, feed), feed.source))
         accepted = screened.where("reason IS NULL").selectExpr("record.*", "business_date")
-        days = sorted({day for day, _ in dates if day >= first})
         rejected = warehouse.draft(feed.quarantine, screened.where("reason IS NOT NULL"))
-        drafts = [arrived, rejected.replacing(business_date=days)]
+        drafts = [arrived, rejected.replacing(business_date=days), undone]
         [key] = feed.target.key
         for some in batched(days, Settings.dates_per_pass):
-            states = apply_daily_lists(history, _on(accepted, *some), some, key, feed.null_safe)
-            snapshots = warehouse.draft(TERMINAL_SNAPSHOTS, states)
-            drafts.append(snapshots.replacing(business_date=some))
-            history = _on(warehouse.preview(snapshots), some[-1]).drop("business_date")
-        return [*drafts, warehouse.draft(feed.target, history).replacing()]
+            before, listed = history.drop("business_date"), _on(accepted, *some)
+            states = apply_daily_lists(before, listed, some, key, feed.null_safe)
+            versions = warehouse.draft(feed.target, states, labels=["business_date"])
+            snapshots = warehouse.preview(versions.only(**CURRENT))
+            latest = versions.only(business_date=some[-1:], **CURRENT)
+            drafts += [
+                warehouse.draft(TERMINAL_SNAPSHOTS, snapshots).replacing(business_date=some),
+                versions.only(deleted_flg=["true"]),
+                latest.replacing(**CURRENT),
+            ]
+            history = warehouse.preview(latest)
+        return drafts
 
     return StreamJob("terminals", warehouse, feed_rows, step)
 

@@ -56,6 +56,7 @@ UNKNOWN_START = "DATE '1800-01-01'"
 OPEN_END = "DATE '3000-01-01'"
 
 VERSION_COLUMNS = {"effective_from": "date", "effective_to": "date", "deleted_flg": "boolean"}
+_HORIZON = {"horizon": "date"}
 _CHANGE_TIMES = {"create_dt": "timestamp_ntz", "update_dt": "timestamp_ntz"}
 _CLIENT_COLUMNS = {
     "client_id": "varchar(10)",
@@ -135,24 +136,24 @@ LANDING_FILES = Table(
     key=("file_path",),
 )
 
-# Type 2 histories. ``deleted_flg`` is true for a version that a later one has superseded.
+# Type 2 histories. ``deleted_flg`` is true for a version that a later one has superseded. Such
+# versions are only ever appended, while the current ones are replaced as a whole.
 
-CLIENT_HISTORY = Table(
-    "dim_clients_hist", {**_CLIENT_COLUMNS, **VERSION_COLUMNS}, key=("client_id",)
-)
-ACCOUNT_HISTORY = Table(
+
+def _history(name: str, columns: Mapping[str, str], key: str) -> Table:
+    return Table(name, {**columns, **VERSION_COLUMNS}, key=(key,), partition_by=("deleted_flg",))
+
+
+CLIENT_HISTORY = _history("dim_clients_hist", _CLIENT_COLUMNS, key="client_id")
+ACCOUNT_HISTORY = _history(
     "dim_accounts_hist",
-    {"account_num": "varchar(20)", "valid_to": "date", "client": "varchar(10)", **VERSION_COLUMNS},
-    key=("account_num",),
-)
-CARD_HISTORY = Table(
-    "dim_cards_hist",
-    {"cards_num": "varchar(20)", "account_num": "varchar(20)", **VERSION_COLUMNS},
-    key=("cards_num",),
+    {"account_num": "varchar(20)", "valid_to": "date", "client": "varchar(10)"},
+    key="account_num",
 )
-TERMINAL_HISTORY = Table(
-    "dim_terminals_hist", {**_TERMINAL_COLUMNS, **VERSION_COLUMNS}, key=("terminal_id",)
+CARD_HISTORY = _history(
+    "dim_cards_hist", {"cards_num": "varchar(20)", "account_num": "varchar(20)"}, key="cards_num"
 )
+TERMINAL_HISTORY = _history("dim_terminals_hist", _TERMINAL_COLUMNS, key="terminal_id")
 HISTORIES = {
     "clients": CLIENT_HISTORY,
     "accounts": ACCOUNT_HISTORY,
@@ -160,16 +161,16 @@ HISTORIES = {
     "terminals": TERMINAL_HISTORY,
 }
 
-# Insert-only facts. ``business_date`` is the date of the file that brought the row. No transaction
-# lies after its ``horizon``, so a watermark prunes partitions by it; late rows stay with their file
-# instead of leaving a small file in every past day.
+# Insert-only facts. ``business_date`` is the date of the file that brought the row. A transaction's
+# ``horizon`` is its day, so time filters prune partitions by it. The late rows of a file instead
+# share the day before the file's, so that they do not leave a small file in every past day.
 
 TRANSACTIONS = Table(
     "fact_transactions",
-    {**TRANSACTION_COLUMNS, "business_date": "date", "horizon": "date"},
+    {**TRANSACTION_COLUMNS, "business_date": "date", **_HORIZON},
     key=("trans_id",),
     partition_by=("business_date", "horizon"),
-    computed={"horizon": "greatest(business_date, CAST(trans_date AS DATE))"},
+    computed={"horizon": "greatest(business_date - 1, CAST(trans_date AS DATE))"},
 )
 BLACKLIST = Table(
     "fact_blacklist",
@@ -178,14 +179,17 @@ BLACKLIST = Table(
     partition_by=("business_date",),
 )
 
-# The report and the control tables.
+# The report and the control tables. No hit lies after its ``horizon``.
 
 FRAUD_REPORT = Table(
     "fraud_report",
-    {**HIT_COLUMNS, "event_date": "date", "batch_date": "date", "rule": "string"},
-    partition_by=("batch_date", "rule"),
+    {**HIT_COLUMNS, "event_date": "date", "batch_date": "date", "rule": "string", **_HORIZON},
+    partition_by=("batch_date", "rule", "horizon"),
     sort_by=("event_dt",),
-    computed={"event_date": "CAST(event_dt AS DATE)"},
+    computed={
+        "event_date": "CAST(event_dt AS DATE)",
+        "horizon": "greatest(batch_date, CAST(event_dt AS DATE))",
+    },
 )
 WATERMARKS = Table(
     "meta_watermarks",

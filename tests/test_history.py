@@ -38,15 +38,17 @@ def test_all_dates_in_one_pass_equal_one_date_after_another(spark, null_safe):
 
     start = [version(*state, end=rng.choice([OPEN, OPEN, DATES[0]])) for state in states()]
     lists = {day: states() for day in DATES} | {DATES[3]: []}
-    history, expected = start, []
+    history, expected = start, {}
     for day, rows in lists.items():
-        history = apply_by_hand(history, rows, day, null_safe)
-        expected += [(*row, day) for row in history]
+        history = expected[day] = apply_by_hand(history, rows, day, null_safe)
 
     dated = [(*row, day) for day, rows in lists.items() for row in rows]
     listed = frame(spark, f"{STATE}, business_date date", dated)
     actual = apply_daily_lists(frame(spark, HISTORY, start), listed, DATES, "id", null_safe)
-    assert_same_rows(actual, expected)
+    written = actual.collect()
+    for day in DATES:
+        visible = [row for *row, on in written if on == day or on < day and row[-1]]
+        assert_same_rows(visible, expected[day])
 
 
 @pytest.mark.parametrize("null_safe", [False, True])

@@ -54,6 +54,16 @@ def test_old_manifests_can_be_retired(warehouse):
     assert reopened(warehouse).mark("step") == 11
 
 
+def test_opening_lists_no_manifests_unless_the_note_is_damaged(warehouse, monkeypatch):
+    for step in range(12):
+        warehouse.publish(step=step)
+    with monkeypatch.context() as patch:
+        patch.delattr(Warehouse, "_matching")
+        assert reopened(warehouse).version == 12
+    warehouse._write_text("_manifests/recent", "")
+    assert reopened(warehouse).version == 12
+
+
 def test_the_second_of_two_writers_is_refused(warehouse):
     rival = reopened(warehouse)
     warehouse.publish(winner="first")
