@@ -13,6 +13,7 @@ from decimal import Decimal
 from pathlib import Path
 
 import duckdb
+import pandas as pd
 import pyarrow as pa
 import pyarrow.parquet as pq
 from pyspark.sql import DataFrame
@@ -128,6 +129,11 @@ def assert_matches_sql(result: DataFrame, sql: str, folder: str | Path) -> int:
     return len(expected)
 
 
+def area_under_curve(truth: pd.Series, scores: pd.Series) -> float:
+    """The chance that a true row outscores a false one; a tie counts half."""
+    return (scores.rank()[truth].mean() - (truth.sum() + 1) / 2) / (~truth).sum()
+
+
 def final_plan(rows: DataFrame, whole: bool = False) -> str:
     """Run a DataFrame and return the physical plan that adaptive execution ended with.
 

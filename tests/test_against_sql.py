@@ -9,8 +9,13 @@ from tests.tangled import tangled_tables, with_extreme_dates
 QUERIES = all_queries()
 STATED = [name for name, query in QUERIES.items() if plain_sql(query)]
 
-# Between them these use every operator that has a separate path for hot keys or large lookups.
+# These are always run on the paths for hot keys and large lookups; the others only on request.
 SKEW_SENSITIVE = [
+    "daily_fraud_run",
+    "stream_two_cities_alerts",
+    "terminal_risk_propagation",
+    "blacklist_link_distance",
+    "reject_core",
     "fraud_report_backfill",
     "two_cities_evidence",
     "rule_two_cities_as_of",
@@ -23,6 +28,18 @@ SKEW_SENSITIVE = [
     "amount_guessing_episodes",
 ]
 
+# These are always run on empty tables; the others only on request.
+START_EMPTY = [
+    "daily_fraud_run",
+    "file_to_report_run",
+    "fraud_report_rebuild",
+    "landing_folder_intake",
+    "blacklist_link_distance",
+    "reject_core",
+    "stream_terminals_history",
+    "decline_risk_model",
+]
+
 
 def comparisons(request, spark, folder):
     """For each selected query, the number of rows, once they are found equal to its SQL's."""
@@ -92,7 +109,6 @@ class TestExtremeDates:
         on_extremes[name].result()
 
 
-@pytest.mark.exhaustive
 class TestEmptyTables:
     @pytest.fixture(scope="class")
     @classmethod
@@ -101,6 +117,9 @@ class TestEmptyTables:
         with comparisons(request, spark, folder) as row_counts:
             yield row_counts
 
-    @pytest.mark.parametrize("name", QUERIES)
+    @pytest.mark.parametrize(
+        "name",
+        [n if n in START_EMPTY else pytest.param(n, marks=pytest.mark.exhaustive) for n in QUERIES],
+    )
     def test_matches_sql_or_is_empty(self, on_empty, name):
         assert on_empty[name].result() == 0 or name in STATED

@@ -7,13 +7,21 @@ from datetime import datetime, timedelta
 from decimal import Decimal
 
 import numpy as np
-import pandas as pd
 import pytest
 
 from cardsieve.analytics.hits import stratified_sample
 from cardsieve.queries import analysis, estimates
 from cardsieve.queries.fraud_sql import FRAUD_REPORT_REBUILD
-from tests.support import assert_same_rows, bag, owners, payment, run_sql, terminals, write_folder
+from tests.support import (
+    area_under_curve,
+    assert_same_rows,
+    bag,
+    owners,
+    payment,
+    run_sql,
+    terminals,
+    write_folder,
+)
 
 CUTOFF = datetime(2024, 3, 22)
 CITIES = {"T0": "North", "T1": "North", "T2": "South", "T3": "East", "T4": None}
@@ -79,10 +87,6 @@ def other_future(tmp_path_factory):
     return write(tmp_path_factory.mktemp("other"), rows + more)
 
 
-def area_under_curve(truth: pd.Series, scores: pd.Series) -> float:
-    return (scores.rank()[truth].mean() - (truth.sum() + 1) / 2) / (~truth).sum()
-
-
 def test_distinct_cards_are_within_five_percent(spark, folder):
     seen = defaultdict(set)
     for _, time, card, *_, terminal in ROWS:
