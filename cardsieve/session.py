@@ -105,12 +105,16 @@ def materialize(rows: DataFrame) -> DataFrame:
     spark = rows.sparkSession
     folder = scratch_folder(spark, "step")
     rows.write.parquet(folder)
+    _remove_later(spark, folder)
+    return spark.read.schema(rows.schema).parquet(folder)
+
+
+def _remove_later(spark: SparkSession, folder: str) -> None:
     if (temporary := _temporary_folders.get()) is not None:
         temporary.append(folder)
     else:
         file_system, path = hadoop_path(spark, folder)
         file_system.deleteOnExit(path)
-    return spark.read.schema(rows.schema).parquet(folder)
 
 
 def materialize_and_total(rows: DataFrame, value: str) -> tuple[DataFrame, int]:
@@ -126,14 +130,19 @@ def materialize_and_count(rows: DataFrame) -> tuple[DataFrame, int]:
 
 
 @contextmanager
-def temporary_steps(spark: SparkSession) -> Iterator[None]:
-    """Remove the folders that :func:`materialize` makes within the block as soon as it ends."""
+def temporary_steps(spark: SparkSession, keep_last: bool = False) -> Iterator[None]:
+    """Remove the folders that :func:`materialize` makes within the block as soon as it ends.
+
+    With ``keep_last`` the last of them is the block's result, and lasts as if made after it.
+    """
     folders: list[str] = []
     outer = _temporary_folders.set(folders)
     try:
         yield
     finally:
         _temporary_folders.reset(outer)
+        if keep_last and folders:
+            _remove_later(spark, folders.pop())
         for folder in folders:
             file_system, path = hadoop_path(spark, folder)
             file_system.delete(path, True)

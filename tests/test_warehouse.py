@@ -95,9 +95,10 @@ def test_steps_lie_in_the_shared_folder_and_only_temporary_ones_are_removed(spar
     def step() -> Path:
         return Path(materialize(spark.range(3)).inputFiles()[0].removeprefix("file://"))
 
-    lasting = step()
+    with temporary_steps(spark, keep_last=True):
+        passing, lasting = step(), step()
     with temporary_steps(spark):
         [temporary] = concurrently(spark, [step])
         assert temporary.exists()
     assert lasting.is_relative_to(spark.conf.get("spark.checkpoint.dir"))
-    assert lasting.exists() and not temporary.exists()
+    assert lasting.exists() and not temporary.exists() and not passing.exists()
