@@ -179,7 +179,8 @@ BLACKLIST = Table(
     partition_by=("business_date",),
 )
 
-# The report and the control tables. No hit lies after its ``horizon``.
+# The report and the control tables. No hit lies after its ``horizon``: the batch date, or for a hit
+# that is timed later, the end of its month.
 
 FRAUD_REPORT = Table(
     "fraud_report",
@@ -188,7 +189,7 @@ FRAUD_REPORT = Table(
     sort_by=("event_dt",),
     computed={
         "event_date": "CAST(event_dt AS DATE)",
-        "horizon": "greatest(batch_date, CAST(event_dt AS DATE))",
+        "horizon": "IF(date(event_dt) > batch_date, last_day(date(event_dt)), batch_date)",
     },
 )
 WATERMARKS = Table(
