@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame
 from cardsieve.functions.sql import exprs
 from cardsieve.llm.corpus import KEY, attach, keyed_rows, measured
 from cardsieve.llm.phrase_index import PhraseIndex
+from cardsieve.session import temporary_steps
 
 WINDOW_WORDS = 10
 _ROW = ["segment", "ordinal"]
@@ -45,7 +46,8 @@ def drop_contaminated(
     docs: DataFrame, items: DataFrame, window: int = WINDOW_WORDS, slop: int = 0
 ) -> DataFrame:
     """The rows of ``docs``, with all columns, in which no window of ``items`` occurs."""
-    index = PhraseIndex.build(docs)
-    hit = index.occurrences(items, window, slop).select(*_ROW).distinct()
-    contaminated = index.documents().join(hit, _ROW).select(*KEY).distinct()
-    return attach(keyed_rows(docs), measured(contaminated, KEY), "left_anti").select("row.*")
+    with temporary_steps(docs.sparkSession, keep_last=True):
+        index = PhraseIndex.build(docs)
+        hit = index.occurrences(items, window, slop).select(*_ROW).distinct()
+        contaminated = measured(index.documents().join(hit, _ROW).select(*KEY).distinct(), KEY)
+    return attach(keyed_rows(docs), contaminated, "left_anti").select("row.*")

@@ -9,6 +9,7 @@ from cardsieve.functions.sql import exprs
 from cardsieve.llm.corpus import KEY, LAST_ID, attach, keyed_rows, keyed_texts, measured
 from cardsieve.llm.minhash import MinHash
 from cardsieve.llm.similarity import BLOCK_TEXTS, similarity_classes
+from cardsieve.session import temporary_steps
 
 
 def near_duplicate_groups(
@@ -36,14 +37,15 @@ def drop_near_duplicates(docs: DataFrame, minhash: MinHash = MinHash()) -> DataF
     That is the group's first document; if its row is repeated, one of those rows stays. Null and
     wordless texts belong to no group, so they all stay.
     """
-    linked = similarity_classes(keyed_texts(docs), KEY, minhash).linked
-    surplus = measured(
-        linked.groupBy(*KEY)
-        .agg(*exprs("bool_or(first = struct(doc, variant)) AS is_first", "count(*) AS n_rows"))
-        .where("NOT is_first OR n_rows > 1")
-        .drop("n_rows"),
-        KEY,
-    )
+    with temporary_steps(docs.sparkSession, keep_last=True):
+        linked = similarity_classes(keyed_texts(docs), KEY, minhash).linked
+        surplus = measured(
+            linked.groupBy(*KEY)
+            .agg(*exprs("bool_or(first = struct(doc, variant)) AS is_first", "count(*) AS n_rows"))
+            .where("NOT is_first OR n_rows > 1")
+            .drop("n_rows"),
+            KEY,
+        )
     kept = attach(keyed_rows(docs), surplus, "left_anti")
     repeated = surplus.rows.where("is_first")
     if not repeated.isEmpty():

@@ -64,7 +64,13 @@ PASSWORDS = (
     "<HEX:16-40>",
 )
 # Values that are harmless even there.
-PLACEHOLDERS = ("${<word>_<word>}", "your_<word>_here", "<word>.<word>()", "<x:6-30>", "<star:6-30>")
+PLACEHOLDERS = (
+    "${<word>_<word>}",
+    "your_<word>_here",
+    "<word>.<word>()",
+    "<x:6-30>",
+    "<star:6-30>",
+)
 # Long tokens that are harmless in prose and after one of PLAIN_SETTINGS.
 LOOK_ALIKES = (
     "<hex:8>-<hex:4>-<hex:4>-<hex:4>-<hex:12>",
