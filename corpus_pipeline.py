@@ -19,7 +19,7 @@ from cardsieve.llm.pieces import load_piece_model
 from cardsieve.llm.quality import QualityFilter
 from cardsieve.llm.queries import read_table
 from cardsieve.llm.repeated_lines import drop_repeated_lines
-from cardsieve.session import build_session, materialize
+from cardsieve.session import build_session, materialize, temporary_steps
 
 
 def filter_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -76,7 +76,8 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Apply the stages to ``documents``, each reading what the one before wrote as parquet."""
     docs = read_table(spark, sf_dir)
     for _, stage in STAGES:
-        docs = materialize(stage(spark, docs, sf_dir))
+        with temporary_steps(spark, keep_last=True):
+            docs = materialize(stage(spark, docs, sf_dir))
     return docs
 
 
