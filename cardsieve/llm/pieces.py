@@ -1,25 +1,13 @@
-"""Encoding and decoding with a SentencePiece BPE vocabulary, by backtracking.
-
-Merging symbols by priority gives the one sequence of pieces in which every two neighbours are
-compatible: merging their characters anew yields just those two. The encoder searches for that
-sequence from the left. It tries the longest piece first, then ever shorter ones, and takes back the
-previous piece when none fits. A position can be reached by only one compatible sequence, so a
-position that has failed once is marked in a bitfield and never tried again.
-"""
+"""Encoding and decoding with a SentencePiece BPE vocabulary, exactly as its library does."""
 
 from __future__ import annotations
 
-import math
+import copy
 import os
-import re
-from array import array
-from collections.abc import Callable, Hashable
 from dataclasses import dataclass, replace
 from functools import cached_property
 from itertools import pairwise
-from typing import Any
 
-import ahocorasick
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
@@ -27,53 +15,35 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from sentencepiece import SentencePieceProcessor
 
-from cardsieve.llm.corpus import CHUNK_BYTES, Columns, per_text, report
-from cardsieve.llm.words import bounds_of, lists, portions
+from cardsieve.llm.automaton import BARRIER
+from cardsieve.llm.backtracking import MergeRules
+from cardsieve.llm.corpus import Columns, per_text, report
+from cardsieve.llm.words import bounds_of, lists, portions, ranges, strings, utf8
 
+# SentencePiece writes a blank as this mark, and so cannot tell the two apart.
 SPACE = "▁"
 
-# No piece has a space after another character, so each of these is encoded on its own.
-WORD = re.compile(f"{SPACE}+[^{SPACE}]*")
+# Chunks are large, because each distinct word of a chunk is encoded only once.
+CHUNK_BYTES = 2 * 2**20
 
 # Each byte that is not part of a UTF-8 character decodes to one replacement character.
 STRAY_BYTES = dict.fromkeys(range(0xDC80, 0xDD00), "\N{REPLACEMENT CHARACTER}")
 
-REMEMBERED_ENTRIES = 400_000
-REMEMBERED_LENGTH = 32
-
 # A model that normalises text, drops blanks or does not merge by priority encodes this otherwise.
 PROBE = "  Unbelievably   ﬁne,\tＡ 12345 é́ \U0010fffd <s>\n" + " " * 21
 
 
-class _Memo(dict):
-    """The results of ``compute`` for short keys; it starts afresh when it is full."""
-
-    def __init__(self, compute: Callable[[Any], Any]):
-        super().__init__()
-        self.compute = compute
-
-    def __missing__(self, key: Hashable) -> Any:
-        value = self.compute(key)
-        if len(self) >= REMEMBERED_ENTRIES:
-            self.clear()
-        if len(key) <= REMEMBERED_LENGTH:
-            self[key] = value
-        return value
-
-
 @dataclass(frozen=True)
 class PieceModel:
-    """A vocabulary: the ``ids`` and merge ``scores`` of its pieces, and the ids of the 256 bytes.
+    """Merge ``rules``, the bytes that each id decodes to, and the ids of the 256 single bytes.
 
-    ``surfaces`` holds the bytes that each id decodes to. Encoding adds no begin or end id. A null
-    text or id list is an empty one, and each row is treated on its own, whatever its ``doc_id``.
+    Encoding adds no begin or end id. A null text or id list is an empty one, and each row is
+    treated on its own, whatever its ``doc_id``.
     """
 
-    ids: dict[str, int]
-    scores: dict[str, float]
-    byte_ids: list[int]
+    rules: MergeRules
     surfaces: list[bytes]
-    unknown_id: int
+    byte_ids: list[int]
 
     def encode(self, docs: DataFrame) -> DataFrame:
         """Each row's ``doc_id`` and the ``ids`` of its text."""
@@ -81,7 +51,7 @@ class PieceModel:
         def encode(texts: pa.Array) -> Columns:
             return {"ids": self.encode_texts(texts)}
 
-        return report(docs, per_text(encode, "ids array<int>"))
+        return report(docs, per_text(encode, "ids array<int>", CHUNK_BYTES))
 
     def decode(self, encoded: DataFrame) -> DataFrame:
         """Each row's ``doc_id`` and the ``text`` of its ``ids``; an invalid id is unknown."""
@@ -100,25 +70,25 @@ class PieceModel:
             ids = self.encode_texts(texts)
             return {"ids": ids, "decoded": self.decode_ids(ids)}
 
-        return report(docs, per_text(both_ways, "ids array<int>, decoded string"))
+        return report(docs, per_text(both_ways, "ids array<int>, decoded string", CHUNK_BYTES))
 
     def encode_texts(self, texts: pa.Array) -> pa.ListArray:
         """Encode a batch within a task."""
-        spaced = (text and SPACE + text.replace(" ", SPACE) for text in texts.to_pylist())
-        packed = [b"".join(map(self._word_ids.__getitem__, WORD.findall(text))) for text in spaced]
-        ids = np.frombuffer(b"".join(packed), np.int32)
-        return lists(ids, bounds_of(list(map(len, packed))) // ids.itemsize)
+        words, text_bounds = _words(texts)
+        distinct = words.dictionary_encode()
+        ids = self._encode_words(distinct.dictionary).take(distinct.indices)
+        return lists(ids.values, ids.offsets.to_numpy()[text_bounds])
 
     def decode_ids(self, ids: pa.ListArray) -> pa.Array:
         """Decode a batch within a task. The space that encoding puts before a text is dropped."""
-        flat = ids.flatten().fill_null(self.unknown_id).to_numpy()
-        flat = np.where((flat >= 0) & (flat < len(self.surfaces)), flat, self.unknown_id)
+        flat = ids.flatten().fill_null(self.rules.unknown).to_numpy()
+        flat = np.where((flat >= 0) & (flat < len(self.surfaces)), flat, self.rules.unknown)
         bounds = bounds_of(ids.value_lengths().to_numpy())
         joined = pc.binary_join(lists(self._surface_array.take(flat), bounds), b"").to_pylist()
         texts = []
         for raw, (start, end) in zip(joined, pairwise(bounds)):
             opening = next((id_ for id_ in flat[start:end] if self.surfaces[id_]), None)
-            if opening not in (self.unknown_id, self.byte_ids[ord(" ")]):
+            if opening not in (self.rules.unknown, self.byte_ids[ord(" ")]):
                 raw = raw.removeprefix(b" ")
             texts.append(_as_text(raw))
         return pa.array(texts, pa.string())
@@ -127,67 +97,19 @@ class PieceModel:
     def _surface_array(self) -> pa.Array:
         return pa.array(self.surfaces, pa.binary())
 
-    @cached_property
-    def _word_ids(self) -> _Memo:
-        return _Memo(self._encode_word)
-
-    @cached_property
-    def _compatible(self) -> _Memo:
-        """For ``(left, right)``; an empty ``left`` asks whether merging can reach ``right``."""
-        return _Memo(lambda pair: self._merged("".join(pair)) == list(filter(None, pair)))
-
-    @cached_property
-    def _automaton(self) -> ahocorasick.Automaton:
-        automaton = ahocorasick.Automaton(ahocorasick.STORE_LENGTH)
-        for piece in self.ids:
-            automaton.add_word(piece)
-        automaton.make_automaton()
-        return automaton
-
-    def _encode_word(self, word: str) -> bytes:
-        ids = array("i")
-        for piece in self._split(word):
-            if piece in self.ids:
-                ids.append(self.ids[piece])
-            else:
-                ids.extend(self.byte_ids[byte] for byte in piece.encode())
-        return ids.tobytes()
-
-    def _split(self, word: str) -> list[str]:
-        """The compatible pieces of a word; a character outside the vocabulary stands alone."""
-        # Bit n of a position is set while a piece of n + 1 characters is still to be tried there.
-        untried = [1] * len(word)
-        for last, length in self._automaton.iter(word):
-            untried[last - length + 1] |= 1 << length - 1
-        failed, compatible = bytearray(len(word) // 8 + 1), self._compatible
-        pieces, position = [""], 0
-        while position < len(word):
-            length = untried[position].bit_length()
-            if length == 0:
-                failed[position >> 3] |= 1 << (position & 7)
-                position -= len(pieces.pop())
-                continue
-            untried[position] ^= 1 << length - 1
-            end = position + length
-            piece = word[position:end]
-            if not failed[end >> 3] >> (end & 7) & 1 and compatible[pieces[-1], piece]:
-                pieces.append(piece)
-                position = end
-        return pieces[1:]
-
-    def _merged(self, text: str) -> list[str]:
-        """Merge the characters of at most two pieces: best score first, leftmost on a tie."""
-        score, symbols = self.scores.get, list(text)
-        scores = [score(left + right, -math.inf) for left, right in pairwise(symbols)]
-        while scores and (best := max(scores)) > -math.inf:
-            at = scores.index(best)
-            symbols[at] += symbols.pop(at + 1)
-            del scores[at]
-            if at > 0:
-                scores[at - 1] = score(symbols[at - 1] + symbols[at], -math.inf)
-            if at < len(scores):
-                scores[at] = score(symbols[at] + symbols[at + 1], -math.inf)
-        return symbols
+    def _encode_words(self, words: pa.Array) -> pa.ListArray:
+        """The ids of each word. A character outside the vocabulary becomes the ids of its bytes."""
+        data, bounds = utf8(pc.binary_join_element_wise(words, "", "\n"))
+        offsets = np.append(np.flatnonzero(data & 0xC0 != 0x80), len(data))
+        codes = np.frombuffer(data.tobytes().decode().encode("utf-32-le"), np.int32).copy()
+        bounds = np.searchsorted(offsets, bounds)
+        codes[bounds[1:] - 1] = BARRIER
+        starts, pieces = self.rules.split(codes)
+        is_unknown = pieces == self.rules.unknown
+        counts = np.where(is_unknown, np.diff(offsets)[starts], 1) * (codes[starts] != BARRIER)
+        ids, spelled = np.repeat(pieces, counts), ranges(offsets[starts], counts * is_unknown)
+        ids[ids == self.rules.unknown] = np.take(self.byte_ids, data[spelled])
+        return lists(ids, bounds_of(counts)[np.searchsorted(starts, bounds)])
 
 
 def load_piece_model(name: str = "piece_bpe_32k.model", folder: str | None = None) -> PieceModel:
@@ -197,30 +119,40 @@ def load_piece_model(name: str = "piece_bpe_32k.model", folder: str | None = Non
     """
     path = os.path.join(folder or os.environ["TOKENIZER_DIR"], name)
     library = SentencePieceProcessor(model_file=path)
-    all_ids = range(library.get_piece_size())
     special = (library.is_byte, library.is_control, library.is_unknown, library.is_unused)
-    ids = {library.id_to_piece(n): n for n in all_ids if not any(test(n) for test in special)}
+    pieces = [
+        "" if any(test(id_) for test in special) else library.id_to_piece(id_).replace(SPACE, " ")
+        for id_ in range(library.get_piece_size())
+    ]
     byte_ids = [library.piece_to_id(f"<0x{byte:02X}>") for byte in range(256)]
-    surfaces = {
-        **{id_: piece.replace(SPACE, " ").encode() for piece, id_ in ids.items()},
-        **{id_: bytes([byte]) for byte, id_ in enumerate(byte_ids)},
-        library.unk_id(): library.decode([library.unk_id()]).encode(),
-    }
-    model = PieceModel(
-        ids=ids,
-        scores={piece: library.get_score(id_) for piece, id_ in ids.items()},
-        byte_ids=byte_ids,
-        surfaces=[surfaces.get(id_, b"") for id_ in all_ids],
-        unknown_id=library.unk_id(),
-    )
-    spans_words = any(SPACE in piece.lstrip(SPACE) for piece in ids)
-    # A copy is probed, so that the model goes to the executors without its search tables.
-    probed = replace(model).encode_texts(pa.array([PROBE]))[0].as_py()
-    if spans_words or probed != library.encode(PROBE):
+    others = {id_: bytes([byte]) for byte, id_ in enumerate(byte_ids)}
+    others[library.unk_id()] = library.decode([library.unk_id()]).encode()
+    rules = MergeRules(pieces, library.get_score(list(range(len(pieces)))), library.unk_id())
+    surfaces = [others.get(id_, piece.encode()) for id_, piece in enumerate(pieces)]
+    model = PieceModel(rules, surfaces, byte_ids)
+    # A copy is probed, so that the model goes to the executors without its large search tables.
+    probed = replace(model, rules=copy.deepcopy(rules)).encode_texts(pa.array([PROBE]))
+    spans_words = any(" " in piece.lstrip(" ") for piece in pieces)
+    is_spellable = set("".join(pieces)) <= set(pieces)
+    if spans_words or not is_spellable or probed[0].as_py() != library.encode(PROBE):
         raise ValueError(f"{path} is not a plain word-wise BPE model with byte fallback")
     return model
 
 
+def _words(texts: pa.Array) -> tuple[pa.Array, np.ndarray]:
+    """Cut before each run of blanks, which no piece reaches into, and group the words by text.
+
+    A text that is not empty first gains a leading blank.
+    """
+    lead, plain = pc.if_else(pc.equal(texts, ""), "", " "), pc.replace_substring(texts, SPACE, " ")
+    data, bounds = utf8(pc.binary_join_element_wise(lead, plain, ""))
+    is_blank = data == ord(" ")
+    opens = is_blank & ~np.roll(is_blank, 1)
+    opens[bounds[bounds < len(data)]] = True
+    starts = np.flatnonzero(opens)
+    return strings(data, np.append(starts, len(data))), np.searchsorted(starts, bounds)
+
+
 def _as_text(raw: bytes) -> str:
     try:
         return raw.decode()

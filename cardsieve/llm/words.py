@@ -72,6 +72,12 @@ def lists(values: np.ndarray | pa.Array, bounds: np.ndarray) -> pa.ListArray:
     return pa.ListArray.from_arrays(pa.array(bounds, pa.int32()), values)
 
 
+def strings(data: np.ndarray, bounds: np.ndarray) -> pa.Array:
+    """One Arrow string for each group of consecutive UTF-8 bytes; the inverse of :func:`utf8`."""
+    buffers = pa.py_buffer(bounds.astype(np.int32)), pa.py_buffer(data)
+    return pa.StringArray.from_buffers(len(bounds) - 1, *buffers)
+
+
 def hash_spans(data: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
     """A 64-bit hash of each non-empty span of bytes, read eight bytes at a time."""
     padded = np.concatenate([data, np.zeros(8, np.uint8)])
@@ -136,6 +142,4 @@ class Words:
 
     def strings(self) -> pa.Array:
         """The words themselves."""
-        offsets = bounds_of(self.ends - self.starts).astype(np.int32)
-        buffers = pa.py_buffer(offsets), pa.py_buffer(self.data[self.inside])
-        return pa.StringArray.from_buffers(len(self.starts), *buffers)
+        return strings(self.data[self.inside], bounds_of(self.ends - self.starts))

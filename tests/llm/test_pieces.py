@@ -39,7 +39,7 @@ def test_any_text_encodes_and_decodes_as_in_the_library(model, library, text):
 
 def test_every_piece_and_runs_of_tied_merges_encode_as_in_the_library(model, library):
     runs = [f"{unit * count}{end}" for unit in " -a\r" for count in range(70) for end in ("", "x")]
-    texts = [*model.ids, *(f"\n{piece * 2}" for piece in model.ids), *runs]
+    texts = [*model.rules.pieces, *(f"\n{piece * 2}" for piece in model.rules.pieces), *runs]
     assert model.encode_texts(pa.array(texts)).to_pylist() == library.encode(texts)
 
 
@@ -47,7 +47,7 @@ def test_special_ids_and_stray_bytes_decode_as_in_the_library(model, library):
     def raw(*values):
         return [model.byte_ids[value] for value in values]
 
-    word = model.ids["▁a"]
+    word = library.piece_to_id("▁a")
     lists = [[1, word, word, 2], [0, word], raw(0xE2, 0x96) + [word], raw(0x20, 0xFF), [], [1]]
     assert model.decode_ids(pa.array(lists)).to_pylist() == [library.decode(ids) for ids in lists]
 
