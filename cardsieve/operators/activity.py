@@ -9,7 +9,7 @@ from pyspark.sql import Column, DataFrame, Observation, Row
 from pyspark.sql import functions as F
 
 from cardsieve.functions.times import epoch_micros
-from cardsieve.operators.skew import HotKeys, Lookup, draw_lots, skew_join, thinned
+from cardsieve.operators.skew import HotKeys, Lookup, could_be_hot, draw_lots, skew_join, thinned
 from cardsieve.session import shared_property
 
 
@@ -44,6 +44,8 @@ class Activity:
 
         def draw() -> list[Row]:
             sample, _ = self._profile.sample_and_latest
+            if not could_be_hot(len(sample)):
+                return []
             cards = pa.table({"card": pa.array([row.card for row in sample], pa.string())})
             sampled = self.rows.sparkSession.createDataFrame(cards)
             return hot.points_of(skew_join(sampled, holders.rows, ["card"]))

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
 
 from cardsieve.functions.sql import exprs
@@ -24,8 +24,10 @@ class IdNeighbourhood:
 
     def __init__(self, ids: DataFrame):
         blocks = ids.toDF("id").groupBy(F.expr(_block("id")))
-        self._blocks = Lookup.of(blocks.agg(*exprs("min(id) AS low", "max(id) AS high")), "block")
-        [self._range] = self._blocks.rows.selectExpr("min(low)", "max(high)").collect()
+        blocks, ends = blocks.agg(*exprs("min(id) AS low", "max(id) AS high")), Observation()
+        blocks = blocks.observe(ends, *exprs("min(low) AS low", "max(high) AS high"))
+        self._blocks = Lookup.of(blocks.select("block"), "block")
+        self._range = ends.get["low"], ends.get["high"]
 
     def narrow(self, fact: DataFrame, column: str) -> DataFrame:
         """The rows of ``fact`` whose ``column`` could be one of the ids."""

@@ -130,13 +130,18 @@ class HotKeys:
             by_key[point.fingerprint].append(point)
         cuts = {}
         for key, points in sorted(by_key.items()):
-            pieces = len(points) // SAMPLES_PER_PIECE
-            if pieces >= MIN_PIECES_PER_KEY:
+            if could_be_hot(len(points)):
+                pieces = len(points) // SAMPLES_PER_PIECE
                 points.sort(key=lambda point: [(value is not None, value) for value in point])
                 cuts[key] = [points[piece * len(points) // pieces] for piece in range(1, pieces)]
         return cuts
 
 
+def could_be_hot(sampled_rows: int) -> bool:
+    """Whether a key with so many rows in a sample is worth cutting."""
+    return sampled_rows >= MIN_PIECES_PER_KEY * SAMPLES_PER_PIECE
+
+
 def thinned(rows: DataFrame) -> DataFrame:
     """A share of the rows in which a smallest piece of a key has ``SAMPLES_PER_PIECE`` of them."""
     piece_rows = rows.sparkSession.conf.get("spark.cardsieve.minPieceRows", str(MIN_PIECE_ROWS))

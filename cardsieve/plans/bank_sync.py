@@ -78,21 +78,21 @@ class Extract:
         return draft.replacing(run_date=[self._run_date])
 
     def _log(self, changes: DataFrame) -> Draft:
-        counts = changes.groupBy("key_value").agg(
-            *exprs(*(f"count_if(change = '{change}') AS {change}" for change in CHANGES))
-        )
+        keys = self._keys.selectExpr("key_value", "verdict AS change").dropna()
+        counts = (f"count_if(change = '{change}') AS {change}" for change in (*CHANGES, "refused"))
         log = (
-            self._keys.where("key_value IS NOT NULL")
-            .join(counts, "key_value", "left")
+            keys.unionByName(changes)
+            .groupBy("key_value")
+            .agg(*exprs(*counts))
             .selectExpr(
                 f"'{self._entity.name}' AS entity",
                 "key_value",
-                """CASE WHEN verdict = 'refused' OR undated > 0 THEN 'rejected'
+                """CASE WHEN refused > 0 OR undated > 0 THEN 'rejected'
                         WHEN closed > 0 THEN 'changed'
                         WHEN opened > 0 THEN 'added'
                         ELSE 'unchanged' END AS action""",
-                "coalesce(closed, 0) AS closed_count",
-                "coalesce(opened, 0) AS opened_count",
+                "closed AS closed_count",
+                "opened AS opened_count",
                 f"DATE '{self._run_date}' AS run_date",
             )
         )

@@ -173,20 +173,24 @@ class FeedTables:
     def fetch(self, known: DataFrame, applied: Mapping[str, date]) -> TableDelivery:
         """The files that :func:`choose_files` finds pending."""
 
-        def files_of(feed: Feed) -> DataFrame:
-            paths = self._folder.read(feed.delivered).groupBy(F.expr("source_path AS file_path"))
-            return identify_files(paths.count(), [feed])
-
-        listing = materialize(union_all(map(files_of, self.feeds))).selectExpr(
-            "*",
+        def paths_of(feed: Feed) -> DataFrame:
+            rows = self._folder.read(feed.delivered)
+            return rows.selectExpr("source_path AS file_path", f"'{feed.name}' AS origin")
+
+        paths = union_all(map(paths_of, self.feeds)).groupBy("file_path", "origin").count()
+        # A path counts only in the table of the feed that its name belongs to.
+        listing = identify_files(paths, self.feeds).selectExpr(
+            "file_path",
+            "count",
+            *(f"IF(feed = origin, {name}, NULL) AS {name}" for name in ("feed", "business_date")),
             "CAST(NULL AS TIMESTAMP_NTZ) AS modified_at",
             "string(NULL) AS digest",
             "string(NULL) AS office",
         )
-        files = choose_files(listing, known, applied).selectExpr(
+        files = choose_files(materialize(listing), known, applied).selectExpr(
             "* EXCEPT (count)", "IF(status = 'staged', count, NULL) AS row_count"
         )
-        return TableDelivery(files, self._folder)
+        return TableDelivery(materialize(files), self._folder)
 
 
 class FeedFiles(ABC):
