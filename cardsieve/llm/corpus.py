@@ -26,7 +26,7 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from cardsieve.llm.words import portions
-from cardsieve.operators.skew import Lookup, skew_join
+from cardsieve.operators.skew import Lookup, row_bytes, skew_join
 from cardsieve.session import materialize_and_total, parallelism
 
 LAST_ID = 2**63 - 1
@@ -38,9 +38,6 @@ TEXT = "coalesce(make_valid_utf8(text), '')"
 CHUNK_BYTES = 2**19
 ROW_BYTES = 64
 
-# The most that one element of an array of numbers or of small structs takes in a broadcast.
-ELEMENT_BYTES = 48
-
 Columns = Mapping[str, Any]
 
 
@@ -101,13 +98,13 @@ def spread(rows: DataFrame, *key: str) -> DataFrame:
 
 def measured(rows: DataFrame, on: Sequence[str]) -> Lookup:
     """Store a table that grows with the corpus and measure it, its arrays included."""
-
-    def width(name: str, sql_type: str) -> str:
+    widths = [row_bytes(rows)]
+    for name, sql_type in rows.dtypes:
         if sql_type.startswith("array"):
-            return f"16L + {ELEMENT_BYTES}L * size({name})"
-        return f"16L + octet_length({name})" if sql_type == "string" else "16L"
-
-    stored, size = materialize_and_total(rows, " + ".join(width(*field) for field in rows.dtypes))
+            element = rows.schema[name].dataType.elementType
+            words = len(element) + 2 if isinstance(element, StructType) else 1
+            widths.append(f"{8 * words}L * size({name})")
+    stored, size = materialize_and_total(rows, " + ".join(widths))
     return Lookup(stored, list(on), size)
 
 

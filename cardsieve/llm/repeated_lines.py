@@ -20,7 +20,7 @@ def deduplicate_lines(docs: DataFrame, min_lines: int = MIN_LINES) -> DataFrame:
     hashes; CR and LF both end a line, and empty lines neither count nor break a run. A null text
     comes back empty. Repeated rows are one document, so neither is a repeat of the other.
     """
-    cleaned = remove_repeats(keyed_texts(docs), _winnowing(min_lines))
+    cleaned = remove_repeats(keyed_texts(docs), Winnowing(LINE_CHARACTER, min_lines))
     return cleaned.selectExpr("doc_id", "text", "n_removed AS n_removed_lines")
 
 
@@ -38,8 +38,4 @@ def drop_repeated_lines(docs: DataFrame, min_lines: int = MIN_LINES) -> DataFram
     is_whole, has_text = F.col("n_removed") == 0, F.col("text") != ""
     row = F.when(is_whole, F.array("row")).when(has_text, F.array(shortened))
     # A filter on the new text would have Spark cut each text twice; inlining no row does not.
-    return remove_repeats(texts, _winnowing(min_lines)).select(F.inline(row))
-
-
-def _winnowing(min_lines: int) -> Winnowing:
-    return Winnowing(LINE_CHARACTER, min_lines, gram=(min_lines + 1) // 2)
+    return remove_repeats(texts, Winnowing(LINE_CHARACTER, min_lines)).select(F.inline(row))

@@ -11,6 +11,7 @@ from cardsieve.llm.minhash import MinHash
 from cardsieve.llm.similarity import similarity_classes
 from cardsieve.llm.winnowing import Winnowing, remove_repeats
 from cardsieve.llm.words import NOT_BLANK
+from cardsieve.session import materialize, temporary_steps
 
 MIN_WORDS = 50
 
@@ -49,17 +50,21 @@ def deduplicate_passages(
     whether anything went. Other texts come back as they were, a null one empty. Repeated rows are
     one document, so neither is a repeat of the other.
     """
-    later = (
-        paragraph_clusters(docs, minhash, min_words)
-        .where("struct(doc, variant, paragraph) > first")
-        .groupBy(*KEY)
-        .agg(*exprs("collect_list(paragraph) AS dropped", "sum(n_words) AS dropped_words"))
-    )
+    with temporary_steps(docs.sparkSession, keep_last=True):
+        removals = measured(
+            paragraph_clusters(docs, minhash, min_words)
+            .where("struct(doc, variant, paragraph) > first")
+            .groupBy(*KEY)
+            .agg(*exprs("collect_list(paragraph) AS dropped", "sum(n_words) AS dropped_words")),
+            KEY,
+        )
     # A generated column is computed once, instead of being copied into each of its uses.
     shortened = F.explode(F.array(_without_paragraphs(F.col("text"), F.col("dropped"))))
-    marked = attach(keyed_texts(docs), measured(later, KEY), "left")
-    embedded = Winnowing(NOT_BLANK, min_words, gram=(min_words + 4) // 5)
-    cleaned = remove_repeats(marked.withColumn("text", shortened), embedded).selectExpr(
+    remaining = attach(keyed_texts(docs), removals, "left").withColumn("text", shortened)
+    if not removals.fits_broadcast:
+        # The next step reads the texts three times, which must not repeat their shuffle.
+        remaining = materialize(remaining)
+    cleaned = remove_repeats(remaining, Winnowing(NOT_BLANK, min_words)).selectExpr(
         "doc_id",
         "text",
         "bigint(coalesce(array_size(dropped), 0)) AS n_removed_paragraphs",

@@ -5,7 +5,8 @@ Every window of ``min_run`` tokens selects the least hash of its grams as its fi
 missed, while neighbouring windows mostly share theirs, so few are shuffled. The positions of equal
 fingerprints are joined, and each is extended to the left and right over the windows that selected
 it. Extensions meet by their hash rather than pair by pair, so a run that a third of the corpus
-shares costs one row per occurrence. Overlapping windows add up to runs of any length.
+shares costs one row per occurrence. Only where the extensions of a fingerprint differ are they
+compared window by window. Overlapping windows add up to runs of any length.
 """
 
 from __future__ import annotations
@@ -22,29 +23,32 @@ from cardsieve.functions.sql import exprs
 from cardsieve.llm.corpus import KEY, Columns, attach, chunks, map_batches, measured, per_text
 from cardsieve.llm.words import Words, hash_windows, lists, owners_of
 from cardsieve.operators.skew import skew_join
-from cardsieve.session import materialize
+from cardsieve.session import materialize, temporary_steps
 
 PLACE_BITS = 32
 
+_POSITION = "struct(doc, variant, place)"
+_CONTENT = ["content", "fingerprint"]
+
 
 @dataclass(frozen=True)
 class Winnowing:
-    """Tokens are runs of the regex class ``character``; a fingerprint hashes ``gram`` of them."""
+    """Tokens are runs of the regex class ``character``; a gram is half of ``min_run`` long."""
 
     character: str
     min_run: int
-    gram: int
 
     def __post_init__(self) -> None:
-        if not 1 <= self.gram <= self.min_run:
-            raise ValueError("a gram has between one token and as many as the shortest run")
+        if self.min_run < 1:
+            raise ValueError("a run needs at least one token")
 
     def _select(self, tokens: Words) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
         """The start of every window, the place of the gram it selects, and all grams' hashes."""
-        grams, _ = hash_windows(tokens.hashes(), tokens.bounds, self.gram)
+        gram = (self.min_run + 1) // 2
+        grams, _ = hash_windows(tokens.hashes(), tokens.bounds, gram)
         places = np.arange(len(grams))
         least = grams >> PLACE_BITS << PLACE_BITS | places.view(np.uint64)
-        covered, choices = 1, self.min_run - self.gram + 1
+        covered, choices = 1, self.min_run - gram + 1
         while covered < choices:
             step = min(covered, choices - covered)
             least, covered = np.minimum(least[:-step], least[step:]), covered + step
@@ -64,26 +68,33 @@ class Winnowing:
         }
 
     def extend(self, batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
-        """One row for each window that selects a fingerprint at one of its text's ``places``."""
+        """For the fingerprint at each of a text's ``places``: the ``windows`` that select it.
+
+        They are consecutive from ``place`` on, and given by their hashes.
+        """
         for part in (batch[chunk] for batch in batches for chunk in chunks(batch["text"])):
             tokens = Words.of(part["text"], self.character)
             starts, selected, grams = self._select(tokens)
-            is_anchored = _marked(tokens, part["places"])[selected]
-            starts = starts[is_anchored]
+            is_anchored = np.isin(selected, _among_all(tokens, part["places"]), kind="table")
+            starts, selected = starts[is_anchored], selected[is_anchored]
             windows, _ = hash_windows(tokens.hashes(), tokens.bounds, self.min_run)
-            owners = owners_of(tokens.counts)[starts]
+            firsts = np.flatnonzero(np.diff(selected, prepend=-1))
+            owners = owners_of(tokens.counts)[starts[firsts]]
             yield {
                 **{name: part[name].take(owners) for name in KEY},
-                "place": starts - tokens.bounds[owners],
-                "fingerprint": grams[selected[is_anchored]],
-                "extension": windows[starts].view(np.int64),
+                "place": starts[firsts] - tokens.bounds[owners],
+                "fingerprint": grams[selected[firsts]],
+                "windows": lists(windows[starts].view(np.int64), np.append(firsts, len(starts))),
             }
 
-    def cut(self, texts: pa.Array, places: pa.Array) -> Iterator[tuple[bytes, int] | None]:
-        """Each text without the windows at its ``places``, and the number of tokens removed."""
+    def cut(self, texts: pa.Array, starts: pa.Array, ends: pa.Array) -> Iterator[tuple | None]:
+        """Each text without its runs of tokens from ``starts`` to ``ends``, and how many went."""
         tokens = Words.of(texts, self.character)
-        opened = np.cumsum(_marked(tokens, places))
-        is_removed = opened > np.pad(opened, (self.min_run, 0))[: len(opened)]
+        opened, closed = (
+            np.bincount(_among_all(tokens, places), minlength=len(tokens.starts) + 1)
+            for places in (starts, ends)
+        )
+        is_removed = np.cumsum(opened - closed) > 0
         offset = 0
         for row, text in enumerate(texts.cast(pa.binary()).to_pylist()):
             own = slice(*tokens.bounds[row : row + 2])
@@ -96,19 +107,21 @@ def remove_repeats(texts: DataFrame, winnowing: Winnowing) -> DataFrame:
     """Cut the later repeats out of keyed ``text``, and count their tokens as ``n_removed``."""
     result = pa.struct({"text": pa.string(), "n_removed": pa.int64()})
 
-    def cut(texts: pa.Array, places: pa.Array) -> pa.Array:
-        parts = (winnowing.cut(texts[c].cast(pa.string()), places[c]) for c in chunks(texts))
+    def cut(texts: pa.Array, starts: pa.Array, ends: pa.Array) -> pa.Array:
+        texts = texts.cast(pa.string())
+        parts = (winnowing.cut(texts[chunk], starts[chunk], ends[chunk]) for chunk in chunks(texts))
         return pa.concat_arrays([pa.array(part, result) for part in parts])
 
-    affected = F.expr("IF(places IS NULL, '', text)")
-    shortened = F.arrow_udf(cut, "text string, n_removed long")(affected, "places")
+    affected = F.expr("IF(starts IS NULL, '', text)")
+    shortened = F.arrow_udf(cut, "text string, n_removed long")(affected, "starts", "ends")
     changes = {
         "text": F.coalesce("shortened.text", "text"),
         "n_removed": F.expr("coalesce(shortened.n_removed, 0)"),
     }
-    marked = attach(texts, measured(_later_windows(texts, winnowing), KEY), "left")
-    cleaned = marked.withColumn("shortened", shortened).withColumns(changes)
-    return cleaned.drop("places", "shortened")
+    with temporary_steps(texts.sparkSession, keep_last=True):
+        runs = measured(_later_runs(texts, winnowing), KEY)
+    cleaned = attach(texts, runs, "left").withColumn("shortened", shortened).withColumns(changes)
+    return cleaned.drop("starts", "ends", "shortened")
 
 
 def _anchors(texts: DataFrame, winnowing: Winnowing) -> DataFrame:
@@ -117,33 +130,51 @@ def _anchors(texts: DataFrame, winnowing: Winnowing) -> DataFrame:
     stored = materialize(texts.select(*KEY, selected.alias("found")).select(*KEY, "found.*"))
     positions = stored.selectExpr(*KEY, "inline(arrays_zip(place, fingerprint))")
     shared = positions.groupBy("fingerprint").count().where("count > 1").select("fingerprint")
-    return _places(attach(positions, measured(shared, ["fingerprint"])))
+    anchors = attach(positions, measured(shared, ["fingerprint"]))
+    return anchors.groupBy(*KEY).agg(F.collect_set("place").alias("places"))
 
 
-def _later_windows(texts: DataFrame, winnowing: Winnowing) -> DataFrame:
-    """Per document, the ``places`` at which a window starts that has occurred before."""
+def _later_runs(texts: DataFrame, winnowing: Winnowing) -> DataFrame:
+    """Per document, the ``starts`` and ``ends`` of the runs of tokens that occurred before."""
     anchored = attach(texts.select(*KEY, "text"), measured(_anchors(texts, winnowing), KEY))
-    schema = "doc long, variant long, place int, fingerprint long, extension long"
-    windows = materialize(map_batches(anchored, winnowing.extend, schema))
-    content, position = ["fingerprint", "extension"], "struct(doc, variant, place)"
-    firsts = (
-        windows.groupBy(*content)
-        .agg(*exprs(f"min({position}) AS first", "count(*) AS occurrences"))
-        .where("occurrences > 1")
+    schema = "doc long, variant long, place int, fingerprint long, windows array<long>"
+    extended = map_batches(anchored, winnowing.extend, schema)
+    extensions = materialize(
+        extended.selectExpr("*", "xxhash64(windows) AS content", "size(windows) AS n_windows")
+    )
+    originals = materialize(_firsts(extensions, "first(windows) AS windows"))
+
+    varied = originals.groupBy("fingerprint").count().where("count > 1").select("fingerprint")
+    windows = (
+        skew_join(originals, varied, ["fingerprint"])
+        .selectExpr("first.*", "fingerprint", "posexplode(windows) AS (step, content)")
+        .selectExpr(*KEY, "place + step AS place", "fingerprint", "content", "1 AS n_windows")
     )
-    return _places(skew_join(windows, firsts, content).where(f"{position} > first"))
+    run = f"struct(place, place + n_windows + {winnowing.min_run - 1} AS end)"
+    return (
+        _later(extensions, originals)
+        .unionByName(_later(windows, _firsts(windows)))
+        .groupBy(*KEY)
+        .agg(F.expr(f"collect_set({run}) AS runs"))
+        .selectExpr(*KEY, "runs.place AS starts", "runs.end AS ends")
+    )
+
+
+def _firsts(occurrences: DataFrame, *others: str) -> DataFrame:
+    summary = exprs(f"min({_POSITION}) AS first", "count(*) AS n_occurrences", *others)
+    return occurrences.groupBy(*_CONTENT).agg(*summary)
 
 
-def _places(positions: DataFrame) -> DataFrame:
-    return positions.groupBy(*KEY).agg(F.collect_set("place").alias("places"))
+def _later(occurrences: DataFrame, firsts: DataFrame) -> DataFrame:
+    repeated = firsts.where("n_occurrences > 1").select(*_CONTENT, "first")
+    later = skew_join(occurrences, repeated, _CONTENT).where(f"{_POSITION} > first")
+    return later.select(*KEY, "place", "n_windows")
 
 
-def _marked(tokens: Words, places: pa.ListArray) -> np.ndarray:
-    """Whether each token is at one of the places listed for its text."""
+def _among_all(tokens: Words, places: pa.ListArray) -> np.ndarray:
+    """Places that are listed for each text, as places among the tokens of all texts."""
     counts = places.value_lengths().fill_null(0).to_numpy()
-    marked = np.zeros(len(tokens.starts), bool)
-    marked[places.flatten().to_numpy() + np.repeat(tokens.bounds[:-1], counts)] = True
-    return marked
+    return places.flatten().to_numpy() + np.repeat(tokens.bounds[:-1], counts)
 
 
 def _without(text: bytes, starts: np.ndarray, ends: np.ndarray, is_removed: np.ndarray) -> bytes:

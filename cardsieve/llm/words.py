@@ -15,6 +15,7 @@ NOT_BLANK = r"[^\x20\x09-\x0D]"
 
 # The increment and the multipliers of the SplitMix64 generator.
 GOLDEN = np.uint64(0x9E3779B97F4A7C15)
+GOLDEN_INVERSE = np.uint64(pow(int(GOLDEN), -1, 2**64))
 MULTIPLIERS = np.uint64(0xBF58476D1CE4E5B9), np.uint64(0x94D049BB133111EB)
 
 LOW_BYTES = np.array([2 ** (8 * count) - 1 for count in range(9)], np.uint64)
@@ -96,15 +97,14 @@ def hash_windows(
 ) -> tuple[np.ndarray, np.ndarray]:
     """Hash the window that starts at each element, and tell whether it has its full ``width``.
 
-    A window ends early where its group does.
+    A window ends early where its group does. Its hash is a polynomial in its elements, taken from
+    prefix sums, so a wide window costs no more than a narrow one.
     """
-    count = len(hashes)
-    remaining = np.repeat(bounds[1:], np.diff(bounds)) - np.arange(count)
-    padded = np.concatenate([hashes, np.zeros(width, np.uint64)])
-    windows = hashes
-    for step in range(1, width):
-        windows = windows * GOLDEN + padded[step : step + count] * (remaining > step)
-    return scramble(windows), remaining >= width
+    count, places = len(hashes), np.arange(len(hashes))
+    ends = np.minimum(places + width, np.repeat(bounds[1:], np.diff(bounds)))
+    sums = np.append(np.uint64(0), np.cumsum(hashes * np.cumprod(np.full(count, GOLDEN))))
+    windows = (sums[ends] - sums[:-1]) * np.cumprod(np.full(count, GOLDEN_INVERSE))
+    return scramble(windows), ends - places == width
 
 
 @dataclass(frozen=True)
