@@ -113,14 +113,15 @@ class MinHash:
             "bands": lists(keys.ravel().view(np.int64), each * bands),
         }
 
-    def similar(self, texts: pa.Array) -> np.ndarray:
-        """Which of a bounded group of texts are similar to which, by their full sets."""
+    def similar(self, texts: pa.Array, groups: np.ndarray) -> Iterator[np.ndarray]:
+        """Which texts are similar to which by their full sets, within each of some small groups."""
         shingles, bounds = self._shingle_sets(Words.of(pc.ascii_lower(texts)))
-        sizes = np.diff(bounds)
-        common = _intersection_sizes(shingles, sizes)
-        union = sizes[:, None] + sizes - common
         least = Fraction(self.threshold).limit_denominator(10**6)
-        return (common > 0) & (common * least.denominator >= union * least.numerator)
+        for first, last in pairwise(groups.tolist()):
+            sizes = np.diff(bounds[first : last + 1])
+            common = _intersection_sizes(shingles[bounds[first] : bounds[last]], sizes)
+            union = sizes[:, None] + sizes - common
+            yield (common > 0) & (common * least.denominator >= union * least.numerator)
 
     def _shingle_sets(self, words: Words) -> tuple[np.ndarray, np.ndarray]:
         windows, is_shingle = hash_windows(words.hashes(), words.bounds, self.shingle_words)

@@ -10,11 +10,12 @@ A band's bucket may hold a third of the corpus, so its pairs are never listed:
    are compared.
 
 Comparisons are exact and run on groups of bounded size. Each returns only a spanning forest.
+A node's ``label`` names its class so far; a node without one is its own.
 """
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
 from typing import NamedTuple
 
 import numpy as np
@@ -23,11 +24,20 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from cardsieve.functions.sql import exprs
-from cardsieve.llm.corpus import attach, measured, per_text, spread
+from cardsieve.llm.corpus import (
+    CHUNK_BYTES,
+    Columns,
+    attach,
+    map_batches,
+    measured,
+    per_text,
+    spread,
+)
 from cardsieve.llm.minhash import SKETCH, MinHash
+from cardsieve.llm.words import bounds_of, portions
 from cardsieve.operators.graphs import connected_components
 from cardsieve.operators.skew import skew_join
-from cardsieve.session import materialize, materialize_and_count
+from cardsieve.session import materialize, materialize_and_count, materialize_and_total, union_all
 
 # A block holds about this many texts, or fewer if they have over LONG_TEXT shingles.
 BLOCK_TEXTS = 512
@@ -59,12 +69,13 @@ def similarity_classes(
     all texts, and to fetch those that share a bucket. ``block_texts`` only sizes the tasks.
     """
     carried = [name for name in units.columns if name != "text"]
+    is_eligible = F.col("n_words") >= max(min_words, 1)
     sketches = materialize(
         units.select(*carried, per_text(minhash.sketch, SKETCH).alias("sketch"))
         .selectExpr(*carried, "sketch.*", "monotonically_increasing_id() AS node")
-        .withColumn("bands", F.expr(f"IF(n_words >= {max(min_words, 1)}, bands, NULL)"))
+        .withColumn("bands", F.when(is_eligible, F.col("bands")))
     )
-    eligible = sketches.where(f"n_words >= {max(min_words, 1)}")
+    eligible = sketches.where(is_eligible)
     copies = measured(_equal_sets(eligible), ["node"])
     later_copies = copies.narrowed(copies.rows.where("node <> label").select("node"))
     members = materialize(_shared_buckets(attach(eligible, later_copies, "left_anti")))
@@ -78,13 +89,13 @@ def similarity_classes(
         )
     )
 
-    labels = candidates.selectExpr("node", "node AS label")
     followers = _followers(members, candidates, minhash)
-    labels = _merged(labels, _confirmed_links(followers, candidates, minhash))
+    labels = _rooted(_confirmed_links(followers, candidates, minhash))
     doubtful = _doubtful(_tiles(members, labels, candidates), candidates, minhash)
     labels = _merged(labels, _confirmed_links(doubtful, candidates, minhash))
 
-    labels = _relabelled(copies.rows, labels).unionByName(labels).distinct()
+    roots = labels.selectExpr("label AS node", "label")
+    labels = union_all([labels, roots, _relabelled(copies.rows, labels).drop("moved")]).distinct()
     linked = _with_first(sketches.select("node", *key, "n_words").join(labels, "node"), key)
     return Classes(sketches.select(*carried, "n_words", "n_shingles", "node"), materialize(linked))
 
@@ -142,8 +153,11 @@ def _tiles(members: DataFrame, labels: DataFrame, candidates: DataFrame) -> Data
     Blocks below ``minor`` hold the members outside the largest class, and meet all blocks. The
     blocks of the largest class do not meet each other.
     """
-    loads = labels.join(candidates.select("node", "load"), "node")
-    labelled = members.select("bucket", "node").join(loads, "node")
+    labelled = (
+        members.join(candidates.select("node", "load"), "node")
+        .join(labels, "node", "left")
+        .selectExpr("bucket", "node", "load", "coalesce(label, node) AS label")
+    )
     mixed = (
         labelled.groupBy("bucket", "label")
         .agg(F.expr("sum(load) AS load"))
@@ -189,17 +203,24 @@ def _doubtful(tiles: DataFrame, candidates: DataFrame, minhash: MinHash) -> Data
 
 
 def _confirmed_links(groups: DataFrame, candidates: DataFrame, minhash: MinHash) -> DataFrame:
-    """Compare the full sets within each ``group``, and link the labels of similar texts."""
-
-    def compare(group: pa.Table) -> pa.Table:
-        labels = group["label"].to_numpy()
-        similar = minhash.similar(group["text"].combine_chunks().cast(pa.string()))
-        roots = labels[_roots(similar)]
-        differ = labels != roots
-        return pa.table({"node": labels[differ], "other": roots[differ]})
-
-    texts = groups.join(candidates.select("node", "text"), "node").select("group", "label", "text")
-    return spread(texts, "group").groupBy("group").applyInArrow(compare, "node long, other long")
+    """Compare the full sets in each ``group``, and link each label to the least one it reaches."""
+
+    def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
+        for batch in batches:
+            for chunk in portions(batch["bytes"].to_numpy(), CHUNK_BYTES):
+                members = batch["members"][chunk]
+                labels, texts = members.flatten().flatten()
+                bounds = bounds_of(members.value_lengths().to_numpy())
+                similar = minhash.similar(texts, bounds)
+                roots = np.concatenate([n + _roots(group) for n, group in zip(bounds, similar)])
+                yield {"node": labels, "other": labels.take(roots)}
+
+    texts = groups.join(candidates.select("node", "text"), "node")
+    gathered = exprs(
+        "sort_array(collect_list(struct(label, text))) members", "sum(octet_length(text)) bytes"
+    )
+    together = spread(texts, "group").groupBy("group").agg(*gathered)
+    return map_batches(together, compare, "node long, other long").where("node <> other")
 
 
 def _roots(adjacent: np.ndarray) -> np.ndarray:
@@ -213,20 +234,28 @@ def _roots(adjacent: np.ndarray) -> np.ndarray:
     return roots
 
 
+def _rooted(forest: DataFrame) -> DataFrame:
+    """Label each node with its root, given links that lead from a node to one lesser node."""
+    labels, moved = materialize_and_count(forest.withColumnRenamed("other", "label"))
+    while moved:
+        labels, moved = materialize_and_total(_relabelled(labels, labels), "int(moved)")
+    return labels.select("node", "label")
+
+
 def _merged(labels: DataFrame, links: DataFrame) -> DataFrame:
     """Give the same label to all nodes whose labels ``links`` connects."""
     links, count = materialize_and_count(links)
     if not count:
         return labels
     components = connected_components(links).withColumnRenamed("component", "label")
-    return materialize(_relabelled(labels, components))
+    return materialize(_relabelled(labels, components).drop("moved").unionByName(components))
 
 
 def _relabelled(labels: DataFrame, onwards: DataFrame) -> DataFrame:
     """Replace each label that is a node of ``onwards`` by that node's label."""
     renaming = onwards.selectExpr("node AS label", "label AS new_label")
     return skew_join(labels, renaming, ["label"], "left").selectExpr(
-        "node", "coalesce(new_label, label) AS label"
+        "node", "coalesce(new_label, label) AS label", "new_label IS NOT NULL AS moved"
     )
 
 
