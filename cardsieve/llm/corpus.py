@@ -116,8 +116,14 @@ def attach(rows: DataFrame, lookup: Lookup, how: str = "inner") -> DataFrame:
 
 
 def bounded_sample(rows: DataFrame, size: int) -> DataFrame:
-    """At most ``size`` rows to fit a model on, drawn by their hash and so the same in every run."""
-    return rows.orderBy(F.xxhash64(*rows.columns)).limit(size)
+    """At most ``size`` distinct rows to fit a model on: those with the least hashes.
+
+    A cut-off first leaves about twice as many in all, so the last task does not receive ``size``
+    rows from every other one.
+    """
+    draw = F.xxhash64(*rows.columns)
+    cut_off = min(2**64 * 2 * size // max(rows.count(), 1), 2**64 - 1) - 2**63
+    return rows.where(draw <= cut_off).distinct().orderBy(draw).limit(size)
 
 
 def let(value: Column, body: Callable[[Column], Column]) -> Column:
