@@ -64,7 +64,7 @@ def per_text(
     arrow_schema = to_arrow_schema(fields)
 
     def apply(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        for batch in batches:
+        for batch in _freeing(batches):
             for chunk in chunks(batch, limit):
                 columns = compute(batch[chunk].cast(pa.string()))
                 yield pa.RecordBatch.from_pydict(columns, arrow_schema).to_struct_array()
@@ -85,12 +85,20 @@ def map_batches(
     given, returned = to_arrow_schema(rows.schema), to_arrow_schema(fields)
 
     def apply(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for columns in compute(batch.cast(given) for batch in batches):
+        for columns in compute(batch.cast(given) for batch in _freeing(batches)):
             yield pa.RecordBatch.from_pydict(columns, returned)
 
     return rows.mapInArrow(apply, fields)
 
 
+def _freeing(batches: Iterator[Any]) -> Iterator[Any]:
+    """Hand Arrow's spare memory back around each batch; a reused worker would keep it for good."""
+    for batch in batches:
+        pa.default_memory_pool().release_unused()
+        yield batch
+    pa.default_memory_pool().release_unused()
+
+
 def spread(rows: DataFrame, *key: str) -> DataFrame:
     """Deal rows out by ``key`` over all tasks, even if they are small enough to be coalesced."""
     return rows.repartition(parallelism(rows.sparkSession), *key)

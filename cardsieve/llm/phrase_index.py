@@ -40,7 +40,7 @@ from cardsieve.session import materialize, materialize_and_total
 # After A-Z is lower-cased, terms consist of ASCII letters and digits and all other characters.
 TERM_CHARACTER = r"[^\x00-\x2F\x3A-\x60\x7B-\x7F]"
 
-SEGMENT_BYTES = 8 * 2**20
+SEGMENT_BYTES = 4 * 2**20
 BLOCK_WORDS = 250_000
 CANDIDATES_PER_STEP = 500_000
 

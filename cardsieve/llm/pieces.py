@@ -24,7 +24,7 @@ from cardsieve.llm.words import bounds_of, lists, portions, ranges, strings, utf
 SPACE = "▁"
 
 # Chunks are large, because each distinct word of a chunk is encoded only once.
-CHUNK_BYTES = 2 * 2**20
+CHUNK_BYTES = 2**20
 
 # Each byte that is not part of a UTF-8 character decodes to one replacement character.
 STRAY_BYTES = dict.fromkeys(range(0xDC80, 0xDD00), "\N{REPLACEMENT CHARACTER}")
