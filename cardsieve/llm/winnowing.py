@@ -135,7 +135,7 @@ def _anchors(texts: DataFrame, winnowing: Winnowing) -> DataFrame:
 
 
 def _later_runs(texts: DataFrame, winnowing: Winnowing) -> DataFrame:
-    """Per document, the ``starts`` and ``ends`` of the runs of tokens that occurred before."""
+    """Per document, the ``starts`` and ``ends`` of the runs that occurred before, fused."""
     anchored = attach(texts.select(*KEY, "text"), measured(_anchors(texts, winnowing), KEY))
     schema = "doc long, variant long, place int, fingerprint long, windows array<long>"
     extended = map_batches(anchored, winnowing.extend, schema)
@@ -156,7 +156,12 @@ def _later_runs(texts: DataFrame, winnowing: Winnowing) -> DataFrame:
         .unionByName(_later(windows, _firsts(windows)))
         .groupBy(*KEY)
         .agg(F.expr(f"collect_set({run}) AS runs"))
-        .selectExpr(*KEY, "runs.place AS starts", "runs.end AS ends")
+        .selectExpr(*KEY, "sort_array(runs.place) AS opened", "sort_array(runs.end) AS closed")
+        .selectExpr(
+            *KEY,
+            "filter(opened, (place, n) -> coalesce(get(closed, n - 1) < place, true)) AS starts",
+            "filter(closed, (place, n) -> coalesce(get(opened, n + 1) > place, true)) AS ends",
+        )
     )
 
 
