@@ -7,7 +7,7 @@ import sys
 import tempfile
 import threading
 import uuid
-from collections.abc import Callable, Iterable, Iterator, Mapping
+from collections.abc import Callable, Iterable, Iterator, Mapping, Sequence
 from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
 from contextvars import ContextVar, copy_context
@@ -109,6 +109,23 @@ def materialize(rows: DataFrame) -> DataFrame:
     return spark.read.schema(rows.schema).parquet(folder)
 
 
+def materialize_bucketed(rows: DataFrame, key: Sequence[str], buckets: int) -> DataFrame:
+    """Like :func:`materialize`, but dealt out by ``key``, so that no join on it moves the rows.
+
+    Spark knows of buckets only through the catalog. The table is dropped as soon as its scan is
+    resolved; it is an external one, so its files stay.
+    """
+    spark = rows.sparkSession
+    folder, table = scratch_folder(spark, "step"), f"cardsieve_step_{uuid.uuid4().hex}"
+    writer = rows.repartition(buckets, *key).write.bucketBy(buckets, *key)
+    writer.saveAsTable(table, format="parquet", path=folder)
+    _remove_later(spark, folder)
+    try:
+        return spark.table(table)
+    finally:
+        spark.sql(f"DROP TABLE {table}")
+
+
 def _remove_later(spark: SparkSession, folder: str) -> None:
     if (temporary := _temporary_folders.get()) is not None:
         temporary.append(folder)
