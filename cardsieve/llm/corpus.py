@@ -16,6 +16,7 @@ Unless an operator says otherwise:
 from __future__ import annotations
 
 from collections.abc import Callable, Iterator, Mapping, Sequence
+from dataclasses import dataclass, replace
 from typing import Any
 
 import pyarrow as pa
@@ -26,8 +27,8 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from cardsieve.llm.words import portions
-from cardsieve.operators.skew import Lookup, row_bytes, skew_join
-from cardsieve.session import materialize_and_total, parallelism
+from cardsieve.operators.skew import HotKeys, Lookup, row_bytes, skew_join
+from cardsieve.session import materialize_and_total, materialize_bucketed, parallelism
 
 LAST_ID = 2**63 - 1
 KEY = ("doc", "variant")
@@ -38,6 +39,9 @@ TEXT = "coalesce(make_valid_utf8(text), '')"
 CHUNK_BYTES = 2**19
 ROW_BYTES = 64
 
+# A task hashes its share of a lookup up to this size; beyond it both sides are sorted instead.
+HASHED_BYTES = 64 * 2**20
+
 Columns = Mapping[str, Any]
 
 
@@ -123,6 +127,44 @@ def attach(rows: DataFrame, lookup: Lookup, how: str = "inner") -> DataFrame:
     return skew_join(rows, lookup.rows, lookup.on, how)
 
 
+@dataclass(frozen=True)
+class Texts:
+    """Keyed ``rows`` with their texts, to which one lookup by :data:`KEY` after another is joined.
+
+    While the lookups fit a broadcast, the rows are read where they lie. For the first that does
+    not, they are shuffled once into stored ``buckets``, with the ``hot`` keys of much repeated rows
+    salted. From then on only lookups move. The rows then have the further column ``salt``.
+    """
+
+    rows: DataFrame
+    hot: HotKeys | None = None
+    buckets: int = 0
+
+    def ready_for(self, lookup: Lookup) -> Texts:
+        """These texts, dealt into buckets if joining ``lookup`` would shuffle them."""
+        if self.buckets or lookup.fits_broadcast:
+            return self
+        spark, hot = self.rows.sparkSession, HotKeys(self.rows, KEY)
+        most = int(spark.conf.get("spark.sql.sources.bucketing.maxBuckets"))
+        buckets = min(parallelism(spark), most)
+        # Repeated rows differ in nothing but the partition that they come from.
+        salted = hot.salted(self.rows.withColumn("salt", F.spark_partition_id()), "salt")
+        return Texts(materialize_bucketed(salted, [*KEY, "salt"], buckets), hot, buckets)
+
+    def attach(self, lookup: Lookup, how: str = "inner") -> Texts:
+        """The rows joined to ``lookup`` by an inner or a left join, each still in its bucket."""
+        if lookup.fits_broadcast or not self.buckets:
+            return replace(self, rows=attach(self.rows, lookup, how))
+        method = "shuffle_hash" if lookup.size <= HASHED_BYTES * self.buckets else "merge"
+        copies = self.hot.copied(lookup.rows).hint(method)
+        return replace(self, rows=self.rows.join(copies, [*KEY, "salt"], how))
+
+    def rewritten(self, text: Column) -> Texts:
+        """The rows with a new ``text``, under the keys of the old one."""
+        # A generated column is computed once, instead of being copied into each of its uses.
+        return replace(self, rows=self.rows.withColumn("text", F.explode(F.array(text))))
+
+
 def bounded_sample(rows: DataFrame, size: int) -> DataFrame:
     """At most ``size`` distinct rows to fit a model on: those with the least hashes.
 

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from cardsieve.llm.corpus import KEY_COLUMNS, TEXT, keyed_texts
+from cardsieve.llm.corpus import KEY_COLUMNS, TEXT, Texts, keyed_texts
 from cardsieve.llm.winnowing import Winnowing, remove_repeats
 
 LINE_CHARACTER = r"[^\n\r]"
@@ -20,7 +20,7 @@ def deduplicate_lines(docs: DataFrame, min_lines: int = MIN_LINES) -> DataFrame:
     hashes; CR and LF both end a line, and empty lines neither count nor break a run. A null text
     comes back empty. Repeated rows are one document, so neither is a repeat of the other.
     """
-    cleaned = remove_repeats(keyed_texts(docs), Winnowing(LINE_CHARACTER, min_lines))
+    cleaned = remove_repeats(Texts(keyed_texts(docs)), Winnowing(LINE_CHARACTER, min_lines))
     return cleaned.selectExpr("doc_id", "text", "n_removed AS n_removed_lines")
 
 
@@ -30,7 +30,7 @@ def drop_repeated_lines(docs: DataFrame, min_lines: int = MIN_LINES) -> DataFram
     A document that loses all its lines goes. One that loses none stays exactly as it is, even if
     its text is null or empty. In the others any column ``n_chars`` follows the text.
     """
-    texts = docs.selectExpr(*KEY_COLUMNS, f"{TEXT} AS text", "struct(*) AS row")
+    texts = Texts(docs.selectExpr(*KEY_COLUMNS, f"{TEXT} AS text", "struct(*) AS row"))
     shortened = F.col("row").withField("text", F.col("text"))
     if "n_chars" in docs.columns:
         length = F.length("text").cast(docs.schema["n_chars"].dataType)

@@ -6,12 +6,12 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from cardsieve.functions.sql import exprs
-from cardsieve.llm.corpus import KEY, attach, keyed_texts, let, measured
+from cardsieve.llm.corpus import KEY, Texts, keyed_texts, let, measured
 from cardsieve.llm.minhash import MinHash
 from cardsieve.llm.similarity import similarity_classes
 from cardsieve.llm.winnowing import Winnowing, remove_repeats
 from cardsieve.llm.words import NOT_BLANK
-from cardsieve.session import materialize, temporary_steps
+from cardsieve.session import temporary_steps
 
 MIN_WORDS = 50
 
@@ -58,12 +58,8 @@ def deduplicate_passages(
             .agg(*exprs("collect_list(paragraph) AS dropped", "sum(n_words) AS dropped_words")),
             KEY,
         )
-    # A generated column is computed once, instead of being copied into each of its uses.
-    shortened = F.explode(F.array(_without_paragraphs(F.col("text"), F.col("dropped"))))
-    remaining = attach(keyed_texts(docs), removals, "left").withColumn("text", shortened)
-    if not removals.fits_broadcast:
-        # The next step reads the texts three times, which must not repeat their shuffle.
-        remaining = materialize(remaining)
+    texts = Texts(keyed_texts(docs)).ready_for(removals).attach(removals, "left")
+    remaining = texts.rewritten(_without_paragraphs(F.col("text"), F.col("dropped")))
     cleaned = remove_repeats(remaining, Winnowing(NOT_BLANK, min_words)).selectExpr(
         "doc_id",
         "text",

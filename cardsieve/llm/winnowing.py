@@ -20,7 +20,16 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from cardsieve.functions.sql import exprs
-from cardsieve.llm.corpus import KEY, Columns, attach, chunks, map_batches, measured, per_text
+from cardsieve.llm.corpus import (
+    KEY,
+    Columns,
+    Texts,
+    attach,
+    chunks,
+    map_batches,
+    measured,
+    per_text,
+)
 from cardsieve.llm.words import Words, hash_windows, lists, owners_of
 from cardsieve.operators.skew import skew_join
 from cardsieve.session import materialize, temporary_steps
@@ -103,8 +112,11 @@ class Winnowing:
             offset += len(text) + 1
 
 
-def remove_repeats(texts: DataFrame, winnowing: Winnowing) -> DataFrame:
-    """Cut the later repeats out of keyed ``text``, and count their tokens as ``n_removed``."""
+def remove_repeats(texts: Texts, winnowing: Winnowing) -> DataFrame:
+    """Cut the later repeats out of each ``text``, and count their tokens as ``n_removed``.
+
+    The texts are shuffled at most once, however large the lookups that return to them.
+    """
     result = pa.struct({"text": pa.string(), "n_removed": pa.int64()})
 
     def cut(texts: pa.Array, starts: pa.Array, ends: pa.Array) -> pa.Array:
@@ -118,10 +130,14 @@ def remove_repeats(texts: DataFrame, winnowing: Winnowing) -> DataFrame:
         "text": F.coalesce("shortened.text", "text"),
         "n_removed": F.expr("coalesce(shortened.n_removed, 0)"),
     }
-    with temporary_steps(texts.sparkSession, keep_last=True):
-        runs = measured(_later_runs(texts, winnowing), KEY)
-    cleaned = attach(texts, runs, "left").withColumn("shortened", shortened).withColumns(changes)
-    return cleaned.drop("starts", "ends", "shortened")
+    spark = texts.rows.sparkSession
+    with temporary_steps(spark, keep_last=True):
+        anchors = measured(_anchors(texts.rows, winnowing), KEY)
+    texts = texts.ready_for(anchors)
+    with temporary_steps(spark, keep_last=True):
+        runs = measured(_later_runs(texts.attach(anchors).rows, winnowing), KEY)
+    cleaned = texts.attach(runs, "left").rows.withColumn("shortened", shortened)
+    return cleaned.withColumns(changes).drop("starts", "ends", "shortened", "salt")
 
 
 def _anchors(texts: DataFrame, winnowing: Winnowing) -> DataFrame:
@@ -134,11 +150,10 @@ def _anchors(texts: DataFrame, winnowing: Winnowing) -> DataFrame:
     return anchors.groupBy(*KEY).agg(F.collect_set("place").alias("places"))
 
 
-def _later_runs(texts: DataFrame, winnowing: Winnowing) -> DataFrame:
+def _later_runs(anchored: DataFrame, winnowing: Winnowing) -> DataFrame:
     """Per document, the ``starts`` and ``ends`` of the runs that occurred before, fused."""
-    anchored = attach(texts.select(*KEY, "text"), measured(_anchors(texts, winnowing), KEY))
     schema = "doc long, variant long, place int, fingerprint long, windows array<long>"
-    extended = map_batches(anchored, winnowing.extend, schema)
+    extended = map_batches(anchored.select(*KEY, "text", "places"), winnowing.extend, schema)
     extensions = materialize(
         extended.selectExpr("*", "xxhash64(windows) AS content", "size(windows) AS n_windows")
     )

@@ -9,9 +9,10 @@ import numpy as np
 import pyarrow as pa
 import pytest
 from pyspark import cloudpickle
+from pyspark.sql import functions as F
 
 from cardsieve.llm import phrase_index
-from cardsieve.llm.corpus import attach, bounded_sample, measured
+from cardsieve.llm.corpus import KEY, Texts, attach, bounded_sample, keyed_texts, measured
 from cardsieve.llm.languages import LanguageModel
 from cardsieve.llm.minhash import MinHash
 from cardsieve.llm.pieces import PieceModel
@@ -51,6 +52,27 @@ def test_long_arrays_count_against_the_broadcast_limit(spark):
         assert "Broadcast" not in final_plan(attach(spark.range(9), lookup))
 
 
+def test_dealt_texts_stay_in_place_and_a_much_repeated_row_is_spread(spark):
+    ids = spark.range(6000, numPartitions=12).selectExpr("IF(id % 3 = 0, 0, id) AS doc_id")
+    rows = keyed_texts(ids.withColumn("text", F.col("doc_id").cast("string")))
+    one, other = (
+        measured(rows.where(f"doc % {n} = 0").selectExpr(*KEY, f"1 AS by_{n}").distinct(), KEY)
+        for n in (2, 5)
+    )
+    limits = {"spark.cardsieve.broadcastBytes": "0", "spark.cardsieve.minPieceRows": "50"}
+    with session_settings(spark, limits):
+        dealt = Texts(rows).ready_for(one)
+        assert dealt.ready_for(other) is dealt
+        texts = dealt.attach(one, "left").rewritten(F.concat_ws("+", "text", "by_2"))
+        joined = texts.attach(other).rows.select("doc_id", "text")
+    assert final_plan(joined).count("Exchange hashpartitioning") == 2
+    expected = [(n, f"{n}" if n % 2 else f"{n}+1") for (n,) in ids.collect() if n % 5 == 0]
+    assert_same_rows(joined, expected)
+    repeated = dealt.rows.select("doc", F.spark_partition_id()).where("doc = 0")
+    assert repeated.distinct().count() > 2
+    assert not [table for table in spark.catalog.listTables() if not table.isTemporary]
+
+
 def test_what_runs_in_tasks_loads_where_the_package_is_absent(tmp_path):
     models = LanguageModel, MinHash, PieceModel, QualityFilter, SecretScanner, Winnowing
     shipped = cloudpickle.dumps((models, phrase_index._index_segments, phrase_index._matches))

@@ -13,7 +13,7 @@ from cardsieve.llm.repeated_lines import deduplicate_lines, drop_repeated_lines
 from cardsieve.llm.repeated_passages import deduplicate_passages
 from tests.llm import corpora
 from tests.llm.corpora import WORD, documents, edited, odd_rows, prose
-from tests.support import assert_same_rows, session_settings
+from tests.support import assert_same_rows, final_plan, session_settings
 
 LINE = re.compile(r"[^\n\r]+")
 
@@ -79,7 +79,8 @@ def test_documents_keep_their_columns_and_go_only_when_emptied(spark):
     assert_same_rows(cleaned, sized(untouched + after))
 
 
-def test_similar_paragraphs_and_pasted_passages_go(spark):
+@pytest.mark.parametrize("broadcast_bytes", [2**20, 200, 0])
+def test_similar_paragraphs_and_pasted_passages_go(spark, broadcast_bytes):
     draw = random.Random(5)
     paragraph, passage, too_short = prose(draw, 150), prose(draw, 50), prose(draw, 49)
 
@@ -97,7 +98,10 @@ def test_similar_paragraphs_and_pasted_passages_go(spark):
         text(passage[:20], passage[20:]),
     ]
     rows = list(enumerate(texts)) + odd_rows()
-    result = deduplicate_passages(documents(spark, rows)).collect()
+    with session_settings(spark, {"spark.cardsieve.broadcastBytes": str(broadcast_bytes)}):
+        cleaned = deduplicate_passages(documents(spark, rows))
+        result = cleaned.collect()
+    assert ("Bucketed: true" in final_plan(cleaned)) == (broadcast_bytes < 2**20)
     assert_passages_match(result, rows)
     by_id = {row.doc_id: row.text for row in result}
     assert [n for n, original in enumerate(texts) if by_id[n] != original] == [1, 4, 7]
