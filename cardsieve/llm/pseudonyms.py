@@ -11,6 +11,7 @@ from __future__ import annotations
 import string
 from collections.abc import Callable
 from functools import partial
+from itertools import starmap
 from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame
@@ -35,6 +36,25 @@ DAY_RADICES = (17, 4297)
 OCTET_FLOORS = (0, 10, 100)
 OCTET_RADICES = (10, 90, 156)
 
+# The countries whose international bank account numbers (ISO 13616) have each length.
+IBAN_COUNTRIES = {
+    15: "NO",
+    16: "BE",
+    18: "DK FI NL",
+    19: "SI",
+    20: "AT EE KZ LT LU",
+    21: "CH HR LI LV",
+    22: "BG DE GB IE RS",
+    24: "CZ ES RO SE SK",
+    25: "PT",
+    26: "IS TR",
+    27: "FR GR IT",
+    28: "BY CY HU PL",
+    29: "BR UA",
+    31: "MT",
+    33: "RU",
+}
+
 
 def _woven(gaps: Column, fills: Column) -> Column:
     """The gaps, with one fill between each two."""
@@ -77,6 +97,36 @@ def _card(cipher: Feistel, value: Column) -> Column:
     return _redigited(value, change)
 
 
+def _iban_pattern(length: int, countries: str) -> str:
+    """An account number of this length, written in one piece or in groups of four."""
+    groups, rest = divmod(length - 4, 4)
+    grouped = rf"(?: [A-Z\d]{{4}}){{{groups}}}" + (rf" [A-Z\d]{{{rest}}}" if rest else "")
+    account = rf"(?:[A-Z\d]{{{length - 4}}}|{grouped})(?![A-Za-z])"
+    return rf"(?:{'|'.join(countries.split())})\d\d{account}"
+
+
+def _iban(cipher: Feistel, value: Column) -> Column:
+    """The account's digits change, and the check digits stay as far from right as they were."""
+    country, account = F.substring(value, 1, 2), F.substr(value, F.lit(5))
+    check = F.substring(value, 3, 2).cast("int")
+
+    def append(remainder: Column, character: Column) -> Column:
+        number = F.conv(character, 36, 10).cast("int")
+        return (remainder * F.when(number < 10, 10).otherwise(100) + number) % 97
+
+    def right_check(account: Column) -> Column:
+        characters = _all(F.concat(account, country, F.lit("00")), r"\w")
+        return 98 - F.aggregate(characters, F.lit(0), append)
+
+    def written(moved: Column) -> Column:
+        shifted = F.pmod(check - 2 + right_check(moved) - right_check(account), 97) + 2
+        new_check = F.when(check.between(2, 98), shifted).otherwise(check)
+        return F.format_string("%s%02d%s", country, new_check, moved)
+
+    is_account = account.rlike(r"\d{4}") & ((check == right_check(account)) | value.contains(" "))
+    return F.when(is_account, let(_redigited(account, partial(_decimal, cipher, "iban")), written))
+
+
 def _phone(cipher: Feistel, value: Column) -> Column:
     """The last ten digits change; a short international number keeps its first two."""
 
@@ -177,6 +227,7 @@ class Format(NamedTuple):
 _MAILBOX = r"[\p{L}\p{N}._%+-]"
 EMAIL = Format("email", _MAILBOX + r"++@(?:[\p{L}\p{N}-]++\.){1,127}\p{L}{2,}", _email)
 NUMBERS = (
+    Format("iban", "|".join(starmap(_iban_pattern, IBAN_COUNTRIES.items())), _iban),
     Format("date", r"\d{4}-\d\d-\d\d|\d{4}/\d\d/\d\d", partial(_date, "ymd")),
     Format("date", r"\d\d\.\d\d\.\d{4}", partial(_date, "dmy")),
     Format("date", r"\d\d/\d\d/\d{4}", partial(_date, "mdy")),
@@ -193,7 +244,7 @@ NUMBERS = (
 
 # A number must not continue a word or another number.
 _CANDIDATE = (
-    rf"(?<!{_MAILBOX}){EMAIL.pattern}|(?=[\d+(])(?<![\dA-Za-z])(?<!\d\.)"
+    rf"(?<!{_MAILBOX}){EMAIL.pattern}|(?=[\d+(]|[A-Z][A-Z]\d)(?<![\dA-Za-z])(?<!\d\.)"
     rf"(?:{'|'.join(number.pattern for number in NUMBERS)})(?!\.?\d)"
 )
 
@@ -229,9 +280,10 @@ def pseudonymise(docs: DataFrame, secret: str, inverse: bool = False) -> DataFra
     """Each row's ``doc_id``, new ``text``, ``n_pseudonyms`` and the list of those ``pseudonyms``.
 
     Replaced are e-mail addresses, phone numbers, valid IPv4 addresses and US social security
-    numbers, real dates of 1900 to 2099, and card numbers that pass the Luhn check. Sixteen digits
-    that fail it count as a mistyped card, which gives away nearly as much. All other text stays.
-    With ``inverse`` and the same secret the original texts come back.
+    numbers, real dates of 1900 to 2099, card numbers that pass the Luhn check, and IBANs that pass
+    theirs. Sixteen digits, or an IBAN in groups of four, that fail the check count as mistyped,
+    which gives away nearly as much. All other text stays. With ``inverse`` and the same secret the
+    original texts come back.
 
     A null text comes back empty. Each row is treated on its own, whatever its id.
     """

@@ -20,6 +20,13 @@ VALUES = {
     "4111 1111 1111 1111": "card",
     "4111111111111112": "card",
     "3782-822463-10005": "card",
+    "DE89 3704 0044 0532 0130 00": "iban",
+    "DE89370400440532013000": "iban",
+    "DE88 3704 0044 0532 0130 00": "iban",
+    "DE00 3704 0044 0532 0130 00": "iban",
+    "GB82 WEST 1234 5698 7654 32": "iban",
+    "FR1420041010050500013M02606": "iban",
+    "BE68 5390 0754 7034": "iban",
     "+1 (415) 555-0123": "phone",
     "415.555.0123": "phone",
     "+7 912 345 67 89": "phone",
@@ -37,6 +44,7 @@ VALUES = {
 HARMLESS = (
     "2023-02-29 31.04.2024 1899-12-31 0000-00-00 666-12-3456 000-12-3456 256.1.1.1 01.2.3.4"
     " 1.2.3.4.5 1234567890123 ab4111111111111111cd 12345678901234567890 version 2.0. a@b"
+    " DE88370400440532013000 DE89370400440532013000X BE12 THIS TEXT ENDS"
 )
 
 
@@ -45,6 +53,10 @@ def passes_luhn(number):
     return sum(digits[::2] + [sum(divmod(2 * digit, 10)) for digit in digits[1::2]]) % 10 == 0
 
 
+def iban_remainder(number):
+    return int("".join(str(int(c, 36)) for c in number[4:] + number[:4] if c != " ")) % 97
+
+
 def layout(text):
     return [c if not c.isalnum() else (c.isdigit(), c.isupper()) for c in text]
 
@@ -61,6 +73,8 @@ def test_values_change_within_their_format_and_stay_linked(spark):
         assert rows[value].pseudonyms == [(kind, new[value])]
         assert new[value] != value and layout(new[value]) == layout(value)
         assert kind != "card" or passes_luhn(new[value]) == passes_luhn(value)
+        assert kind != "iban" or (iban_remainder(new[value]) == 1) == (iban_remainder(value) == 1)
+    assert new["DE89 3704 0044 0532 0130 00"].replace(" ", "") == new["DE89370400440532013000"]
     assert new["4111 1111 1111 1111"].replace(" ", "") == new["4111111111111111"]
     assert new["+1 (415) 555-0123"] == "+1 ({}) {}-{}".format(*new["415.555.0123"].split("."))
     assert new["Zoé.17@Mail.Example.COM"].lower() == new["zoé.17@mail.example.com"]
