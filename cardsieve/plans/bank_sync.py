@@ -5,6 +5,8 @@ from __future__ import annotations
 from collections.abc import Callable
 from datetime import date
 from functools import partial
+from itertools import chain
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame
 
@@ -12,7 +14,7 @@ from cardsieve.functions.sql import exprs
 from cardsieve.operators.history import merge_versions
 from cardsieve.operators.screening import rejected_rows, screen, settle_keys
 from cardsieve.plans.upkeep import as_merge, versions_to_merge
-from cardsieve.session import concurrently
+from cardsieve.session import concurrently, union_all
 from cardsieve.settings import Entity, Settings
 from cardsieve.sources.relational import open_bank
 from cardsieve.sources.warehouse import Draft, Warehouse
@@ -22,6 +24,14 @@ from cardsieve.tables import SYNC_LOG
 CHANGES = ("closed", "opened", "undated")
 
 
+class Merge(NamedTuple):
+    """One entity's staging and history, how to draft its quarantine, and what befell its keys."""
+
+    drafts: list[Draft]
+    quarantine: Callable[[], Draft]
+    events: DataFrame
+
+
 class Extract:
     """One bank table, checked against its staging key and text limits, and written to staging.
 
@@ -46,8 +56,8 @@ class Extract:
         """Draft the staging table and the quarantine."""
         return [self._staging, self._quarantine(self._conflicts)]
 
-    def merge(self) -> list[Draft]:
-        """Draft staging, the merged history, the quarantine and the log of each key.
+    def merge(self) -> Merge:
+        """Draft staging and the merged history.
 
         A row that would close a version but carries no change date is rejected as
         ``undated_change``.
@@ -68,8 +78,9 @@ class Extract:
             "key_value", "'undated_change' AS refusal"
         )
         refused = self._conflicts.unionByName(undated.distinct())
-        records = [partial(self._quarantine, refused), partial(self._log, changes)]
-        return [self._staging, history, *concurrently(warehouse.spark, records)]
+        keys = self._keys.selectExpr("key_value", "verdict AS change").dropna()
+        events = keys.unionByName(changes).selectExpr(f"'{entity.name}' AS entity", "*")
+        return Merge([self._staging, history], partial(self._quarantine, refused), events)
 
     def _quarantine(self, refused_keys: DataFrame) -> Draft:
         rows = rejected_rows(self._screened, self._entity.source, refused_keys)
@@ -77,36 +88,20 @@ class Extract:
         draft = self._warehouse.draft(self._entity.quarantine, rows)
         return draft.replacing(run_date=[self._run_date])
 
-    def _log(self, changes: DataFrame) -> Draft:
-        keys = self._keys.selectExpr("key_value", "verdict AS change").dropna()
-        counts = (f"count_if(change = '{change}') AS {change}" for change in (*CHANGES, "refused"))
-        log = (
-            keys.unionByName(changes)
-            .groupBy("key_value")
-            .agg(*exprs(*counts))
-            .selectExpr(
-                f"'{self._entity.name}' AS entity",
-                "key_value",
-                """CASE WHEN refused > 0 OR undated > 0 THEN 'rejected'
-                        WHEN closed > 0 THEN 'changed'
-                        WHEN opened > 0 THEN 'added'
-                        ELSE 'unchanged' END AS action""",
-                "closed AS closed_count",
-                "opened AS opened_count",
-                f"DATE '{self._run_date}' AS run_date",
-            )
-        )
-        return self._warehouse.draft(SYNC_LOG, log)
-
 
 def stage_bank_tables(warehouse: Warehouse, settings: Settings) -> None:
     """Replace the staging tables of the bank's entities without touching their histories."""
-    warehouse.publish(*_for_each_extract(warehouse, settings, Extract.stage))
+    warehouse.publish(*chain.from_iterable(_for_each_extract(warehouse, settings, Extract.stage)))
 
 
 def draft_bank_sync(warehouse: Warehouse, settings: Settings) -> list[Draft]:
     """Write everything that a sync changes, without publishing it."""
-    return _for_each_extract(warehouse, settings, Extract.merge)
+    merges = _for_each_extract(warehouse, settings, Extract.merge)
+    if not merges:
+        return []
+    drafts, quarantines, events = zip(*merges)
+    log = partial(warehouse.draft, SYNC_LOG, _sync_log(union_all(events), settings.run_date))
+    return [*chain.from_iterable(drafts), *concurrently(warehouse.spark, [*quarantines, log])]
 
 
 def sync_bank_tables(warehouse: Warehouse, settings: Settings) -> DataFrame:
@@ -119,13 +114,31 @@ def sync_bank_tables(warehouse: Warehouse, settings: Settings) -> DataFrame:
     return warehouse.read(SYNC_LOG, after=before)
 
 
-def _for_each_extract(
-    warehouse: Warehouse, settings: Settings, step: Callable[[Extract], list[Draft]]
-) -> list[Draft]:
+def _sync_log(events: DataFrame, run_date: date) -> DataFrame:
+    counts = (f"count_if(change = '{change}') AS {change}" for change in (*CHANGES, "refused"))
+    return (
+        events.groupBy("entity", "key_value")
+        .agg(*exprs(*counts))
+        .selectExpr(
+            "entity",
+            "key_value",
+            """CASE WHEN refused > 0 OR undated > 0 THEN 'rejected'
+                    WHEN closed > 0 THEN 'changed'
+                    WHEN opened > 0 THEN 'added'
+                    ELSE 'unchanged' END AS action""",
+            "closed AS closed_count",
+            "opened AS opened_count",
+            f"DATE '{run_date}' AS run_date",
+        )
+    )
+
+
+def _for_each_extract[T](
+    warehouse: Warehouse, settings: Settings, step: Callable[[Extract], T]
+) -> list[T]:
     bank = open_bank(warehouse.spark, settings)
 
-    def run(entity: Entity) -> list[Draft]:
+    def run(entity: Entity) -> T:
         return step(Extract(warehouse, entity, bank.read(entity.source), settings.run_date))
 
-    by_entity = concurrently(warehouse.spark, (partial(run, each) for each in settings.entities))
-    return [draft for drafts in by_entity for draft in drafts]
+    return concurrently(warehouse.spark, (partial(run, each) for each in settings.entities))
