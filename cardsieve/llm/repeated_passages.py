@@ -2,11 +2,10 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from cardsieve.functions.sql import exprs
-from cardsieve.llm.corpus import KEY, Texts, keyed_texts, let, measured
+from cardsieve.llm.corpus import KEY, Texts, keyed_texts, measured
 from cardsieve.llm.minhash import MinHash
 from cardsieve.llm.similarity import similarity_classes
 from cardsieve.llm.winnowing import Winnowing, remove_repeats
@@ -43,35 +42,28 @@ def deduplicate_passages(
     """Each row's ``doc_id`` and its ``text`` without the passages that repeat earlier ones.
 
     Of each of the :func:`paragraph_clusters` only the first paragraph stays. A passage that was
-    pasted into the middle of other text leaves no two paragraphs similar, so the remaining text
-    then loses every run of ``min_words`` or more words that also starts at an earlier place.
+    pasted into the middle of other text leaves no two paragraphs similar, so every run of
+    ``min_words`` or more words that also starts at an earlier place goes as well. Both are found in
+    the original texts and cut together, so that neither breaks the other into pieces too short
+    to find.
 
-    ``n_removed_paragraphs`` counts the first step and ``n_removed_words`` both; ``changed`` tells
-    whether anything went. Other texts come back as they were, a null one empty. Repeated rows are
-    one document, so neither is a repeat of the other.
+    ``n_removed_paragraphs`` counts the later paragraphs of clusters, ``n_removed_words`` each word
+    that went, and ``changed`` tells whether any did. Other texts come back as they were, a null one
+    empty. Repeated rows are one document, so neither is a repeat of the other.
     """
     with temporary_steps(docs.sparkSession, keep_last=True):
         removals = measured(
             paragraph_clusters(docs, minhash, min_words)
             .where("struct(doc, variant, paragraph) > first")
             .groupBy(*KEY)
-            .agg(*exprs("collect_list(paragraph) AS dropped", "sum(n_words) AS dropped_words")),
+            .agg(F.collect_list("paragraph").alias("dropped")),
             KEY,
         )
     texts = Texts(keyed_texts(docs)).ready_for(removals).attach(removals, "left")
-    remaining = texts.rewritten(_without_paragraphs(F.col("text"), F.col("dropped")))
-    cleaned = remove_repeats(remaining, Winnowing(NOT_BLANK, min_words)).selectExpr(
+    cleaned = remove_repeats(texts, Winnowing(NOT_BLANK, min_words), "dropped").selectExpr(
         "doc_id",
         "text",
         "bigint(coalesce(array_size(dropped), 0)) AS n_removed_paragraphs",
-        "coalesce(dropped_words, 0) + n_removed AS n_removed_words",
+        "n_removed AS n_removed_words",
     )
     return cleaned.withColumn("changed", F.col("n_removed_words") > 0)
-
-
-def _without_paragraphs(text: Column, numbers: Column) -> Column:
-    def others(paragraphs: Column) -> Column:
-        kept = F.array_except(F.sequence(F.lit(0), F.size(paragraphs) - 1), numbers)
-        return F.array_join(F.transform(F.sort_array(kept), lambda n: paragraphs[n]), "\n")
-
-    return F.when(numbers.isNull(), text).otherwise(let(F.split(text, "\n"), others))

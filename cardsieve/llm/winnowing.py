@@ -16,6 +16,7 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -30,7 +31,7 @@ from cardsieve.llm.corpus import (
     measured,
     per_text,
 )
-from cardsieve.llm.words import Words, hash_windows, lists, owners_of
+from cardsieve.llm.words import Words, bounds_of, hash_windows, lists, owners_of
 from cardsieve.operators.skew import skew_join
 from cardsieve.session import materialize, temporary_steps
 
@@ -96,14 +97,19 @@ class Winnowing:
                 "windows": lists(windows[starts].view(np.int64), np.append(firsts, len(starts))),
             }
 
-    def cut(self, texts: pa.Array, starts: pa.Array, ends: pa.Array) -> Iterator[tuple | None]:
-        """Each text without its runs of tokens from ``starts`` to ``ends``, and how many went."""
+    def cut(
+        self, texts: pa.Array, starts: pa.Array, ends: pa.Array, paragraphs: pa.Array
+    ) -> Iterator[tuple | None]:
+        """Each text without some of its tokens, and how many went.
+
+        They are those of its runs from ``starts`` to ``ends`` and of its numbered ``paragraphs``.
+        """
         tokens = Words.of(texts, self.character)
         opened, closed = (
             np.bincount(_among_all(tokens, places), minlength=len(tokens.starts) + 1)
             for places in (starts, ends)
         )
-        is_removed = np.cumsum(opened - closed) > 0
+        is_removed = (np.cumsum(opened - closed)[:-1] > 0) | _lie_in(tokens, texts, paragraphs)
         offset = 0
         for row, text in enumerate(texts.cast(pa.binary()).to_pylist()):
             own = slice(*tokens.bounds[row : row + 2])
@@ -112,20 +118,25 @@ class Winnowing:
             offset += len(text) + 1
 
 
-def remove_repeats(texts: Texts, winnowing: Winnowing) -> DataFrame:
-    """Cut the later repeats out of each ``text``, and count their tokens as ``n_removed``.
+def remove_repeats(texts: Texts, winnowing: Winnowing, paragraphs: str | None = None) -> DataFrame:
+    """Cut the later repeats out of each ``text``, and count the tokens that go as ``n_removed``.
 
+    The column ``paragraphs`` numbers, from 0, further parts between line feeds for the same cut.
     The texts are shuffled at most once, however large the lookups that return to them.
     """
     result = pa.struct({"text": pa.string(), "n_removed": pa.int64()})
 
-    def cut(texts: pa.Array, starts: pa.Array, ends: pa.Array) -> pa.Array:
+    def cut(texts: pa.Array, starts: pa.Array, ends: pa.Array, numbers: pa.Array) -> pa.Array:
         texts = texts.cast(pa.string())
-        parts = (winnowing.cut(texts[chunk], starts[chunk], ends[chunk]) for chunk in chunks(texts))
+        parts = (
+            winnowing.cut(texts[chunk], starts[chunk], ends[chunk], numbers[chunk])
+            for chunk in chunks(texts)
+        )
         return pa.concat_arrays([pa.array(part, result) for part in parts])
 
-    affected = F.expr("IF(starts IS NULL, '', text)")
-    shortened = F.arrow_udf(cut, "text string, n_removed long")(affected, "starts", "ends")
+    numbers = F.col(paragraphs) if paragraphs else F.lit(None).cast("array<int>")
+    affected = F.when(F.col("starts").isNull() & numbers.isNull(), "").otherwise(F.col("text"))
+    shortened = F.arrow_udf(cut, "text string, n_removed long")(affected, "starts", "ends", numbers)
     changes = {
         "text": F.coalesce("shortened.text", "text"),
         "n_removed": F.expr("coalesce(shortened.n_removed, 0)"),
@@ -197,6 +208,15 @@ def _among_all(tokens: Words, places: pa.ListArray) -> np.ndarray:
     return places.flatten().to_numpy() + np.repeat(tokens.bounds[:-1], counts)
 
 
+def _lie_in(tokens: Words, texts: pa.Array, paragraphs: pa.ListArray) -> np.ndarray:
+    """Whether each token lies in one of the paragraphs that are listed for its text."""
+    firsts = bounds_of(pc.count_substring(texts, "\n").to_numpy() + 1)
+    counts = paragraphs.value_lengths().fill_null(0).to_numpy()
+    is_listed = np.zeros(firsts[-1], bool)
+    is_listed[paragraphs.flatten().to_numpy() + np.repeat(firsts[:-1], counts)] = True
+    return is_listed[np.searchsorted(np.flatnonzero(tokens.data == ord("\n")), tokens.starts)]
+
+
 def _without(text: bytes, starts: np.ndarray, ends: np.ndarray, is_removed: np.ndarray) -> bytes:
     """Cut out runs of tokens. Of the two gaps around a run, the one with more line feeds stays.
 

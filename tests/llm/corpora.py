@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import random
 import re
-from collections.abc import Iterable, Sequence
+from collections.abc import Collection, Iterable, Sequence
 from itertools import combinations
 from pathlib import Path
 
@@ -79,8 +79,8 @@ def first_reachable(sets: Sequence[set]) -> list[int]:
     return roots
 
 
-def without_repeats(sequences: Iterable[Sequence[str]], width: int) -> list[list[str]]:
-    """Each sequence without the tokens of the windows that were seen before."""
+def repeated_places(sequences: Iterable[Sequence[str]], width: int) -> list[set[int]]:
+    """For each sequence, the places of the tokens of the windows that were seen before."""
     seen, results = set(), []
     for tokens in sequences:
         removed = set()
@@ -89,10 +89,18 @@ def without_repeats(sequences: Iterable[Sequence[str]], width: int) -> list[list
             if window in seen:
                 removed.update(range(start, start + width))
             seen.add(window)
-        results.append([token for place, token in enumerate(tokens) if place not in removed])
+        results.append(removed)
     return results
 
 
+def without_repeats(sequences: Collection[Sequence[str]], width: int) -> list[list[str]]:
+    """Each sequence without the tokens of the windows that were seen before."""
+    return [
+        [token for place, token in enumerate(tokens) if place not in removed]
+        for tokens, removed in zip(sequences, repeated_places(sequences, width))
+    ]
+
+
 def in_order(rows: Iterable[tuple[int | None, str | None]]) -> list[tuple[int | None, str | None]]:
     """The distinct rows by id, those without one last."""
     return sorted(dict.fromkeys(rows), key=lambda row: (row[0] is None, row[0] or 0))

@@ -38,10 +38,12 @@ def assert_passages_match(result, rows):
     ]
     firsts = corpora.first_reachable([corpora.shingles(paragraphs[row][n], 5) for row, n in long])
     later = [place for index, place in enumerate(long) if firsts[index] != index]
+    words = {row: WORD.findall(row[1] or "") for row in paragraphs}
+    gone = dict(zip(words, corpora.repeated_places(words.values(), 50)))
     for row, number in later:
-        paragraphs[row][number] = ""
-    remaining = [WORD.findall(" ".join(own)) for own in paragraphs.values()]
-    kept = dict(zip(paragraphs, corpora.without_repeats(remaining, 50)))
+        start = len(WORD.findall(" ".join(paragraphs[row][:number])))
+        gone[row].update(range(start, start + len(WORD.findall(paragraphs[row][number]))))
+    kept = {row: [w for n, w in enumerate(own) if n not in gone[row]] for row, own in words.items()}
 
     def expected(row):
         removed = len(WORD.findall(row[1] or "")) - len(kept[row])
@@ -108,6 +110,25 @@ def test_similar_paragraphs_and_pasted_passages_go(spark, broadcast_bytes):
     assert (by_id[1], by_id[7]) == ("stays", "")
 
 
+@pytest.mark.parametrize("broadcast_bytes", [2**20, 0])
+def test_a_copy_of_long_and_short_paragraphs_goes_whole(spark, broadcast_bytes):
+    # The texts are made up for the test.
+    draw = random.Random(6)
+    paragraphs = [prose(draw, n_words) for n_words in (12, 150, 30, 60, 8)]
+    original = "\n\n".join(map(" ".join, paragraphs))
+    similar = " ".join([*paragraphs[1][:-1], "edited"])
+    texts = [original, original, f"before\n{original}\nafter", f"\nown\n\n{similar}\nwords"]
+    with session_settings(spark, {"spark.cardsieve.broadcastBytes": str(broadcast_bytes)}):
+        result = deduplicate_passages(documents(spark, enumerate(texts))).collect()
+    expected = [
+        (0, original, 0, 0, False),
+        (1, "", 2, 260, True),
+        (2, "before\nafter", 2, 260, True),
+        (3, "\nown\n\nwords", 1, 150, True),
+    ]
+    assert_same_rows(result, expected)
+
+
 def test_the_passage_query_equals_brute_force_on_generated_documents(spark, data_root):
     folder = data_root / "sf0.001"
     result = queries.passage_dedup(spark, str(folder)).collect()
