@@ -64,7 +64,7 @@ def passage_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def line_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each text without the runs of three or more lines that repeat earlier ones."""
+    """Each text without the lines that repeat earlier ones."""
     return deduplicate_lines(read_table(spark, data_dir))
 
 

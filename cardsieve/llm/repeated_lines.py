@@ -1,4 +1,4 @@
-"""Line deduplication: runs of lines that occurred earlier in the corpus are deleted."""
+"""Line deduplication: lines that occurred earlier in the corpus are deleted."""
 
 from __future__ import annotations
 
@@ -9,22 +9,28 @@ from cardsieve.llm.corpus import KEY_COLUMNS, TEXT, Texts, keyed_texts
 from cardsieve.llm.winnowing import Winnowing, remove_repeats
 
 LINE_CHARACTER = r"[^\n\r]"
-MIN_LINES = 3
+MIN_LINES = 1
 
 
-def deduplicate_lines(docs: DataFrame, min_lines: int = MIN_LINES) -> DataFrame:
-    """Each row's ``doc_id``, its ``text`` without repeated runs, and ``n_removed_lines``.
+def deduplicate_lines(docs: DataFrame, min_lines: int = MIN_LINES, min_words: int = 0) -> DataFrame:
+    """Each row's ``doc_id``, its ``text`` without repeated lines, and ``n_removed_lines``.
 
-    A line goes if it lies in ``min_lines`` or more consecutive lines that also start at an earlier
-    place: in an earlier document, or earlier in its own. Lines are compared exactly, by their
-    hashes; CR and LF both end a line, and empty lines neither count nor break a run. A null text
-    comes back empty. Repeated rows are one document, so neither is a repeat of the other.
+    By default a line goes if it also stands at an earlier place: in an earlier document, or earlier
+    in its own. To spare short chance repeats, set ``min_words``: consecutive repeated lines stay if
+    together they have fewer words. With ``min_lines``, so many lines must repeat in the same order.
+
+    Lines are compared exactly, by their hashes; CR and LF both end a line, and empty lines neither
+    count nor break a run. A null text comes back empty. Repeated rows are one document, so neither
+    is a repeat of the other.
     """
-    cleaned = remove_repeats(Texts(keyed_texts(docs)), Winnowing(LINE_CHARACTER, min_lines))
+    winnowing = Winnowing(LINE_CHARACTER, min_lines, min_words)
+    cleaned = remove_repeats(Texts(keyed_texts(docs)), winnowing)
     return cleaned.selectExpr("doc_id", "text", "n_removed AS n_removed_lines")
 
 
-def drop_repeated_lines(docs: DataFrame, min_lines: int = MIN_LINES) -> DataFrame:
+def drop_repeated_lines(
+    docs: DataFrame, min_lines: int = MIN_LINES, min_words: int = 0
+) -> DataFrame:
     """The documents, with all their columns, after :func:`deduplicate_lines`.
 
     A document that loses all its lines goes. One that loses none stays exactly as it is, even if
@@ -37,5 +43,6 @@ def drop_repeated_lines(docs: DataFrame, min_lines: int = MIN_LINES) -> DataFram
         shortened = shortened.withField("n_chars", length)
     is_whole, has_text = F.col("n_removed") == 0, F.col("text") != ""
     row = F.when(is_whole, F.array("row")).when(has_text, F.array(shortened))
+    winnowing = Winnowing(LINE_CHARACTER, min_lines, min_words)
     # A filter on the new text would have Spark cut each text twice; inlining no row does not.
-    return remove_repeats(texts, Winnowing(LINE_CHARACTER, min_lines)).select(F.inline(row))
+    return remove_repeats(texts, winnowing).select(F.inline(row))

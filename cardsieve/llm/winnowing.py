@@ -43,10 +43,14 @@ _CONTENT = ["content", "fingerprint"]
 
 @dataclass(frozen=True)
 class Winnowing:
-    """Tokens are runs of the regex class ``character``; a gram is half of ``min_run`` long."""
+    """Tokens are runs of the regex class ``character``; a gram is half of ``min_run`` long.
+
+    Repeats that touch form one run, which is cut unless it has fewer than ``min_words`` words.
+    """
 
     character: str
     min_run: int
+    min_words: int = 0
 
     def __post_init__(self) -> None:
         if self.min_run < 1:
@@ -105,10 +109,12 @@ class Winnowing:
         They are those of its runs from ``starts`` to ``ends`` and of its numbered ``paragraphs``.
         """
         tokens = Words.of(texts, self.character)
-        opened, closed = (
-            np.bincount(_among_all(tokens, places), minlength=len(tokens.starts) + 1)
-            for places in (starts, ends)
-        )
+        runs = np.array([_among_all(tokens, starts), _among_all(tokens, ends)])
+        if self.min_words:
+            limits = tokens.starts[runs[0]], tokens.ends[runs[1] - 1]
+            first, last = np.searchsorted(Words.of(texts).starts, limits)
+            runs = runs[:, last - first >= self.min_words]
+        opened, closed = (np.bincount(places, minlength=len(tokens.starts) + 1) for places in runs)
         is_removed = (np.cumsum(opened - closed)[:-1] > 0) | _lie_in(tokens, texts, paragraphs)
         offset = 0
         for row, text in enumerate(texts.cast(pa.binary()).to_pylist()):

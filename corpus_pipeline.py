@@ -32,7 +32,7 @@ def filter_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFra
 
 
 def deduplicate_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Delete later repeats of three or more lines, and the documents that this leaves empty.
+    """Delete every later copy of a line, and the documents that this leaves empty.
 
     Texts that were null or empty before stay, and so do repeated rows.
     """

@@ -65,7 +65,18 @@ def test_every_later_run_goes_and_nothing_else(spark, width, broadcast):
 
 def test_the_line_query_equals_the_walk_on_generated_documents(spark, data_root):
     folder = data_root / "sf0.01"
-    assert_lines_match(queries.line_dedup(spark, str(folder)), corpora.read_texts(folder), 3)
+    assert_lines_match(queries.line_dedup(spark, str(folder)), corpora.read_texts(folder), 1)
+
+
+def test_repeats_of_one_and_two_lines_go_unless_they_are_spared_as_short(spark):
+    # The texts are made up for the test.
+    long = " ".join(prose(random.Random(4), 64))
+    first = f"{long}\nAll rights reserved.\nThank you.\nYes."
+    texts = [first, f"a\n{long}\nb", "c\nAll rights reserved.", "Thank you.\nYes.\nd", "e\nYes."]
+    docs = documents(spark, enumerate(texts))
+    expected = [(0, first, 0), (1, "a\nb", 1), (2, "c", 1), (3, "d", 2)]
+    assert_same_rows(deduplicate_lines(docs), [*expected, (4, "e", 1)])
+    assert_same_rows(deduplicate_lines(docs, min_words=3), [*expected, (4, "e\nYes.", 0)])
 
 
 def test_documents_keep_their_columns_and_go_only_when_emptied(spark):
@@ -73,9 +84,10 @@ def test_documents_keep_their_columns_and_go_only_when_emptied(spark):
         return documents(spark, rows).withColumn("n_chars", F.length("text").cast("long"))
 
     run = "a\nb\nc"
-    untouched = [(1, run), (1, run), (5, None), (6, ""), (7, "a\nb\n\n")]
+    untouched = [(1, run), (1, run), (5, None), (6, ""), (8, "d\ne\n\n")]
     before = [(2, run), (3, f"x\n{run}\n\ny\n"), (4, f"{run}\nz"), (None, f"é\n{run}\n")]
-    after = [(3, "x\n\ny\n"), (4, "z"), (None, "é")]
+    before += [(7, "a\nb\n\n"), (9, "b\nf")]
+    after = [(3, "x\n\ny\n"), (4, "z"), (9, "f"), (None, "é")]
     cleaned = drop_repeated_lines(sized(untouched + before))
     assert cleaned.dtypes == sized([]).dtypes
     assert_same_rows(cleaned, sized(untouched + after))
