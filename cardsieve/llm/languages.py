@@ -7,20 +7,21 @@ Language Identification" (2016).
 from __future__ import annotations
 
 from collections.abc import Iterator
-from dataclasses import dataclass
-from functools import cached_property
+from dataclasses import dataclass, replace
+from functools import cached_property, partial
 
 import numpy as np
 import pandas as pd
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from cardsieve.functions.sql import exprs
 from cardsieve.llm.corpus import TEXT, Columns, chunks, map_batches, per_text, report, spread
-from cardsieve.llm.words import Words, bounds_of, hash_spans, owners_of, ranges, totals, utf8
+from cardsieve.llm.words import Words, bounds_of, hash_spans, lists, owners_of, ranges, totals, utf8
 from cardsieve.operators.skew import skew_join
-from cardsieve.session import materialize
+from cardsieve.session import materialize, temporary_steps, union_all
 
 UNDETERMINED = "und"
 
@@ -28,6 +29,7 @@ UNDETERMINED = "und"
 WORD = 0
 LEVELS = (WORD, 5, 4, 3, 2, 1)
 
+# So many entries may travel with a task. A larger model stays in a table and is joined.
 MAX_ENTRIES = 4_000_000
 
 # A feature that a language lacks counts as this much rarer than the rarest one of its level.
@@ -43,6 +45,9 @@ class LanguageModel:
 
     ``features`` holds their hashes. ``bounds`` groups the entries by feature; an entry is an index
     into ``languages`` and a ``gain`` in log frequency. Languages with more training words go first.
+
+    If the model is too large for memory, these arrays hold only its common words, and ``stored``
+    has the ``gains`` in all languages of every ``level`` and ``feature``.
     """
 
     languages: list[str]
@@ -50,6 +55,7 @@ class LanguageModel:
     bounds: np.ndarray
     language: np.ndarray
     gain: np.ndarray
+    stored: DataFrame | None = None
 
     def identify(self, docs: DataFrame) -> DataFrame:
         """Each row's ``doc_id``, the ``lang_pred`` of its text alone, and a ``score`` from 0 to 1.
@@ -57,6 +63,8 @@ class LanguageModel:
         A text that is null or has no letter is ``und`` with score 0, as is every text if nothing
         was learned. Ties go to the language with more training words, then to the lesser name.
         """
+        if self.stored is not None:
+            return self._identify_by_joins(docs)
         return report(docs, per_text(self._identify, "lang_pred string, score double", CHUNK_BYTES))
 
     @cached_property
@@ -94,13 +102,67 @@ class LanguageModel:
             pending = pending[n_known == 0]
         return gains
 
+    def _identify_by_joins(self, docs: DataFrame) -> DataFrame:
+        """Score the common words where the texts lie, and add what the table gives for the rest."""
+        schema = "n_words double, common array<double>, rest array<string>"
+        scored = report(docs, per_text(replace(self, stored=None)._common, schema, CHUNK_BYTES))
+        names = F.array(*map(F.lit, self.languages))
+        best = names[F.expr("int(array_position(gains, best)) - 1")]
+        odds = "aggregate(gains, 0D, (total, gain) -> total + exp((gain - best) / sqrt(n_words)))"
+        with temporary_steps(docs.sparkSession, keep_last=True):
+            rows = materialize(scored.withColumn("row", F.monotonically_increasing_id()))
+            rest = rows.selectExpr("row", "explode(rest) AS word")
+            rest = rest.withColumn("key", F.xxhash64("word"))
+            by_word = self._stored_gains(rest.select("key", "word").distinct())
+            by_row = skew_join(rest, by_word, ["key"]).groupBy("row").agg(self._each("sum"))
+            return materialize(
+                rows.drop("rest")
+                .join(by_row, "row", "left")
+                .withColumn("gains", F.expr("transform(common, (g, n) -> g + nvl(gains[n], 0))"))
+                .withColumn("best", F.array_max("gains"))
+                .select(
+                    "doc_id",
+                    F.when(F.col("n_words") > 0, best).otherwise(UNDETERMINED).alias("lang_pred"),
+                    F.expr(f"IF(n_words > 0, 1 / {odds}, 0) AS score"),
+                )
+            )
+
+    def _common(self, texts: pa.Array) -> Columns:
+        """Each text's gains from the words that are in memory, and the ``rest`` of its words."""
+        vocabulary = _Vocabulary(texts)
+        is_common = self._index.get_indexer(_features(vocabulary.words, WORD)[0]) >= 0
+        gains = np.zeros((len(is_common), len(self.languages)), np.float32)
+        gains[is_common] = self._gains(vocabulary.words.filter(is_common))
+        sums = np.column_stack(list(map(vocabulary.sum_by_text, gains.T)))
+        return {
+            "n_words": vocabulary.sum_by_text(np.ones(len(is_common))),
+            "common": lists(sums.ravel(), np.arange(len(texts) + 1) * len(self.languages)),
+            "rest": vocabulary.list_by_text(np.flatnonzero(~is_common)),
+        }
+
+    def _stored_gains(self, words: DataFrame) -> DataFrame:
+        """Like :meth:`_gains`, by the ``key`` of each distinct ``word`` with a known feature."""
+        found = []
+        for level in LEVELS:
+            words = materialize(words)
+            features = map_batches(words, partial(_list_features, level), "key long, feature long")
+            known = skew_join(features, self.stored.where(f"level = {level}"), ["feature"])
+            means = known.groupBy("key").agg(self._each("avg"))
+            found.append(materialize(means.select("key", F.col("gains").cast("array<float>"))))
+            words = words.join(found[-1], "key", "left_anti")
+        return union_all(found)
+
+    def _each(self, aggregate: str) -> Column:
+        """An aggregate of ``gains``, language by language."""
+        parts = (F.expr(f"{aggregate}(gains[{n}])") for n in range(len(self.languages)))
+        return F.array(*parts).alias("gains")
+
 
 def train_language_model(docs: DataFrame, max_entries: int = MAX_ENTRIES) -> LanguageModel:
     """Count the words and n-grams of every ``text`` that has a ``lang``.
 
-    The counts cover all rows. Each language and level then keeps the features above a relative
-    frequency, chosen so that the model cannot have more than ``max_entries``; rarer words are
-    scored by their n-grams.
+    The model keeps every count. ``max_entries`` only bounds how many are held in memory, and does
+    not change what the model predicts.
     """
     labelled = docs.where("lang IS NOT NULL").selectExpr("string(lang)", f"{TEXT} AS text")
     words = map_batches(labelled, _count_words, "lang string, word string, n long")
@@ -110,25 +172,34 @@ def train_language_model(docs: DataFrame, max_entries: int = MAX_ENTRIES) -> Lan
         .groupBy("lang", "level", "feature")
         .agg(F.sum("n").alias("n"))
     )
-    sizes = counts.groupBy("lang", "level").agg(F.sum("n").alias("total"))
-    ranked = sizes.where(f"level = {WORD}").toArrow()
-    ranked = ranked.sort_by([("total", "descending"), ("lang", "ascending")])
+    summary = exprs("sum(n) AS total", "min(n) / sum(n) AS rarest", "count(*) AS n_entries")
+    sizes = materialize(counts.groupBy("lang", "level").agg(*summary))
+    ranked = sorted(sizes.collect(), key=lambda size: (-size.total, size.lang))
+    n_words = {size.lang: size.total for size in ranked if size.level == WORD}
+    rarest = sizes.groupBy("level").agg(F.min("rarest").alias("rarest"))
     entries = (
-        skew_join(counts, sizes, ["lang", "level"])
-        .selectExpr("feature", "lang", "level", "n / total AS share")
-        .where(F.col("share") >= len(ranked) * len(LEVELS) / max_entries)
+        counts.join(F.broadcast(sizes.select("lang", "level", "total")), ["lang", "level"])
+        .join(F.broadcast(rarest), "level")
+        .withColumn("gain", F.expr(f"float(ln({UNSEEN_FACTOR} * (n / total) / rarest))"))
     )
-    return _model(ranked["lang"].combine_chunks(), entries.toArrow().sort_by("feature"))
+    if sum(size.n_entries for size in ranked) <= max_entries:
+        return _model(list(n_words), entries)
+
+    # So few words can be this common that they fit, even with an entry for every language.
+    is_common = F.col("n") * (max_entries / len(n_words)) >= sum(n_words.values())
+    whole_words = entries.where(f"level = {WORD}")
+    common = whole_words.groupBy("feature").agg(F.sum("n").alias("n")).where(is_common)
+    model = _model(list(n_words), whole_words.join(common, "feature", "left_semi"))
+    gains = (F.max(F.col("gain") * (F.col("lang") == lang).cast("float")) for lang in n_words)
+    stored = entries.groupBy("level", "feature").agg(F.array(*gains).alias("gains"))
+    return replace(model, stored=materialize(stored))
 
 
-def _model(languages: pa.Array, entries: pa.Table) -> LanguageModel:
-    level, share = entries["level"].to_numpy(), entries["share"].to_numpy()
-    rarest = np.ones(max(LEVELS) + 1)
-    np.minimum.at(rarest, level, share)
-    features, counts = np.unique(entries["feature"].to_numpy(), return_counts=True)
-    language = pc.index_in(entries["lang"], languages).to_numpy()
-    gain = np.log(UNSEEN_FACTOR * share / rarest[level]).astype(np.float32)
-    return LanguageModel(languages.to_pylist(), features, bounds_of(counts), language, gain)
+def _model(languages: list[str], entries: DataFrame) -> LanguageModel:
+    held = entries.select("feature", "lang", "gain").toArrow().sort_by("feature")
+    features, counts = np.unique(held["feature"].to_numpy(), return_counts=True)
+    language = pc.index_in(held["lang"], pa.array(languages, held["lang"].type)).to_numpy()
+    return LanguageModel(languages, features, bounds_of(counts), language, held["gain"].to_numpy())
 
 
 class _Vocabulary:
@@ -160,6 +231,14 @@ class _Vocabulary:
         by_token = np.bincount(self._token_of_word, values, self._n_tokens)
         return totals(by_token[self._tokens], self._bounds, float)
 
+    def list_by_text(self, chosen: np.ndarray) -> pa.ListArray:
+        """Each text's occurrences of the ``words`` at the ``chosen`` indices."""
+        chosen = chosen[np.argsort(self._token_of_word[chosen])]
+        by_token = np.bincount(self._token_of_word[chosen], minlength=self._n_tokens)
+        counts = by_token[self._tokens]
+        listed = chosen[ranges(bounds_of(by_token)[self._tokens], counts)]
+        return lists(self.words.take(listed), bounds_of(counts)[self._bounds])
+
 
 def _features(words: pa.Array, level: int) -> tuple[np.ndarray, np.ndarray]:
     """The hashes of a level's features, and the word of each; blanks mark a word's ends."""
@@ -177,6 +256,12 @@ def _features(words: pa.Array, level: int) -> tuple[np.ndarray, np.ndarray]:
     return hashes.view(np.int64), owners[has_letter]
 
 
+def _list_features(level: int, batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
+    for part in (batch[chunk] for batch in batches for chunk in chunks(batch["word"])):
+        hashes, owners = _features(part["word"], level)
+        yield {"key": part["key"].take(owners), "feature": hashes}
+
+
 def _count_words(batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
     for batch in batches:
         for lang in batch["lang"].unique():

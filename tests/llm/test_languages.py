@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import zlib
 
+import pytest
 from pyspark.sql import functions as F
 
 from cardsieve.llm import queries
@@ -54,6 +55,27 @@ def test_the_model_keeps_to_its_bound(spark, data_root):
     assert model.identify(docs).join(docs, "doc_id").where("lang_pred <> lang").count() <= 6
 
 
+def test_a_rare_word_is_kept_while_the_model_fits(spark):
+    # The languages are made up: "tata" is a rare word of xx, and its n-grams are typical of yy.
+    rows = [("xx", "rumble " * 500 + "tata"), ("yy", "tatata otata")]
+    model = train_language_model(frame(spark, TRAINING, rows), max_entries=200)
+    assert identified(spark, model, ["tata"]) == ["xx"]
+    assert model.stored is None
+
+
+@pytest.mark.parametrize("max_entries", [1, 5000])
+def test_a_model_beyond_its_bound_scores_alike(spark, data_root, max_entries):
+    docs = queries.read_table(spark, data_root / "sf0.001")
+    training = docs.where("doc_id % 2 = 0")
+    texts = documents(spark, [*map(tuple, docs.select("doc_id", "text").collect()), *odd_rows()])
+    whole, joined = (
+        sorted(model.identify(texts).collect(), key=lambda row: str(row[:2]))
+        for model in (train_language_model(training), train_language_model(training, max_entries))
+    )
+    assert [row[:2] for row in joined] == [row[:2] for row in whole]
+    assert [row.score for row in joined] == pytest.approx([row.score for row in whole])
+
+
 def test_held_out_documents_are_identified_without_their_labels(spark, data_root, tmp_path):
     docs = queries.read_table(spark, data_root / "sf0.01")
     truth = dict(docs.select("doc_id", "lang").collect())
