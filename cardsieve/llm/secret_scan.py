@@ -36,11 +36,12 @@ class Rule(NamedTuple):
 
 
 class Span(NamedTuple):
-    """A stretch of a text in code points, the end excluded."""
+    """A stretch of a text in code points, the end excluded, and where its whole match starts."""
 
     kind: str
     start: int
     end: int
+    match_start: int
 
 
 # What these find is always reported.
@@ -80,7 +81,7 @@ def find_spans(texts: pa.Array, rules: Sequence[Rule]) -> list[list[Span]]:
             for match in compiled.finditer(texts[row].as_py()):
                 found = match[compiled.groups]
                 if len(found) >= min_length and re.search(sign, found):
-                    spans[row].append(Span(kind, *match.span(compiled.groups)))
+                    spans[row].append(Span(kind, *match.span(compiled.groups), match.start()))
     return [sorted(found, key=lambda span: span.start) for found in spans]
 
 
@@ -90,7 +91,7 @@ def snippets_of(texts: pa.Array, spans: Sequence[Sequence[Span]]) -> Iterator[li
         text = scalar.as_py() if found else ""
         yield [
             Snippet(text[max(start - BEFORE, 0) : start], text[start:end], text[end : end + AFTER])
-            for _, start, end in found
+            for _, start, end, _ in found
         ]
 
 
@@ -147,9 +148,12 @@ class SecretScanner:
         Findings are ordered by start, then by kind as in :data:`RULES`. The network adds those of
         kind ``model``, unless an earlier finding contains them. A null or empty text has none. Each
         row is scanned on its own, whatever its id.
+
+        ``start`` is that of the secret itself. A further field, ``match_start``, is that of the
+        whole match, which in an assignment begins with the key.
         """
-        schema = "findings array<struct<kind string, start long, end long, chance double>>"
-        return report(docs, per_text(self._scan, schema))
+        finding = "kind string, start long, end long, chance double, match_start long"
+        return report(docs, per_text(self._scan, f"findings array<struct<{finding}>>"))
 
     def _scan(self, texts: pa.Array) -> Columns:
         spans = find_spans(texts, RULES + CANDIDATES)
@@ -163,7 +167,7 @@ class SecretScanner:
         for span, chance in scored:
             if span.kind != MODEL or (chance >= self.threshold and span.end > covered):
                 covered = max(covered, span.end)
-                yield (*span, chance)
+                yield span.kind, span.start, span.end, chance, span.match_start
 
 
 def platt_scaling(logits: np.ndarray, labels: np.ndarray) -> tuple[float, float]:

@@ -23,9 +23,9 @@ ASSIGN = r"""(?ai)(password|passwd|secret|token|api_?key)["']? *[:=] *["']?([A-Z
 KINDS = {"assign": (ASSIGN, 2, 6), "access": ("AKIA[A-Z0-9]+", 0, 20), "hex": ("[0-9a-f]+", 0, 24)}
 
 
-def by_definition(text):
+def by_definition(text, whole_matches=False):
     spans = [
-        (kind, *match.span(group))
+        (kind, *match.span(0 if whole_matches else group))
         for kind, (pattern, group, length) in KINDS.items()
         for match in re.finditer(pattern, text or "")
         if len(match[group]) >= length
@@ -109,10 +109,20 @@ def test_findings_of_one_kind_are_refused(spark):
         SecretScanner.train(frame(spark, f"{SNIPPET}, is_secret boolean", rows))
 
 
+def test_the_query_lists_an_assignment_from_its_key_on(spark, scanner, tmp_path, monkeypatch):
+    monkeypatch.setattr(SecretScanner, "train", lambda _: scanner)
+    text = f"🙂 Token = '{'ab12' * 6}' passwd:short AKIA{'A' * 16}SECRET=abcdef"
+    documents(spark, [(1, text)]).write.parquet(str(tmp_path / "documents.parquet"))
+    row = queries.secret_scan(spark, str(tmp_path)).first()
+    listed = ["assign:2:35", "hex:11:35", "access:50:76", "assign:70:83"]
+    assert row[1:5] == (2, 1, 1, hashlib.sha256(",".join(listed).encode()).hexdigest())
+    assert [span for span in row.spans.split(",") if span.startswith(tuple(KINDS))] == listed
+
+
 def test_the_query_keeps_the_rules_spans_and_spares_clean_documents(spark, data_root):
     result = {row.doc_id: row for row in queries.secret_scan(spark, data_root / "sf0.01").collect()}
     for doc_id, text in read_texts(data_root / "sf0.01"):
-        spans, row = by_definition(text), result[doc_id]
+        spans, row = by_definition(text, whole_matches=True), result[doc_id]
         listed = ["{}:{}:{}".format(*span) for span in spans]
         assert row[1:4] == tuple(sum(span[0] == kind for span in spans) for kind in KINDS)
         assert row.base_sha256 == hashlib.sha256(",".join(listed).encode()).hexdigest()
