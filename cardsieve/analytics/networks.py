@@ -2,15 +2,13 @@
 
 from __future__ import annotations
 
-from dataclasses import replace
-
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from cardsieve.functions.sql import exprs
 from cardsieve.operators import graphs
 from cardsieve.operators.activity import Activity
-from cardsieve.operators.skew import Lookup, RepeatedJoin, skew_join
+from cardsieve.operators.skew import RepeatedJoin, skew_join
 from cardsieve.rules.directory import Directory
 from cardsieve.session import materialize
 
@@ -72,21 +70,19 @@ def terminal_risk(activity: Activity, risky_cards: DataFrame, passes: int = 10)
         totals = exprs("count(*) AS card_count", f"avg({card_risk}) AS risk")
         return rows.groupBy("terminal").agg(*totals)
 
-    # Both risk tables keep their size from pass to pass, so each is measured only once.
-    cards = Lookup.of(edges.select("card", "seed").distinct(), "card")
-    terminals = Lookup.of(per_terminal(edges, "seed"), "terminal")
-    risks = terminals.rows
+    # Every pass renews the risk of all cards and terminals, so neither table is broadcast.
+    risks = per_terminal(edges, "seed")
     with (
         RepeatedJoin(edges, "terminal", spread_by="card") as by_terminal,
         RepeatedJoin(edges, "card", spread_by="terminal") as by_card,
     ):
         for left in reversed(range(passes - 1)):
             card_risks = (
-                by_terminal.to(replace(terminals, rows=risks))
+                by_terminal.to_shuffled(risks)
                 .groupBy("card")
                 .agg(F.expr("(max(seed) + avg(risk)) / 2 AS card_risk"))
             )
-            risks = per_terminal(by_card.to(replace(cards, rows=card_risks)), "card_risk")
+            risks = per_terminal(by_card.to_shuffled(card_risks), "card_risk")
             if left % PASSES_PER_CHECKPOINT == 0:
                 risks = materialize(risks)
     return risks

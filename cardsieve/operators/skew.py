@@ -9,7 +9,7 @@ Two session settings tune this module:
 ``spark.cardsieve.minPieceRows``
     about the fewest rows worth a piece of their own; a hot key fills four or more (16,000)
 ``spark.cardsieve.broadcastBytes``
-    the measured size up to which a lookup table is broadcast (64 MiB)
+    the measured size up to which a lookup table, or all those of a loop, are broadcast (64 MiB)
 """
 
 from __future__ import annotations
@@ -17,7 +17,7 @@ from __future__ import annotations
 import json
 from collections import defaultdict
 from collections.abc import Callable, Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from functools import partial
 
 from pyspark import StorageLevel
@@ -224,15 +224,17 @@ class Lookup:
 class RepeatedJoin:
     """Stored ``rows`` that a loop joins by ``key`` to one lookup after another.
 
-    Once a lookup is too large to broadcast, the rows are dealt out by key, with hot keys salted,
-    and stay on the executors' disks until the ``with`` block ends. From then on only lookups are
-    shuffled. A lost executor's share is read again from the stored rows.
+    The broadcast limit holds for all its lookups together. For the first that does not fit, the
+    rows are dealt out by key, with hot keys salted, and stay on the executors' disks until the
+    ``with`` block ends. From then on only lookups move. A lost executor's share is read again from
+    the stored rows.
     """
 
     def __init__(self, rows: DataFrame, key: str, spread_by: str):
         self._rows, self._on, self._spread_by = rows, [key, "salt"], spread_by
         self._hot = HotKeys(rows, [key])
         self._dealt: DataFrame | None = None
+        self._broadcast_bytes = 0
 
     def __enter__(self) -> RepeatedJoin:
         return self
@@ -243,15 +245,21 @@ class RepeatedJoin:
 
     def to(self, lookup: Lookup) -> DataFrame:
         """The inner join of the rows with ``lookup``."""
-        if lookup.fits_broadcast:
-            return lookup.attach(self._rows, self._hot)
+        if not replace(lookup, size=self._broadcast_bytes + lookup.size).fits_broadcast:
+            return self.to_shuffled(lookup.rows)
+        self._broadcast_bytes += lookup.size
+        return lookup.attach(self._rows, self._hot)
+
+    def to_shuffled(self, lookup: DataFrame) -> DataFrame:
+        """The inner join of the dealt rows with ``lookup``; neither side is ever broadcast."""
         if self._dealt is None:
             salted = self._hot.salted(self._rows, self._spread_by)
             dealt = salted.repartition(parallelism(salted.sparkSession), *self._on)
             self._dealt = dealt.sortWithinPartitions(*self._on).persist(StorageLevel.DISK_ONLY)
             # Spark knows how kept rows are partitioned only after it has computed them.
             self._dealt.count()
-        return _join(self._dealt, self._hot.copied(lookup.rows), self._on, "inner").drop("salt")
+        copies = self._hot.copied(lookup).hint("merge")
+        return _join(self._dealt, copies, self._on, "inner").drop("salt")
 
 
 def row_bytes(rows: DataFrame) -> str:

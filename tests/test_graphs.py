@@ -2,10 +2,20 @@
 
 import re
 
+from cardsieve.analytics import networks
 from cardsieve.operators import graphs
+from cardsieve.operators.activity import Activity
 from cardsieve.operators.skew import Lookup, RepeatedJoin
 from cardsieve.session import materialize
-from tests.support import assert_same_rows, final_plan, frame, scratch_steps
+from tests.support import (
+    INPUT_TABLES,
+    assert_same_rows,
+    final_plan,
+    frame,
+    payment,
+    scratch_steps,
+    session_settings,
+)
 
 
 def test_a_long_path_and_a_hub_are_one_component_each(spark):
@@ -49,6 +59,36 @@ def test_the_core_is_what_survives_repeated_peeling_and_edges_are_written_once(s
     assert sum("card" in spark.read.parquet(str(step)).columns for step in written) == 1
 
 
+def test_risk_spreads_without_broadcasting_a_risk_table(spark, monkeypatch):
+    plans = []
+
+    def recorded(rows):
+        if "risk" in rows.columns:
+            plans.append(final_plan(rows, whole=True))
+        return materialize(rows)
+
+    monkeypatch.setattr(networks, "materialize", recorded)
+    uses = [payment(card + to, "03-01 10:00", card, terminal=to) for card, to in ("KA", "LA", "LB")]
+    activity = Activity(frame(spark, INPUT_TABLES["fact_transactions"].schema, uses))
+    risks = networks.terminal_risk(activity, frame(spark, "card string", [("K",)]), passes=2)
+    assert_same_rows(risks, [("A", 2, 0.4375), ("B", 1, 0.125)])
+    assert plans and not any("Broadcast" in plan for plan in plans)
+
+
+def test_the_broadcast_limit_holds_for_all_lookups_of_a_loop_together(spark):
+    edges = spark.range(30).selectExpr("id % 5 AS card", "id AS terminal")
+    cards = Lookup(spark.range(5).selectExpr("id AS card"), ["card"], size=80)
+    with (
+        session_settings(spark, {"spark.cardsieve.broadcastBytes": "200"}),
+        RepeatedJoin(edges, "card", spread_by="terminal") as by_card,
+    ):
+        joins = [by_card.to(cards) for _ in range(3)]
+        plans = [final_plan(rows, whole=True) for rows in joins]
+        assert ["Broadcast" in plan for plan in plans] == [True, True, False]
+        for rows in joins:
+            assert_same_rows(rows, edges)
+
+
 class TestNothingBroadcast:
     def test_a_loop_shuffles_its_lookups_but_not_its_edges(self, spark, as_if_huge):
         edges = spark.range(3000).selectExpr("IF(id % 3 = 0, 0, id % 500) card", "id terminal")
