@@ -21,7 +21,7 @@ from cardsieve.functions.amounts import MONEY, parse_amount
 from cardsieve.functions.sql import exprs
 from cardsieve.functions.text import cut_excess_blanks
 from cardsieve.functions.times import parse_timestamp
-from cardsieve.operators.skew import skew_join
+from cardsieve.operators.skew import Lookup, skew_join
 from cardsieve.tables import Table
 
 
@@ -92,6 +92,38 @@ def settle_keys(
     )
 
 
+def settle_stored_keys(
+    screened: DataFrame, table: Table, within: Sequence[str] = (), carry: Sequence[str] = ()
+) -> DataFrame:
+    """Like :func:`settle_keys`, for rows that stay the same however often they are read.
+
+    A first pass counts the hashes of the keys. A row that is alone with its hash is alone with its
+    key, and is settled where it lies; only the others are sorted and shuffled. If the repeated
+    hashes are too many to broadcast, all rows are.
+    """
+    key = [*within, _key_value(table)]
+    hashed = screened.withColumn("key_hash", F.xxhash64(*key))
+    repeats = hashed.groupBy("key_hash").count().where("count > 1").select("key_hash")
+    repeated = Lookup.of(repeats, "key_hash")
+    if not repeated.fits_broadcast:
+        return settle_keys(screened, table, within, carry)
+    lone, shared = (
+        hashed.join(F.broadcast(repeated.rows), "key_hash", how)
+        for how in ("left_anti", "left_semi")
+    )
+    settled = lone.select(
+        *key,
+        *exprs(
+            *(f"IF(reason IS NULL, {name}, NULL) AS {name}" for name in ("record", *carry)),
+            "false AS conflict",
+            "bigint(reason IS NULL) AS valid_rows",
+            "bigint(reason IS NOT NULL) AS invalid_rows",
+            "reason IS NULL AS accepted",
+        ),
+    )
+    return settle_keys(shared, table, within, carry).unionByName(settled)
+
+
 def rejected_rows(
     screened: DataFrame, table: Table, refused_keys: DataFrame, within: Sequence[str] = ()
 ) -> DataFrame:
