@@ -7,7 +7,7 @@ Language Identification" (2016).
 from __future__ import annotations
 
 from collections.abc import Iterator
-from dataclasses import dataclass, replace
+from dataclasses import dataclass
 from functools import cached_property, partial
 
 import numpy as np
@@ -63,8 +63,6 @@ class LanguageModel:
         A text that is null or has no letter is ``und`` with score 0, as is every text if nothing
         was learned. Ties go to the language with more training words, then to the lesser name.
         """
-        if self.stored is not None:
-            return self._identify_by_joins(docs)
         return report(docs, per_text(self._identify, "lang_pred string, score double", CHUNK_BYTES))
 
     @cached_property
@@ -102,10 +100,28 @@ class LanguageModel:
             pending = pending[n_known == 0]
         return gains
 
-    def _identify_by_joins(self, docs: DataFrame) -> DataFrame:
+    def _common(self, texts: pa.Array) -> Columns:
+        """Each text's gains from the words that are in memory, and the ``rest`` of its words."""
+        vocabulary = _Vocabulary(texts)
+        is_common = self._index.get_indexer(_features(vocabulary.words, WORD)[0]) >= 0
+        gains = np.zeros((len(is_common), len(self.languages)), np.float32)
+        gains[is_common] = self._gains(vocabulary.words.filter(is_common))
+        sums = np.column_stack(list(map(vocabulary.sum_by_text, gains.T)))
+        return {
+            "n_words": vocabulary.sum_by_text(np.ones(len(is_common))),
+            "common": lists(sums.ravel(), np.arange(len(texts) + 1) * len(self.languages)),
+            "rest": vocabulary.list_by_text(np.flatnonzero(~is_common)),
+        }
+
+
+class _JoinedModel(LanguageModel):
+    """A model with ``stored`` gains. Its joins stay out of the class that travels with tasks."""
+
+    def identify(self, docs: DataFrame) -> DataFrame:
         """Score the common words where the texts lie, and add what the table gives for the rest."""
         schema = "n_words double, common array<double>, rest array<string>"
-        scored = report(docs, per_text(replace(self, stored=None)._common, schema, CHUNK_BYTES))
+        held = LanguageModel(self.languages, self.features, self.bounds, self.language, self.gain)
+        scored = report(docs, per_text(held._common, schema, CHUNK_BYTES))
         names = F.array(*map(F.lit, self.languages))
         best = names[F.expr("int(array_position(gains, best)) - 1")]
         odds = "aggregate(gains, 0D, (total, gain) -> total + exp((gain - best) / sqrt(n_words)))"
@@ -127,19 +143,6 @@ class LanguageModel:
                 )
             )
 
-    def _common(self, texts: pa.Array) -> Columns:
-        """Each text's gains from the words that are in memory, and the ``rest`` of its words."""
-        vocabulary = _Vocabulary(texts)
-        is_common = self._index.get_indexer(_features(vocabulary.words, WORD)[0]) >= 0
-        gains = np.zeros((len(is_common), len(self.languages)), np.float32)
-        gains[is_common] = self._gains(vocabulary.words.filter(is_common))
-        sums = np.column_stack(list(map(vocabulary.sum_by_text, gains.T)))
-        return {
-            "n_words": vocabulary.sum_by_text(np.ones(len(is_common))),
-            "common": lists(sums.ravel(), np.arange(len(texts) + 1) * len(self.languages)),
-            "rest": vocabulary.list_by_text(np.flatnonzero(~is_common)),
-        }
-
     def _stored_gains(self, words: DataFrame) -> DataFrame:
         """Like :meth:`_gains`, by the ``key`` of each distinct ``word`` with a known feature."""
         found = []
@@ -192,7 +195,7 @@ def train_language_model(docs: DataFrame, max_entries: int = MAX_ENTRIES) -> Lan
     model = _model(list(n_words), whole_words.join(common, "feature", "left_semi"))
     gains = (F.max(F.col("gain") * (F.col("lang") == lang).cast("float")) for lang in n_words)
     stored = entries.groupBy("level", "feature").agg(F.array(*gains).alias("gains"))
-    return replace(model, stored=materialize(stored))
+    return _JoinedModel(**vars(model) | {"stored": materialize(stored)})
 
 
 def _model(languages: list[str], entries: DataFrame) -> LanguageModel:
