@@ -11,6 +11,7 @@ Unless an operator says otherwise:
 - Columns that an operator does not name are never read, whatever they are called. Operators that
   filter or rewrite documents pass them on unchanged; operators that report leave them out.
 - An empty table gives an empty result with the usual columns.
+- Operators that send texts to Python set :data:`BATCH_SETTING` if the session has not.
 """
 
 from __future__ import annotations
@@ -21,7 +22,7 @@ from typing import Any
 
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
@@ -35,6 +36,11 @@ KEY = ("doc", "variant")
 KEY_COLUMNS = (f"coalesce(bigint(doc_id), {LAST_ID}) AS doc", "xxhash64(text) AS variant")
 TEXT = "coalesce(make_valid_utf8(text), '')"
 
+# Texts go to Python in batches of about this many bytes. A task holds its batch several times over,
+# all of it outside the heap, and the JVM keeps much of that memory after the task has ended.
+BATCH_BYTES = 2 * 2**20
+BATCH_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
+
 # Texts are worked on in chunks of about this many bytes, so that temporary arrays stay small.
 CHUNK_BYTES = 2**19
 ROW_BYTES = 64
@@ -64,6 +70,7 @@ def per_text(
     compute: Callable[[pa.Array], Columns], schema: str, limit: int = CHUNK_BYTES
 ) -> Column:
     """A struct column that ``compute`` derives from the column ``text``, a chunk at a time."""
+    _limit_batches(SparkSession.active())
     fields = StructType.fromDDL(schema)
     arrow_schema = to_arrow_schema(fields)
 
@@ -85,6 +92,7 @@ def map_batches(
     rows: DataFrame, compute: Callable[[Iterator[pa.RecordBatch]], Iterator[Columns]], schema: str
 ) -> DataFrame:
     """Turn the batches of each partition into any number of batches, given as named columns."""
+    _limit_batches(rows.sparkSession)
     fields = StructType.fromDDL(schema)
     given, returned = to_arrow_schema(rows.schema), to_arrow_schema(fields)
 
@@ -95,6 +103,15 @@ def map_batches(
     return rows.mapInArrow(apply, fields)
 
 
+def _limit_batches(spark: SparkSession) -> None:
+    """Bound batches by :data:`BATCH_BYTES`, unless the session names a limit of its own.
+
+    The setting stays, as Spark reads it only when a result is computed. No row is ever split.
+    """
+    if spark.conf.get(BATCH_SETTING, None) is None:
+        spark.conf.set(BATCH_SETTING, str(BATCH_BYTES))
+
+
 def _freeing(batches: Iterator[Any]) -> Iterator[Any]:
     """Hand Arrow's spare memory back around each batch; a reused worker would keep it for good."""
     for batch in batches:

@@ -8,7 +8,6 @@ and intersects them segment by segment.
 
 from __future__ import annotations
 
-import itertools
 import math
 import string
 from collections.abc import Iterator
@@ -23,6 +22,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cardsieve.llm.corpus import (
+    CHUNK_BYTES,
     KEY,
     TEXT,
     Columns,
@@ -136,25 +136,39 @@ class PhraseIndex:
 
 
 def _index_segments(batches: Iterator[pa.RecordBatch], segment_bytes: int) -> Iterator[Columns]:
-    parts = (batch[chunk] for batch in batches for chunk in chunks(batch["text"], segment_bytes))
-    for segment, part in zip(itertools.count(TaskContext.get().partitionId() << 32), parts):
+    """Split texts into words a chunk at a time, and fill each segment across batches."""
+    limit = min(segment_bytes, CHUNK_BYTES)
+    segment, terms, documents, size = TaskContext.get().partitionId() << 32, [], [], 0
+    for part in (batch[chunk] for batch in batches for chunk in chunks(batch["text"], limit)):
         words = Words.of(pc.ascii_lower(part["text"]), TERM_CHARACTER)
-        encoded = words.strings().dictionary_encode()
-        codes, n_terms = encoded.indices.to_numpy().astype(np.int64), len(encoded.dictionary)
-        positions = np.sort(codes * NOWHERE + np.arange(len(codes))).astype(np.int32)
-        yield {
-            "segment": np.full(n_terms, segment),
-            "term": encoded.dictionary,
-            "positions": lists(positions, bounds_of(np.bincount(codes))),
-            "documents": pa.nulls(n_terms),
-        }
-        documents = part.select(["doc_id", *KEY]).append_column("n_words", pa.array(words.counts))
-        yield {
-            "segment": [segment],
-            "term": [BOUNDARY],
-            "positions": [words.bounds.astype(np.int32)],
-            "documents": lists(documents.to_struct_array(), np.array([0, len(part)])),
-        }
+        terms.append(words.strings())
+        described = part.select(["doc_id", *KEY]).append_column("n_words", pa.array(words.counts))
+        documents.append(described.to_struct_array())
+        size += part.nbytes
+        if size >= segment_bytes:
+            yield from _inverted(segment, terms, documents)
+            segment, terms, documents, size = segment + 1, [], [], 0
+    if documents:
+        yield from _inverted(segment, terms, documents)
+
+
+def _inverted(segment: int, terms: list[pa.Array], documents: list[pa.Array]) -> Iterator[Columns]:
+    """The postings of one segment, from the words and the documents of each of its chunks."""
+    encoded, listed = pa.concat_arrays(terms).dictionary_encode(), pa.concat_arrays(documents)
+    codes, n_terms = encoded.indices.to_numpy().astype(np.int64), len(encoded.dictionary)
+    positions = np.sort(codes * NOWHERE + np.arange(len(codes))).astype(np.int32)
+    yield {
+        "segment": np.full(n_terms, segment),
+        "term": encoded.dictionary,
+        "positions": lists(positions, bounds_of(np.bincount(codes))),
+        "documents": pa.nulls(n_terms),
+    }
+    yield {
+        "segment": [segment],
+        "term": [BOUNDARY],
+        "positions": [bounds_of(listed.field("n_words").to_numpy()).astype(np.int32)],
+        "documents": lists(listed, np.array([0, len(listed)])),
+    }
 
 
 def _slots(items: DataFrame, blocks: int) -> DataFrame:

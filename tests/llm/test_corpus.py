@@ -12,7 +12,17 @@ from pyspark import cloudpickle
 from pyspark.sql import functions as F
 
 from cardsieve.llm import phrase_index
-from cardsieve.llm.corpus import KEY, Texts, attach, bounded_sample, keyed_texts, measured
+from cardsieve.llm.corpus import (
+    KEY,
+    Texts,
+    attach,
+    bounded_sample,
+    keyed_texts,
+    map_batches,
+    measured,
+    per_text,
+    report,
+)
 from cardsieve.llm.languages import LanguageModel
 from cardsieve.llm.minhash import MinHash
 from cardsieve.llm.pieces import PieceModel
@@ -23,6 +33,8 @@ from cardsieve.llm.words import Words, hash_windows
 from tests.llm.corpora import ODD_TEXTS, WORD
 from tests.support import assert_same_rows, final_plan, session_settings
 
+BATCH_LIMIT = "spark.sql.execution.arrow.maxBytesPerBatch"
+
 
 @pytest.mark.parametrize("width", [1, 2, 7])
 def test_windows_have_equal_hashes_exactly_if_their_words_are_equal(width):
@@ -45,6 +57,36 @@ def test_a_sample_is_bounded_and_ignores_order_and_repeats(spark):
     assert bounded_sample(rows.limit(60), 100).count() == 60
 
 
+def held_per_text(docs):
+    def held(texts):
+        return {"held": [texts.get_total_buffer_size()] * len(texts)}
+
+    return report(docs, per_text(held, "held long"))
+
+
+def held_per_batch(docs):
+    def held(batches):
+        for batch in batches:
+            yield {"doc_id": batch["doc_id"], "held": [batch.get_total_buffer_size()] * len(batch)}
+
+    return map_batches(docs, held, "doc_id long, held long")
+
+
+@pytest.mark.parametrize("bytes_held", [held_per_text, held_per_batch])
+def test_long_texts_reach_python_a_few_megabytes_at_a_time(spark, bytes_held):
+    spark.conf.unset(BATCH_LIMIT)
+    docs = spark.range(400, numPartitions=1).selectExpr("id AS doc_id", "repeat(id, 20000) AS text")
+    ids, held = zip(*bytes_held(docs).collect())
+    assert ids == tuple(range(400))
+    assert max(held) < 3 * 2**20
+
+
+def test_a_text_beyond_the_sessions_own_batch_limit_arrives_whole(spark):
+    docs = spark.range(3, numPartitions=1).selectExpr("id AS doc_id", "repeat(id, 5000) AS text")
+    with session_settings(spark, {BATCH_LIMIT: "1000"}):
+        assert [row.held // 1000 for row in held_per_text(docs).collect()] == [5, 5, 5]
+
+
 def test_long_arrays_count_against_the_broadcast_limit(spark):
     lookup = measured(spark.range(5).selectExpr("id", "sequence(1, 1000) AS places"), ["id"])
     limits = {"spark.cardsieve.broadcastBytes": "9000", "spark.sql.autoBroadcastJoinThreshold": "1"}

@@ -91,6 +91,24 @@ def test_the_report_equals_a_scan(spark, crowded, n_items):
     assert_same_rows(actual, scanned_report(rows, items[:n_items], 4))
 
 
+def test_a_segment_is_filled_across_batches(spark, crowded):
+    rows, items, _ = crowded
+    with session_settings(spark, {"spark.sql.execution.arrow.maxBytesPerBatch": "200"}):
+        index = PhraseIndex.build(documents(spark, rows).coalesce(1))
+        found = contamination(index, frame(spark, ITEMS, items), window=4).collect()
+    actual = [(*row[:3], tuple(row.item_ids), row.contaminated) for row in found]
+    assert_same_rows(actual, scanned_report(rows, items, 4))
+    assert index.documents().select("segment").distinct().count() == 1
+
+
+def test_a_full_segment_is_closed(spark):
+    docs = spark.range(100, numPartitions=1).selectExpr("id AS doc_id", "repeat('a ', 500) AS text")
+    segments = PhraseIndex.build(docs, segment_bytes=10_000).documents().groupBy("segment").count()
+    sizes = [size for _, size in segments.collect()]
+    assert sum(sizes) == 100
+    assert max(sizes) <= 20
+
+
 def test_only_contaminated_rows_are_dropped(spark):
     items = frame(spark, ITEMS, [(1, "Table holds: TWICE"), (2, "without an id")])
     clean = [row for row in odd_rows() if not (row[1] or "").startswith("a ")]
